@@ -1,0 +1,28 @@
+"""Helpers for expressions over arrays and structs."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once per row.
+
+    Spark recomputes an outer expression for every element that a lambda visits, which would make
+    work on a long array quadratic.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def present(*values: Column) -> Column:
+    """An array of those values that are not null."""
+    return F.array_compact(F.array(*values))
+
+
+def nulls_last(*names: str) -> Column:
+    """A struct of the named columns that sorts by them in turn, with nulls after all values."""
+    fields = []
+    for name in names:
+        fields += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+    return F.struct(*fields)
