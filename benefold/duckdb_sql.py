@@ -28,3 +28,8 @@ def complete(query: str) -> str:
 def statement(name: str) -> str:
     """The complete statement in the file `<name>.sql`."""
     return complete(_FILES[name].read_text(encoding="utf-8"))
+
+
+def statement_names() -> set[str]:
+    """The names that `statement` knows."""
+    return set(_FILES)

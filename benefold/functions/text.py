@@ -31,7 +31,7 @@ def is_empty(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null and for text that holds nothing but white space; never null itself."""
-    return text.isNull() | (strip(text) == "")
+    return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
 def normalize_name(name: Column) -> Column:

@@ -29,7 +29,8 @@ class CleaningJob:
     """One run of the cleaning. Every step can be repeated, so a stopped run is simply run again.
 
     Uncached domains are answered by `fetch`, by default from the template in the input folder.
-    `missing_tokens` are the words that count as null if the feed is CSV.
+    `missing_tokens` are the words that count as null if the feed is CSV. `keep_clean_rows` stores
+    `clean_rows` for a caller who wants them after the run.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class CleaningJob:
         fetch: Fetcher | None = None,
         missing_tokens: Sequence[str] = MISSING_TOKENS,
         single_file: bool = False,
+        keep_clean_rows: bool = False,
     ):
         self._spark = spark
         self._inputs = Inputs(spark, data_dir)
@@ -49,6 +51,7 @@ class CleaningJob:
         self._fetch = fetch or template_fetcher(self._inputs.enrichment_template())
         self._missing_tokens = missing_tokens
         self._single_file = single_file
+        self._keep_clean_rows = keep_clean_rows
         state_dir = state_dir or self._outputs.path("state")
         self.cache = ResponseCache(spark, state_dir, self._inputs.enrichment_cache())
         self.marks = LoadMarks(spark, state_dir, self._inputs.load_marks())
@@ -58,10 +61,12 @@ class CleaningJob:
         raw = self._inputs.feed(EMPLOYEES, ordered=True, missing_tokens=self._missing_tokens)
         return materialize(staged_employees(raw), "staged-employees")
 
+    @cached_property
     def clean_rows(self) -> DataFrame:
-        """The clean records with their `row_pos`, enriched from the cache as it stands."""
+        """The clean records with their `row_pos`. The cache has to be refreshed first."""
         lookup = self._inputs.company_lookup()
-        return clean_records(self._staged, lookup, self.cache.read()).drop("domain")
+        rows = clean_records(self._staged, lookup, self.cache.read()).drop("domain")
+        return materialize(rows, "clean-employees") if self._keep_clean_rows else rows
 
     def _write_cache(self) -> None:
         self.cache.refresh(self._staged.where("email_valid"), self._fetch)
@@ -70,7 +75,7 @@ class CleaningJob:
         publish_errors(error_log(self._staged), self._outputs, self._single_file)
 
     def _write_clean_data(self) -> None:
-        self._outputs.parquet("clean_data", self.clean_rows().drop("row_pos"))
+        self._outputs.parquet("clean_data", self.clean_rows.drop("row_pos"))
 
     def _write_mark(self) -> None:
         self.marks.record(EMPLOYEES.name, latest_start(self._staged.where("email_valid")))
@@ -123,9 +128,9 @@ def clean_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Deduplicate, validate, repair and enrich the employee feed, and return the clean records."""
-    job = CleaningJob(spark, data_dir, output_dir, state_dir)
+    job = CleaningJob(spark, data_dir, output_dir, state_dir, keep_clean_rows=True)
     job.run()
-    return job.clean_rows().withColumn("notes_parsed", format_key_values(F.col("notes_parsed")))
+    return job.clean_rows.withColumn("notes_parsed", format_key_values(F.col("notes_parsed")))
 
 
 def run_cleaning_with_restart(

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-Each step merges every node into the first of itself and its neighbours under a new pseudo-random
+Each step merges every node into the first of itself and its neighbours under a pseudo-random
 order. The graph shrinks by a constant factor per step whatever its shape, and finished components
 drop out, so chains of any length take logarithmically many steps and linear total work. See
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
@@ -34,11 +34,13 @@ def _look_up(rows: DataFrame, column: str, mapping: DataFrame, n_rows: int) -> D
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    """An order serves two steps, in which a star collapses whatever the rank of its hub."""
+
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
+        return F.struct(F.xxhash64(F.lit(step // 2), name).alias("rank"), F.col(name).alias("id"))
 
     first = F.min(F.least(ranked("node"), ranked("other")))
-    return edges.groupBy("node").agg(first["node"].alias("target"))
+    return edges.groupBy("node").agg(first["id"].alias("target"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

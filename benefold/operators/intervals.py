@@ -122,27 +122,38 @@ def in_force(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame
     Of the intervals that cover a day, the one with the latest start is in force, and among equal
     starts the one with the least label, nulls last. An interval that never outlasts the lesser
     labels of its own start day can never be in force. Dropping those first leaves each key one
-    interval per start and end at most, so the calendar bounds the list that is then searched.
+    interval per start and end at most, so the calendar bounds its list. The list is searched only
+    for the days on which an interval has just ended and none starts.
     """
     same_start = Window.partitionBy(*keys, "first_day").orderBy(F.asc_nulls_last(label))
     outlasts = F.col("last_day") > F.max("last_day").over(_earlier(same_start))
-    term = F.struct((-F.col("first_day")).alias("age"), nulls_last(label).alias("who"), "last_day")
-    turning_days = F.array_union(F.collect_set("first_day"), F.collect_set(F.col("last_day") + 1))
+    term = F.struct(
+        (-F.col("first_day")).alias("age"), nulls_last(label).alias("who"), "last_day", "leads"
+    )
+    start_days = F.collect_set("first_day")
+    other_turns = F.array_except(F.collect_set(F.col("last_day") + 1), start_days)
+
+    def on_start(term: Column) -> Column:
+        return F.struct((-term["age"]).alias("day"), term["who"].alias("who"))
 
-    def state_on(day: Column) -> Column:
+    def after_end(day: Column) -> Column:
         covering = F.filter("terms", lambda t: (-t["age"] <= day) & (day <= t["last_day"]))
         return F.struct(day.alias("day"), F.get(covering, 0)["who"].alias("who"))
 
+    states = F.concat(
+        F.transform(F.filter("terms", lambda t: t["leads"]), on_start),
+        F.transform("other_turns", after_end),
+    )
     in_order = Window.partitionBy(*keys).orderBy("day")
     return (
         proper(intervals)
         .groupBy(*keys, F.unix_date("start_date").alias("first_day"), label)
         .agg(F.max(_last_day()).alias("last_day"))
-        .withColumn("can_win", F.coalesce(outlasts, F.lit(True)))
-        .where("can_win")
+        .withColumns({"leads": outlasts.isNull(), "outlasts": outlasts})
+        .where(F.col("leads") | F.col("outlasts"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(term)).alias("terms"), turning_days.alias("days"))
-        .select(*keys, F.inline(F.transform("days", state_on)))
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"), other_turns.alias("other_turns"))
+        .select(*keys, F.inline(states))
         .where(F.col("day") < _FOREVER)
         .withColumn("is_change", ~F.col("who").eqNullSafe(F.lag("who").over(in_order)))
         .where("is_change")

@@ -50,7 +50,7 @@ def scan(
     return rows.withColumns(results).where(F.col(position).isNotNull()).drop(*block)
 
 
-def with_donor(
+def find_donors(
     rows: DataFrame,
     column: str,
     position: str,
@@ -58,30 +58,36 @@ def with_donor(
     keys: Sequence[str] = (),
     details: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `donor`: where `column` is null, the nearest earlier row of the key in which it is not.
+    """The rows in which `column` is null, each with its key's nearest earlier row where it is not.
 
-    The donor is a struct of `position`, `column` and `details`. Without `keys` the whole table is
-    one sequence. With them, only hot keys are cut into blocks; the others need a single window.
+    That `donor` is a struct of `position`, `column` and `details`; nothing else of the rows that
+    have a value is shuffled. Without `keys` the whole table is one sequence. With them, only hot
+    keys are cut into blocks, and the others need a single window.
     """
-    offer = F.when(F.col(column).isNotNull(), F.struct(position, column, *details))
-    offers = rows.withColumn("_offer", offer)
+    is_missing = F.col(column).isNull()
+    offer = F.struct(position, column, *details).alias("_offer")
+    merged = stack([rows.where(is_missing), rows.where(~is_missing).select(*keys, position, offer)])
 
     def latest_offers(part: DataFrame, block_bits: Sequence[int]) -> DataFrame:
-        donor = F.when(F.col(column).isNull(), F.col("_offer_before")).alias("donor")
-        return scan(part, keys, position, F.max, ["_offer"], block_bits).select("*", donor)
+        return scan(part, keys, position, F.max, ["_offer"], block_bits)
 
     if keys:
-        offers, is_hot = Lanes(rows, keys).count(offers), F.col(LANE_COUNT) > 1
-        hot, others = offers.where(is_hot), offers.where(~is_hot)
+        merged, is_hot = Lanes(rows, keys).count(merged), F.col(LANE_COUNT) > 1
+        hot, others = merged.where(is_hot), merged.where(~is_hot)
         found = stack([latest_offers(hot, BLOCK_BITS), latest_offers(others, ())])
     else:
-        found = latest_offers(offers, BLOCK_BITS)
-    return found.drop("_offer", "_offer_before", "_offer_total", LANE_COUNT)
+        found = latest_offers(merged, BLOCK_BITS)
+    return (
+        found.where(F.col("_offer").isNull())
+        .withColumnRenamed("_offer_before", "donor")
+        .drop("_offer", "_offer_total", LANE_COUNT)
+    )
 
 
 def forward_fill(
     rows: DataFrame, column: str, position: str, *, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each null in `column` by the nearest earlier value of the same key."""
-    filled = F.coalesce(column, F.col("donor")[column])
-    return with_donor(rows, column, position, keys=keys).withColumn(column, filled).drop("donor")
+    gaps = find_donors(rows, column, position, keys=keys)
+    filled = gaps.withColumn(column, F.col("donor")[column]).drop("donor")
+    return rows.where(F.col(column).isNotNull()).unionByName(filled)

@@ -88,3 +88,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length)))
         .drop(times, "_offset", "_copy")
     )
+
+
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a file scan by a unique `key` if it has too few files for the costly work ahead."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan

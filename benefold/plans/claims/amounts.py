@@ -68,9 +68,10 @@ def monthly_drift(claims: DataFrame) -> DataFrame:
 def clipped_baselines(claims: DataFrame, *, sigmas: int = 3, max_rounds: int = 10) -> DataFrame:
     """Each employer's mean and greatest positive amount once its outliers are clipped away."""
     records = _positive_claims(claims.where(F.col("company_ein").isNotNull()))
-    clipped = sigma_clip(
-        materialize(records, "amounts"), ["company_ein"], "cents", sigmas=sigmas, max_rounds=max_rounds
-    )
+    # The hash stands in for the other columns in telling a hot employer's claims apart.
+    amounts = records.select("company_ein", "cents", F.hash("*").alias("claim"))
+    amounts = materialize(amounts, "amounts")
+    clipped = sigma_clip(amounts, ["company_ein"], "cents", sigmas=sigmas, max_rounds=max_rounds)
     return clipped.select(
         "company_ein",
         F.col("n_values").alias("n_claims"),

@@ -1,11 +1,12 @@
 """One-pass estimates over the claims, from sketches of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import day_block, month_start
 from benefold.functions.sketches import distinct_estimate, distinct_sketch
-from benefold.operators.rolling import by_day
 from benefold.plans.claims.costs import WINDOW_DAYS
 from benefold.plans.claims.staging import dated_claims
 from benefold.sources.inputs import Inputs
@@ -30,29 +31,48 @@ def amount_quantiles(claims: DataFrame) -> DataFrame:
 def rolling_cardinality(claims: DataFrame) -> DataFrame:
     """For each service day, the rows and the estimated distinct claims and employers of 90 days.
 
-    One sketch is made per day. The calendar is cut into blocks of 90 days that also receive the
-    sketches of the block before, so the blocks can be merged independently of each other.
+    One sketch is made per day, and the calendar is cut into blocks of 90 days. A day's window is
+    its own block up to that day, plus the block before from the next place on. Both parts are
+    running unions, so each sketch is merged twice instead of 90 times.
     """
-    own_block = day_block(F.col("service_date"), WINDOW_DAYS)
-    trailing = by_day(["block"], "service_date").rangeBetween(1 - WINDOW_DAYS, 0)
+    day, is_own = F.col("service_date"), F.col("is_own")
+    place = F.pmod(F.unix_date(day), WINDOW_DAYS)
+    block = Window.partitionBy("block")
+    up_to_here = block.orderBy(place).rangeBetween(Window.unboundedPreceding, 0)
+    after_here = block.orderBy(place.desc()).rangeBetween(Window.unboundedPreceding, -1)
+
+    def both_parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        return (
+            aggregate(F.when(is_own, F.col(name))).over(up_to_here),
+            aggregate(F.when(~is_own, F.col(name))).over(after_here),
+        )
+
+    own_rows, earlier_rows = both_parts(F.sum, "rows")
+
+    def estimate(name: str) -> Column:
+        own, earlier = both_parts(F.hll_union_agg, name)
+        merged = F.when(earlier_rows > 0, F.hll_union(own, earlier)).otherwise(own)
+        return distinct_estimate(merged).alias(f"approx_{name}")
+
     return (
         dated_claims(claims)
-        .groupBy("service_date")
+        .groupBy(day)
         .agg(
             F.count("*").alias("rows"),
             distinct_sketch(F.col("claim_id")).alias("claims"),
             distinct_sketch(F.col("company_ein")).alias("companies"),
         )
-        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumn("is_own", F.explode(F.lit([True, False])))
+        .withColumn("block", day_block(day, WINDOW_DAYS) + (~is_own).cast("int"))
         .select(
-            "block",
-            "service_date",
-            F.sum("rows").over(trailing).alias("n_rows"),
-            distinct_estimate(F.hll_union_agg("claims").over(trailing)).alias("approx_claims"),
-            distinct_estimate(F.hll_union_agg("companies").over(trailing)).alias("approx_companies"),
+            is_own,
+            day,
+            (own_rows + F.zeroifnull(earlier_rows)).alias("n_rows"),
+            estimate("claims"),
+            estimate("companies"),
         )
-        .where(F.col("block") == own_block)
-        .drop("block")
+        .where(is_own)
+        .drop("is_own")
     )
 
 

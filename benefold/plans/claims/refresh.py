@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import month_start
@@ -25,10 +25,18 @@ _ROLLING_SCHEMA = (
 )
 
 
+def _day_totals(versions: DataFrame) -> DataFrame:
+    daily = daily_costs(dated_claims(versions))
+    return daily.select(*DAY_KEYS, "n_claims", as_total(F.col("day_cost")).alias("day_cost"))
+
+
+def _rolling_cost() -> Column:
+    return as_total(trailing_sum("day_cost", by_day(["company_ein"], "service_date"), WINDOW_DAYS))
+
+
 def current_daily_costs(claims: DataFrame) -> DataFrame:
     """The count and cost per employer and day of the current version of every claim."""
-    daily = daily_costs(dated_claims(current_claims(claims)))
-    return daily.select(*DAY_KEYS, "n_claims", as_total(F.col("day_cost")).alias("day_cost"))
+    return _day_totals(current_claims(claims))
 
 
 def _month_starts(first: date, last: date) -> list[date]:
@@ -68,19 +76,23 @@ class RollingCostStore:
             spark, outputs.path("booked_claims"), STAMPED_CLAIM_SCHEMA, ["claim_id"]
         )
 
-    def exists(self) -> bool:
-        return self._booked.exists()
-
     def read(self) -> DataFrame:
-        return self._costs.read(before=self._booked.next_number())
+        return self._costs.read()
+
+    def create(self, history: DataFrame) -> "RollingCostStore":
+        """Build the table from `history`, unless an earlier run has."""
+        if not self._costs.exists():
+            claims = self._booked.upsert(current_claims(history), 0)
+            self._costs.upsert(_day_totals(claims).withColumn("cost_90d", _rolling_cost()))
+        return self
 
     def _replacements(self, delivery: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER)
-        booked = self._booked.read().select("claim_id", version.alias("old"))
+        booked = self._booked.read(before=self._costs.next_number())
         return (
             current_claims(delivery)
             .select("claim_id", version.alias("new"))
-            .join(booked, "claim_id", "left")
+            .join(booked.select("claim_id", version.alias("old")), "claim_id", "left")
             .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         )
 
@@ -92,7 +104,6 @@ class RollingCostStore:
         )
         touched = bookings.select("company_ein").distinct()
         stored = join_null_safe(self.read(), touched, ["company_ein"], "left_semi")
-        rolling = trailing_sum("day_cost", by_day(["company_ein"], "service_date"), WINDOW_DAYS)
         return (
             stack([stored, bookings])
             .groupBy(*DAY_KEYS)
@@ -102,22 +113,22 @@ class RollingCostStore:
                 F.max("cost_90d").alias("old_cost"),
                 F.count("sign").alias("n_bookings"),
             )
-            .withColumn("cost_90d", F.when(F.col("n_claims") > 0, as_total(rolling)))
+            .withColumn("cost_90d", F.when(F.col("n_claims") > 0, _rolling_cost()))
             .where((F.col("n_bookings") > 0) | (F.col("cost_90d") != F.col("old_cost")))
         )
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Book a delivery; return each day whose rolling cost differs, appears or vanishes.
 
-        The delivery counts once its claims are stored, which happens last. A run that stops before
+        The delivery counts once its costs are stored, which happens last. A run that stops before
         that is superseded by the next.
         """
-        number = self._booked.next_number()
+        number = self._costs.next_number()
         replacements = materialize(self._replacements(delivery), "replacements")
         days = materialize(self._changed_days(replacements), "changed-days")
         has_claims = F.col("n_claims") > 0
-        self._costs.upsert(days.where(has_claims), number, clear=days.where(~has_claims))
         self._booked.upsert(replacements.select("claim_id", "new.*"), number)
+        self._costs.upsert(days.where(has_claims), number, clear=days.where(~has_claims))
         return days.where(~F.col("cost_90d").eqNullSafe(F.col("old_cost"))).select(
             *DAY_KEYS, "old_cost", F.col("cost_90d").alias("new_cost")
         )
@@ -144,7 +155,5 @@ def refresh_rolling_costs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored rolling 90-day costs for late and corrected claims; list what changed."""
-    inputs, store = Inputs(spark, data_dir), RollingCostStore(spark, output_dir)
-    if not store.exists():
-        store.apply(inputs.claims())
-    return store.apply(inputs.claim_updates())
+    inputs = Inputs(spark, data_dir)
+    return RollingCostStore(spark, output_dir).create(inputs.claims()).apply(inputs.claim_updates())

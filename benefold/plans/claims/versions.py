@@ -23,31 +23,37 @@ class ClaimStore:
         self._claims = KeyedTable(spark, outputs.path("claims"), STAMPED_CLAIM_SCHEMA, ["claim_id"])
         self.quarantine = AppendTable(spark, outputs.path("claims_without_id"), STAMPED_CLAIM_SCHEMA)
 
-    def exists(self) -> bool:
-        return self._claims.exists()
-
     def read(self) -> DataFrame:
         return self._claims.read()
 
+    def _admit(self, delivery: DataFrame) -> DataFrame:
+        """Quarantine the rows without an id and return the best version of each other claim."""
+        without_id = delivery.where(F.col("claim_id").isNull())
+        self.quarantine.append(without_id, self._claims.next_number())
+        return current_claims(delivery)
+
+    def create(self, history: DataFrame) -> "ClaimStore":
+        """Fill the store from `history`, unless an earlier run has."""
+        if not self._claims.exists():
+            self._claims.upsert(self._admit(history))
+        return self
+
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Store the claims that are new or strictly newer; return their ids with the `outcome`.
 
         Only those rows are written, and they take effect all at once or not at all.
         """
-        number = self._claims.next_number()
-        self.quarantine.append(delivery.where(F.col("claim_id").isNull()), number)
         stamps = self.read().select("claim_id", F.col("updated_at").alias("stored_at"))
         is_new = F.col("stored_at").isNull()
-        changes = (
-            current_claims(delivery)
+        changes = materialize(
+            self._admit(delivery)
             .join(stamps, "claim_id", "left")
             .where(is_new | (F.col("updated_at") > F.col("stored_at")))
+            .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated")),
+            "claim-changes",
         )
-        return (
-            self._claims.upsert(changes, number)
-            .join(stamps, "claim_id", "left")
-            .select("claim_id", F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
-        )
+        self._claims.upsert(changes)
+        return changes.select("claim_id", "outcome")
 
     def roll_back(self, history: DataFrame, cutoff: datetime) -> DataFrame:
         """Undo the rows of `history` stamped at or after `cutoff`; return the claims affected.
@@ -77,19 +83,12 @@ class ClaimStore:
         return affected
 
 
-def _loaded_store(spark: SparkSession, folder: str | None, claims: DataFrame) -> ClaimStore:
-    store = ClaimStore(spark, folder)
-    if not store.exists():
-        store.merge(claims)
-    return store
-
-
 def merge_claim_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a delivery of new and corrected claims into the stored claims by id and stamp."""
     inputs = Inputs(spark, data_dir)
-    store = _loaded_store(spark, output_dir, inputs.claims())
+    store = ClaimStore(spark, output_dir).create(inputs.claims())
     outcomes = store.merge(inputs.claim_updates())
     return store.read().join(outcomes, "claim_id", "left").fillna({"outcome": "kept"})
 
@@ -103,4 +102,4 @@ def rollback_claim_loads(
 ) -> DataFrame:
     """Roll the stored claims back to before a bad delivery, and list the claims affected."""
     history = Inputs(spark, data_dir).claims()
-    return _loaded_store(spark, output_dir, history).roll_back(history, cutoff)
+    return ClaimStore(spark, output_dir).create(history).roll_back(history, cutoff)

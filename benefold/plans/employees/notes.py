@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.functions.notes import note_pairs, parse_key_values
+from benefold.operators.skew import use_all_cores
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize
@@ -27,7 +28,7 @@ def _column_names(keys: Iterable[str]) -> dict[str, str]:
     """A name for each key that needs no quoting and is unique even when case is ignored."""
     taken, names = {"row_pos", OVERFLOW_COLUMN}, {}
     for key in keys:
-        stem = re.sub(r"\W", "_", key, flags=re.ASCII) or "blank"
+        stem = re.sub(r"\W", "_", key) or "blank"
         candidates = itertools.chain([stem], (f"{stem}_{n}" for n in itertools.count(2)))
         names[key] = next(name for name in candidates if name.lower() not in taken)
         taken.add(names[key].lower())
@@ -40,9 +41,9 @@ def wide_notes(employees: DataFrame, max_columns: int = MAX_NOTE_COLUMNS) -> Dat
     Should there be more keys than `max_columns`, the commonest get columns and all the others are
     kept in the map `other_notes`.
     """
-    parsed = materialize(
-        employees.select("row_pos", parse_key_values(F.col("notes")).alias("pairs")), "notes"
-    )
+    pairs = parse_key_values(F.col("notes")).alias("pairs")
+    notes = use_all_cores(employees.select("row_pos", "notes"), "row_pos")
+    parsed = materialize(notes.select("row_pos", pairs), "notes")
     key_counts = parsed.select(F.explode(F.map_keys("pairs")).alias("key")).groupBy("key").count()
     commonest = key_counts.orderBy(F.desc("count"), "key").take(max_columns + 1)
     names = _column_names(row.key for row in commonest[:max_columns])

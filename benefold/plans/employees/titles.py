@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.operators.joins import stack
-from benefold.operators.scan import with_donor
+from benefold.operators.scan import find_donors
 from benefold.plans.employees.staging import staged_employees
 from benefold.sources.inputs import Inputs
+from benefold.sources.scratch import materialize
 
 _PERSON = ["company_ein", "full_name"]
 
@@ -15,8 +16,8 @@ def titles_within_person(employees: DataFrame) -> DataFrame:
     """Each row's title, a null one taken from an earlier row with the same employer and name."""
     rows = employees.select("row_pos", "title", *_PERSON)
     is_identified = F.col("company_ein").isNotNull() & F.col("full_name").isNotNull()
-    filled = with_donor(rows.where(is_identified), "title", "row_pos", keys=_PERSON)
-    return stack([filled, rows.where(~is_identified)]).select(
+    gaps = find_donors(rows.where(is_identified), "title", "row_pos", keys=_PERSON)
+    return stack([gaps, rows.where(~is_identified | F.col("title").isNotNull())]).select(
         "row_pos",
         F.coalesce("title", "donor.title").alias("title"),
         F.col("donor.row_pos").alias("donor_pos"),
@@ -30,17 +31,13 @@ def title_donors(staged: DataFrame) -> DataFrame:
         return F.coalesce(F.col(name) == F.col("donor")[name], F.lit(False))
 
     details = ["person_id", "company_ein"]
-    accepted = staged.where("email_valid").select("row_pos", "title", *details)
-    return (
-        with_donor(accepted, "title", "row_pos", details=details)
-        .where(F.col("title").isNull())
-        .select(
-            "row_pos",
-            F.col("donor.row_pos").alias("donor_pos"),
-            F.col("donor.title").alias("title"),
-            shared_with_donor("person_id").alias("same_person"),
-            shared_with_donor("company_ein").alias("same_company"),
-        )
+    accepted = materialize(staged.where("email_valid").select("row_pos", "title", *details), "titles")
+    return find_donors(accepted, "title", "row_pos", details=details).select(
+        "row_pos",
+        F.col("donor.row_pos").alias("donor_pos"),
+        F.col("donor.title").alias("title"),
+        shared_with_donor("person_id").alias("same_person"),
+        shared_with_donor("company_ein").alias("same_company"),
     )
 
 

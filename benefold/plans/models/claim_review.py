@@ -17,7 +17,16 @@ from benefold.plans.staging import typed
 from benefold.sources.inputs import Inputs
 from benefold.sources.scratch import materialize
 
-TRAITS = ("amount", "amount_for_employer", "type_for_employer", "filing_delay", "weekend", "coverage")
+TRAITS = (
+    "amount",
+    "amount_for_employer",
+    "type_for_employer",
+    "filing_delay",
+    "weekend",
+    "coverage",
+)
+# Bands are logarithms of 64-bit numbers, so they lie well within half of this either side of zero.
+_BANDS = 256
 
 
 def _doublings(value: Column) -> Column:
@@ -26,7 +35,7 @@ def _doublings(value: Column) -> Column:
 
 
 def claim_traits(claims: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each staged claim with its `benefit` and its `bands`: one small integer or null per trait."""
+    """Each staged claim with `<trait>_cell`, which numbers its trait, benefit type and band."""
     records = (
         typed(claims, CLAIMS)
         .groupBy(CLAIMS.columns)
@@ -51,47 +60,43 @@ def claim_traits(claims: DataFrame, plans: DataFrame) -> DataFrame:
         "weekend": is_weekend(F.col("service_date")),
         "coverage": F.array_position(F.lit(list(UNCOVERED_REASONS)), F.col("reason")),
     }
-    return spread_join(records, history, ["company_ein", "benefit"]).select(
-        *CLAIMS.columns, "benefit", F.array(*(bands[t].cast("int") for t in TRAITS)).alias("bands")
-    )
 
+    def cell(trait: str) -> Column:
+        histogram = F.col("benefit").cast("int") * len(TRAITS) + TRAITS.index(trait)
+        band = F.zeroifnull(bands[trait].cast("int") + _BANDS // 2)
+        return (histogram * _BANDS + band).alias(f"{trait}_cell")
 
-def _cell(trait: Column, band: Column) -> Column:
-    return F.struct(F.col("benefit"), trait.alias("trait"), band.alias("band"))
+    described = spread_join(records, history, ["company_ein", "benefit"])
+    return described.select(*CLAIMS.columns, *map(cell, TRAITS))
 
 
 def learn_rarity(traits: DataFrame) -> DataFrame:
-    """The `bits` of each `cell`, which is a benefit, a trait and a band.
-
-    Bands are logarithmic, so there are a few thousand cells at most, whatever the data.
-    """
-    commonest = F.max("count").over(Window.partitionBy("benefit", "trait"))
+    """The rarity of each `cell` in `centibits`. There are some thousands at most, whatever the data."""
+    commonest = F.max("count").over(Window.partitionBy(F.floor(F.col("cell") / _BANDS)))
     return (
-        traits.select("benefit", F.posexplode("bands").alias("trait", "band"))
-        .groupBy("benefit", "trait", "band")
+        traits.select(F.explode(F.array(*(f"{trait}_cell" for trait in TRAITS))).alias("cell"))
+        .groupBy("cell")
         .count()
-        .select(
-            _cell(F.col("trait"), F.col("band")).alias("cell"),
-            F.log2(commonest / F.col("count")).alias("bits"),
-        )
+        .select("cell", F.floor(F.log2(commonest / F.col("count")) * 100).alias("centibits"))
     )
 
 
 def score_claims(traits: DataFrame, rarity: DataFrame) -> DataFrame:
     """Each claim's `score` in bits and the `main_trait` behind it.
 
-    A band that the model has never seen counts as twice as rare as the rarest one it has.
+    A cell that the model has never seen counts as twice as rare as the rarest one it has.
     """
-    unseen = rarity.agg(F.max("bits") + 1).scalar()
-    for i, trait in enumerate(TRAITS):
-        cells = F.broadcast(rarity).withColumnRenamed("bits", f"{trait}_bits")
-        traits = traits.withColumn("cell", _cell(F.lit(i), F.col("bands")[i]))
-        traits = traits.join(cells, "cell", "left")
-    bits = [F.coalesce(f"{trait}_bits", "unseen") for trait in TRAITS]
-    rarest = F.greatest(*(F.struct(b, F.lit(trait).alias("name")) for b, trait in zip(bits, TRAITS)))
-    score = F.round(sum(bits), 2)
-    return traits.withColumn("unseen", unseen).select(
-        *CLAIMS.columns, score.alias("score"), F.when(score > 0, rarest["name"]).alias("main_trait")
+    unseen = rarity.agg(F.max("centibits") + 100).first()[0]
+    for trait in TRAITS:
+        cells = F.broadcast(rarity.toDF(f"{trait}_cell", f"{trait}_rarity"))
+        traits = traits.join(cells, f"{trait}_cell", "left")
+    parts = {trait: F.coalesce(f"{trait}_rarity", F.lit(unseen)) for trait in TRAITS}
+    rarest = F.col("rarest")
+    main_trait = F.coalesce(*(F.when(part == rarest, trait) for trait, part in parts.items()))
+    return traits.withColumn("rarest", F.greatest(*parts.values())).select(
+        *CLAIMS.columns,
+        (sum(parts.values()) / 100).alias("score"),
+        F.when(rarest > 0, main_trait).alias("main_trait"),
     )
 
 
@@ -104,11 +109,11 @@ def rank_for_review(scored: DataFrame) -> DataFrame:
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.zeroifnull(F.sum("count").over(higher)) + 1
     ranks = scored.groupBy("score").count().select("score", rank.alias("review_rank"))
-    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
+    return scored.join(F.broadcast(ranks), "score", "left").select(*scored.columns, "review_rank")
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal claims look like and rank all claims for review by how unlike it they are."""
+    """Learn what normal claims look like, and rank all claims for review by how odd they are."""
     inputs = Inputs(spark, data_dir)
     traits = materialize(claim_traits(inputs.claims(), inputs.plans()), "claim-traits")
     return rank_for_review(score_claims(traits, materialize(learn_rarity(traits), "rarity")))

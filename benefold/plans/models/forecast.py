@@ -29,15 +29,34 @@ def _typical_amount(past_claims: DataFrame) -> Column:
     return past_claims.agg(F.exp(F.try_divide(F.sum(millilogs), F.count(millilogs)) / 1000)).scalar()
 
 
-def _smoothed_costs(age: Column) -> Column:
-    """Aggregate: a 90-day cost per half-life and cap, from the claims whose `age` is positive."""
-    is_known = (age > 0) & (F.col("amount") > 0)
-    days_observed = F.greatest(F.max(age), F.lit(WINDOW_DAYS))
+def _daily_decay(half_life: int) -> float:
+    return 0.5 ** (1 / half_life)
+
+
+def _weights(days_back: int) -> dict[str, Column]:
+    """A claim's weight under each half-life, as seen `days_back` days before the cutoff."""
+    age = F.col("age") - days_back
+    return {
+        f"weight_{days_back}_{half_life}": F.when(age > 0, F.pow(_daily_decay(half_life), age - 1))
+        for half_life in HALF_LIVES
+    }
+
+
+def _capped_cents() -> dict[str, Column]:
+    amount = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
+    return {
+        f"cents_{cap}": F.least(amount, F.col("typical") * cap) * 100
+        for cap in CAPS_IN_TYPICAL_CLAIMS
+    }
+
+
+def _smoothed_costs(days_back: int) -> Column:
+    """Aggregate: a 90-day cost per half-life and cap, as seen `days_back` days before the cutoff."""
+    days_observed = F.greatest(F.max("age") - days_back, F.lit(WINDOW_DAYS))
     costs = []
     for half_life, cap in itertools.product(HALF_LIVES, CAPS_IN_TYPICAL_CLAIMS):
-        decay = 0.5 ** (1 / half_life)
-        capped = F.least(F.col("amount").cast("double"), F.col("typical") * cap)
-        cents = F.floor(F.when(is_known, capped * F.pow(decay, age - 1) * 100))
+        decay = _daily_decay(half_life)
+        cents = F.floor(F.col(f"cents_{cap}") * F.col(f"weight_{days_back}_{half_life}"))
         weighted_days = (1 - F.pow(decay, days_observed)) / (1 - decay)
         costs.append(F.zeroifnull(F.try_sum(cents)) / weighted_days * (WINDOW_DAYS / 100))
     return F.array(*costs)
@@ -72,13 +91,14 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
     age = F.col("age")
     companies = materialize(
         aged.withColumn("typical", _typical_amount(aged.where(age > 0)))
+        .withColumns({**_capped_cents(), **_weights(0), **_weights(WINDOW_DAYS)})
         .groupBy("company_ein")
         .agg(
             F.max(age).alias("oldest"),
             total(F.when(age.between(1, WINDOW_DAYS), amount)).alias("previous_cost"),
             total(F.when(age <= 0, amount)).alias("actual_cost"),
-            _smoothed_costs(age - WINDOW_DAYS).alias("backtests"),
-            _smoothed_costs(age).alias("forecasts"),
+            _smoothed_costs(WINDOW_DAYS).alias("backtests"),
+            _smoothed_costs(0).alias("forecasts"),
         )
         .where(F.col("oldest") > 0),
         "smoothed-costs",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import FEEDS, Feed
 from benefold.functions.dates import parse_day
-from benefold.functions.text import is_empty, strip
+from benefold.functions.text import is_blank, is_empty
 from benefold.operators.joins import stack
 from benefold.sources.inputs import Inputs
 from benefold.sources.parquet_files import literal_table
@@ -58,7 +58,7 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
             rows_where(value.isNull()).alias("n_null"),
             F.count(value).alias("n_distinct"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
-            F.when(is_text, rows_where(strip(value) == "")).alias("n_blank"),
+            F.when(is_text, rows_where(value.isNotNull() & is_blank(value))).alias("n_blank"),
             F.when(is_text, F.zeroifnull(F.max(F.length(value)))).cast("bigint").alias("max_length"),
         )
     )

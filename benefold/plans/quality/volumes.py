@@ -112,22 +112,32 @@ def duplicate_profile(claims: DataFrame) -> DataFrame:
     rows = claims.select(*CLAIMS.columns, _load_day())
     first_seen = F.min("load_day").alias("load_day")
     has_id = F.col("claim_id").isNotNull()
-    sightings = {
-        "row": rows,
-        "content": rows.groupBy(CLAIMS.columns).agg(first_seen),
-        "claim": rows.where(has_id).groupBy("claim_id").agg(first_seen),
-    }
-    kind = F.col("kind")
-    n_rows, n_claims = F.count_if(kind == "row"), F.count_if(kind == "claim")
-    return (
-        stack_named(sightings, "kind", ["claim_id", "load_day"])
+    contents = (
+        rows.groupBy(CLAIMS.columns)
+        .agg(first_seen)
+        .groupBy("load_day")
+        .agg(F.count("*").alias("contents"), F.count_if(~has_id).alias("without_id"))
+    )
+    ids = (
+        rows.where(has_id)
+        .groupBy("claim_id")
+        .agg(first_seen)
         .groupBy("load_day")
-        .agg(
-            n_rows.alias("n_rows"),
-            n_claims.alias("n_new_claims"),
-            (F.count_if((kind == "content") & has_id) - n_claims).alias("n_revisions"),
-            F.count_if((kind == "content") & ~has_id).alias("n_without_id"),
-            (n_rows - F.count_if(kind == "content")).alias("n_repeats"),
+        .agg(F.count("*").alias("ids"))
+    )
+    n_contents, n_without_id, n_ids = map(F.zeroifnull, ("contents", "without_id", "ids"))
+    return (
+        rows.groupBy("load_day")
+        .agg(F.count("*").alias("n_rows"))
+        .join(contents, "load_day", "left")
+        .join(ids, "load_day", "left")
+        .select(
+            "load_day",
+            "n_rows",
+            n_ids.alias("n_new_claims"),
+            (n_contents - n_without_id - n_ids).alias("n_revisions"),
+            n_without_id.alias("n_without_id"),
+            (F.col("n_rows") - n_contents).alias("n_repeats"),
         )
     )
 
