@@ -22,6 +22,17 @@ def _write_log(spark: SparkSession, outputs: Outputs, sizes: dict[str, int], sta
     FileSystem(spark).write_text(path, "".join(f"{line}\n" for line in lines))
 
 
+def _clean(job: CleaningJob) -> dict[str, int]:
+    job.run()
+    counts = job.summary().first()
+    return {
+        "clean_data": counts.clean_rows,
+        "validation_errors": counts.error_rows,
+        "enrichment_cache": counts.cache_entries,
+        "load_marks": job.marks.read().count(),
+    }
+
+
 def run_all(
     spark: SparkSession,
     data_dir: str,
@@ -39,28 +50,17 @@ def run_all(
     report does not hold up the cleaning; it fails the run afterwards. Every run leaves a log.
     """
     outputs = Outputs(spark, output_dir)
+    tokens = () if keep_missing_tokens else MISSING_TOKENS
+    place = (spark, data_dir, outputs.folder)
     sizes, report_failure = {}, None
     try:
         try:
-            reports = run_reports(
-                spark, data_dir, outputs.folder, expected=expected, strict=strict, single_file=single_file
-            )
+            reports = run_reports(*place, expected=expected, strict=strict, single_file=single_file)
             sizes |= {row.report: row.n_rows for row in reports.collect()}
         except ReportsFailed as failure:
             report_failure = failure
-
-        tokens = () if keep_missing_tokens else MISSING_TOKENS
-        job = CleaningJob(
-            spark, data_dir, outputs.folder, state_dir, missing_tokens=tokens, single_file=single_file
-        )
-        job.run()
-        counts = job.summary().first()
-        sizes |= {
-            "clean_data": counts.clean_rows,
-            "validation_errors": counts.error_rows,
-            "enrichment_cache": counts.cache_entries,
-            "load_marks": job.marks.read().count(),
-        }
+        job = CleaningJob(*place, state_dir, missing_tokens=tokens, single_file=single_file)
+        sizes |= _clean(job)
         if report_failure:
             raise report_failure
     except Exception as error:

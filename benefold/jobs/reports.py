@@ -1,8 +1,10 @@
 """Running the three reports on the raw feeds."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def run_reports(
 ) -> DataFrame:
     """Write the gap, spike and roster reports, and return the header and size of each as written.
 
-    One report's failure does not stop the others; `ReportsFailed` names it once all have run.
+    They run side by side. One's failure does not stop the others; `ReportsFailed` names it.
     """
     outputs = Outputs(spark, output_dir)
     reports = {
@@ -52,13 +54,16 @@ def run_reports(
         SPIKES_FILE.name: partial(cost_spikes_report, strict=strict),
         ROSTER_FILE.name: partial(roster_mismatch_report, expected=expected),
     }
-    failures = {}
-    for name, write_report in reports.items():
-        try:
-            write_report(spark, data_dir, outputs.folder, single_file=single_file)
-        except Exception as error:
-            logger.error("report %s failed: %s", name, error)
-            failures[name] = error
+
+    def run(name: str) -> DataFrame:
+        reports[name](spark, data_dir, outputs.folder, single_file=single_file)
+        return _describe(spark, outputs, name)
+
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in reports}
+    failures = {name: done.exception() for name, done in runs.items() if done.exception()}
+    for name, error in failures.items():
+        logger.error("report %s failed: %s", name, error)
     if failures:
         raise ReportsFailed(failures) from next(iter(failures.values()))
-    return stack(_describe(spark, outputs, name) for name in reports)
+    return stack(done.result() for done in runs.values())

@@ -19,13 +19,13 @@ def exact_quantiles(
 
     `value` is an integer column without nulls.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
-    up_to_value = F.col("n_before") + F.col("n")
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    up_to_value = F.zeroifnull("_n_before") + F.col("_n")
     quantiles = []
     for name, share in shares.items():
-        reached = up_to_value * share.denominator >= F.col("n_total") * share.numerator
+        reached = up_to_value * share.denominator >= F.col("_n_total") * share.numerator
         quantiles.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return scan(counts, keys, value, F.sum, ["n"]).groupBy(*keys).agg(*quantiles)
+    return scan(counts, keys, value, F.sum, ["_n"]).groupBy(*keys).agg(*quantiles)
 
 
 def distribution_distance(

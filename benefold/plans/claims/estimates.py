@@ -6,25 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import day_block, month_start
+from benefold.functions.money import from_cents, to_cents
 from benefold.functions.sketches import distinct_estimate, distinct_sketch
 from benefold.plans.claims.costs import WINDOW_DAYS
 from benefold.plans.claims.staging import dated_claims
 from benefold.sources.inputs import Inputs
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2_000
+# The size of the KLL sketch. It keeps a quantile's rank within about 0.05% of the group's size.
+QUANTILE_SKETCH_SIZE = 6_000
 
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
     """The count and the estimated median, 90th and 99th percentile by claim type and month."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), QUANTILE_SKETCH_SIZE)
+    estimates = {
+        name: from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)))
+        for name, share in QUANTILES.items()
+    }
     return (
         dated_claims(claims.where(F.col("amount").isNotNull()))
         .groupBy("claim_type", month_start(F.col("service_date")).alias("service_month"))
-        .agg(F.count("*").alias("n_claims"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[i] for i, name in enumerate(QUANTILES)})
-        .drop("estimates")
+        .agg(F.count("*").alias("n_claims"), sketch.alias("sketch"))
+        .withColumns(estimates)
+        .drop("sketch")
     )
 
 

@@ -4,10 +4,12 @@ An empty field is null and a quoted empty field is empty text, so a table that i
 again comes back unchanged.
 """
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
@@ -78,6 +80,22 @@ def _can_be_split(spark: SparkSession, pattern: str) -> bool:
     return lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
 
 
+def _header(spark: SparkSession, pattern: str) -> list[str]:
+    line = spark.read.text(pattern).where(F.col("value") != "").first()
+    if line is None:
+        raise ValueError(f"{pattern} has no header")
+    return next(csv.reader([line.value]))
+
+
+def _scan_as_text(spark: SparkSession, pattern: str, header: list[str], whole: bool) -> DataFrame:
+    """Spark checks every file's header against `header`, unless its names cannot be a schema."""
+    can_check = all(header) and len({name.lower() for name in header}) == len(header)
+    names = header if can_check else [f"_{i}" for i in range(len(header))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.options(**_READ_DIALECT, multiLine=whole, enforceSchema=not can_check)
+    return reader.csv(pattern, schema)
+
+
 def _with_positions(scan: DataFrame, position: str) -> DataFrame:
     """Number the records of a file scan from 0, by file name and then in file order.
 
@@ -123,13 +141,9 @@ def read_csv(
     hold each record's place in the input, unless the files bring that column themselves.
     """
     pattern = escape_glob(path)
-    options = {**_READ_DIALECT, "multiLine": not _can_be_split(spark, pattern)}
-    first_line = spark.read.options(**{**options, "header": False}).csv(pattern).first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header")
-    names = [name or f"_c{i}" for i, name in enumerate(first_line)]
-
-    records = spark.read.options(**options, enforceSchema=False).csv(pattern)
+    header = _header(spark, pattern)
+    records = _scan_as_text(spark, pattern, header, whole=not _can_be_split(spark, pattern))
+    names = [name or f"_{i}" for i, name in enumerate(header)]
     if position and position not in map(str.strip, names):
         records, names = _with_positions(records, position), [position, *names]
     records = trim_headers(records.toDF(*names))
@@ -156,4 +170,5 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back, as text, what `write_csv` wrote. Each file came from one task and goes to one."""
-    return spark.read.options(**_READ_DIALECT, multiLine=True).csv(escape_glob(path))
+    pattern = escape_glob(path)
+    return _scan_as_text(spark, pattern, _header(spark, pattern), whole=True)

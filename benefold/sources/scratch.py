@@ -1,6 +1,7 @@
 """Working space that outlives the loss of an executor.
 
-It lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
+It lies in the shared folder that the cluster names in `spark.checkpoint.dir`, in one subfolder per
+application. Results may refer to it, so it is left in place; it can go once the application ends.
 """
 
 import posixpath
@@ -27,7 +28,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return posixpath.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    application = f"benefold-{spark.sparkContext.applicationId}"
+    return posixpath.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Building input folders and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 _TEXT, _ID, _STAMP = pa.string(), pa.int64(), pa.timestamp("us")
 
@@ -118,3 +121,24 @@ def csv_lines(path):
     files = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
     parts = [file.read_text().splitlines() for file in files]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for the length of a `with` block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(owner, method):
+    """Make a method fail, and expect the `with` block to stop because of it."""
+    with mock.patch.object(owner, method, side_effect=OSError("planned stop")):
+        with pytest.raises(Exception, match="planned stop"):
+            yield
