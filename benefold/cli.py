@@ -64,7 +64,9 @@ def _build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -72,7 +74,9 @@ def _build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+                command.add_argument(
+                    flag, default=parameter.default, **_OPTIONS[parameter.annotation]
+                )
     return parser
 
 

@@ -89,7 +89,9 @@ class CleaningJob:
 
     def summary(self) -> DataFrame:
         """Log and return one row of counts, read back from the outputs and the state."""
-        clean = read_parquet(self._spark, [self._outputs.path("clean_data.parquet")], "email string")
+        clean = read_parquet(
+            self._spark, [self._outputs.path("clean_data.parquet")], "email string"
+        )
         errors = read_written_csv(self._spark, self._outputs.path("validation_errors.csv"))
         mark = self.marks.read().where(F.col("source") == EMPLOYEES.name)
         counts = errors.agg(

@@ -17,10 +17,14 @@ Provider = Callable[[Mapping[str, Any], int], tuple[int | None, str | None]]
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """Up to `max_tries` tries; the wait starts at `base_delay` seconds and doubles each time."""
+    """Up to `max_tries` tries; the wait starts at `base_delay` seconds and doubles each time.
+
+    No more than `parallel_calls` requests are under way at once; by default, one per core.
+    """
 
     max_tries: int = 3
     base_delay: float = 1.0
+    parallel_calls: int | None = None
 
 
 def fetch_json(
@@ -33,7 +37,7 @@ def fetch_json(
     requests of a batch wait together, so delays do not add up per request.
 
     Spark may run a task again, so `provider` has to be safe to repeat, and the result should be
-    stored before it is used twice. The partitions of `requests` set how many calls run at once.
+    stored before it is used twice.
     """
     max_tries, base_delay = policy.max_tries, policy.base_delay
 
@@ -64,4 +68,5 @@ def fetch_json(
             yield pa.record_batch(columns, [key, "tries", "body"])
 
     schema = StructType([requests.schema[key]]).add("tries", "long").add("body", "string")
-    return requests.mapInArrow(fetch_batches, schema)
+    tasks = policy.parallel_calls or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, key).mapInArrow(fetch_batches, schema)

@@ -16,6 +16,7 @@ ROWS_PER_LANE = 50_000
 # takes the ordinary route.
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 50_000
+MAX_BROADCAST_ROWS = 200_000
 
 LANE = "_lane"
 LANE_COUNT = "_lanes"
@@ -78,6 +79,21 @@ def spread_join(
     return joined.drop(LANE)
 
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    census: DataFrame | None = None,
+    by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join a `lookup` that is cheap to count: broadcast if it proves small, else `spread_join`."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return spread_join(facts, lookup, keys, how, census=census, by=by)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, with long runs shared out among tasks."""
     offsets = F.sequence(F.lit(0), F.col(times) - 1, F.lit(ROWS_PER_LANE))

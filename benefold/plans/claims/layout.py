@@ -7,7 +7,7 @@ from benefold.feeds import CLAIMS
 from benefold.functions.dates import month_start
 from benefold.functions.eins import UNKNOWN_COMPANY_KEY
 from benefold.functions.money import total
-from benefold.operators.skew import spread_join
+from benefold.operators.skew import lookup_join
 from benefold.plans.companies.dimension import check_unique_keys, company_keys
 from benefold.plans.staging import staged
 from benefold.sources.inputs import Inputs
@@ -31,7 +31,7 @@ def clustered_by_month(rows: DataFrame) -> DataFrame:
 
 def claim_facts(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Each claim with the `company_key` of its EIN, or the reserved one if `keys` lacks it."""
-    return spread_join(records, keys, ["company_ein"]).select(
+    return lookup_join(records, keys, ["company_ein"]).select(
         *records.columns,
         F.col("company_key").isNotNull().alias("known_company"),
         F.coalesce("company_key", F.lit(UNKNOWN_COMPANY_KEY)).alias("company_key"),
@@ -63,9 +63,12 @@ def write_partitioned_claims(
     )
 
 
-def claims_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def claims_fact_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the staged claims into a fact table under surrogate employer keys."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = company_keys(inputs.company_lookup())
     keys = outputs.parquet("company_keys", keys, audit=check_unique_keys)
-    return publish_claim_facts(materialize(staged(inputs.claims(), CLAIMS), "claims"), keys, outputs)
+    records = materialize(staged(inputs.claims(), CLAIMS), "staged-claims")
+    return publish_claim_facts(records, keys, outputs)

@@ -21,7 +21,9 @@ class ClaimStore:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         outputs = Outputs(spark, folder)
         self._claims = KeyedTable(spark, outputs.path("claims"), STAMPED_CLAIM_SCHEMA, ["claim_id"])
-        self.quarantine = AppendTable(spark, outputs.path("claims_without_id"), STAMPED_CLAIM_SCHEMA)
+        self.quarantine = AppendTable(
+            spark, outputs.path("claims_without_id"), STAMPED_CLAIM_SCHEMA
+        )
 
     def read(self) -> DataFrame:
         return self._claims.read()

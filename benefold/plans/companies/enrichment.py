@@ -72,7 +72,11 @@ def _as_entries(details: DataFrame) -> DataFrame:
 def template_fetcher(template: DataFrame) -> Fetcher:
     """Answer every domain with the `sample_response` of a table that has one row."""
     sample = template.select("sample_response").scalar().alias("sample")
-    return lambda domains: _as_entries(domains.select("domain", sample).select("domain", "sample.*"))
+
+    def fetch(domains: DataFrame) -> DataFrame:
+        return _as_entries(domains.select("domain", sample).select("domain", "sample.*"))
+
+    return fetch
 
 
 def fetch_details(requests: DataFrame, provider: Provider, policy: RetryPolicy) -> DataFrame:

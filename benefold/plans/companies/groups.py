@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from benefold.functions.emails import email_domain
 from benefold.operators.components import summarize_components
-from benefold.operators.skew import spread_join
+from benefold.operators.skew import lookup_join
 from benefold.sources.inputs import Inputs
-from benefold.sources.scratch import materialize
 
 
 def corporate_groups(employees: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -17,22 +16,21 @@ def corporate_groups(employees: DataFrame, lookup: DataFrame) -> DataFrame:
     exactly when the least and the greatest person id differ, which needs no distinct count.
     """
     companies = lookup.select("company_ein").dropna().distinct()
-    usage = materialize(
+    usage = (
         employees.groupBy("company_ein", email_domain(F.col("email")).alias("domain"))
         .agg(F.min("person_id").alias("first"), F.max("person_id").alias("last"))
-        .dropna(),
-        "domain-usage",
+        .dropna()
     )
     owners = lookup.withColumnRenamed("company_ein", "owner")
     links = (
-        spread_join(usage, owners, ["domain"], "inner")
+        lookup_join(usage, owners, ["domain"], "inner")
         .where(F.col("company_ein") != F.col("owner"))
         .groupBy("company_ein", "owner")
         .agg((F.min("first") < F.max("last")).alias("has_two_people"))
         .where("has_two_people")
         .select("company_ein", "owner")
     )
-    links = spread_join(links, companies, ["company_ein"], "inner", census=usage)
+    links = lookup_join(links, companies, ["company_ein"], "inner", census=employees)
     summary = [F.min("node").alias("group_ein"), F.count("*").alias("group_size")]
     groups = summarize_components(companies.toDF("node"), links, summary)
     return groups.withColumnRenamed("node", "company_ein")

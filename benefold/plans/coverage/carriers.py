@@ -1,6 +1,6 @@
 """Carriers under their standard names, and employers' moves between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import PLANS
@@ -8,28 +8,66 @@ from benefold.functions.dates import days_between
 from benefold.functions.text import squeeze
 from benefold.operators.intervals import proper
 from benefold.operators.neighbours import neighbour_pairs
+from benefold.operators.skew import lookup_join
 from benefold.plans.coverage.periods import MIN_LAPSE_DAYS
 from benefold.plans.coverage.terms import COVERAGE_KEYS
 from benefold.plans.staging import typed
 from benefold.sources.inputs import Inputs
 
+MAX_TYPOS = 2
+
+
+def _spelling() -> Column:
+    """The carrier's name in lower case and with single spaces; null if nothing is left of it."""
+    return F.nullif(F.lower(squeeze(F.col("carrier_name"))), F.lit(""))
+
 
 def with_standard_carrier(plans: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add `carrier`: the standard name if the spelling is `listed`, else the tidied spelling.
+    """Add `carrier`: the standard name if the spelling is `listed`, else the spelling itself."""
+    spelled = plans.withColumn("spelling", _spelling())
+    return lookup_join(spelled, aliases, ["spelling"]).select(
+        *plans.columns,
+        F.coalesce("carrier", "spelling").alias("carrier"),
+        F.col("carrier").isNotNull().alias("listed"),
+    )
+
+
+def _with_variants(names: DataFrame, column: str) -> DataFrame:
+    """Each name once per `variant`: every text that is left by deleting up to two characters."""
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1)))
 
-    The alias list is kept by hand and does not grow with the feeds, so Spark's own size check
-    broadcasts it and the plans are not shuffled.
+    variants = F.array(column)
+    for _ in range(MAX_TYPOS):
+        variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
+    return names.withColumn("variant", F.explode(variants))
+
+
+def suggest_aliases(plans: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each unlisted spelling with its rows and the nearest listed one within two edits, if any.
+
+    Texts within two edits have a variant in common, so an equi-join finds every such pair.
     """
-    spelling = F.nullif(F.lower(squeeze(F.col("carrier_name"))), F.lit(""))
-    return (
-        plans.withColumn("spelling", spelling)
-        .join(aliases, "spelling", "left")
-        .select(
-            *plans.columns,
-            F.coalesce("carrier", "spelling").alias("carrier"),
-            F.col("carrier").isNotNull().alias("listed"),
-        )
+    unlisted = (
+        plans.groupBy(_spelling().alias("spelling"))
+        .agg(F.count("*").alias("n_rows"))
+        .dropna()
+        .join(aliases, "spelling", "left_anti")
+    )
+    longest = aliases.agg(F.max(F.length("spelling"))).scalar()
+    near_enough = unlisted.where(F.length("spelling") <= longest + MAX_TYPOS)
+    listed = aliases.select(F.col("spelling").alias("listed_spelling"), "carrier")
+    edits = F.levenshtein("spelling", "listed_spelling").cast("bigint").alias("edits")
+    nearest = (
+        _with_variants(near_enough, "spelling")
+        .join(_with_variants(listed, "listed_spelling"), "variant")
+        .where(edits <= MAX_TYPOS)
+        .groupBy("spelling")
+        .agg(F.min(F.struct(edits, "listed_spelling", "carrier")).alias("nearest"))
     )
+    return unlisted.join(nearest, "spelling", "left").select("spelling", "n_rows", "nearest.*")
 
 
 def handovers(plans: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -60,3 +98,9 @@ def carrier_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count renewals and moves between carriers, and how many of them left a lapse."""
     inputs = Inputs(spark, data_dir)
     return handovers(inputs.plans(), inputs.carrier_aliases())
+
+
+def carrier_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the carrier spellings that the alias table lacks, and their likely carriers."""
+    inputs = Inputs(spark, data_dir)
+    return suggest_aliases(inputs.plans(), inputs.carrier_aliases())

@@ -35,7 +35,9 @@ def _claims_per_day(claims: DataFrame) -> DataFrame:
     )
 
 
-def with_coverage(records: DataFrame, plans: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def with_coverage(
+    records: DataFrame, plans: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Add the `reason` why a staged claim is uncovered, if it is, and its `last_covered_day`.
 
     Each claim looks at the list of its stitched periods, which is short: they are disjoint, so the
@@ -118,4 +120,5 @@ def carrier_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which the carrier on risk changes, or coverage ends or resumes."""
-    return in_force(_matchable_terms(Inputs(spark, data_dir).plans()), COVERAGE_KEYS, "carrier_name")
+    terms = _matchable_terms(Inputs(spark, data_dir).plans())
+    return in_force(terms, COVERAGE_KEYS, "carrier_name")

@@ -41,4 +41,6 @@ def validate_plans(spark: SparkSession, data_dir: str, output_dir: str | None =
     outputs = Outputs(spark, output_dir)
     outputs.parquet("valid_plans", typed(validation.accepted(), PLANS))
     quarantined = outputs.parquet("quarantined_plans", validation.rejected())
-    return quarantined.select(*PLANS.columns, F.explode("errors.error_reason").alias("error_reason"))
+    return quarantined.select(
+        *PLANS.columns, F.explode("errors.error_reason").alias("error_reason")
+    )

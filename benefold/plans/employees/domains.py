@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from benefold.functions.deviation import severity_band
 from benefold.functions.text import is_empty
 from benefold.operators.joins import stack
-from benefold.operators.skew import spread_join
+from benefold.operators.skew import lookup_join
 from benefold.plans.employees.cleaning import domain_owners, repaired_ein
 from benefold.plans.employees.staging import with_email_parts, with_valid_email
 from benefold.sources.inputs import Inputs
@@ -22,7 +22,7 @@ def conflicting_employers(employees: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     owners = lookup.withColumnRenamed("company_ein", "lookup_ein")
     return (
-        spread_join(stated, owners, ["domain"], "inner")
+        lookup_join(stated, owners, ["domain"], "inner")
         .where(F.col("company_ein") != F.col("lookup_ein"))
         .select("company_ein", "domain", "lookup_ein", "n_rows", "n_people")
     )
@@ -58,11 +58,13 @@ def cleaned_roster(employees: DataFrame, lookup: DataFrame, expected: DataFrame)
     rows = with_email_parts(employees)
     lacking = rows.where(F.col("email_valid") & is_empty(F.col("company_ein")))
     lacking = lacking.select("domain", "company_ein", "person_id").distinct()
-    repaired = spread_join(lacking, domain_owners(lookup), ["domain"]).select(
+    repaired = lookup_join(lacking, domain_owners(lookup), ["domain"]).select(
         repaired_ein().alias("company_ein"), "person_id", F.lit(True).alias("is_clean")
     )
     stays = F.col("email_valid") & ~is_empty(F.col("company_ein"))
-    raw = rows.select("company_ein", "person_id", F.lit(True).alias("is_raw"), stays.alias("is_clean"))
+    raw = rows.select(
+        "company_ein", "person_id", F.lit(True).alias("is_raw"), stays.alias("is_clean")
+    )
     is_person = F.col("person_id").isNotNull()
     counts = ["expected", "observed_raw", "observed_clean"]
     return (

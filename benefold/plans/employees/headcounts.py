@@ -38,6 +38,7 @@ def monthly_roster(employees: DataFrame, first_month: date, last_month: date) ->
     lasts_from = F.greatest("month", month_start(F.lit(first_month)))
     lasts_to = F.least(F.add_months(next_change, -1), month_start(F.lit(last_month)))
     months = F.sequence("lasts_from", "lasts_to", F.expr("INTERVAL 1 MONTH"))
+    joined = F.when(F.col("shown") == F.col("month"), F.col("n_joined")).otherwise(0)
     return (
         headcount_changes(employees)
         .withColumns({"lasts_from": lasts_from, "lasts_to": lasts_to})
@@ -47,7 +48,7 @@ def monthly_roster(employees: DataFrame, first_month: date, last_month: date) ->
             "company_ein",
             F.last_day("shown").alias("month_end"),
             "n_active",
-            F.when(F.col("shown") == F.col("month"), F.col("n_joined")).otherwise(0).alias("n_joined"),
+            joined.alias("n_joined"),
         )
     )
 

@@ -99,6 +99,6 @@ def upsert_employees(
     """Keep one current record per employee, loading the feed in several deliveries."""
     employees = Inputs(spark, data_dir).employees(ordered=True)
     store = EmployeeStore(spark, output_dir)
-    for folder in split_into_deliveries(employees, deliveries):
+    for folder in split_into_deliveries(employees, deliveries, Outputs(spark)):
         store.upsert(read_parquet(spark, [folder], employees.schema))
     return store.read()

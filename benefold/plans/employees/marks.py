@@ -9,7 +9,7 @@ from benefold.feeds import EMPLOYEES
 from benefold.functions.dates import midnight_text, parse_day
 from benefold.plans.employees.staging import with_valid_email
 from benefold.plans.staging import typed
-from benefold.sources.inputs import MARKS_SCHEMA, Inputs
+from benefold.sources.inputs import SIDE_SCHEMAS, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table
 from benefold.sources.stored import KeyedTable
@@ -21,7 +21,7 @@ class LoadMarks:
     def __init__(self, spark: SparkSession, state_dir: str | None, seed: DataFrame | None = None):
         self._spark = spark
         path = Outputs(spark, state_dir).path("load_marks")
-        self._table = KeyedTable(spark, path, MARKS_SCHEMA, ["source"])
+        self._table = KeyedTable(spark, path, SIDE_SCHEMAS["load_marks"], ["source"])
         self._seed = seed
 
     def read(self) -> DataFrame:

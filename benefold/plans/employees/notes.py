@@ -62,7 +62,9 @@ def notes_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_notes(Inputs(spark, data_dir).employees(ordered=True))
 
 
-def notes_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def notes_wide_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the parsed employee notes with a column for every key seen anywhere in the feed."""
     notes = wide_notes(Inputs(spark, data_dir).employees(ordered=True))
     return Outputs(spark, output_dir).parquet("employee_notes", notes)

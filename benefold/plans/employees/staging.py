@@ -47,7 +47,7 @@ def employee_rules() -> list[Rule]:
 
 
 def error_log(staged: DataFrame) -> DataFrame:
-    """One row per broken rule; `row_id` is the person's id, or the position if the feed has none."""
+    """One row per broken rule; `row_id` is the position if the feed has no id column."""
     row_id = "person_id" if "person_id" in staged.columns else "row_pos"
     errors = Validation(staged, employee_rules()).errors()
     return errors.select("row_pos", F.col(row_id).alias("row_id"), "field", "error_reason")

@@ -31,7 +31,9 @@ def title_donors(staged: DataFrame) -> DataFrame:
         return F.coalesce(F.col(name) == F.col("donor")[name], F.lit(False))
 
     details = ["person_id", "company_ein"]
-    accepted = materialize(staged.where("email_valid").select("row_pos", "title", *details), "titles")
+    accepted = materialize(
+        staged.where("email_valid").select("row_pos", "title", *details), "titles"
+    )
     return find_donors(accepted, "title", "row_pos", details=details).select(
         "row_pos",
         F.col("donor.row_pos").alias("donor_pos"),

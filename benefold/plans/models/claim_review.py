@@ -71,7 +71,7 @@ def claim_traits(claims: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def learn_rarity(traits: DataFrame) -> DataFrame:
-    """The rarity of each `cell` in `centibits`. There are some thousands at most, whatever the data."""
+    """The rarity of each `cell` in `centibits`. No data can fill more than a few thousand."""
     commonest = F.max("count").over(Window.partitionBy(F.floor(F.col("cell") / _BANDS)))
     return (
         traits.select(F.explode(F.array(*(f"{trait}_cell" for trait in TRAITS))).alias("cell"))

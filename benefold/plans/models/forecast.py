@@ -26,7 +26,8 @@ FACTORS = sorted((step / 20 for step in range(10, 31)), key=lambda factor: abs(f
 def _typical_amount(past_claims: DataFrame) -> Column:
     """The geometric mean of the positive amounts, from whole numbers so that it is repeatable."""
     millilogs = F.floor(F.log("amount") * 1000)
-    return past_claims.agg(F.exp(F.try_divide(F.sum(millilogs), F.count(millilogs)) / 1000)).scalar()
+    mean_log = F.try_divide(F.sum(millilogs), F.count(millilogs)) / 1000
+    return past_claims.agg(F.exp(mean_log)).scalar()
 
 
 def _daily_decay(half_life: int) -> float:
@@ -51,7 +52,7 @@ def _capped_cents() -> dict[str, Column]:
 
 
 def _smoothed_costs(days_back: int) -> Column:
-    """Aggregate: a 90-day cost per half-life and cap, as seen `days_back` days before the cutoff."""
+    """Aggregate: a 90-day cost per half-life and cap, seen `days_back` days before the cutoff."""
     days_observed = F.greatest(F.max("age") - days_back, F.lit(WINDOW_DAYS))
     costs = []
     for half_life, cap in itertools.product(HALF_LIVES, CAPS_IN_TYPICAL_CLAIMS):

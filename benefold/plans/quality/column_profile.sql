@@ -17,7 +17,9 @@ WITH declared (feed, column_name) AS (
 )
 SELECT feed, column_name, sum(n)::BIGINT AS n_rows, sum(if(text IS NULL, n, 0))::BIGINT AS n_null,
        count(text) AS n_distinct, max(if(text IS NULL, 0, n)) AS top_count,
-       CASE WHEN is_text THEN sum(if(regexp_full_match(text, '[\t-\r\x85\p{Z}]*'), n, 0))::BIGINT END AS n_blank,
+       CASE WHEN is_text
+            THEN sum(if(regexp_full_match(text, '[\t-\r\x85\p{Z}]*'), n, 0))::BIGINT
+            END AS n_blank,
        CASE WHEN is_text THEN coalesce(max(length(text)), 0) END AS max_length
 FROM counts
 GROUP BY feed, column_name, is_text

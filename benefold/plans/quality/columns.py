@@ -10,6 +10,14 @@ from benefold.operators.joins import stack
 from benefold.sources.inputs import Inputs
 from benefold.sources.parquet_files import literal_table
 
+# Date layouts that senders use instead of yyyy-MM-dd, most likely first, and the shape of each.
+OTHER_LAYOUTS = {
+    "yyyy-M-d": r"\d{4}-\d\d?-\d\d?",
+    "yyyyMMdd": r"\d{8}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
+}
+
 
 def check_dates(raw: DataFrame, feed: Feed) -> DataFrame:
     """For each date column of a feed, how many values are valid, missing and malformed."""
@@ -32,6 +40,23 @@ def check_dates(raw: DataFrame, feed: Feed) -> DataFrame:
     return summaries.select(F.inline("columns"))
 
 
+def malformed_date_layouts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The malformed dates of a feed by the first of `OTHER_LAYOUTS` that reads them, else null."""
+    text = F.col("text")
+    layout = F.coalesce(
+        *(
+            F.when(text.rlike(rf"\A{shape}\z") & F.try_to_date(text, layout).isNotNull(), layout)
+            for layout, shape in OTHER_LAYOUTS.items()
+        )
+    )
+    return (
+        raw.unpivot([], list(feed.date_columns), "column_name", "text")
+        .where(~is_empty(text) & parse_day(text).isNull())
+        .groupBy(F.lit(feed.name).alias("feed"), "column_name", layout.alias("layout"))
+        .agg(F.count("*").alias("n_rows"), F.min(text).alias("example"))
+    )
+
+
 def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     """Exact completeness and cardinality of each column of a feed, from one scan.
 
@@ -46,6 +71,7 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     )
     value, count = F.col("value"), F.col("count")
     is_text = F.col("column_name").isin([n for n, t in feed.types.items() if t == "string"])
+    max_length = F.zeroifnull(F.max(F.length(value))).cast("bigint")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
@@ -59,7 +85,7 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
             F.count(value).alias("n_distinct"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
             F.when(is_text, rows_where(value.isNotNull() & is_blank(value))).alias("n_blank"),
-            F.when(is_text, F.zeroifnull(F.max(F.length(value)))).cast("bigint").alias("max_length"),
+            F.when(is_text, max_length).alias("max_length"),
         )
     )
 
@@ -70,6 +96,12 @@ def strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(check_dates(inputs.feed(feed), feed) for feed in FEEDS)
 
 
+def recoverable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the malformed dates that another layout would read, and those beyond repair."""
+    inputs = Inputs(spark, data_dir)
+    return stack(malformed_date_layouts(inputs.feed(feed), feed) for feed in FEEDS)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the completeness and cardinality of every column in the three raw feeds."""
     inputs = Inputs(spark, data_dir)

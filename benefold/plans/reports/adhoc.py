@@ -36,7 +36,9 @@ def register_feeds(spark: SparkSession, data_dir: str) -> None:
         typed(inputs.feed(feed), feed).createOrReplaceTempView(feed.name)
 
 
-def sql_over_feeds(spark: SparkSession, data_dir: str, *, sql: str = EMPLOYER_ACTIVITY) -> DataFrame:
-    """Answer Spark SQL over `employees`, `plans` and `claims`; by default, activity per employer."""
+def sql_over_feeds(
+    spark: SparkSession, data_dir: str, *, sql: str = EMPLOYER_ACTIVITY
+) -> DataFrame:
+    """Answer Spark SQL over `employees`, `plans` and `claims`; by default, employer activity."""
     register_feeds(spark, data_dir)
     return spark.sql(sql)

@@ -9,5 +9,7 @@ WITH gaps AS (
 SELECT company_name, coalesce(n_gaps, 0) AS n_gaps, longest_gap_days,
        coalesce(n_spikes, 0) AS n_spikes, last_spike_day, coalesce(observed, 0) AS observed,
        coalesce(expected, 0) AS expected, coalesce(severity, 'Unknown') AS severity
-FROM gaps FULL JOIN spikes USING (company_name) FULL JOIN roster_mismatch_report USING (company_name)
+FROM gaps
+FULL JOIN spikes USING (company_name)
+FULL JOIN roster_mismatch_report USING (company_name)
 WHERE company_name <> ''

@@ -21,7 +21,9 @@ def column_types(files: DataFrame) -> DataFrame:
         "double": value.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"),
         "date": F.when(value.isNotNull(), parse_day(value).isNotNull()),
     }
-    narrowest = F.coalesce(*(F.when(F.every(fit), name) for name, fit in fits.items()), F.lit("string"))
+    narrowest = F.coalesce(
+        *(F.when(F.every(fit), name) for name, fit in fits.items()), F.lit("string")
+    )
     is_whole = F.size("fields") == F.size("header")
     return (
         split_files(files)

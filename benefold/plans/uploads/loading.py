@@ -93,7 +93,9 @@ def load_employee_files(
     return outputs.parquet("uploaded_employees", employee_rows(records))
 
 
-def load_claim_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_claim_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load uploaded claim files against the declared schema and quarantine what does not fit."""
     records = file_records(Inputs(spark, data_dir).uploads(CLAIMS.name), CLAIMS.columns)
     rows = materialize(claim_rows(records), "claim-records")

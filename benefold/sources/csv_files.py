@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from benefold.operators.skew import lookup_join
 from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
 
@@ -112,7 +113,7 @@ def _with_positions(scan: DataFrame, position: str) -> DataFrame:
         .agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
         .select("_split", (records_before - F.col("first")).alias("_shift"))
     )
-    return records.join(shifts, "_split").select(
+    return lookup_join(records, shifts, ["_split"], by=["_serial"]).select(
         (F.col("_serial") + F.col("_shift")).alias(position), *map(quoted, scan.columns)
     )
 

@@ -10,14 +10,21 @@ from benefold.feeds import CLAIMS, DELIVERY_TYPES, EMPLOYEES, FEEDS, PLANS, Feed
 from benefold.sources.csv_files import read_csv, trim_headers
 from benefold.sources.filesystem import FileSystem, escape_glob
 from benefold.sources.json_files import read_json_document, read_json_lookup
-from benefold.sources.parquet_files import literal_table
+from benefold.sources.parquet_files import literal_table, read_parquet
 from benefold.sources.uploads import read_uploads
 
 _DETAILS = "industry: string, revenue: string, headcount: string"
-TEMPLATE_SCHEMA = f"endpoint string, sample_response struct<{_DETAILS}>"
 RESPONSE_TYPE = f"struct<{_DETAILS}, domain: string>"
-CACHE_SCHEMA = f"domain string, response {RESPONSE_TYPE}"
-MARKS_SCHEMA = "source string, last_ts string"
+SIDE_SCHEMAS = {
+    "carrier_aliases": "spelling string, carrier string",
+    "company_lookup": "domain string, company_ein string",
+    "enrichment_cache": f"domain string, response {RESPONSE_TYPE}",
+    "enrichment_template": f"endpoint string, sample_response struct<{_DETAILS}>",
+    "expected_headcounts": "company_name string, expected bigint",
+    "feed_files": "file_id bigint, feed string, landed_at timestamp_ntz, content string",
+    "load_marks": "source string, last_ts string",
+    "provider_replies": "domain string, replies array<struct<status: int, body: string>>",
+}
 
 
 class Inputs:
@@ -42,17 +49,21 @@ class Inputs:
         return not self._has(f"{table}.parquet") and self._has(table + suffix)
 
     def _parquet(self, table: str) -> DataFrame:
-        return trim_headers(self._spark.read.parquet(escape_glob(self._path(f"{table}.parquet"))))
+        """Only side tables have fixed schemas; a feed may lack columns or bring more."""
+        path = self._path(f"{table}.parquet")
+        if table in SIDE_SCHEMAS:
+            return read_parquet(self._spark, [path], SIDE_SCHEMAS[table])
+        return trim_headers(self._spark.read.parquet(escape_glob(path)))
 
     def _parquet_or_csv(self, table: str, types: dict[str, str], **csv_options) -> DataFrame:
         if self._only_as(table, ".csv"):
             return read_csv(self._spark, self._path(f"{table}.csv"), types, **csv_options)
         return self._parquet(table)
 
-    def _parquet_or_empty(self, table: str, schema: str) -> DataFrame:
+    def _parquet_or_empty(self, table: str) -> DataFrame:
         if self._has(f"{table}.parquet"):
             return self._parquet(table)
-        return literal_table(self._spark, [], schema)
+        return literal_table(self._spark, [], SIDE_SCHEMAS[table])
 
     def feed(
         self, feed: Feed, *, ordered: bool = False, missing_tokens: Sequence[str] = ()
@@ -101,16 +112,16 @@ class Inputs:
         """One row with the `sample_response` that stands in for uncached domains."""
         if self._only_as("enrichment_template", ".json"):
             path = self._path("enrichment_template.json")
-            return read_json_document(self._spark, path, TEMPLATE_SCHEMA)
+            return read_json_document(self._spark, path, SIDE_SCHEMAS["enrichment_template"])
         return self._parquet("enrichment_template")
 
     def enrichment_cache(self) -> DataFrame:
         """The `response` for each `domain` that a new cache starts with; empty if absent."""
-        return self._parquet_or_empty("enrichment_cache", CACHE_SCHEMA)
+        return self._parquet_or_empty("enrichment_cache")
 
     def load_marks(self) -> DataFrame:
         """The high-water marks that new state starts with; empty if absent."""
-        return self._parquet_or_empty("load_marks", MARKS_SCHEMA)
+        return self._parquet_or_empty("load_marks")
 
     def provider_replies(self) -> DataFrame:
         """Recorded `replies` of the enrichment service for each `domain`, call by call."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import EMPLOYEES
+from benefold.operators.joins import join_null_safe
 from benefold.plans.companies.enrichment import Fetcher, ResponseCache, template_fetcher
 from benefold.plans.employees.cleaning import clean_records
 from benefold.plans.employees.staging import error_log, with_email_parts
@@ -12,7 +13,7 @@ from benefold.plans.staging import typed
 from benefold.sources.inputs import Inputs
 from benefold.sources.scratch import materialize
 from benefold.sources.stored import AppendTable, KeyedTable
-from benefold.streaming.base import StreamJob
+from benefold.streaming.base import StreamJob, first_sightings
 
 _CLEAN_SCHEMA = (
     "row_pos bigint, employee_id bigint, full_name string, title string, email string, "
@@ -44,20 +45,8 @@ class CleanEmployeesStream(StreamJob):
         self.cache = ResponseCache(spark, self._outputs.folder, cache_seed)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        """The first copy of each record that no earlier batch has had.
-
-        `dropDuplicates` would keep any one of a batch's copies. An aggregate keeps the first, but
-        emits old records again; a new one is known by having been seen at one batch time only.
-        """
-        is_new = F.min("seen_at") == F.max("seen_at")
-        return (
-            typed(arrivals, EMPLOYEES)
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(EMPLOYEES.columns)
-            .agg(F.min("row_pos").alias("row_pos"), is_new.alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        first_position = F.min("row_pos").alias("row_pos")
+        return first_sightings(typed(arrivals, EMPLOYEES), EMPLOYEES.columns, first_position)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         last_title = F.max_by("title", "row_pos").alias("title")
@@ -79,7 +68,9 @@ class RosterStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None, expected: DataFrame):
         super().__init__(spark, folder)
         self._expected = expected
-        self._grades = KeyedTable(spark, self._outputs.path("roster"), _GRADE_SCHEMA, ["company_name"])
+        self._grades = KeyedTable(
+            spark, self._outputs.path("roster"), _GRADE_SCHEMA, ["company_name"]
+        )
 
     def _open_roster(self) -> None:
         """Delivery 0 lists the expected employers with nobody seen; batches follow from 1."""
@@ -87,17 +78,15 @@ class RosterStream(StreamJob):
             self._grades.upsert(grade_headcounts(self._expected.withColumn("observed", F.lit(0))))
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.select(F.col("company_ein").alias("company_name"), "person_id")
-            .dropDuplicates()
-            .groupBy("company_name")
-            .agg(F.count("person_id").alias("observed"))
-        )
+        people = arrivals.withColumnRenamed("company_ein", "company_name")
+        return first_sightings(people, ["company_name", "person_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._open_roster()
-        grades = grade_headcounts(batch.join(self._expected, "company_name", "left"))
-        self._grades.upsert(grades, number + 1)
+        newcomers = batch.groupBy("company_name").agg(F.count("person_id").alias("newcomers"))
+        counts = join_null_safe(newcomers, self._grades.read(number + 1), ["company_name"], "left")
+        observed = F.zeroifnull("observed") + F.col("newcomers")
+        self._grades.upsert(grade_headcounts(counts.withColumn("observed", observed)), number + 1)
 
     def read(self) -> DataFrame:
         self._open_roster()
@@ -113,9 +102,8 @@ def stream_clean_employees(
     stream = CleanEmployeesStream(
         spark, output_dir, inputs.company_lookup(), fetch, inputs.enrichment_cache()
     )
-    return stream.replay(inputs.employees(ordered=True), ordered_by="row_pos").select(
-        "row_pos", "employee_id", "title", "email", "domain", "company_ein", "start_date", "industry"
-    )
+    clean = stream.replay(inputs.employees(ordered=True), ordered_by="row_pos")
+    return clean.drop("full_name", "notes", "notes_parsed", "revenue", "headcount")
 
 
 def stream_roster_mismatch(

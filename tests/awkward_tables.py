@@ -46,8 +46,9 @@ LOOKUP_FILES = [
     "null",
     "",
 ]
-FIELDS = ["", "7", "-7", "007", "1.5", "1.505", "1" * 19, " 7", "7\n", "NA", "n/a", "#N/A N/A", "na"]
-FIELDS += ["2024-02-29", "2023-02-29", "a,b", 'say "hi"', '"', "two\nlines", "c\r\n\r\nd", "é"]
+FIELDS = ["", "7", "-7", "007", "1.5", "1.505", "1" * 19, " 7", "7\n", "NA", "n/a"]
+FIELDS += ["#N/A N/A", "na", "2024-02-29", "2023-02-29"]
+FIELDS += ["a,b", 'say "hi"', '"', "two\nlines", "c\r\n\r\nd", "é"]
 SOUND_FIELDS = {"claim_id": "12", "person_id": "34", "amount": "-5.1", "service_date": "2024-01-31"}
 
 
@@ -86,7 +87,7 @@ class _Maker:
     def plan(self):
         start = 30 * self.random.randrange(12) + self.pick([0, 0, 1])
         end = start + self.pick([-30, -8, -7, -2, -1, 0, 21, 22, 23, 28, 29, 30, 100])
-        return self.pick(EINS), self.pick(TYPES), self.pick(CARRIERS), self.day(start), self.day(end)
+        return *map(self.pick, (EINS, TYPES, CARRIERS)), self.day(start), self.day(end)
 
     def employee(self):
         email = f"p{self.random.randrange(90)}@{self.pick(DOMAINS)}"

@@ -48,6 +48,7 @@ def data_dir(request):
 
 
 @pytest.fixture(autouse=True)
-def narrow_lanes(monkeypatch):
-    """Let a few rows make a key hot, so that small tables take the route of skewed ones."""
+def low_limits(monkeypatch):
+    """Lower the size limits, so that small tables take the routes of large and skewed ones."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 40)

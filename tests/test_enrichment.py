@@ -5,7 +5,12 @@ import time
 
 from benefold.duckdb_sql import complete
 from benefold.operators.fetch import RetryPolicy, fetch_json
-from benefold.plans.companies.enrichment import DETAILS, ResponseCache, fetch_with_retry, service_fetcher
+from benefold.plans.companies.enrichment import (
+    DETAILS,
+    ResponseCache,
+    fetch_with_retry,
+    service_fetcher,
+)
 from benefold.sources.inputs import Inputs
 from benefold.sources.parquet_files import literal_table
 from tests.support import assert_rows, rows, run_sql

@@ -110,5 +110,7 @@ def test_deviations(spark, function, cases):
 
 def test_eins(spark):
     check(spark, reformat_ein, {" 123456789": "12-3456789", "12-345678": None, None: None})
-    keys = evaluate(spark, company_key, ["00-0000000", "12-3456789", "123456789", "12-3456789 ", ""])
+    keys = evaluate(
+        spark, company_key, ["00-0000000", "12-3456789", "123456789", "12-3456789 ", ""]
+    )
     assert len({*keys, 0}) == 6

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from benefold.duckdb_sql import statement
 from benefold.feeds import CLAIMS, PLANS
-from benefold.plans.claims.layout import claims_fact_load, publish_claim_facts, write_partitioned_claims
+from benefold.plans.claims.layout import (
+    claims_fact_load,
+    publish_claim_facts,
+    write_partitioned_claims,
+)
 from benefold.plans.claims.refresh import RollingCostStore, backfill_claim_months, store_daily_costs
 from benefold.plans.claims.staging import validate_claims
 from benefold.plans.claims.versions import ClaimStore, merge_claim_updates, rollback_claim_loads
@@ -32,7 +36,9 @@ def claim(claim_id, service_date, stamp_day=0):
 
 
 def test_staging_tolerates_padded_names_and_missing_date_columns(spark):
-    raw = literal_table(spark, [("A", "x"), ("A", "y")], "` company_ein` string, `end_date ` string")
+    raw = literal_table(
+        spark, [("A", "x"), ("A", "y")], "` company_ein` string, `end_date ` string"
+    )
     assert rows(staged(raw, PLANS).select("company_ein", "start_date", "end_date")) == [
         ("A", None, None)
     ]
@@ -116,7 +122,9 @@ def test_partitioned_claims_are_clustered_and_prunable(spark, awkward_dir, tmp_p
 
 def test_claim_facts_get_one_key_per_known_company(spark, awkward_dir, tmp_path):
     facts = claims_fact_load(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(facts.drop("company_key"), awkward_dir, statement("claim_facts_without_keys"))
+    assert_matches_sql(
+        facts.drop("company_key"), awkward_dir, statement("claim_facts_without_keys")
+    )
     keys = dict(rows(spark.read.parquet(f"{tmp_path}/company_keys.parquet")))
     assert len(set(keys.values())) == len(keys)
     for ein, key in rows(facts.select("company_ein", "company_key")):
@@ -171,7 +179,9 @@ def test_employee_upserts_ignore_order_and_repeats(spark, awkward_dir):
 @pytest.mark.parametrize(("fail_fast", "published"), [(False, [9, 0, 3, 0]), (True, [9, 0, 0, 0])])
 def test_volume_gate_holds_whole_days(spark, tmp_path, fail_fast, published):
     sizes = [3] * 28 + [9, 10, 3, 1]
-    claims = [claim(n, None, stamp_day) for stamp_day, size in enumerate(sizes) for n in range(size)]
+    claims = [
+        claim(n, None, stamp_day) for stamp_day, size in enumerate(sizes) for n in range(size)
+    ]
     folder = write_tables(tmp_path, claims_raw=claims)
     days = sorted(rows(claim_volume_gate(spark, folder, folder, fail_fast=fail_fast)))[28:]
     assert [row[3] for row in days] == ["pass", "too_high", "pass", "too_low"]

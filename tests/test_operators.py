@@ -46,7 +46,9 @@ def covering_terms(terms):
 
 def runs(flags):
     """The first and last index of each run of true flags."""
-    groups = (list(g) for flag, g in itertools.groupby(range(len(flags)), flags.__getitem__) if flag)
+    groups = (
+        list(g) for flag, g in itertools.groupby(range(len(flags)), flags.__getitem__) if flag
+    )
     return [(group[0], group[-1]) for group in groups]
 
 
@@ -86,7 +88,9 @@ def test_trailing_sums(spark, values):
     def period(last):
         return [v for n, v in values.items() if last - 5 < n <= last and v is not None]
 
-    daily = literal_table(spark, [(1, day(n), v) for n, v in values.items()], "k int, d date, v int")
+    daily = literal_table(
+        spark, [(1, day(n), v) for n, v in values.items()], "k int, d date, v int"
+    )
     compared = compare_periods(daily, ["k"], "d", "v", days=5, offset=2).drop("k", "v")
     previous = {n: sum(period(n - 2)) if period(n - 2) else None for n in values}
     assert_rows(compared, [(day(n), sum(period(n)), previous[n]) for n in values])
@@ -94,7 +98,9 @@ def test_trailing_sums(spark, values):
 
 def test_scan_carries_totals_through_every_level(spark):
     positions = sorted(random.Random(1).sample(range(-300, 300), 200))
-    table = literal_table(spark, [(k, p, p) for k in (None, 1) for p in positions], "k int, p int, v int")
+    table = literal_table(
+        spark, [(k, p, p) for k in (None, 1) for p in positions], "k int, p int, v int"
+    )
     scanned = scan(table, ["k"], "p", F.sum, ["v"], block_bits=(2, 3))
     before = [None, *itertools.accumulate(positions)]
     expected = [(p, b, sum(positions)) for p, b in zip(positions, before)]
@@ -141,7 +147,8 @@ def test_exact_quantiles_round_positions_up(spark):
 
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(2)
-    links = [(n, n + 1) for n in range(60)] + [(150, n) for n in range(100, 200)] + [(5, 5), (7, None)]
+    links = [(n, n + 1) for n in range(60)] + [(150, n) for n in range(100, 200)]
+    links += [(5, 5), (7, None)]
     links += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)]
     found = connected_components(literal_table(spark, links, "a int, b int"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
@@ -173,7 +180,8 @@ def test_sigma_clipping_is_exact_within_and_across_tasks(spark, monkeypatch, val
 
 
 @pytest.mark.parametrize(
-    "xs", [[], [0.3] * 3, [0.1, 0.1, 0.1, 0.7], [0.0, 1e-5, 2e-5, 1.0], [0.0, 1e-5, 2e-5, 9e-5, 1.0]]
+    "xs",
+    [[], [0.3] * 3, [0.1, 0.1, 0.1, 0.7], [0.0, 1e-5, 2e-5, 1.0], [0.0, 1e-5, 2e-5, 9e-5, 1.0]],
 )
 def test_k_means_leaves_no_cluster_empty(spark, xs):
     points = literal_table(spark, [(x, 0.5) for x in xs], "x double, y double")

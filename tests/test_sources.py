@@ -53,7 +53,9 @@ def test_csv_files_with_different_headers_fail(spark, tmp_path):
 def test_csv_positions_follow_file_order_across_splits(spark, tmp_path, monkeypatch, note):
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
     for name, numbers in {"a": range(50), "b": range(50, 900), "c": range(900, 1000)}.items():
-        (tmp_path / f"{name}.csv").write_text("n,note\n" + "".join(f"{n},{note}\n" for n in numbers))
+        (tmp_path / f"{name}.csv").write_text(
+            "n,note\n" + "".join(f"{n},{note}\n" for n in numbers)
+        )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         table = read_csv(spark, str(tmp_path), {"n": "bigint"}, position="pos")
         assert_rows(table.select("pos", "n"), [(n, n) for n in range(1000)])
@@ -124,7 +126,8 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path, compact_aft
 
 
 def test_ordered_deliveries_hold_ascending_ranges(spark):
-    folders = split_into_deliveries(spark.range(240, numPartitions=2), 12, ordered_by="id")
+    table = spark.range(240, numPartitions=2)
+    folders = split_into_deliveries(table, 12, Outputs(spark), ordered_by="id")
     ids = [sorted(row.id for row in spark.read.parquet(folder).collect()) for folder in folders]
     assert len(ids) == 12 and sum(ids, []) == list(range(240))
 
