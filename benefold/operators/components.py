@@ -23,14 +23,20 @@ def _both_ways(a: Column, b: Column) -> Column:
     )
 
 
-def _look_up(rows: DataFrame, column: str, mapping: DataFrame, n_rows: int) -> DataFrame:
-    """Replace `column` by the `target` that `mapping` gives for that `node`, if it gives one."""
-    targets = mapping.select(F.col("node").alias(column), F.col("target").alias("_found"))
-    if n_rows > skew.ROWS_PER_LANE:
-        joined = skew.spread_join(rows, targets, [column])
-    else:
-        joined = rows.join(targets, column, "left")
-    return joined.withColumn(column, F.coalesce("_found", column)).drop("_found")
+def _relabel(rows: DataFrame, columns: Sequence[str], mapping: DataFrame, n_rows: int) -> DataFrame:
+    """Replace each of `columns` by the `target` that `mapping` gives for that `node`, if any.
+
+    Values are replaced only after all joins: until then they keep a hub's rows apart.
+    """
+    joined = rows
+    for column in columns:
+        targets = mapping.toDF(column, f"new_{column}")
+        if n_rows > skew.ROWS_PER_LANE:
+            joined = skew.spread_join(joined, targets, [column], census=rows, by=rows.columns)
+        else:
+            joined = joined.join(targets, column, "left")
+    relabelled = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return joined.withColumns(relabelled).select(rows.columns)
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -58,12 +64,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         targets = _merge_targets(edges, len(steps))
         steps.append((targets, n_edges))
-        edges = _look_up(_look_up(edges, "node", targets, n_edges), "other", targets, n_edges)
+        edges = _relabel(edges, ["node", "other"], targets, n_edges)
 
     components, _ = steps.pop()
     for targets, n_edges in reversed(steps):
-        components = _look_up(targets, "target", components, n_edges)
-    return components.select("node", F.col("target").alias("component"))
+        components = _relabel(targets, ["target"], components, n_edges)
+    return components.toDF("node", "component")
 
 
 def summarize_components(

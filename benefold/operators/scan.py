@@ -9,8 +9,8 @@ from benefold.operators.joins import stack
 from benefold.operators.skew import LANE_COUNT, Lanes
 
 # How many bits of a 64-bit position each level of blocks spans. Positions are unique, so a block
-# holds at most 2**14 rows, and the two levels above it at most 2**25 one-value summaries each.
-BLOCK_BITS = (14, 25)
+# holds at most 2**12 rows and no window above it more than 2**18 summaries, for any table.
+BLOCK_BITS = (12, 17, 17)
 
 
 def scan(

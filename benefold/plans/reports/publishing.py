@@ -20,8 +20,9 @@ class ReportFile:
         """Replace the earlier output, or leave it if `report` fails, and return the rows.
 
         The rows are stored first because a sort reads its input twice, once to choose its ranges.
+        Their place in that copy breaks ties, so that even equal rows can be divided among tasks.
         """
         rows = materialize(report, self.name)
-        ordered = rows.orderBy(*map(F.asc_nulls_last, self.order))
+        ordered = rows.orderBy(*map(F.asc_nulls_last, self.order), F.monotonically_increasing_id())
         outputs.csv(self.name, ordered, single_file=single_file)
         return rows
