@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from benefold.functions.nested import once
+from benefold.functions.expressions import once
 
 # All quantifiers are possessive: Java would otherwise recurse per character and overflow its
 # stack on long fields.

@@ -1,4 +1,4 @@
-"""Helpers for expressions over arrays and structs."""
+"""Small general helpers for building expressions."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once per row.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from benefold.functions.nested import once
+from benefold.functions.expressions import once
 from benefold.functions.text import strip
 
 # The characters that divide a note into pieces.

@@ -1,5 +1,7 @@
 """Text helpers that know all of Unicode's white space, not only the ASCII space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,29 @@ WHITE_SPACE = (
     "\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
+# The words that spreadsheets and data-frame libraries write for a missing value.
+MISSING_TOKENS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
@@ -34,6 +59,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
+def without_missing_tokens(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """Null for a field that is exactly one of `tokens`, otherwise the field."""
+    return F.when(~field.isin(*tokens), field) if tokens else field
+
+
 def normalize_name(name: Column) -> Column:
     """Squeeze a name and capitalise each run of cased letters: "o'dal  VEY" gives "O'Dal Vey".
 

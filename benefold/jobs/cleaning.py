@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import EMPLOYEES
 from benefold.functions.notes import format_key_values
+from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.companies.enrichment import Fetcher, ResponseCache, template_fetcher
 from benefold.plans.employees.cleaning import clean_records
 from benefold.plans.employees.marks import LoadMarks, latest_start
 from benefold.plans.employees.staging import error_log, publish_errors, staged_employees
-from benefold.sources.csv_files import MISSING_TOKENS, read_written_csv
+from benefold.sources.csv_files import read_written_csv
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table, read_parquet

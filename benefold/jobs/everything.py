@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benefold.functions.text import MISSING_TOKENS
 from benefold.jobs.cleaning import CleaningJob
 from benefold.jobs.reports import ReportsFailed, run_reports
 from benefold.plans.reports.roster import Expectations
-from benefold.sources.csv_files import MISSING_TOKENS
 from benefold.sources.filesystem import FileSystem, unique_stamp
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table

@@ -8,7 +8,7 @@ Lloyd's iterations over all points, each of which is one partial aggregation.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # The summary has at most GRID_STEPS ** dimensions cells, however many points there are.
@@ -65,6 +65,31 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
+def _describe_clusters(
+    points: DataFrame, features: Sequence[str], cluster: Column, earlier: Column | None
+) -> list[Row]:
+    """One row per non-empty cluster, in order; `moved` counts points that were not in it before."""
+    point = F.array(*features)
+    moved = F.lit(True) if earlier is None else cluster != earlier
+    clusters = points.groupBy(cluster.alias("cluster")).agg(
+        F.count("*").alias("size"),
+        F.count_if(moved).alias("moved"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        (sum(map(F.var_pop, features)) * F.count("*")).alias("cost"),
+        F.array_distinct(F.array(F.min(point), F.max(point))).alias("extremes"),
+    )
+    return sorted(clusters.collect())
+
+
+def _next_centres(clusters: Sequence[Row], k: int) -> Centres:
+    """The clusters' means. While there are too few, the costliest is split between its extremes."""
+    divisible = [cluster for cluster in clusters if len(cluster.extremes) == 2]
+    if len(clusters) == k or not divisible:
+        return [cluster.mean for cluster in clusters]
+    worst = max(divisible, key=lambda cluster: cluster.cost)
+    return [cluster.mean for cluster in clusters if cluster is not worst] + worst.extremes
+
+
 def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add each point's `cluster`, numbered from 0, and its `distance` from that cluster's mean.
 
@@ -79,27 +104,14 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -
     random = np.random.default_rng(seed)
     centres = sorted(min(_one_start(cells, k, random) for _ in range(RESTARTS))[1])
 
-    point = F.array(*features)
-    cluster = None
+    # The assignment whose exact means `centres` are, if there is one.
+    assignment = None
     for _ in range(MAX_ITERATIONS):
-        candidate = _nearest(features, centres)
-        groups = sorted(
-            points.groupBy(candidate.alias("cluster"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.lit(True) if cluster is None else candidate != cluster).alias("moved"),
-                F.array(*map(F.avg, features)).alias("mean"),
-                F.array_distinct(F.array(F.min(point), F.max(point))).alias("extremes"),
-            )
-            .collect()
-        )
-        if sum(g.moved for g in groups) <= SETTLED_SHARE * sum(g.size for g in groups):
+        nearest = _nearest(features, centres)
+        clusters = _describe_clusters(points, features, nearest, assignment)
+        if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
             distance = F.sqrt(_squared_distances(features, centres)[F.col("cluster")])
-            return points.withColumn("cluster", cluster).withColumn("distance", distance)
-        cluster = candidate if len(groups) == len(centres) else None
-        centres = [group.mean for group in groups]
-        divisible = [i for i, group in enumerate(groups) if len(group.extremes) == 2]
-        if len(groups) < k and divisible:
-            cluster = None
-            centres[divisible[0] : divisible[0] + 1] = groups[divisible[0]].extremes
+            return points.withColumn("cluster", assignment).withColumn("distance", distance)
+        n_before, centres = len(centres), _next_centres(clusters, k)
+        assignment = nearest if n_before == len(clusters) == len(centres) else None
     raise RuntimeError(f"k-means did not settle within {MAX_ITERATIONS} iterations")

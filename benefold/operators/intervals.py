@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from benefold.functions.nested import nulls_last
+from benefold.functions.expressions import nulls_last
 
 # The day number of an open end: far past any date, with room left to add days to it.
 _FOREVER = 2**30

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import days_between
-from benefold.functions.nested import nulls_last
+from benefold.functions.expressions import nulls_last
 from benefold.operators.skew import repeat_rows
 
 

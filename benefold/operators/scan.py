@@ -50,6 +50,15 @@ def scan(
     return rows.withColumns(results).where(F.col(position).isNotNull()).drop(*block)
 
 
+def _levels_needed(rows: DataFrame, position: str) -> Sequence[int]:
+    """As many of `BLOCK_BITS` as the span of the positions needs to keep the top window small."""
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    span_bits = 0 if first is None else (last - first).bit_length()
+    top_bits = 64 - sum(BLOCK_BITS)
+    prefixes = (BLOCK_BITS[:n] for n in range(1, len(BLOCK_BITS) + 1))
+    return next(levels for levels in prefixes if sum(levels) + top_bits >= span_bits)
+
+
 def find_donors(
     rows: DataFrame,
     column: str,
@@ -71,12 +80,13 @@ def find_donors(
     def latest_offers(part: DataFrame, block_bits: Sequence[int]) -> DataFrame:
         return scan(part, keys, position, F.max, ["_offer"], block_bits)
 
+    levels = _levels_needed(rows, position)
     if keys:
         merged, is_hot = Lanes(rows, keys).count(merged), F.col(LANE_COUNT) > 1
         hot, others = merged.where(is_hot), merged.where(~is_hot)
-        found = stack([latest_offers(hot, BLOCK_BITS), latest_offers(others, ())])
+        found = stack([latest_offers(hot, levels), latest_offers(others, ())])
     else:
-        found = latest_offers(merged, BLOCK_BITS)
+        found = latest_offers(merged, levels)
     return (
         found.where(F.col("_offer").isNull())
         .withColumnRenamed("_offer_before", "donor")

@@ -57,6 +57,12 @@ class Lanes:
         return self.count(rows).withColumn(LANE, lanes).drop(LANE_COUNT)
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if null_safe else left.join(right, [*keys], how)
+
+
 def spread_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -74,9 +80,7 @@ def spread_join(
     """
     lanes = Lanes(facts if census is None else census, keys)
     left, right = lanes.assign(facts, by or facts.columns), lanes.replicate(dimension)
-    on = [*keys, LANE]
-    joined = join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
-    return joined.drop(LANE)
+    return _join(left, right, [*keys, LANE], how, null_safe).drop(LANE)
 
 
 def lookup_join(
@@ -85,13 +89,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     *,
+    null_safe: bool = False,
     census: DataFrame | None = None,
     by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join a `lookup` that is cheap to count: broadcast if it proves small, else `spread_join`."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(facts, lookup, keys, how, census=census, by=by)
+        return _join(facts, F.broadcast(lookup), keys, how, null_safe)
+    return spread_join(facts, lookup, keys, how, null_safe=null_safe, census=census, by=by)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -6,7 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import parse_day, parse_day_strict
-from benefold.sources.csv_files import quoted
+from benefold.functions.expressions import quoted
+
+
+def trim_headers(frame: DataFrame) -> DataFrame:
+    """Strip white space around column names. Of names that are then equal, the first stays."""
+    names = [name.strip() for name in frame.columns]
+    if names == frame.columns and len(set(names)) == len(names):
+        return frame
+    numbered = frame.toDF(*(f"_{i}" for i in range(len(names))))
+    return numbered.select(
+        [F.col(f"_{names.index(name)}").alias(name) for name in dict.fromkeys(names)]
+    )
 
 
 def coerce_dates(

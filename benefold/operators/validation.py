@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefold.functions.nested import present
+from benefold.functions.expressions import present
 
 REJECT = "reject"
 WARN = "warn"

@@ -10,7 +10,7 @@ from benefold.functions.dates import month_start
 from benefold.functions.money import TOTAL, from_cents, ratio, to_cents
 from benefold.operators.clipping import sigma_clip
 from benefold.operators.distributions import distribution_distance, exact_quantiles
-from benefold.operators.skew import spread_join
+from benefold.operators.skew import lookup_join
 from benefold.plans.claims.staging import distinct_dated_claims
 from benefold.plans.staging import distinct_records
 from benefold.sources.inputs import Inputs
@@ -28,18 +28,18 @@ def _positive_claims(claims: DataFrame) -> DataFrame:
 
 
 def amounts_above_fence(claims: DataFrame) -> DataFrame:
-    """The distinct claims above the outer fence of their type's positive amounts."""
-    records = _positive_claims(claims)
+    """The distinct claims above the outer fence of their type's positive amounts.
+
+    Once the fences are known the raw rows are filtered, so only outliers are shuffled again.
+    """
     shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     q1, q3 = from_cents(F.col("q1")), from_cents(F.col("q3"))
-    fences = exact_quantiles(records, ["claim_type"], "cents", shares).withColumns(
+    fences = exact_quantiles(_positive_claims(claims), ["claim_type"], "cents", shares).withColumns(
         {"q1": q1, "q3": q3, "fence": (q3 + (q3 - q1) * FENCE_RANGES).cast(TOTAL)}
     )
-    return (
-        spread_join(records, fences, ["claim_type"], null_safe=True, census=claims)
-        .where(F.col("amount") > F.col("fence"))
-        .select(*CLAIMS.columns, "q1", "q3", "fence")
-    )
+    fenced = lookup_join(claims, materialize(fences, "fences"), ["claim_type"], null_safe=True)
+    outliers = distinct_records(fenced.where(F.col("amount") > F.col("fence")))
+    return outliers.select(*CLAIMS.columns, "q1", "q3", "fence")
 
 
 def monthly_drift(claims: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benefold.functions.dates import month_start
 from benefold.functions.money import as_total, total
-from benefold.operators.joins import join_null_safe, stack
+from benefold.operators.joins import stack
 from benefold.operators.rolling import by_day, trailing_sum
 from benefold.plans.claims.costs import DAY_KEYS, WINDOW_DAYS, daily_costs
 from benefold.plans.claims.layout import clustered_by_month
@@ -88,7 +88,7 @@ class RollingCostStore:
 
     def _replacements(self, delivery: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER)
-        booked = self._booked.read(before=self._costs.next_number())
+        booked = self._booked.read_keys_of(delivery, before=self._costs.next_number())
         return (
             current_claims(delivery)
             .select("claim_id", version.alias("new"))
@@ -102,8 +102,7 @@ class RollingCostStore:
         bookings = dated_claims(added.union(taken_off)).select(
             *DAY_KEYS, "sign", (F.col("amount") * F.col("sign")).alias("booked")
         )
-        touched = bookings.select("company_ein").distinct()
-        stored = join_null_safe(self.read(), touched, ["company_ein"], "left_semi")
+        stored = self._costs.read_keys_of(bookings.select("company_ein"))
         return (
             stack([stored, bookings])
             .groupBy(*DAY_KEYS)

@@ -45,7 +45,8 @@ class ClaimStore:
 
         Only those rows are written, and they take effect all at once or not at all.
         """
-        stamps = self.read().select("claim_id", F.col("updated_at").alias("stored_at"))
+        stored = self._claims.read_keys_of(delivery)
+        stamps = stored.select("claim_id", F.col("updated_at").alias("stored_at"))
         is_new = F.col("stored_at").isNull()
         changes = materialize(
             self._admit(delivery)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from benefold.functions.expressions import quoted
 from benefold.functions.notes import parse_key_values
 from benefold.functions.text import is_empty
 from benefold.operators.scan import forward_fill
 from benefold.operators.skew import spread_join
 from benefold.plans.companies.enrichment import DETAILS
-from benefold.sources.csv_files import quoted
 
 
 def domain_owners(lookup: DataFrame) -> DataFrame:

@@ -68,9 +68,7 @@ class EmployeeStore:
         arrivals = typed(delivery.where(has_id), EMPLOYEES).withColumn(
             "first_seen_at", F.col("updated_at")
         )
-        stored = self._people.read().join(
-            arrivals.select("person_id").distinct(), "person_id", "left_semi"
-        )
+        stored = self._people.read_keys_of(arrivals)
         details = [name for name in EMPLOYEES.columns if name != "person_id"]
         self._people.upsert(
             stored.union(arrivals.select(stored.columns))
@@ -87,9 +85,9 @@ def load_employees_past_mark(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Load only the employees who start after the stored high-water mark, then advance it."""
-    inputs = Inputs(spark, data_dir)
-    target = AppendTable(spark, Outputs(spark, output_dir).path("new_starters"), STARTER_SCHEMA)
-    marks = LoadMarks(spark, state_dir, inputs.load_marks())
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    target = AppendTable(spark, outputs.path("new_starters"), STARTER_SCHEMA)
+    marks = LoadMarks(spark, state_dir or outputs.path("state"), inputs.load_marks())
     return load_past_mark(inputs.employees(ordered=True), target, marks)
 
 

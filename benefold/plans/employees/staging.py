@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import EMPLOYEES
 from benefold.functions.emails import email_domain, is_valid_email
+from benefold.functions.expressions import quoted
 from benefold.functions.text import normalize_name, strip
 from benefold.operators.staging import first_copies
 from benefold.operators.validation import WARN, Rule, Validation
 from benefold.plans.staging import typed
-from benefold.sources.csv_files import quoted
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from benefold.feeds import DELIVERY_TYPES, Feed
-from benefold.operators.staging import coerce_dates
-from benefold.sources.csv_files import trim_headers
+from benefold.operators.staging import coerce_dates, trim_headers
 
 
 def typed(raw: DataFrame, feed: Feed, *, strict: bool = False) -> DataFrame:

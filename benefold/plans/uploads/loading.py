@@ -10,8 +10,8 @@ from benefold.feeds import CLAIMS, EMPLOYEES, PLANS, Feed
 from benefold.functions.dates import parse_day
 from benefold.functions.documents import json_string_members
 from benefold.functions.money import AMOUNT
+from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.uploads.records import field, file_records, has_column, parse_id, ragged_records
-from benefold.sources.csv_files import MISSING_TOKENS
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefold.functions.documents import csv_fields, csv_records
-from benefold.functions.text import strip
-from benefold.sources.csv_files import without_missing_tokens
+from benefold.functions.text import strip, without_missing_tokens
 
 QUARANTINE_SCHEMA = "file_id bigint, record_no bigint, fields array<string>"
 

@@ -11,33 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from benefold.functions.expressions import quoted
+from benefold.functions.text import without_missing_tokens
 from benefold.operators.skew import lookup_join
+from benefold.operators.staging import trim_headers
 from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
 
-# The words that spreadsheets and data-frame libraries write for a missing value.
-MISSING_TOKENS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "<NA>",
-    "#NA",
-    "#N/A",
-    "#N/A N/A",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 # Files up to this size are not worth splitting over several tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
@@ -51,27 +31,6 @@ _DIALECT = {
 _READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def trim_headers(frame: DataFrame) -> DataFrame:
-    """Strip white space around column names. Of names that are then equal, the first stays."""
-    names = [name.strip() for name in frame.columns]
-    if names == frame.columns and len(set(names)) == len(names):
-        return frame
-    numbered = frame.toDF(*(f"_{i}" for i in range(len(names))))
-    return numbered.select(
-        [F.col(f"_{names.index(name)}").alias(name) for name in dict.fromkeys(names)]
-    )
-
-
-def without_missing_tokens(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Null for a field that is exactly one of `tokens`, otherwise the field."""
-    return F.when(~field.isin(*tokens), field) if tokens else field
-
-
 def _can_be_split(spark: SparkSession, pattern: str) -> bool:
     """Whether there is a large file, and cutting at line ends would cut no record in two."""
     lines = spark.read.text(pattern)

@@ -125,5 +125,13 @@ class KeyedTable(_DeliveryFolders):
         untouched = join_null_safe(base, changes.select(self._keys), self._keys, "left_anti")
         return self._live(untouched).union(self._live(latest))
 
+    def read_keys_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only what agrees with one of `rows` in the key columns that they have.
+
+        While the keys are few enough for Spark to broadcast, the table itself is not shuffled.
+        """
+        keys = [key for key in self._keys if key in rows.columns]
+        return join_null_safe(self.read(before), rows.select(keys).distinct(), keys, "left_semi")
+
     def _live(self, tagged: DataFrame) -> DataFrame:
         return tagged.where(~F.col("_removed")).select(self._schema.names)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import PLANS
 from benefold.operators.intervals import find_gaps, proper, stitch
-from benefold.operators.joins import join_null_safe
 from benefold.plans.coverage.periods import MIN_LAPSE_DAYS
 from benefold.plans.coverage.terms import COVERAGE_KEYS
 from benefold.plans.staging import typed
@@ -60,11 +59,10 @@ class CoverageGapsStream(StreamJob):
         return proper(typed(arrivals, PLANS)).select(*COVERAGE_KEYS, "start_date", "end_date")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        touched = batch.select(*COVERAGE_KEYS).distinct()
-        earlier = join_null_safe(self._periods.read(number), touched, COVERAGE_KEYS, "left_semi")
+        earlier = self._periods.read_keys_of(batch, before=number)
         periods = self._periods.upsert(stitch(earlier.union(batch), COVERAGE_KEYS), number)
         gaps = find_gaps(periods, COVERAGE_KEYS, min_days=MIN_LAPSE_DAYS)
-        self._gaps.upsert(gaps, number, clear=touched)
+        self._gaps.upsert(gaps, number, clear=periods)
 
     def read(self) -> DataFrame:
         return self._gaps.read()

@@ -84,7 +84,8 @@ class RosterStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self._open_roster()
         newcomers = batch.groupBy("company_name").agg(F.count("person_id").alias("newcomers"))
-        counts = join_null_safe(newcomers, self._grades.read(number + 1), ["company_name"], "left")
+        earlier = self._grades.read(before=number + 1)
+        counts = join_null_safe(newcomers, earlier, ["company_name"], "left")
         observed = F.zeroifnull("observed") + F.col("newcomers")
         self._grades.upsert(grade_headcounts(counts.withColumn("observed", observed)), number + 1)
 

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from benefold.functions.text import MISSING_TOKENS
 from benefold.sources import csv_files
-from benefold.sources.csv_files import MISSING_TOKENS, read_csv, read_csv_inferred, read_written_csv
+from benefold.sources.csv_files import read_csv, read_csv_inferred, read_written_csv
 from benefold.sources.deliveries import split_into_deliveries
 from benefold.sources.json_files import read_json_document, read_json_lookup
 from benefold.sources.outputs import Outputs
@@ -138,6 +139,6 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}), "test")

@@ -8,9 +8,9 @@ from datetime import date
 from decimal import Decimal
 
 from benefold.feeds import CLAIMS, EMPLOYEES, FEEDS, PLANS
+from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.uploads.inspection import infer_csv_types, schema_contract_check
 from benefold.plans.uploads.loading import load_claim_files, load_employee_files, load_lookup_files
-from benefold.sources.csv_files import MISSING_TOKENS
 from benefold.sources.uploads import watch_uploads
 from benefold.streaming.coverage import PlanFilesStream, stream_plan_files
 from tests.support import assert_rows, rows, run_sql
