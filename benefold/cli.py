@@ -70,6 +70,7 @@ def _build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--conf", action="append", default=[], metavar="SPARK_SETTING=VALUE")
         command.add_argument("--save", metavar="PATH", help="publish the result in this folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in _OPTIONS:
@@ -84,9 +85,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the exit status."""
     arguments = vars(_build_parser().parse_args(argv))
     job, master, save_to = (arguments.pop(name) for name in ("job", "master", "save"))
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("benefold").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(master)
+    spark = SparkSession.getActiveSession() or build_session(master, settings)
     try:
         result = job(spark, **arguments)
         if save_to:

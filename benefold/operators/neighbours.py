@@ -21,37 +21,78 @@ def _days_uncovered(previous_end: Column) -> Column:
     return days_between(previous_end, F.col("start_date")) - 1
 
 
+def _with_previous(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each block of intervals, from `first` to `last`, the `previous` interval of its key.
+
+    A block finds that among the blocks of its own start day, unless it opens the day. Only the
+    openers, one per calendar day, are then ordered across the whole key.
+    """
+    same_day = Window.partitionBy(*keys, "start_date")
+    opens_day = F.col("previous").isNull()
+    openers = Window.partitionBy(*keys, F.when(~opens_day, F.struct("start_date")))
+    day_before = F.lag("last_of_day").over(openers.orderBy(F.asc_nulls_last("start_date")))
+    return (
+        blocks.withColumns(
+            {
+                "previous": F.lag("last").over(same_day.orderBy("first")),
+                "last_of_day": F.max("last").over(same_day),
+            }
+        )
+        .withColumn("previous", F.coalesce("previous", day_before))
+        .drop("last_of_day")
+    )
+
+
+def neighbour_pairs(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Each distinct interval that has a predecessor, with both labels and `days_between`."""
+    terms = (
+        intervals.select(*keys, "start_date", "end_date", label)
+        .distinct()
+        .withColumns(dict.fromkeys(["first", "last"], nulls_last("end_date", label)))
+    )
+    return (
+        _with_previous(terms, keys)
+        .where(F.col("previous").isNotNull())
+        .select(
+            *keys,
+            F.col("previous")[label].alias("previous_label"),
+            F.col(label).alias("next_label"),
+            _days_uncovered(F.col("previous.end_date")).alias("days_between"),
+        )
+    )
+
+
 def neighbour_gaps(
     intervals: DataFrame, keys: Sequence[str], label: str, *, min_days: int
 ) -> DataFrame:
     """One row per interval with at least `min_days` days between its predecessor's end and it.
 
-    Among equal starts only an interval that ends long before it starts can leave such a gap. Those
-    are kept apart and their copies counted; of all others only the first and the last matter.
+    Among equal starts only an interval that ends long before it starts can leave such a gap, also
+    before its own next copy. Those stay apart and are counted; all others form one block.
     """
     term = nulls_last("end_date", label)
     inverted = F.when(_days_uncovered(F.col("end_date")) >= min_days, term)
-    blocks = (
-        intervals.groupBy(*keys, "start_date", inverted.alias("inverted"))
-        .agg(F.min(term).alias("first"), F.max(term).alias("last"), F.count("*").alias("copies"))
+    blocks = intervals.groupBy(*keys, "start_date", inverted).agg(
+        F.min(term).alias("first"), F.max(term).alias("last"), F.count(inverted).alias("copies")
     )
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("start_date"), "first")
-    between_blocks = blocks.withColumn("last", F.lag("last").over(in_order))
-    later_copies = blocks.where(F.col("inverted").isNotNull()).withColumn(
-        "copies", F.col("copies") - 1
+    predecessors = F.array(
+        F.struct(F.col("previous").alias("before"), F.lit(1).alias("times")),
+        F.struct(F.col("last").alias("before"), (F.col("copies") - 1).alias("times")),
     )
-    return (
-        between_blocks.drop("copies")
-        .unionByName(repeat_rows(later_copies, "copies"))
-        .where(_days_uncovered(F.col("last.end_date")) >= min_days)
+    gaps = (
+        _with_previous(blocks, keys)
+        .select(*keys, "start_date", "first", F.inline(predecessors))
+        .where(_days_uncovered(F.col("before.end_date")) >= min_days)
         .select(
             *keys,
-            F.date_add("last.end_date", 1).alias("gap_start"),
+            F.date_add("before.end_date", 1).alias("gap_start"),
             F.date_sub("start_date", 1).alias("gap_end"),
-            F.col("last")[label].alias("previous_label"),
+            F.col("before")[label].alias("previous_label"),
             F.col("first")[label].alias("next_label"),
+            "times",
         )
     )
+    return repeat_rows(gaps, "times")
 
 
 def chain(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,23 +120,3 @@ def chain(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("start_date").alias("start_date"), F.max(end).alias("end_date"))
         .drop("run")
     )
-
-
-def neighbour_pairs(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """One row per distinct interval that has a predecessor, with both as `previous` and `next`.
-
-    Pairs within a start day come from that day's rows alone, and pairs across days from each day's
-    first and last interval.
-    """
-    terms = intervals.select(
-        *keys, "start_date", nulls_last("start_date", "end_date", label).alias("next")
-    ).distinct()
-    same_day = Window.partitionBy(*keys, "start_date").orderBy("next")
-    within_days = terms.select(*keys, F.lag("next").over(same_day).alias("previous"), "next")
-    same_key = Window.partitionBy(*keys).orderBy("next")
-    across_days = (
-        terms.groupBy(*keys, "start_date")
-        .agg(F.min("next").alias("next"), F.max("next").alias("last"))
-        .select(*keys, F.lag("last").over(same_key).alias("previous"), "next")
-    )
-    return within_days.union(across_days).where(F.col("previous").isNotNull())

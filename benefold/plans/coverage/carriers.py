@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import PLANS
-from benefold.functions.dates import days_between
 from benefold.functions.text import squeeze
 from benefold.operators.intervals import proper
 from benefold.operators.neighbours import neighbour_pairs
@@ -76,14 +75,13 @@ def handovers(plans: DataFrame, aliases: DataFrame) -> DataFrame:
     pairs = neighbour_pairs(
         terms.dropna(subset=[*COVERAGE_KEYS, "carrier"]), COVERAGE_KEYS, "carrier"
     )
-    days_uncovered = days_between(F.col("previous.end_date"), F.col("next.start_date")) - 1
     return pairs.groupBy(
-        F.col("previous.carrier").alias("previous_carrier"),
-        F.col("next.carrier").alias("next_carrier"),
+        F.col("previous_label").alias("previous_carrier"),
+        F.col("next_label").alias("next_carrier"),
     ).agg(
         F.count("*").alias("n_handovers"),
         F.count_distinct("company_ein").alias("n_companies"),
-        F.count_if(days_uncovered >= MIN_LAPSE_DAYS).alias("n_lapses"),
+        F.count_if(F.col("days_between") >= MIN_LAPSE_DAYS).alias("n_lapses"),
     )
 
 

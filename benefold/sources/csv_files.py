@@ -117,10 +117,15 @@ def read_csv(
 
 
 def read_csv_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """Read CSV that has no declared schema. Finding the types costs one more pass over it."""
+    """Read CSV that has no declared schema. Finding the types costs one more pass over it.
+
+    Whole numbers are always 64 bits wide, so that the schema does not change as ids grow.
+    """
     pattern = escape_glob(path)
     reader = spark.read.options(**_DIALECT, multiLine=not _can_be_split(spark, pattern))
-    return trim_headers(reader.csv(pattern, sep=delimiter, inferSchema=True))
+    table = trim_headers(reader.csv(pattern, sep=delimiter, inferSchema=True))
+    narrow = [name for name, data_type in table.dtypes if data_type == "int"]
+    return table.withColumns({name: quoted(name).cast("bigint") for name in narrow})
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
