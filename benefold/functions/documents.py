@@ -9,7 +9,8 @@ from benefold.functions.expressions import once
 # stack on long fields.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A string that is cut off matches too; failing on it would restart at each escaped quote inside.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -49,7 +50,7 @@ def json_string_members(document: Column) -> Column:
     text and stops after the first document. So each string is tagged with a leading "s", which no
     other JSON value starts with, and the object is parsed as the first of two array elements.
     """
-    tagged = F.regexp_replace(_without_byte_order_mark(document), _JSON_STRING, '"s$1"')
+    tagged = F.regexp_replace(_without_byte_order_mark(document), _JSON_STRING, '"s$1')
     wrapped = F.concat(F.lit("["), tagged, F.lit(",null]"))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     members = F.map_entries(once(parsed, lambda items: F.when(F.size(items) == 2, items[0])))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import FEEDS
 from benefold.functions.dates import parse_day
-from benefold.functions.documents import csv_fields
-from benefold.plans.uploads.records import split_files
+from benefold.plans.uploads.records import file_fields
 from benefold.sources.inputs import Inputs
 
 
@@ -26,9 +25,7 @@ def column_types(files: DataFrame) -> DataFrame:
     )
     is_whole = F.size("fields") == F.size("header")
     return (
-        split_files(files)
-        .select("file_id", "header", F.explode_outer("lines").alias("line"))
-        .withColumn("fields", csv_fields(F.col("line")))
+        file_fields(files, "header")
         .withColumn("fields", F.when(is_whole, F.col("fields")))
         .select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
         .withColumn("value", F.get("fields", "index"))
@@ -51,19 +48,21 @@ def check_layouts(files: DataFrame) -> DataFrame:
     header = F.col("header")
     missing = F.array_except(required, header)
     repeated = F.filter(header, lambda name, i: F.array_position(header, name) <= i)
-    ragged = F.filter("lines", lambda line: F.size(csv_fields(line)) != F.size(header))
+    findings = F.struct(
+        _listed(missing).alias("missing"),
+        _listed(F.array_except(header, required)).alias("unexpected"),
+        _listed(repeated).alias("repeated"),
+    ).alias("findings")
+    header_passes = (F.size(missing) + F.size(repeated) == 0).alias("header_passes")
     return (
-        split_files(files)
-        .withColumn("n_ragged", F.size(ragged).cast("bigint"))
-        .select(
-            "file_id",
-            _listed(missing).alias("missing"),
-            _listed(F.array_except(header, required)).alias("unexpected"),
-            _listed(repeated).alias("repeated"),
-            F.size("lines").cast("bigint").alias("n_records"),
-            "n_ragged",
-            (F.size(missing) + F.size(repeated) + F.col("n_ragged") == 0).alias("passes"),
+        file_fields(files, findings, header_passes, F.size(header).alias("width"))
+        .groupBy("file_id", "findings", "header_passes")
+        .agg(
+            F.count("record_no").alias("n_records"),
+            F.count_if(F.array_size("fields") != F.col("width")).alias("n_ragged"),
         )
+        .withColumn("passes", F.col("header_passes") & (F.col("n_ragged") == 0))
+        .select("file_id", "findings.*", "n_records", "n_ragged", "passes")
     )
 
 

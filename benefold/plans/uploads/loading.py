@@ -48,24 +48,35 @@ def _parse_amount(text: Column) -> Column:
 
 def claim_rows(records: DataFrame) -> DataFrame:
     """Each record's first `problem`, or else its typed claim. An empty field is no problem."""
-    parsers = {
-        "claim_id": (parse_id, "bad_id"),
-        "service_date": (parse_day, "bad_date"),
-        "amount": (_parse_amount, "bad_amount"),
+    texts = {name: F.col(f"{name}_text") for name in CLAIMS.columns}
+    values = texts | {
+        "claim_id": parse_id(texts["claim_id"]),
+        "service_date": parse_day(texts["service_date"]),
+        "amount": _parse_amount(texts["amount"]),
     }
-    values = {name: field(name) for name in CLAIMS.columns}
-    problem = F.when(~reduce(and_, map(has_column, CLAIMS.columns)), "missing_column")
-    problem = problem.when(F.col("is_ragged"), "field_count")
-    for name, (parse, complaint) in parsers.items():
-        problem = problem.when(values[name].isNotNull() & parse(values[name]).isNull(), complaint)
-        values[name] = parse(values[name])
+
+    def is_unreadable(name: str) -> Column:
+        return texts[name].isNotNull() & F.col(name).isNull()
+
+    problem = (
+        F.when(~reduce(and_, map(has_column, CLAIMS.columns)), "missing_column")
+        .when(F.col("is_ragged"), "field_count")
+        .when(is_unreadable("claim_id"), "bad_id")
+        .when(is_unreadable("service_date"), "bad_date")
+        .when(is_unreadable("amount"), "bad_amount")
+    )
     is_sound = F.col("problem").isNull()
-    return records.withColumn("problem", problem).select(
-        "file_id",
-        "record_no",
-        *(F.when(is_sound, value).alias(name) for name, value in values.items()),
-        "problem",
-        F.when(~is_sound, F.col("fields")).alias("fields"),
+    return (
+        records.withColumns({f"{name}_text": field(name) for name in CLAIMS.columns})
+        .withColumns(values)
+        .withColumn("problem", problem)
+        .select(
+            "file_id",
+            "record_no",
+            *(F.when(is_sound, F.col(name)).alias(name) for name in CLAIMS.columns),
+            "problem",
+            F.when(~is_sound, F.col("fields")).alias("fields"),
+        )
     )
 
 

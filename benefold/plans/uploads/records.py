@@ -1,7 +1,7 @@
 """Uploaded CSV files as records.
 
 Spark's CSV reader applies one schema to all files and hides how many fields a record had. Uploads
-need both per file, so they are taken apart by column expressions, with no shuffle.
+need both per file, so they are taken apart by column expressions.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,34 @@ from benefold.functions.documents import csv_fields, csv_records
 from benefold.functions.text import strip, without_missing_tokens
 
 QUARANTINE_SCHEMA = "file_id bigint, record_no bigint, fields array<string>"
+# The records of a larger file are shared out among tasks; other files need no shuffle.
+LARGE_FILE_BYTES = 2 * 1024 * 1024
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per file with its stripped `header` names and the text of its data `lines`."""
+def _explode_lines(files: DataFrame, per_file: Sequence[Column | str]) -> DataFrame:
     lines = F.col("lines")
-    header = F.transform(csv_fields(F.get(lines, 0)), strip)
-    return files.select("file_id", "feed", csv_records(F.col("content")).alias("lines")).select(
-        "file_id",
-        "feed",
-        F.coalesce(header, F.array()).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("lines"),
+    header = F.coalesce(F.transform(csv_fields(F.get(lines, 0)), strip), F.array())
+    return (
+        files.withColumn("lines", csv_records(F.col("content")))
+        .withColumn("header", header)
+        .select("file_id", *per_file, F.slice(lines, 2, F.size(lines)).alias("lines"))
+        .select("*", F.posexplode_outer(lines).alias("record_no", "line"))
+        .drop("lines")
     )
 
 
+def file_fields(files: DataFrame, *per_file: Column | str) -> DataFrame:
+    """One row per data record with its `record_no` and `fields`, both null for a file without any.
+
+    `per_file` are worked out once for each file, and may use its stripped `header` names.
+    """
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    small = _explode_lines(files.where(~is_large), per_file)
+    large = _explode_lines(files.where(is_large), per_file).repartition("file_id", "record_no")
+    parsed = {"record_no": F.col("record_no").cast("bigint"), "fields": csv_fields(F.col("line"))}
+    return small.union(large).withColumns(parsed).drop("line")
+
+
 def file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data record with its `record_no`, its `fields` and whether it `is_ragged`.
 
@@ -34,17 +48,9 @@ def file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     places = F.struct(*(F.array_position("header", name).alias(name) for name in columns))
     return (
-        split_files(files)
-        .select("file_id", "lines", places.alias("places"), F.size("header").alias("width"))
-        .select("file_id", "places", "width", F.posexplode("lines").alias("record_no", "line"))
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select(
-            "file_id",
-            F.col("record_no").cast("bigint"),
-            "fields",
-            "places",
-            (F.size("fields") != F.col("width")).alias("is_ragged"),
-        )
+        file_fields(files, places.alias("places"), F.size("header").alias("width"))
+        .where(F.col("record_no").isNotNull())
+        .withColumn("is_ragged", F.size("fields") != F.col("width"))
     )
 
 

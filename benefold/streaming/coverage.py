@@ -33,11 +33,12 @@ class PlanFilesStream(StreamJob):
         self.quarantine = AppendTable(spark, self._outputs.path("quarantine"), QUARANTINE_SCHEMA)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return file_records(arrivals.where(F.col("feed") == PLANS.name), PLANS.columns)
+        return arrivals.where(F.col("feed") == PLANS.name)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.append(ragged_records(batch), number)
-        self._plans.append(plan_rows(batch), number)
+        records = file_records(batch, PLANS.columns)
+        self.quarantine.append(ragged_records(records), number)
+        self._plans.append(plan_rows(records), number)
 
     def read(self) -> DataFrame:
         return self._plans.read()

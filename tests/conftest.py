@@ -3,6 +3,7 @@ import os
 import pytest
 
 from benefold.operators import skew
+from benefold.plans.uploads import records
 from benefold.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -52,3 +53,4 @@ def low_limits(monkeypatch):
     """Lower the size limits, so that small tables take the routes of large and skewed ones."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 40)
+    monkeypatch.setattr(records, "LARGE_FILE_BYTES", 500)

@@ -49,8 +49,9 @@ def test_a_filter_on_the_employer_reaches_the_scan(inputs, plan_of):
 def test_shuffle_counts(inputs, plan_of):
     expected = [
         (long_notes(inputs.employees()), 0),
-        (check_layouts(inputs.uploads("plans")), 0),
         (staged_employees(inputs.employees()), 1),
+        # One shares out the records of large files, and one adds up each file's counts.
+        (check_layouts(inputs.uploads("plans")), 2),
         (cost_spikes(inputs.claims()), 2),
         (lapses(inputs.plans()), 2),
         (rolling_costs(inputs.claims()), 3),
