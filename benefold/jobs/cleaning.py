@@ -14,7 +14,7 @@ from benefold.plans.companies.enrichment import Fetcher, ResponseCache, template
 from benefold.plans.employees.cleaning import clean_records
 from benefold.plans.employees.marks import LoadMarks, latest_start
 from benefold.plans.employees.staging import error_log, publish_errors, staged_employees
-from benefold.sources.csv_files import read_written_csv
+from benefold.sources.csv_files import read_csv
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table, read_parquet
@@ -93,7 +93,7 @@ class CleaningJob:
         clean = read_parquet(
             self._spark, [self._outputs.path("clean_data.parquet")], "email string"
         )
-        errors = read_written_csv(self._spark, self._outputs.path("validation_errors.csv"))
+        errors = read_csv(self._spark, self._outputs.path("validation_errors.csv"), {})
         mark = self.marks.read().where(F.col("source") == EMPLOYEES.name)
         counts = errors.agg(
             F.count_if(F.col("field") == "email").alias("rejected_rows"),

@@ -12,7 +12,7 @@ from benefold.operators.joins import stack
 from benefold.plans.reports.gaps import GAPS_FILE, coverage_gaps_report
 from benefold.plans.reports.roster import ROSTER_FILE, Expectations, roster_mismatch_report
 from benefold.plans.reports.spikes import SPIKES_FILE, cost_spikes_report
-from benefold.sources.csv_files import read_written_csv
+from benefold.sources.csv_files import read_csv
 from benefold.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class ReportsFailed(RuntimeError):
 
 
 def _describe(spark: SparkSession, outputs: Outputs, name: str) -> DataFrame:
-    written = read_written_csv(spark, outputs.path(f"{name}.csv"))
+    written = read_csv(spark, outputs.path(f"{name}.csv"), {})
     return written.select(
         F.lit(name).alias("report"),
         F.lit(",".join(written.columns)).alias("header"),

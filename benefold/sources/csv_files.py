@@ -7,19 +7,18 @@ again comes back unchanged.
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from benefold.functions.expressions import quoted
 from benefold.functions.text import without_missing_tokens
-from benefold.operators.skew import lookup_join
 from benefold.operators.staging import trim_headers
 from benefold.sources.filesystem import escape_glob
-from benefold.sources.scratch import materialize
+from benefold.sources.splitting import has_multiline_records, rejoin_records, with_positions
 
 # Files up to this size are not worth splitting over several tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 256 * 1024 * 1024
 
 _DIALECT = {
     "header": True,
@@ -31,50 +30,43 @@ _DIALECT = {
 _READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
 
 
-def _can_be_split(spark: SparkSession, pattern: str) -> bool:
-    """Whether there is a large file, and cutting at line ends would cut no record in two."""
-    lines = spark.read.text(pattern)
-    if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
+def _split_header(line: str) -> list[str]:
+    return next(csv.reader([line]))
 
 
-def _header(spark: SparkSession, pattern: str) -> list[str]:
-    line = spark.read.text(pattern).where(F.col("value") != "").first()
-    if line is None:
-        raise ValueError(f"{pattern} has no header")
-    return next(csv.reader([line.value]))
+def _has_large_file(spark: SparkSession, pattern: str) -> bool:
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    return not spark.read.text(pattern).where(is_large).isEmpty()
 
 
-def _scan_as_text(spark: SparkSession, pattern: str, header: list[str], whole: bool) -> DataFrame:
-    """Spark checks every file's header against `header`, unless its names cannot be a schema."""
-    can_check = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if can_check else [f"_{i}" for i in range(len(header))]
+def _read_records(spark: SparkSession, pattern: str, header_line: str, numbered: bool) -> DataFrame:
+    """Every field as text, after the record's position if they are to be `numbered`."""
+    # Spark compares each file's header with the schema, which cannot hold empty or repeated names.
+    header = _split_header(header_line)
+    can_compare = all(header) and len({name.lower() for name in header}) == len(header)
+    names = header if can_compare else [f"_{i}" for i in range(len(header))]
     schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(**_READ_DIALECT, multiLine=whole, enforceSchema=not can_check)
-    return reader.csv(pattern, schema)
 
+    in_splits = _has_large_file(spark, pattern)
+    if in_splits and has_multiline_records(spark, pattern):
+        if (records := rejoin_records(spark, pattern, header_line)) is not None:
+            parsed = records.withColumn("record", F.from_csv("text", schema.toDDL(), _READ_DIALECT))
+            return parsed.select(["position", "record.*"] if numbered else "record.*")
+        in_splits = False
+    reader = spark.read.options(**_READ_DIALECT, multiLine=not in_splits)
+    files = reader.csv(pattern, schema, enforceSchema=not can_compare)
+    return with_positions(files, "_position") if numbered else files
 
-def _with_positions(scan: DataFrame, position: str) -> DataFrame:
-    """Number the records of a file scan from 0, by file name and then in file order.
 
-    Records are counted within each input split, and only the splits' sizes are added up in order.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    records = materialize(
-        scan.withColumns({"_split": split, "_serial": F.monotonically_increasing_id()}), "csv"
-    )
-    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    records_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    shifts = (
-        records.groupBy("_split")
-        .agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
-        .select("_split", (records_before - F.col("first")).alias("_shift"))
-    )
-    return lookup_join(records, shifts, ["_split"], by=["_serial"]).select(
-        (F.col("_serial") + F.col("_shift")).alias(position), *map(quoted, scan.columns)
-    )
+def _read_as_text(spark: SparkSession, path: str, position: str | None) -> DataFrame:
+    pattern = escape_glob(path)
+    first_line = spark.read.text(pattern).where(F.col("value") != "").first()
+    if first_line is None:
+        raise ValueError(f"{path} has no header")
+    names = [name.strip() or f"_{i}" for i, name in enumerate(_split_header(first_line.value))]
+    numbered = position is not None and position not in names
+    records = _read_records(spark, pattern, first_line.value, numbered)
+    return records.toDF(position, *names) if numbered else records.toDF(*names)
 
 
 def _convert(name: str, data_type: str, missing_tokens: Sequence[str]) -> Column:
@@ -100,13 +92,7 @@ def read_csv(
     columns; in typed columns the usual tokens always are. `position` names a column that is to
     hold each record's place in the input, unless the files bring that column themselves.
     """
-    pattern = escape_glob(path)
-    header = _header(spark, pattern)
-    records = _scan_as_text(spark, pattern, header, whole=not _can_be_split(spark, pattern))
-    names = [name or f"_{i}" for i, name in enumerate(header)]
-    if position and position not in map(str.strip, names):
-        records, names = _with_positions(records, position), [position, *names]
-    records = trim_headers(records.toDF(*names))
+    records = trim_headers(_read_as_text(spark, path, position))
     return records.withColumns(
         {
             name: _convert(name, types.get(name, "string"), missing_tokens)
@@ -122,7 +108,8 @@ def read_csv_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> D
     Whole numbers are always 64 bits wide, so that the schema does not change as ids grow.
     """
     pattern = escape_glob(path)
-    reader = spark.read.options(**_DIALECT, multiLine=not _can_be_split(spark, pattern))
+    in_splits = _has_large_file(spark, pattern) and not has_multiline_records(spark, pattern)
+    reader = spark.read.options(**_DIALECT, multiLine=not in_splits)
     table = trim_headers(reader.csv(pattern, sep=delimiter, inferSchema=True))
     narrow = [name for name, data_type in table.dtypes if data_type == "int"]
     return table.withColumns({name: quoted(name).cast("bigint") for name in narrow})
@@ -131,9 +118,3 @@ def read_csv_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> D
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Each has a header, and there is one even without rows."""
     frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
-
-
-def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read back, as text, what `write_csv` wrote. Each file came from one task and goes to one."""
-    pattern = escape_glob(path)
-    return _scan_as_text(spark, pattern, _header(spark, pattern), whole=True)

@@ -9,32 +9,41 @@ from pyspark.sql import functions as F
 
 from benefold.functions.text import MISSING_TOKENS
 from benefold.sources import csv_files
-from benefold.sources.csv_files import read_csv, read_csv_inferred, read_written_csv
+from benefold.sources.csv_files import read_csv, read_csv_inferred
 from benefold.sources.deliveries import split_into_deliveries
 from benefold.sources.json_files import read_json_document, read_json_lookup
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table
 from benefold.sources.scratch import materialize, scratch_folder
+from benefold.sources.splitting import rejoin_records
 from benefold.sources.stored import AppendTable, KeyedTable
 from tests.support import assert_rows, csv_lines, rows, session_settings
 
 PAIRS = "key string, value int"
 
 
+@pytest.fixture(params=["whole", "in splits"])
+def either_way(request, monkeypatch):
+    """Run a test with its files counted as small and as large."""
+    if request.param == "in splits":
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+
+
 def failing_pairs(spark):
     value = F.when(F.col("id") == 3, F.raise_error("planned failure")).otherwise(1)
     return spark.range(4, numPartitions=2).select(F.lit("x").alias("key"), value.alias("value"))
 
 
-def test_csv_columns_are_found_by_their_stripped_names(spark, tmp_path):
+def test_csv_columns_are_found_by_their_stripped_names(spark, tmp_path, either_way):
     path = tmp_path / "feed [1].csv"
     path.write_text(' amount ,a.b,id\t,a.b\n1.5,"x, ""y""\nz",7,later\nNA,NA,,\n,"",8\n')
     types = {"id": "bigint", "amount": "decimal(18,2)"}
     table = read_csv(spark, str(path), types)
     assert table.dtypes == [("amount", "decimal(18,2)"), ("a.b", "string"), ("id", "bigint")]
-    assert rows(table) == [(Decimal("1.5"), 'x, "y"\nz', 7), (None, "NA", None), (None, "", 8)]
+    first = (Decimal("1.50"), 'x, "y"\nz', 7)
+    assert_rows(table, [first, (None, "NA", None), (None, "", 8)])
     without_tokens = read_csv(spark, str(path), types, missing_tokens=MISSING_TOKENS)
-    assert rows(without_tokens)[1:] == [(None, None, None), (None, None, 8)]
+    assert_rows(without_tokens, [first, (None, None, None), (None, None, 8)])
 
 
 def test_csv_value_of_the_wrong_type_fails(spark, tmp_path):
@@ -43,8 +52,8 @@ def test_csv_value_of_the_wrong_type_fails(spark, tmp_path):
         read_csv(spark, str(tmp_path), {"id": "bigint"}).collect()
 
 
-def test_csv_files_with_different_headers_fail(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+def test_csv_files_with_different_headers_fail(spark, tmp_path, either_way):
+    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n')
     (tmp_path / "b.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, str(tmp_path), {}).collect()
@@ -62,6 +71,22 @@ def test_csv_positions_follow_file_order_across_splits(spark, tmp_path, monkeypa
         assert_rows(table.select("pos", "n"), [(n, n) for n in range(1000)])
 
 
+def test_records_are_rejoined_across_splits(spark, tmp_path):
+    records = [
+        f'{n},"a\r\n\r\n""b"",\nid,note\n{"c" * n}"' if n % 3 else f"{n}," for n in range(90)
+    ]
+    records.append("id,note")
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["id,note", "", *records]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_rows(rejoin_records(spark, str(tmp_path), "id,note"), list(enumerate(records)))
+
+
+def test_stray_quotes_do_not_merge_records(spark, tmp_path, either_way):
+    (tmp_path / "a.csv").write_text('id,note\n1,5" pipe\n2,plain\n3,7" pipe\n')
+    notes = read_csv(spark, str(tmp_path), {}).select("note")
+    assert rows(notes) == [('5" pipe',), ("plain",), ('7" pipe',)]
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id; day;cost;name\n1;2023-01-02;2.5;x\n")
     table = read_csv_inferred(spark, str(tmp_path), delimiter=";")
@@ -69,11 +94,10 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert rows(table) == [(1, date(2023, 1, 2), 2.5, "x")]
 
 
-def test_written_csv_reads_back_unchanged(spark, tmp_path):
+def test_written_csv_reads_back_unchanged(spark, tmp_path, either_way):
     texts = [None, "", " padded ", "a,b", '"', 'back\\"slash', "l\nf", "cr\r\nlf", "#x", "NA", "é"]
     table = [(text, "end") for text in texts]
     path = Outputs(spark, str(tmp_path)).csv("t", literal_table(spark, table, "a string, b string"))
-    assert_rows(read_written_csv(spark, path), table)
     assert_rows(read_csv(spark, path, {}), table)
 
 
