@@ -48,7 +48,8 @@ class Lanes:
 
     def assign(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add `LANE`, chosen by the columns `by`, so that a retried task picks the same one."""
-        lane = F.pmod(F.xxhash64(*by), F.col(LANE_COUNT))
+        lanes = F.col(LANE_COUNT)
+        lane = F.when(lanes > 1, F.pmod(F.xxhash64(*by), lanes)).otherwise(0)
         return self.count(rows).withColumn(LANE, lane).drop(LANE_COUNT)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def spread_join(
     `by` names columns that tell the facts of one key apart; by default all are used.
     """
     lanes = Lanes(facts if census is None else census, keys)
-    left, right = lanes.assign(facts, by or facts.columns), lanes.replicate(dimension)
+    left, right = lanes.assign(facts, by or ["*"]), lanes.replicate(dimension)
     return _join(left, right, [*keys, LANE], how, null_safe).drop(LANE)
 
 
@@ -91,12 +92,18 @@ def lookup_join(
     *,
     null_safe: bool = False,
     census: DataFrame | None = None,
-    by: Sequence[str] | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Join a `lookup` that is cheap to count: broadcast if it proves small, else `spread_join`."""
+    """Join a `lookup` that is cheap to count: broadcast if it proves small, else `spread_join`.
+
+    Equal rows would share a lane. If `facts` `has_copies`, they are joined once and then repeated.
+    """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
-    return spread_join(facts, lookup, keys, how, null_safe=null_safe, census=census, by=by)
+    if has_copies:
+        facts = facts.groupBy(facts.columns).agg(F.count("*").alias("_copies"))
+    joined = spread_join(facts, lookup, keys, how, null_safe=null_safe, census=census)
+    return repeat_rows(joined, "_copies") if has_copies else joined
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -37,7 +37,8 @@ def amounts_above_fence(claims: DataFrame) -> DataFrame:
     fences = exact_quantiles(_positive_claims(claims), ["claim_type"], "cents", shares).withColumns(
         {"q1": q1, "q3": q3, "fence": (q3 + (q3 - q1) * FENCE_RANGES).cast(TOTAL)}
     )
-    fenced = lookup_join(claims, materialize(fences, "fences"), ["claim_type"], null_safe=True)
+    fences = materialize(fences, "fences")
+    fenced = lookup_join(claims, fences, ["claim_type"], null_safe=True, has_copies=True)
     outliers = distinct_records(fenced.where(F.col("amount") > F.col("fence")))
     return outliers.select(*CLAIMS.columns, "q1", "q3", "fence")
 

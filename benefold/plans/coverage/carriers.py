@@ -24,7 +24,7 @@ def _spelling() -> Column:
 def with_standard_carrier(plans: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `carrier`: the standard name if the spelling is `listed`, else the spelling itself."""
     spelled = plans.withColumn("spelling", _spelling())
-    return lookup_join(spelled, aliases, ["spelling"]).select(
+    return lookup_join(spelled, aliases, ["spelling"], has_copies=True).select(
         *plans.columns,
         F.coalesce("carrier", "spelling").alias("carrier"),
         F.col("carrier").isNotNull().alias("listed"),

@@ -30,7 +30,7 @@ def with_positions(files: DataFrame, position: str) -> DataFrame:
         .agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
         .select("_split", (rows_before - F.col("first")).alias("_shift"))
     )
-    return lookup_join(rows, shifts, ["_split"], by=["_serial"]).select(
+    return lookup_join(rows, shifts, ["_split"]).select(
         (F.col("_serial") + F.col("_shift")).alias(position), *map(quoted, files.columns)
     )
 
