@@ -52,12 +52,13 @@ def claim_traits(claims: DataFrame, plans: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg(F.floor(F.log2("amount") * 16)).alias("usual_size"))
         .withColumn("type_share", F.col("n") / F.sum("n").over(employer))
     )
+    # A missing date or amount is a band of one trait only, so that it is not counted twice.
     bands = {
         "amount": _doublings(F.col("amount")),
-        "amount_for_employer": F.round(F.log2("amount") - F.col("usual_size") / 16),
+        "amount_for_employer": F.zeroifnull(F.rint(F.log2("amount") - F.col("usual_size") / 16)),
         "type_for_employer": F.floor(F.log2("type_share")),
         "filing_delay": _doublings(F.datediff("filed_on", "service_date")),
-        "weekend": is_weekend(F.col("service_date")),
+        "weekend": is_weekend(F.col("service_date")).eqNullSafe(True),
         "coverage": F.array_position(F.lit(list(UNCOVERED_REASONS)), F.col("reason")),
     }
 

@@ -1,8 +1,9 @@
 """Forecasting each employer's cost for the next 90 days.
 
 The last 90 days are a noisy guide: one large claim dominates them and rarely comes again. The
-forecast is instead an exponentially weighted rate of capped amounts, times a factor. Half-life,
-cap and factor are learned by forecasting the last 90 known days from the claims before them.
+forecast is instead an exponentially weighted rate of capped amounts, times a factor. What exceeds
+the cap counts the more, the more often the employer has such claims. Half-life, cap and factor are
+learned by forecasting the last 90 known days from the claims before them.
 """
 
 import itertools
@@ -21,6 +22,10 @@ from benefold.sources.scratch import materialize
 HALF_LIVES = (90, 45, 180)
 CAPS_IN_TYPICAL_CLAIMS = (16, 4, 64)
 FACTORS = sorted((step / 20 for step in range(10, 31)), key=lambda factor: abs(factor - 1))
+# An employer's cost above the cap counts half once it has had this many claims above it.
+HALF_CREDIBLE_CLAIMS = 10
+# Older service dates are mostly placeholders such as 1900-01-01 and do not prove a long history.
+MAX_HISTORY_DAYS = 3650
 
 
 def _typical_amount(past_claims: DataFrame) -> Column:
@@ -43,31 +48,40 @@ def _weights(days_back: int) -> dict[str, Column]:
     }
 
 
-def _capped_cents() -> dict[str, Column]:
-    amount = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
-    return {
-        f"cents_{cap}": F.least(amount, F.col("typical") * cap) * 100
-        for cap in CAPS_IN_TYPICAL_CLAIMS
-    }
+def _history_days() -> Column:
+    return F.max(F.when(F.col("age") <= MAX_HISTORY_DAYS, F.col("age")))
 
 
 def _smoothed_costs(days_back: int) -> Column:
     """Aggregate: a 90-day cost per half-life and cap, seen `days_back` days before the cutoff."""
-    days_observed = F.greatest(F.max("age") - days_back, F.lit(WINDOW_DAYS))
-    costs = []
-    for half_life, cap in itertools.product(HALF_LIVES, CAPS_IN_TYPICAL_CLAIMS):
+    cents = F.col("cents")
+    days_observed = F.greatest(_history_days() - days_back, F.lit(WINDOW_DAYS))
+
+    def cost_of(claim_cents: Column, half_life: int) -> Column:
         decay = _daily_decay(half_life)
-        cents = F.floor(F.col(f"cents_{cap}") * F.col(f"weight_{days_back}_{half_life}"))
+        weighted = F.try_sum(F.floor(claim_cents * F.col(f"weight_{days_back}_{half_life}")))
         weighted_days = (1 - F.pow(decay, days_observed)) / (1 - decay)
-        costs.append(F.zeroifnull(F.try_sum(cents)) / weighted_days * (WINDOW_DAYS / 100))
+        return F.zeroifnull(weighted) / weighted_days * (WINDOW_DAYS / 100)
+
+    costs = []
+    for half_life, multiple in itertools.product(HALF_LIVES, CAPS_IN_TYPICAL_CLAIMS):
+        cap = F.col("typical") * (multiple * 100)
+        n_above = F.count_if((F.col("age") > days_back) & (cents > cap))
+        credibility = n_above / (n_above + HALF_CREDIBLE_CLAIMS)
+        whole, capped = cost_of(cents, half_life), cost_of(F.least(cents, cap), half_life)
+        costs.append(credibility * whole + (1 - credibility) * capped)
     return F.array(*costs)
 
 
 def _best_setting(companies: DataFrame) -> Column:
-    """The `candidate` and `factor` whose backtest has the least total absolute error."""
+    """The `candidate` and `factor` whose backtest has the least total absolute error.
+
+    Employers with less than a full period before the backtest say nothing about them.
+    """
     error = F.abs(F.col("cost") * F.col("factor") - F.col("previous_cost").cast("double"))
+    error = F.when(F.col("history_days") >= 2 * WINDOW_DAYS, error).otherwise(0)
     return (
-        companies.select("previous_cost", F.posexplode("backtests").alias("candidate", "cost"))
+        companies.select("*", F.posexplode("backtests").alias("candidate", "cost"))
         .select("*", F.posexplode(F.lit(FACTORS)).alias("preference", "factor"))
         .groupBy("candidate", "preference", "factor")
         .agg(F.sum(error.try_cast("bigint").cast("decimal(20,0)")).alias("error"))
@@ -89,13 +103,14 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
         .select("company_ein", age.alias("age"), "amount"),
         "aged-claims",
     )
-    age = F.col("age")
+    age, cents = F.col("age"), F.greatest(amount.cast("double") * 100, F.lit(0.0))
     companies = materialize(
         aged.withColumn("typical", _typical_amount(aged.where(age > 0)))
-        .withColumns({**_capped_cents(), **_weights(0), **_weights(WINDOW_DAYS)})
+        .withColumns({"cents": cents, **_weights(0), **_weights(WINDOW_DAYS)})
         .groupBy("company_ein")
         .agg(
             F.max(age).alias("oldest"),
+            _history_days().alias("history_days"),
             total(F.when(age.between(1, WINDOW_DAYS), amount)).alias("previous_cost"),
             total(F.when(age <= 0, amount)).alias("actual_cost"),
             _smoothed_costs(WINDOW_DAYS).alias("backtests"),
