@@ -42,6 +42,10 @@ class _DeliveryFolders:
                 latest_attempts[number] = _Delivery(number, folder.endswith("-snapshot"), folder)
         return list(latest_attempts.values())
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in its types. Selecting first makes a missing one an error."""
+        return rows.select(self._schema.names).to(self._schema)
+
     def _write(self, rows: DataFrame, number: int, kind: str = "rows") -> DataFrame:
         folder = posixpath.join(self._path, f"{number:010d}-{unique_stamp()}-{kind}")
         rows.write.option(_MARK_COMPLETE, True).parquet(folder)
@@ -60,7 +64,7 @@ class AppendTable(_DeliveryFolders):
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows` as delivery `number`, by default the next, and return a scan of them."""
-        return self._write(rows.to(self._schema), self.next_number() if number is None else number)
+        return self._write(self._conform(rows), self.next_number() if number is None else number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the deliveries numbered below `before`."""
@@ -91,9 +95,10 @@ class KeyedTable(_DeliveryFolders):
         snapshots = [i for i, delivery in enumerate(deliveries) if delivery.is_snapshot]
         return deliveries[max(snapshots, default=0) :]
 
-    def _tagged(self, rows: DataFrame, number: int, *, removed: bool = False) -> DataFrame:
+    @staticmethod
+    def _tagged(rows: DataFrame, number: int, *, removed: bool = False) -> DataFrame:
         tags = {"_delivery": F.lit(number).cast("bigint"), "_removed": F.lit(removed)}
-        return rows.to(self._schema).withColumns(tags)
+        return rows.withColumns(tags)
 
     def upsert(
         self, rows: DataFrame, number: int | None = None, *, clear: DataFrame | None = None
@@ -107,9 +112,10 @@ class KeyedTable(_DeliveryFolders):
         if len(earlier) >= self._compact_after:
             last = earlier[-1].number
             self._write(self._tagged(self.read(number), last), last, "snapshot")
-        changes = self._tagged(rows, number)
+        changes = self._tagged(self._conform(rows), number)
         if clear is not None:
-            changes = changes.union(self._tagged(clear.select(self._keys), number, removed=True))
+            cleared = clear.select(self._keys).to(self._schema)
+            changes = changes.union(self._tagged(cleared, number, removed=True))
         return self._live(self._write(changes, number))
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from benefold.functions.text import MISSING_TOKENS
@@ -150,6 +151,12 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path, compact_aft
     assert any(tmp_path.glob("*-snapshot")) == (compact_after == 2)
 
 
+def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):
+    keys_only = literal_table(spark, [("a",)], "key string")
+    with pytest.raises(AnalysisException, match="value"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).upsert(keys_only)
+
+
 def test_ordered_deliveries_hold_ascending_ranges(spark):
     table = spark.range(240, numPartitions=2)
     folders = split_into_deliveries(table, 12, Outputs(spark), ordered_by="id")
