@@ -130,7 +130,7 @@ def run_cleaning(
 def clean_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Deduplicate, validate, repair and enrich the employee feed, and return the clean records."""
+    """Run the whole cleaning and hand back the clean records with their place in the feed."""
     job = CleaningJob(spark, data_dir, output_dir, state_dir, keep_clean_rows=True)
     job.run()
     return job.clean_rows.withColumn("notes_parsed", format_key_values(F.col("notes_parsed")))

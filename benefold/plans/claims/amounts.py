@@ -84,15 +84,15 @@ def clipped_baselines(claims: DataFrame, *, sigmas: int = 3, max_rounds: int = 1
 
 
 def claim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the claims whose amount lies far above the usual range of their claim type."""
+    """Pick out the claims that are extreme for their type, by exact quartiles."""
     return amounts_above_fence(Inputs(spark, data_dir).claims())
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect month-to-month drift in the distribution of each claim type's amounts."""
+    """Test whether a month's amounts still look like the last, to notice price changes."""
     return monthly_drift(Inputs(spark, data_dir).claims())
 
 
 def clipped_claim_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each employer's typical claim size by repeatedly removing its outliers."""
+    """Work out what an ordinary claim costs at each employer, unswayed by large ones."""
     return clipped_baselines(Inputs(spark, data_dir).claims())

@@ -93,19 +93,19 @@ def industry_benchmarks(claims: DataFrame, industries: DataFrame, expected: Data
 def rolling_90d_costs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the fact table of daily and rolling 90-day claim figures per employer."""
+    """Publish each employer's costs per claim day and over the 90 days up to it."""
     facts = rolling_costs(Inputs(spark, data_dir).claims())
     return Outputs(spark, output_dir).parquet("rolling_90d_costs", facts)
 
 
 def cost_per_employee_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each employer's monthly claim cost to its active headcount."""
+    """Divide monthly cost by staff, to make small and large employers comparable."""
     inputs = Inputs(spark, data_dir)
     return monthly_cost_per_employee(inputs.claims(), inputs.employees())
 
 
 def industry_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark each employer's yearly claim cost against the others in its industry."""
+    """Set each employer's yearly cost per head beside that of its industry."""
     inputs = Inputs(spark, data_dir)
     industries = company_industries(inputs.company_lookup(), inputs.enrichment_cache())
     return industry_benchmarks(inputs.claims(), industries, inputs.expected_headcounts())

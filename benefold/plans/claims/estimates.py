@@ -82,10 +82,10 @@ def rolling_cardinality(claims: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper percentiles of claim amounts by type and month."""
+    """Sketch typical and high amounts per type and month in a single pass."""
     return amount_quantiles(Inputs(spark, data_dir).claims())
 
 
 def approx_rolling_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct claims and employers over each trailing 90 days, beside the row count."""
+    """Count rows against distinct claims and employers, to see repeats piling up."""
     return rolling_cardinality(Inputs(spark, data_dir).claims())

@@ -52,7 +52,7 @@ def publish_claim_facts(records: DataFrame, keys: DataFrame, outputs: Outputs) -
 def write_partitioned_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the staged claims by service month and employer, and summarise what was stored."""
+    """Publish the claims so that readers can skip months and employers; summarise them."""
     claims = clustered_by_month(staged(Inputs(spark, data_dir).claims(), CLAIMS))
     stored = Outputs(spark, output_dir).parquet("claims", claims, partition_by=["service_month"])
     return stored.groupBy("service_month", "company_ein").agg(
@@ -66,7 +66,7 @@ def write_partitioned_claims(
 def claims_fact_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the staged claims into a fact table under surrogate employer keys."""
+    """Publish the claims with employer keys, checking that their number is unchanged."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = company_keys(inputs.company_lookup())
     keys = outputs.parquet("company_keys", keys, audit=check_unique_keys)

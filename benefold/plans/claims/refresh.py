@@ -141,7 +141,7 @@ def backfill_claim_months(
     first_month: date = date(2024, 7, 1),
     last_month: date = date(2024, 9, 1),
 ) -> DataFrame:
-    """Rebuild some months of the stored daily costs from corrected claims, leaving the others."""
+    """Recompute a few months of the stored daily costs after corrections, and only those."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     claims = inputs.claims()
     if not outputs.has_table(_DAILY_TABLE):
@@ -153,6 +153,6 @@ def backfill_claim_months(
 def refresh_rolling_costs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored rolling 90-day costs for late and corrected claims; list what changed."""
+    """Book the next delivery into the stored rolling costs, and list the days it moved."""
     inputs = Inputs(spark, data_dir)
     return RollingCostStore(spark, output_dir).create(inputs.claims()).apply(inputs.claim_updates())

@@ -124,15 +124,15 @@ def alert_episodes(claims: DataFrame) -> DataFrame:
 
 
 def spikes_after_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which cost spikes are caused or hidden by claims that were delivered more than once."""
+    """Look for spikes with and without re-sent rows, to tell real ones from artefacts."""
     return spikes_by_version(Inputs(spark, data_dir).claims())
 
 
 def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three largest claims behind each reported cost spike."""
+    """Give each spike its three biggest claims, as a place to start investigating."""
     return largest_claims_behind_spikes(Inputs(spark, data_dir).claims())
 
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense day-by-day cost alerts into episodes, each with its peak."""
+    """Merge consecutive alerts into one episode each, so that a surge is reported once."""
     return alert_episodes(Inputs(spark, data_dir).claims())

@@ -45,7 +45,7 @@ def claim_rules() -> list[Rule]:
 
 
 def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the claims feed: a typed service date and no repeated rows."""
+    """Return each claim row once, with a real service date, as the basis for further work."""
     return staged(Inputs(spark, data_dir).claims(), CLAIMS)
 
 

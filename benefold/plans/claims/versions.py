@@ -89,7 +89,7 @@ class ClaimStore:
 def merge_claim_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a delivery of new and corrected claims into the stored claims by id and stamp."""
+    """Apply the next delivery to the stored claims, and say what happened to each claim."""
     inputs = Inputs(spark, data_dir)
     store = ClaimStore(spark, output_dir).create(inputs.claims())
     outcomes = store.merge(inputs.claim_updates())
@@ -103,6 +103,6 @@ def rollback_claim_loads(
     *,
     cutoff: datetime = datetime(2024, 8, 6),
 ) -> DataFrame:
-    """Roll the stored claims back to before a bad delivery, and list the claims affected."""
+    """Undo everything stamped from `cutoff` on, for when a delivery turns out to be bad."""
     history = Inputs(spark, data_dir).claims()
     return ClaimStore(spark, output_dir).create(history).roll_back(history, cutoff)

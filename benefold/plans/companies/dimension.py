@@ -64,7 +64,7 @@ def describe_companies(
 def company_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the employer dimension: stable keys, a main mail domain and company details."""
+    """Publish a row per employer under a key that later loads will give it again."""
     inputs = Inputs(spark, data_dir)
     companies = describe_companies(
         inputs.feeds().values(),

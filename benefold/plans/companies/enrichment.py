@@ -111,7 +111,7 @@ def recorded_provider() -> Provider:
 def enrichment_cache_refresh(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Serve each employee mail domain from the cache, fetching and storing only the misses."""
+    """Top up the cache with the feed's new domains, and say which entries were used."""
     inputs = Inputs(spark, data_dir)
     cache = ResponseCache(spark, state_dir, inputs.enrichment_cache())
     domains = with_valid_email(inputs.employees()).select("domain").distinct()
@@ -138,7 +138,7 @@ def fetch_with_retry(
     provider: Provider | None = None,
     base_delay: float = 0.0,
 ) -> DataFrame:
-    """Fetch the uncached mail domains with up to three tries each, and cache the successes.
+    """Ask the enrichment service about new domains, retrying, and cache what it answers.
 
     Without a `provider`, the service's recorded replies in the input folder answer the calls.
     """

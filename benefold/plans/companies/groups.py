@@ -37,6 +37,6 @@ def corporate_groups(employees: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve employers into corporate groups through the mail domains that their staff use."""
+    """Find the employers that belong together, since their staff share mail domains."""
     inputs = Inputs(spark, data_dir)
     return corporate_groups(inputs.employees(), inputs.company_lookup())

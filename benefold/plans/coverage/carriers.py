@@ -86,14 +86,14 @@ def handovers(plans: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def normalize_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the many spellings of each insurer in the plans feed to one standard name."""
+    """Give each plan its insurer's standard name, so that spellings do not split totals."""
     inputs = Inputs(spark, data_dir)
     plans = inputs.plans().select(*COVERAGE_KEYS, "start_date", "end_date", "carrier_name")
     return with_standard_carrier(plans, inputs.carrier_aliases())
 
 
 def carrier_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count renewals and moves between carriers, and how many of them left a lapse."""
+    """Tally who takes over from whom among carriers, and how often coverage broke."""
     inputs = Inputs(spark, data_dir)
     return handovers(inputs.plans(), inputs.carrier_aliases())
 

@@ -99,7 +99,7 @@ def cost_by_carrier(claims: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the claims for days on which the employer had no plan of that type, and say why."""
+    """List the claims that no plan was there to pay, with the reason for each."""
     inputs = Inputs(spark, data_dir)
     claims = inputs.claims()
     checked = with_coverage(distinct_dated_claims(claims), inputs.plans(), census=claims)
@@ -107,13 +107,13 @@ def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_claim_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a price on each coverage lapse: the claims that fell into it."""
+    """Add up the claims within each lapse, so that the costly ones are chased first."""
     inputs = Inputs(spark, data_dir)
     return lapse_exposure(inputs.claims(), inputs.plans())
 
 
 def carrier_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each claim to the one carrier on risk that day and total the cost by month."""
+    """Total what each carrier was liable for per month, counting no claim twice."""
     inputs = Inputs(spark, data_dir)
     return cost_by_carrier(inputs.claims(), inputs.plans())
 

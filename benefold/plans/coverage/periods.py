@@ -30,23 +30,23 @@ def doubly_covered(plans: DataFrame) -> DataFrame:
 
 
 def merge_plan_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain each plan to the one before it when they touch or overlap, whoever the carrier."""
+    """Join up plans that follow on from one another, as the gap report sees them."""
     return chain(typed(Inputs(spark, data_dir).plans(), PLANS), COVERAGE_KEYS)
 
 
 def stitched_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stitch overlapping, nested and adjacent plans into unbroken periods of coverage."""
+    """Reduce the plans to the stretches of time in which an employer was covered."""
     return stitch(typed(Inputs(spark, data_dir).plans(), PLANS), COVERAGE_KEYS)
 
 
 def stitched_coverage_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the lapses of more than seven days between periods of coverage."""
+    """Publish the stretches of over a week in which no plan at all was running."""
     gaps = lapses(Inputs(spark, data_dir).plans())
     return Outputs(spark, output_dir).parquet("coverage_gaps", gaps)
 
 
 def double_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which an employer paid several carriers for the same type of plan."""
+    """Show when an employer paid two or more carriers for the same benefit."""
     return doubly_covered(Inputs(spark, data_dir).plans())

@@ -30,7 +30,7 @@ def plan_rules() -> list[Rule]:
 
 
 def stage_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the plans feed: typed dates and no repeated rows."""
+    """Return each plan once, with real dates, as the basis for further work."""
     return staged(Inputs(spark, data_dir).plans(), PLANS)
 
 

@@ -84,18 +84,18 @@ def cleaned_roster(employees: DataFrame, lookup: DataFrame, expected: DataFrame)
 
 
 def ein_domain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the employees whose stated employer contradicts the owner of their mail domain."""
+    """Show where the stated EIN and the mail domain point to different employers."""
     inputs = Inputs(spark, data_dir)
     return conflicting_employers(inputs.employees(), inputs.company_lookup())
 
 
 def unresolved_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mail domains that the lookup lacks, with the rows affected and a likely owner."""
+    """Propose owners for the domains that EIN repair cannot use yet, to extend the lookup."""
     inputs = Inputs(spark, data_dir)
     return domains_without_owner(inputs.employees(), inputs.company_lookup())
 
 
 def roster_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile headcounts on the cleaned employees, beside the counts of the raw feed."""
+    """Grade the rosters again after cleaning, to tell dirty data from real mismatches."""
     inputs = Inputs(spark, data_dir)
     return cleaned_roster(inputs.employees(), inputs.company_lookup(), inputs.expected_headcounts())

@@ -72,11 +72,11 @@ def active_roster_by_month(
     first_month: date = date(2022, 1, 1),
     last_month: date = date(2024, 12, 1),
 ) -> DataFrame:
-    """Publish each employer's number of active employees at every month end."""
+    """Publish how many people each employer had, and gained, month by month."""
     roster = monthly_roster(Inputs(spark, data_dir).employees(), first_month, last_month)
     return Outputs(spark, output_dir).parquet("monthly_roster", roster)
 
 
 def approx_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct employees per employer and overall, for a quick roster check."""
+    """Count people roughly, per employer and in all, without shuffling their ids."""
     return estimated_headcounts(Inputs(spark, data_dir).employees())

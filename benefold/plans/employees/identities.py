@@ -37,5 +37,5 @@ def link_identities(employees: DataFrame) -> DataFrame:
 
 
 def employee_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the person ids that share mail addresses, to expose rehires that rosters count twice."""
+    """Tell which person ids are one human being, so that a rehire is not counted twice."""
     return link_identities(Inputs(spark, data_dir).employees())

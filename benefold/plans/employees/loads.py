@@ -84,7 +84,7 @@ class EmployeeStore:
 def load_employees_past_mark(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Load only the employees who start after the stored high-water mark, then advance it."""
+    """Append the starters that earlier loads have not reached, and move the mark on."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     target = AppendTable(spark, outputs.path("new_starters"), STARTER_SCHEMA)
     marks = LoadMarks(spark, state_dir or outputs.path("state"), inputs.load_marks())
@@ -94,7 +94,7 @@ def load_employees_past_mark(
 def upsert_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
-    """Keep one current record per employee, loading the feed in several deliveries."""
+    """Load the feed delivery by delivery into a table of each person's latest record."""
     employees = Inputs(spark, data_dir).employees(ordered=True)
     store = EmployeeStore(spark, output_dir)
     for folder in split_into_deliveries(employees, deliveries, Outputs(spark)):

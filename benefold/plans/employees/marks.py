@@ -83,7 +83,7 @@ def daily_mark_losses(employees: DataFrame) -> DataFrame:
 def high_water_mark_upsert(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Record the latest start date among clean employees in the table of load marks."""
+    """Set the employees' mark to the last accepted start date, for the next run to read."""
     inputs = Inputs(spark, data_dir)
     marks = LoadMarks(spark, state_dir, inputs.load_marks())
     accepted = typed(with_valid_email(inputs.employees()), EMPLOYEES)
@@ -92,5 +92,5 @@ def high_water_mark_upsert(
 
 
 def rows_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many back-dated employee rows a daily load by start date mark would skip."""
+    """Replay the feed day by day to see how much loading by start date would lose."""
     return daily_mark_losses(Inputs(spark, data_dir).employees())

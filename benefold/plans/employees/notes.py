@@ -58,13 +58,13 @@ def wide_notes(employees: DataFrame, max_columns: int = MAX_NOTE_COLUMNS) -> Dat
 
 
 def notes_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the free-text employee notes into a long table of keys and values."""
+    """List the key-value pairs in the notes, one per row, to filter and group by them."""
     return long_notes(Inputs(spark, data_dir).employees(ordered=True))
 
 
 def notes_wide_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the parsed employee notes with a column for every key seen anywhere in the feed."""
+    """Publish the notes with a column per key, for tools that cannot read maps."""
     notes = wide_notes(Inputs(spark, data_dir).employees(ordered=True))
     return Outputs(spark, output_dir).parquet("employee_notes", notes)

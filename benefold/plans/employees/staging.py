@@ -32,6 +32,8 @@ def with_valid_email(employees: DataFrame) -> DataFrame:
 def staged_employees(employees: DataFrame) -> DataFrame:
     """The first copy of each record, typed, with its email checked and its number of `copies`."""
     records = typed(employees, EMPLOYEES).drop("updated_at")
+    if "company_ein" not in records.columns:
+        records = records.withColumn("company_ein", F.lit(None).cast("string"))
     staged = with_email_parts(first_copies(records, "row_pos"))
     return staged.select(*map(quoted, staged.drop("copies").columns), "copies")
 
@@ -60,7 +62,7 @@ def publish_errors(errors: DataFrame, outputs: Outputs, single_file: bool = Fals
 
 
 def stage_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the staged employees: typed date, no repeats, email checked and its domain parsed."""
+    """Publish the employees as cleaning sees them, before any is rejected or repaired."""
     staged = staged_employees(Inputs(spark, data_dir).employees(ordered=True))
     return Outputs(spark, output_dir).parquet("staged_employees", staged)
 
@@ -68,7 +70,7 @@ def stage_employees(spark: SparkSession, data_dir: str, output_dir: str | None =
 def validation_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Log every employee record that breaks the hard email rule or the soft start date rule."""
+    """Write validation_errors.csv alone, so that senders can fix emails and start dates."""
     staged = staged_employees(Inputs(spark, data_dir).employees(ordered=True))
     errors = materialize(error_log(staged), "errors")
     publish_errors(errors, Outputs(spark, output_dir))
@@ -76,6 +78,6 @@ def validation_errors(
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the white space in employee names and put them in title case."""
+    """Spell every employee's name one way, for display and for matching."""
     employees = Inputs(spark, data_dir).employees(ordered=True)
     return employees.select("row_pos", normalize_name(F.col("full_name")).alias("normalized_name"))

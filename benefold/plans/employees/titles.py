@@ -44,10 +44,10 @@ def title_donors(staged: DataFrame) -> DataFrame:
 
 
 def fill_titles_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry a missing job title forward only within the same employer and employee name."""
+    """Fill in titles the cautious way: only from the same name at the same employer."""
     return titles_within_person(Inputs(spark, data_dir).employees(ordered=True))
 
 
 def borrowed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the feed-wide title fill: show whose title each untitled employee receives."""
+    """Trace each title that cleaning fills in to its source, which is often a stranger."""
     return title_donors(staged_employees(Inputs(spark, data_dir).employees(ordered=True)))

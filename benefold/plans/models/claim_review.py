@@ -114,7 +114,7 @@ def rank_for_review(scored: DataFrame) -> DataFrame:
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what normal claims look like, and rank all claims for review by how odd they are."""
+    """Order all claims by how rare their traits are, so that the oddest are seen first."""
     inputs = Inputs(spark, data_dir)
     traits = materialize(claim_traits(inputs.claims(), inputs.plans()), "claim-traits")
     return rank_for_review(score_claims(traits, materialize(learn_rarity(traits), "rarity")))

@@ -45,5 +45,5 @@ def scored_days(claims: DataFrame, min_days: int = 60) -> DataFrame:
 
 
 def daily_cost_anomalies(spark: SparkSession, data_dir: str, *, limit: float = 3.0) -> DataFrame:
-    """Learn each employer's cost trend and weekend effect, and flag days that depart from it."""
+    """Pick out the days that cost far more or less than the employer's own pattern."""
     return scored_days(Inputs(spark, data_dir).claims()).where(F.abs("score") > limit)

@@ -128,5 +128,5 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
 def company_cost_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Learn each employer's expected cost for the next 90 days, as a baseline for spikes."""
+    """Forecast the 90 days from `cutoff`, a steadier yardstick than the last period."""
     return forecast_costs(Inputs(spark, data_dir).claims(), cutoff)

@@ -32,5 +32,5 @@ def peer_groups(claims: DataFrame, *, groups: int = 5, min_claims: int = 20) ->
 
 
 def company_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn peer groups by claim mix, and measure how unusual each employer is within its own."""
+    """Cluster employers by what their claims are for, to compare like with like."""
     return peer_groups(Inputs(spark, data_dir).claims())

@@ -91,7 +91,7 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell before a strict run which date columns would fail it, and on what value."""
+    """Count the dates that `--strict` would stop at, with an example from each column."""
     inputs = Inputs(spark, data_dir)
     return stack(check_dates(inputs.feed(feed), feed) for feed in FEEDS)
 
@@ -103,6 +103,6 @@ def recoverable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the completeness and cardinality of every column in the three raw feeds."""
+    """Describe how full and how varied each feed column is, to get to know a delivery."""
     inputs = Inputs(spark, data_dir)
     return stack(profile_columns(inputs.feed(feed), feed) for feed in FEEDS)

@@ -74,14 +74,14 @@ def hot_eins(rows: DataFrame) -> DataFrame:
 
 
 def orphan_eins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the employer ids that no side table knows, and those that are only badly formatted."""
+    """List the EINs that will join to nothing, with the intended one where it is clear."""
     inputs = Inputs(spark, data_dir)
     expected = inputs.expected_headcounts().withColumnRenamed("company_name", "company_ein")
     return unknown_eins(inputs.feeds(), stack([inputs.company_lookup(), expected]))
 
 
 def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict per employer how many rows joining the claims to another table would produce."""
+    """Size a join of the claims on the EIN before anyone runs it."""
     inputs = Inputs(spark, data_dir)
     rights = {
         "claims_plans": inputs.plans(),
@@ -92,6 +92,6 @@ def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the employers that dominate each feed and would skew the work downstream."""
+    """Spot the hot employers of each feed cheaply, before they slow down a join."""
     hot = {name: hot_eins(rows) for name, rows in Inputs(spark, data_dir).feeds().items()}
     return stack_named(hot, "feed", ["company_ein", "approx_rows", "feed_rows"])

@@ -143,25 +143,25 @@ def duplicate_profile(claims: DataFrame) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each expected employer's feeds against their freshness limits."""
+    """Tell which expected employers have gone quiet, or never sent a feed at all."""
     inputs = Inputs(spark, data_dir)
     employers = inputs.expected_headcounts().withColumnRenamed("company_name", "company_ein")
     return freshness(inputs.feeds(), employers)
 
 
 def row_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each feed's daily row count and its change from the day before."""
+    """Chart the rows per feed and day, to make missing and swollen deliveries stand out."""
     return volume_changes(Inputs(spark, data_dir).feeds())
 
 
 def claim_volume_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fail_fast: bool = False
 ) -> DataFrame:
-    """Hold back the daily claim deliveries whose volume is anomalous, and publish the others."""
+    """Let through the days of normal size and quarantine those far above or below it."""
     claims = Inputs(spark, data_dir).claims()
     return gate_claims(claims, Outputs(spark, output_dir), fail_fast=fail_fast)
 
 
 def claim_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each day's claim volume as new claims, revisions and mere repeats."""
+    """Break each day's rows down by whether they brought anything new."""
     return duplicate_profile(Inputs(spark, data_dir).claims())

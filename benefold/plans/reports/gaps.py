@@ -41,6 +41,6 @@ def coverage_gaps_report(
     strict: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write sql_gaps.csv: the holes between consecutive plans, with the carrier on each side."""
+    """Write sql_gaps.csv, which shows where a plan did not follow on from the one before."""
     gaps = coverage_gaps(Inputs(spark, data_dir).plans(), strict=strict)
     return GAPS_FILE.publish(gaps, Outputs(spark, output_dir), single_file)

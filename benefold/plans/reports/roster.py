@@ -51,7 +51,7 @@ def roster_mismatch_report(
     expected: Expectations | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write sql_roster.csv: each employer's observed and expected headcount, graded."""
+    """Write sql_roster.csv, which grades how far each roster is from the agreed headcount."""
     inputs = Inputs(spark, data_dir)
     expected = inputs.expected_headcounts() if expected is None else expected
     roster = roster_mismatch(inputs.employees(), expected)

@@ -31,7 +31,7 @@ def scorecard(gaps: DataFrame, spikes: DataFrame, roster: DataFrame) -> DataFram
 
 
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the gap, spike and roster findings together in one row per employer."""
+    """Sum up the three reports per employer, to see at a glance who needs attention."""
     inputs = Inputs(spark, data_dir)
     return scorecard(
         coverage_gaps(inputs.plans()),

@@ -44,11 +44,11 @@ def cost_spikes_report(
     strict: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write sql_spikes.csv: the days on which an employer's rolling 90-day cost jumps."""
+    """Write sql_spikes.csv, which warns of sudden jumps in an employer's 90-day cost."""
     spikes = cost_spikes(Inputs(spark, data_dir).claims(), strict=strict)
     return SPIKES_FILE.publish(spikes, Outputs(spark, output_dir), single_file)
 
 
 def cost_spikes_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag cost spikes against the preceding 90 days, which share no day with the current ones."""
+    """Compare each 90 days with the 90 before, which also catches costs that climb slowly."""
     return cost_spikes(Inputs(spark, data_dir).claims(), offset_days=WINDOW_DAYS)

@@ -71,10 +71,10 @@ def _csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the columns and types of each uploaded CSV file."""
+    """Guess each upload's column types from its values, when the sender gave none."""
     return column_types(_csv_uploads(spark, data_dir))
 
 
 def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the header and record shape of each uploaded CSV file against its feed's schema."""
+    """Say for each upload what is wrong with its header and how many records are ragged."""
     return check_layouts(_csv_uploads(spark, data_dir))

@@ -97,7 +97,7 @@ def merged_lookup(lookup: DataFrame, files: DataFrame) -> DataFrame:
 def load_employee_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load uploaded employee files despite padded, reordered or absent columns."""
+    """Publish the records of the employee uploads, whatever their headers look like."""
     records = file_records(Inputs(spark, data_dir).uploads(EMPLOYEES.name), EMPLOYEES.columns)
     outputs = Outputs(spark, output_dir)
     outputs.parquet("quarantined_employee_records", ragged_records(records))
@@ -107,7 +107,7 @@ def load_employee_files(
 def load_claim_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load uploaded claim files against the declared schema and quarantine what does not fit."""
+    """Publish the uploaded claims that are well formed, and say what is wrong with the rest."""
     records = file_records(Inputs(spark, data_dir).uploads(CLAIMS.name), CLAIMS.columns)
     rows = materialize(claim_rows(records), "claim-records")
     is_sound = F.col("problem").isNull()
@@ -120,7 +120,7 @@ def load_claim_files(
 def load_lookup_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert uploaded JSON dictionaries into the lookup from mail domain to employer."""
+    """Publish the domain lookup with the newest uploaded entries laid over it."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     files = inputs.uploads("lookup")
     unreadable = files.where(json_string_members(F.col("content")).isNull())

@@ -72,12 +72,12 @@ class CoverageGapsStream(StreamJob):
 def stream_plan_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pick up plan files as they land and append their typed records exactly once."""
+    """Stream the plan uploads into a typed table, with no file loaded twice."""
     return PlanFilesStream(spark, output_dir).replay(Inputs(spark, data_dir).uploads(PLANS.name))
 
 
 def stream_coverage_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the list of coverage lapses current as plans stream in, late ones included."""
+    """Stream the plans into a table of lapses that late plans can shrink or close."""
     return CoverageGapsStream(spark, output_dir).replay(Inputs(spark, data_dir).plans())

@@ -97,7 +97,7 @@ class RosterStream(StreamJob):
 def stream_clean_employees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean and enrich employee records batch by batch, with the same result as in one run."""
+    """Stream the employees through the cleaning, with the same result as in one run."""
     inputs = Inputs(spark, data_dir)
     fetch = template_fetcher(inputs.enrichment_template())
     stream = CleanEmployeesStream(
@@ -110,6 +110,6 @@ def stream_clean_employees(
 def stream_roster_mismatch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the headcount mismatch grades current as employee records stream in."""
+    """Stream the employees into a graded headcount per employer."""
     inputs = Inputs(spark, data_dir)
     return RosterStream(spark, output_dir, inputs.expected_headcounts()).replay(inputs.employees())

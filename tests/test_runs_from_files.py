@@ -161,8 +161,8 @@ def test_restart_after_a_stop_between_errors_and_clean_data(spark, folders, tmp_
     assert rows(ResponseCache(spark, state).read().select("response.industry")) == [("Retail",)] * 2
 
 
-def test_feed_without_ids_or_dates_but_with_a_column_of_its_own(spark, folders, tmp_path):
-    feed = "title,email,company_ein,notes,desk.no\nA,bad,,,1\nA,bad,,,1\n,x@a.example,,,2\n"
+def test_feed_without_ids_eins_or_dates_but_with_a_column_of_its_own(spark, folders, tmp_path):
+    feed = "title,email,notes,desk.no\nA,bad,,1\nA,bad,,1\n,x@a.example,,2\n"
     (tmp_path / "in/employees_raw.csv").write_text(feed)
     assert rows(run_cleaning(spark, *folders)) == [(1, 1, 2, 1, None)]
     errors = csv_lines(tmp_path / "out/validation_errors.csv")
