@@ -106,13 +106,20 @@ def lookup_join(
     return repeat_rows(joined, "_copies") if has_copies else joined
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, with long runs shared out among tasks."""
+    """Each row as often as its column `times` says, with long runs shared out among tasks.
+
+    The number of tasks is stated because Spark would size them by the rows before repetition.
+    """
     offsets = F.sequence(F.lit(0), F.col(times) - 1, F.lit(ROWS_PER_LANE))
     run_length = F.least(F.col(times) - F.col("_offset"), F.lit(ROWS_PER_LANE))
     runs = rows.where(F.col(times) > 0).withColumn("_offset", F.explode(offsets))
     return (
-        runs.repartition(*runs.columns)
+        runs.repartition(_cores(rows), *runs.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length)))
         .drop(times, "_offset", "_copy")
     )
@@ -120,5 +127,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a file scan by a unique `key` if it has too few files for the costly work ahead."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = _cores(scan)
     return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan

@@ -66,9 +66,10 @@ class AppendTable(_DeliveryFolders):
         """Add `rows` as delivery `number`, by default the next, and return a scan of them."""
         return self._write(self._conform(rows), self.next_number() if number is None else number)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the deliveries numbered below `before`."""
-        return read_parquet(self._spark, [d.path for d in self._deliveries(before)], self._schema)
+    def read(self, number: int | None = None) -> DataFrame:
+        """All rows, or only those of delivery `number`."""
+        paths = [d.path for d in self._deliveries() if number in (None, d.number)]
+        return read_parquet(self._spark, paths, self._schema)
 
 
 class KeyedTable(_DeliveryFolders):

@@ -40,7 +40,7 @@ class CleanEmployeesStream(StreamJob):
         self._lookup = lookup
         self._fetch = fetch
         self._clean = AppendTable(spark, path("clean_data"), _CLEAN_SCHEMA)
-        self._last_titles = AppendTable(spark, path("last_titles"), "row_pos bigint, title string")
+        self._last_titles = AppendTable(spark, path("last_titles"), "title string")
         self.errors = AppendTable(spark, path("validation_errors"), _ERROR_SCHEMA)
         self.cache = ResponseCache(spark, self._outputs.folder, cache_seed)
 
@@ -49,14 +49,15 @@ class CleanEmployeesStream(StreamJob):
         return first_sightings(typed(arrivals, EMPLOYEES), EMPLOYEES.columns, first_position)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        last_title = F.max_by("title", "row_pos").alias("title")
-        carried = self._last_titles.read(before=number).agg(last_title).scalar()
         staged = materialize(with_email_parts(batch), "employee-batch")
         self.errors.append(error_log(staged), number)
         self.cache.refresh(staged.where("email_valid"), self._fetch)
+
+        carried = self._last_titles.read(number - 1).scalar()
         clean = clean_records(staged, self._lookup, self.cache.read())
         clean = self._clean.append(clean.withColumn("title", F.coalesce("title", carried)), number)
-        self._last_titles.append(clean.agg(F.max("row_pos").alias("row_pos"), last_title), number)
+        last = clean.agg(F.max_by("title", "row_pos").alias("title"))
+        self._last_titles.append(last.withColumn("title", F.coalesce("title", carried)), number)
 
     def read(self) -> DataFrame:
         return self._clean.read()

@@ -132,7 +132,8 @@ def test_a_repeated_delivery_supersedes_its_first_attempt(spark, tmp_path):
     for number, value in [(0, 1), (1, 2), (1, 3)]:
         table.append(literal_table(spark, [("a", value)], PAIRS), number)
     assert_rows(table.read(), [("a", 1), ("a", 3)])
-    assert_rows(table.read(before=1), [("a", 1)])
+    assert_rows(table.read(0), [("a", 1)])
+    assert_rows(table.read(1), [("a", 3)])
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])

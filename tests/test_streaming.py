@@ -46,6 +46,18 @@ def test_late_claims_revise_and_withdraw_alerts(spark, tmp_path):
         assert_rows(stored.select("window_end", "current_90d_cost"), expected)
 
 
+def test_a_title_is_carried_across_a_batch_without_clean_rows(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    fetch = template_fetcher(inputs.enrichment_template())
+    stream = CleanEmployeesStream(spark, None, inputs.company_lookup(), fetch)
+    # The addresses are made up.
+    records = [("Clerk", "a@a.example"), ("Chief", "no address"), (None, "b@a.example")]
+    for n, (title, email) in enumerate(records):
+        record = (n, n, None, title, email, None, None, None, STAMP)
+        stored = deliver(spark, stream, tmp_path, "employees_raw", [record])
+    assert_rows(stored.select("row_pos", "title"), [(0, "Clerk"), (2, "Clerk")])
+
+
 def replay_with_a_stop(stream, history, **options):
     """Stop once the second batch is stored but before Spark knows it, so that it is repeated."""
     apply = stream.apply
