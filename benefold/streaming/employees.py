@@ -11,10 +11,13 @@ from benefold.plans.employees.staging import error_log, with_email_parts
 from benefold.plans.reports.roster import grade_headcounts
 from benefold.plans.staging import typed
 from benefold.sources.inputs import Inputs
-from benefold.sources.scratch import materialize
 from benefold.sources.stored import AppendTable, KeyedTable
 from benefold.streaming.base import StreamJob, first_sightings
 
+_STAGED_SCHEMA = (
+    "row_pos bigint, person_id bigint, full_name string, title string, email string, "
+    "company_ein string, start_date date, notes string, email_valid boolean, domain string"
+)
 _CLEAN_SCHEMA = (
     "row_pos bigint, employee_id bigint, full_name string, title string, email string, "
     "domain string, company_ein string, start_date date, notes string, "
@@ -39,6 +42,7 @@ class CleanEmployeesStream(StreamJob):
         path = self._outputs.path
         self._lookup = lookup
         self._fetch = fetch
+        self._staged = AppendTable(spark, path("staged"), _STAGED_SCHEMA)
         self._clean = AppendTable(spark, path("clean_data"), _CLEAN_SCHEMA)
         self._last_titles = AppendTable(spark, path("last_titles"), "title string")
         self.errors = AppendTable(spark, path("validation_errors"), _ERROR_SCHEMA)
@@ -49,7 +53,7 @@ class CleanEmployeesStream(StreamJob):
         return first_sightings(typed(arrivals, EMPLOYEES), EMPLOYEES.columns, first_position)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        staged = materialize(with_email_parts(batch), "employee-batch")
+        staged = self._staged.append(with_email_parts(batch), number)
         self.errors.append(error_log(staged), number)
         self.cache.refresh(staged.where("email_valid"), self._fetch)
 
