@@ -23,14 +23,17 @@ LANE_COUNT = "_lanes"
 
 
 class Lanes:
-    """The lanes of each key, from a count of the keys in `census`."""
+    """The lanes of each key, from a count of the keys in `census`.
 
-    def __init__(self, census: DataFrame, keys: Sequence[str]):
+    A census that is already aggregated names in `weight` how many rows each of its own stands for.
+    """
+
+    def __init__(self, census: DataFrame, keys: Sequence[str], weight: str | None = None):
         self._key_hash = F.xxhash64(*keys)
         lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MAX_LANES))
         self._hot = F.broadcast(
             census.groupBy(self._key_hash.alias("_key_hash"))
-            .count()
+            .agg(F.sum(weight or F.lit(1)).alias("count"))
             .where(F.col("count") > ROWS_PER_LANE)
             .orderBy(F.desc("count"), "_key_hash")
             .limit(MAX_HOT_KEYS)
@@ -72,6 +75,7 @@ def spread_join(
     *,
     null_safe: bool = False,
     census: DataFrame | None = None,
+    weight: str | None = None,
     by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` of any size without sending a hot key to a single task.
@@ -79,7 +83,7 @@ def spread_join(
     Hot keys are counted in `census`, which may be a cheaper table with the same keys as `facts`.
     `by` names columns that tell the facts of one key apart; by default all are used.
     """
-    lanes = Lanes(facts if census is None else census, keys)
+    lanes = Lanes(facts if census is None else census, keys, weight)
     left, right = lanes.assign(facts, by or ["*"]), lanes.replicate(dimension)
     return _join(left, right, [*keys, LANE], how, null_safe).drop(LANE)
 
@@ -92,6 +96,8 @@ def lookup_join(
     *,
     null_safe: bool = False,
     census: DataFrame | None = None,
+    weight: str | None = None,
+    by: Sequence[str] | None = None,
     has_copies: bool = False,
 ) -> DataFrame:
     """Join a `lookup` that is cheap to count: broadcast if it proves small, else `spread_join`.
@@ -102,25 +108,41 @@ def lookup_join(
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
     if has_copies:
         facts = facts.groupBy(facts.columns).agg(F.count("*").alias("_copies"))
-    joined = spread_join(facts, lookup, keys, how, null_safe=null_safe, census=census)
+    joined = spread_join(
+        facts, lookup, keys, how, null_safe=null_safe, census=census, weight=weight, by=by
+    )
     return repeat_rows(joined, "_copies") if has_copies else joined
 
 
+def broadcast_if_small(table: DataFrame, n_entries: int) -> DataFrame:
+    """Mark for broadcasting a table that was made from `n_entries` rows, if those are few."""
+    return F.broadcast(table) if n_entries <= MAX_BROADCAST_ROWS else table
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, with long runs shared out among tasks.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of `rows` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Each row as often as its column `times` says; `number` names a column to count them from 0.
 
-    The number of tasks is stated because Spark would size them by the rows before repetition.
+    Short runs are repeated where they are. Only long ones are cut up and shuffled, to a stated
+    number of tasks, because Spark would size those by the rows before repetition.
     """
-    offsets = F.sequence(F.lit(0), F.col(times) - 1, F.lit(ROWS_PER_LANE))
-    run_length = F.least(F.col(times) - F.col("_offset"), F.lit(ROWS_PER_LANE))
-    runs = rows.where(F.col(times) > 0).withColumn("_offset", F.explode(offsets))
+    count = F.col(times).cast("bigint")
+    short = rows.where(count.between(1, ROWS_PER_LANE)).withColumn("_offset", F.lit(0))
+    offsets = F.sequence(F.lit(0), count - 1, F.lit(ROWS_PER_LANE))
+    long = rows.where(count > ROWS_PER_LANE).withColumn("_offset", F.explode(offsets))
+    shared_out = long.repartition(shuffle_partitions(rows), F.to_json(F.struct(*long.columns)))
+    last = F.least(count, F.col("_offset") + ROWS_PER_LANE) - 1
     return (
-        runs.repartition(_cores(rows), *runs.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length)))
+        short.unionByName(shared_out)
+        .withColumn(number or "_copy", F.explode(F.sequence("_offset", last)))
         .drop(times, "_offset", "_copy")
     )
 
