@@ -1,6 +1,6 @@
 """Working on texts inside a task, a bounded slice at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 20
+MAX_REMEMBERED_WORDS = 1 << 19
+MAX_REMEMBERED_LENGTH = 64
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -48,7 +50,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of some texts, so arranged that work on a word is done once however often it occurs.
+    """The words of some texts, arranged so that work on a word is not done for each occurrence.
 
     `codes` holds all words in order as places in `vocabulary`. Text i has `counts[i]` of them,
     from `offsets[i]` on.
@@ -74,7 +76,7 @@ class Words:
         return np.diff(offsets_of(values[self.codes])[self.offsets])
 
     def shingles(self, width: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """Every run of `width` words in a text as `width` columns of codes, and their count per text.
+        """Every run of `width` words in a text, as columns of codes, and their count per text.
 
         A shorter text has one run, filled up with a code that lies just past the vocabulary.
         """
@@ -99,3 +101,21 @@ class Words:
 
 def _renumbered(codes: np.ndarray) -> np.ndarray:
     return np.unique(codes, return_inverse=True)[1]
+
+
+class WordMemo:
+    """Remembers what `compute` gave for the first words met, among which are the frequent ones."""
+
+    def __init__(self, compute: Callable[[list[bytes]], Iterable]):
+        self._compute = compute
+        self._known = {}
+
+    def __call__(self, words: list[bytes]) -> list:
+        results = list(map(self._known.get, words))
+        new = [place for place, result in enumerate(results) if result is None]
+        has_room = len(self._known) < MAX_REMEMBERED_WORDS
+        for place, result in zip(new, self._compute([words[place] for place in new]), strict=True):
+            results[place] = result
+            if has_room and len(words[place]) <= MAX_REMEMBERED_LENGTH:
+                self._known[words[place]] = result
+        return results

@@ -1,6 +1,6 @@
 """What the operators mean by a document's text, its words and its identity."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -25,3 +25,11 @@ def digest(text: Column) -> Column:
 def whole_row() -> Column:
     """All of the caller's columns as the struct `row`, out of the way of working columns."""
     return F.struct("*").alias("row")
+
+
+def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns that `whole_row` put away, with `results` added or in place of their namesakes."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")

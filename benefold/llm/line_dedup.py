@@ -7,7 +7,7 @@ a finest variant are near one another, so each is compared with the earliest onl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefold.llm.columns import WHITE_SPACE, or_empty, whole_row
+from benefold.llm.columns import WHITE_SPACE, WORD, or_empty, unpack_row, whole_row
 from benefold.llm.deletion_variants import narrowed, wide_hash, widest_variants
 from benefold.operators.joins import stack
 from benefold.operators.skew import broadcast_if_small, lookup_join
@@ -118,7 +118,9 @@ def _near_repeats(widest: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, *, drop_emptied: bool = False
+) -> DataFrame:
     """Remove from `text` each line within `max_edits` character edits of any earlier line.
 
     Lines end at line feeds and are compared without the white space around them. Those shorter
@@ -128,7 +130,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     Every row is returned, with `n_lines` and `n_removed` added or replaced and all other columns
     unchanged. A null text stays null and, like an empty one, has no lines. Lines may be of any
     length. Rows equal in id and text are one document and get the same result. An empty table
-    stays empty.
+    stays empty. `drop_emptied` leaves out the rows that lose lines and keep no word.
     """
     if max_edits < 0 or min_chars < 1:
         raise ValueError("max_edits must be at least 0 and min_chars at least 1")
@@ -153,16 +155,18 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     kept = F.sort_array(F.concat(F.coalesce("unique", F.array()), exempt))
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
     n_lines = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0)
-    result = (
-        F.col("row")
-        .withField("text", F.when(F.col("row.text").isNotNull(), text))
-        .withField("n_lines", n_lines.cast("bigint"))
-        .withField("n_removed", (F.size("lines") - F.size("kept")).cast("bigint"))
-    )
-    return (
+    cut = (
         identified.join(materialize(by_document, "kept-lines"), _DOCUMENT, "left")
         .withColumn("lines", _lines())
         .withColumn("kept", kept)
-        .select(result.alias("row"))
-        .select("row.*")
+    )
+    if drop_emptied:
+        has_word = F.exists("kept", lambda number: F.col("lines")[number].rlike(WORD))
+        is_whole = F.size("kept") == F.size("lines")
+        cut = cut.where((F.size("unique") > 0) | is_whole | has_word)
+    return unpack_row(
+        cut,
+        text=F.when(F.col("row.text").isNotNull(), text),
+        n_lines=n_lines.cast("bigint"),
+        n_removed=(F.size("lines") - F.size("kept")).cast("bigint"),
     )

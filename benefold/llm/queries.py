@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from benefold.functions.expressions import nulls_last
 from benefold.llm.columns import digest, or_empty
+from benefold.llm.jaccard_join import JaccardJoin
 from benefold.llm.line_dedup import dedup_lines
 from benefold.llm.mixing import Mix, cycled_weights
 from benefold.llm.ordering import SortedRanges
+from benefold.llm.packing import pack
+from benefold.llm.page_differencing import extract_main_text
+from benefold.llm.quality_classifier import MIN_SCORE, fit_quality_model, held_out, quality_score
+from benefold.llm.quality_rules import apply_quality_rules
 from benefold.llm.sharding import assign_shards, shard_of
 from benefold.llm.simhash import BITS, hamming_neighbours, likeness, simhash
+from benefold.llm.token_counts import count_tokens, read_word_pieces
+from benefold.llm.tokenizing import token_pieces, vocabulary_path
 from benefold.operators.skew import lookup_join, repeat_rows
 from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
 
 N_SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
+COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -25,6 +36,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(posixpath.join(input_dir, f"{name}.parquet")))
 
 
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is similar to."""
+    return JaccardJoin(read_table(spark, input_dir, "documents")).classes()
+
+
 def _spliced_with_next(docs: DataFrame) -> DataFrame:
     """Each document with the second half of its `text` replaced by the start of the next one."""
     texts = docs.select("doc_id", or_empty().alias("text"), digest(or_empty()).alias("digest"))
@@ -100,6 +116,42 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
 
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and the outlier rule keep it."""
+    verdicts = apply_quality_rules(read_table(spark, input_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def document_token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of words, of greedy word pieces, and of words that have none."""
+    pieces = read_word_pieces(vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir))
+    counted = count_tokens(read_table(spark, input_dir, "documents"), pieces)
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of `docs` lies in the training sequences, with a checksum of its ids."""
+    tokenizer = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The `packing_manifest` of all documents."""
+    return packing_manifest(read_table(spark, input_dir, "documents"), tokenizer_dir)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_table(spark, input_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is as large as the corpus."""
     docs = read_table(spark, input_dir, "documents")
@@ -109,3 +161,11 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
         .allocation()
         .select("doc_id", "size", "source_size", "target", taken, "source", "copies")
     )
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from the labels that are not held out."""
+    docs = read_table(spark, input_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, input_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))

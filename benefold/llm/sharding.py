@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benefold.llm.columns import whole_row
+from benefold.llm.columns import unpack_row, whole_row
 from benefold.llm.ordering import number_copies
 from benefold.operators.skew import lookup_join
 from benefold.sources.scratch import materialize
@@ -62,13 +62,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     starts = sizes.select("shard", "lane", before.alias("start"))
     in_lane = Window.partitionBy("shard", "lane").orderBy("draw")
     slot = F.col("start") + F.row_number().over(in_lane) - 1
-    return (
-        lookup_join(placed, starts, ["shard", "lane"], census=sizes, weight="count", by=["draw"])
-        .withColumn("slot", slot)
-        .withColumn("row", F.col("row").withField("shard", F.col("shard")))
-        .withColumn("row", F.col("row").withField("slot", F.col("slot")))
-        .select("row.*")
-    )
+    lanes = lookup_join(placed, starts, ["shard", "lane"], census=sizes, weight="count", by=["draw"])
+    return unpack_row(lanes.withColumn("slot", slot), shard=F.col("shard"), slot=F.col("slot"))
 
 
 def moved_rows(rows: DataFrame, n_shards: int, n_grown: int, key: str = "doc_id") -> DataFrame:
