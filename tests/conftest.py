@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.benefold.table.buckets": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -25,16 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """The sample tables at ten times that size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +56,10 @@ def data_dir(request):
 
 
 @pytest.fixture(autouse=True)
-def low_limits(monkeypatch):
+def low_limits(request, monkeypatch):
     """Lower the size limits, so that small tables take the routes of large and skewed ones."""
+    if request.node.get_closest_marker("default_limits"):
+        return
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 40)
     monkeypatch.setattr(records, "LARGE_FILE_BYTES", 500)
