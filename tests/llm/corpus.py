@@ -38,6 +38,13 @@ def reworded(text, n_changes, seed):
     return " ".join(words)
 
 
+def junk(seed):
+    """Prose that is deliberately spoilt in one of three ways."""
+    words = prose(seed, 40).split()
+    looped = " ".join(f"{word} " * 15 for word in words[:4])
+    return ["### ".join(words), "!! ".join(words).upper(), looped][seed % 3]
+
+
 def odd_rows():
     """Nulls in every column, empty and very long texts, a repeated id and repeated rows."""
     return [
@@ -63,6 +70,13 @@ def documents(spark, rows):
     return literal_table(spark, filled, DOCUMENT_SCHEMA).coalesce(3)
 
 
+def write_folder(folder, **tables):
+    """Write DataFrames as the input tables of their names; return the folder."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(table):
     """`table` with extra columns whose names or types could trip an operator up."""
     extras = [f"'extra' AS {name}" for name in CLASHING_NAMES]
