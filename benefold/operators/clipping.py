@@ -4,59 +4,15 @@ With n values that add up to `sum`, a value stays while |n * value - sum| is at
 n * sigmas * deviation. That is worked out in integers, so a value exactly on the limit stays.
 """
 
-import bisect
-import math
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from benefold.operators.joins import stack
-from benefold.operators.skew import spread_join
+from benefold.operators.skew import lookup_join
 from benefold.sources.scratch import materialize
 
-# A key with up to this many values goes through all its rounds within one task.
-MAX_VALUES_IN_TASK = 100_000
-
-_RESULT_SCHEMA = "n_values bigint, n_kept bigint, rounds bigint, sum decimal(38,0), greatest bigint"
-
-
-def _clip_in_task(
-    rows: DataFrame, keys: Sequence[str], value: str, sigmas: int, max_rounds: int
-) -> DataFrame:
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_RESULT_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    # Defined in place so that they are shipped whole and executors need not have this package.
-    def clip(group: dict) -> dict:
-        values = group.pop("values")
-        n_values, rounds = len(values), 0
-        total, squares = sum(values), sum(v * v for v in values)
-        while rounds < max_rounds:
-            n = len(values)
-            reach = math.isqrt(sigmas**2 * (n * squares - total**2))
-            first = bisect.bisect_left(values, (total - reach + n - 1) // n)
-            end = bisect.bisect_right(values, (total + reach) // n)
-            removed, values = values[:first] + values[end:], values[first:end]
-            if not removed:
-                break
-            total, squares = total - sum(removed), squares - sum(v * v for v in removed)
-            rounds += 1
-        kept = {"n_kept": len(values), "sum": Decimal(total), "greatest": values[-1]}
-        return {**group, "n_values": n_values, "rounds": rounds, **kept}
-
-    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch)))
-            yield pa.RecordBatch.from_pylist(list(map(clip, groups)), arrow_schema)
-
-    groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("values"))
-    return groups.mapInArrow(clip_batches, schema)
-
 
 def _moments(value: str) -> list[Column]:
     exact = F.col(value).cast("decimal(18,0)")
@@ -80,10 +36,17 @@ def _reach(sigmas: int) -> Column:
     return F.coalesce(root, (F.col("deviation") * n * sigmas).cast("decimal(38,0)"))
 
 
-def _clip_across_tasks(
-    rows: DataFrame, keys: Sequence[str], value: str, sigmas: int, max_rounds: int
+def sigma_clip(
+    rows: DataFrame, keys: Sequence[str], value: str, *, sigmas: int, max_rounds: int
 ) -> DataFrame:
-    """What is left is always a range, so only its ends pass from one aggregation to the next."""
+    """Per key, keep removing the values more than `sigmas` deviations from the mean of the rest.
+
+    Keys are not null and `value` is a positive integer. Returns each key's `n_values` at the start,
+    the `rounds` that removed something, and the `n_kept`, `sum` and `greatest` of what is left.
+
+    What is left is always a range, so a round is one aggregation, and only the ends of the range
+    pass to the next. `rows` is read once per round and should be materialized.
+    """
     ends = {
         "low": F.greatest("least", F.expr("(sum - reach + n_kept - 1) div n_kept")),
         "high": F.least("greatest", F.expr("(sum + reach) div n_kept")),
@@ -102,32 +65,10 @@ def _clip_across_tasks(
         finished.append(state.where(~narrows))
         ranges = state.where(narrows).select(*keys, "n_values", "rounds", *ends)
         state = (
-            spread_join(rows, ranges, keys, "inner")
+            lookup_join(rows, ranges, keys, "inner")
             .where(F.col(value).between(F.col("low"), F.col("high")))
             .groupBy(*keys, "n_values", (F.col("rounds") + 1).alias("rounds"))
             .agg(*_moments(value))
         )
-    return stack([*finished, state])
-
-
-def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], value: str, *, sigmas: int, max_rounds: int
-) -> DataFrame:
-    """Per key, keep removing the values more than `sigmas` deviations from the mean of the rest.
-
-    Keys are not null and `value` is a positive integer. Returns each key's `n_values` at the start,
-    the `rounds` that removed something, and the `n_kept`, `sum` and `greatest` of what is left.
-
-    Most keys are finished after one shuffle. Those too large for a task are aggregated across the
-    cluster once per round. `rows` is read several times and should be materialized.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large_keys = materialize(sizes.where(F.col("_size") > MAX_VALUES_IN_TASK), "large-keys")
-    if large_keys.isEmpty():
-        return _clip_in_task(rows, keys, value, sigmas, max_rounds)
-    small = spread_join(rows, large_keys, keys, "left_anti")
-    large = materialize(spread_join(rows, large_keys, keys, "left_semi"), "large-groups")
-    clipped = _clip_in_task(small, keys, value, sigmas, max_rounds)
-    return clipped.union(
-        _clip_across_tasks(large, keys, value, sigmas, max_rounds).select(clipped.columns)
-    )
+    figures = "n_values", "n_kept", F.col("rounds").cast("bigint"), "sum", "greatest"
+    return stack([*finished, state]).select(*keys, *figures)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from benefold.feeds import CLAIMS
 from benefold.functions.dates import month_start
 from benefold.functions.money import as_total, ratio, total
 from benefold.plans.claims.staging import VERSION_ORDER, dated_claims
@@ -14,11 +15,11 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
 
     Each claim counts once, with its current values. `completion` is the share of the month's cost,
     as known today, that had arrived by that lag. Recent costs, rolling ones included, are
-    understated by what has not.
+    understated by what has not. Rows without an id are one claim if they agree in all their values.
     """
+    content = F.when(F.col("claim_id").isNull(), F.struct(*CLAIMS.columns))
     versions = (
-        claims.where(F.col("claim_id").isNotNull())
-        .groupBy("claim_id")
+        claims.groupBy("claim_id", content)
         .agg(F.max(F.struct(*VERSION_ORDER)).alias("current"), F.min("updated_at").alias("filed"))
         .select("current.*", month_start(F.col("filed").cast("date")).alias("filed_month"))
     )

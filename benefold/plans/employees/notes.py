@@ -13,10 +13,6 @@ from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize
 
-# About as wide as a Parquet table can usefully be.
-MAX_NOTE_COLUMNS = 2_000
-OVERFLOW_COLUMN = "other_notes"
-
 
 def long_notes(employees: DataFrame) -> DataFrame:
     """One row per employee row and key in its notes."""
@@ -26,7 +22,7 @@ def long_notes(employees: DataFrame) -> DataFrame:
 
 def _column_names(keys: Iterable[str]) -> dict[str, str]:
     """A name for each key that needs no quoting and is unique even when case is ignored."""
-    taken, names = {"row_pos", OVERFLOW_COLUMN}, {}
+    taken, names = {"row_pos"}, {}
     for key in keys:
         stem = re.sub(r"\W", "_", key) or "blank"
         candidates = itertools.chain([stem], (f"{stem}_{n}" for n in itertools.count(2)))
@@ -35,25 +31,23 @@ def _column_names(keys: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def wide_notes(employees: DataFrame, max_columns: int = MAX_NOTE_COLUMNS) -> DataFrame:
+def wide_notes(employees: DataFrame, max_columns: int | None = None) -> DataFrame:
     """One row per employee row and one column per key, whose metadata has the exact `note_key`.
 
-    Should there be more keys than `max_columns`, the commonest get columns and all the others are
-    kept in the map `other_notes`.
+    Every key gets a column. If there are more than a `max_columns` that is given, this fails.
     """
     pairs = parse_key_values(F.col("notes")).alias("pairs")
     notes = use_all_cores(employees.select("row_pos", "notes"), "row_pos")
     parsed = materialize(notes.select("row_pos", pairs), "notes")
     key_counts = parsed.select(F.explode(F.map_keys("pairs")).alias("key")).groupBy("key").count()
-    commonest = key_counts.orderBy(F.desc("count"), "key").take(max_columns + 1)
-    names = _column_names(row.key for row in commonest[:max_columns])
+    commonest_first = key_counts.orderBy(F.desc("count"), "key")
+    keys = commonest_first.collect() if max_columns is None else commonest_first.take(max_columns + 1)
+    if max_columns is not None and len(keys) > max_columns:
+        raise ValueError(f"the notes have more than {max_columns} keys")
     columns = [
         F.col("pairs")[key].alias(name, metadata={"note_key": key})
-        for key, name in sorted(names.items())
+        for key, name in sorted(_column_names(row.key for row in keys).items())
     ]
-    if len(commonest) > max_columns:
-        rest = F.map_filter("pairs", lambda key, _: ~key.isin(*names))
-        columns.append(rest.alias(OVERFLOW_COLUMN))
     return parsed.select("row_pos", *columns)
 
 
@@ -63,8 +57,12 @@ def notes_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notes_wide_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Publish the notes with a column per key, for tools that cannot read maps."""
-    notes = wide_notes(Inputs(spark, data_dir).employees(ordered=True))
+    notes = wide_notes(Inputs(spark, data_dir).employees(ordered=True), max_columns)
     return Outputs(spark, output_dir).parquet("employee_notes", notes)

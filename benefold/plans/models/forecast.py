@@ -24,8 +24,6 @@ CAPS_IN_TYPICAL_CLAIMS = (16, 4, 64)
 FACTORS = sorted((step / 20 for step in range(10, 31)), key=lambda factor: abs(factor - 1))
 # An employer's cost above the cap counts half once it has had this many claims above it.
 HALF_CREDIBLE_CLAIMS = 10
-# Older service dates are mostly placeholders such as 1900-01-01 and do not prove a long history.
-MAX_HISTORY_DAYS = 3650
 
 
 def _typical_amount(past_claims: DataFrame) -> Column:
@@ -49,7 +47,12 @@ def _weights(days_back: int) -> dict[str, Column]:
 
 
 def _history_days() -> Column:
-    return F.max(F.when(F.col("age") <= MAX_HISTORY_DAYS, F.col("age")))
+    return F.max(F.when(F.col("is_plausible"), F.col("age")))
+
+
+def _whole_sum(value: Column) -> Column:
+    """Aggregate: an exact sum of whole parts, with room for 10^17 of the largest amounts."""
+    return F.sum(F.coalesce(value.try_cast("bigint"), value.cast("decimal(38,0)")))
 
 
 def _smoothed_costs(days_back: int) -> Column:
@@ -59,7 +62,7 @@ def _smoothed_costs(days_back: int) -> Column:
 
     def cost_of(claim_cents: Column, half_life: int) -> Column:
         decay = _daily_decay(half_life)
-        weighted = F.try_sum(F.floor(claim_cents * F.col(f"weight_{days_back}_{half_life}")))
+        weighted = _whole_sum(claim_cents * F.col(f"weight_{days_back}_{half_life}"))
         weighted_days = (1 - F.pow(decay, days_observed)) / (1 - decay)
         return F.zeroifnull(weighted) / weighted_days * (WINDOW_DAYS / 100)
 
@@ -84,17 +87,20 @@ def _best_setting(companies: DataFrame) -> Column:
         companies.select("*", F.posexplode("backtests").alias("candidate", "cost"))
         .select("*", F.posexplode(F.lit(FACTORS)).alias("preference", "factor"))
         .groupBy("candidate", "preference", "factor")
-        .agg(F.sum(error.try_cast("bigint").cast("decimal(20,0)")).alias("error"))
+        .agg(_whole_sum(error).alias("error"))
         .agg(F.min(F.struct("error", "candidate", "preference", "factor")))
         .scalar()
     )
 
 
-def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
+def forecast_costs(claims: DataFrame, cutoff: date, plausible_days: int = 3650) -> DataFrame:
     """The cost of the 90 days before and from `cutoff`, and a forecast of the latter.
 
     Only claims served before `cutoff` shape the forecast, and only employers with such a claim get
     one. All sums are of whole numbers, so the same claims always give the same forecast.
+
+    Claims of any age count. But one over `plausible_days` old, as placeholders such as 1900-01-01
+    are, is not taken as proof that the employer has been sending claims ever since.
     """
     age, amount = F.datediff(F.lit(cutoff), "service_date"), F.col("amount")
     aged = materialize(
@@ -106,6 +112,7 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
     age, cents = F.col("age"), F.greatest(amount.cast("double") * 100, F.lit(0.0))
     companies = materialize(
         aged.withColumn("typical", _typical_amount(aged.where(age > 0)))
+        .withColumn("is_plausible", age <= plausible_days)
         .withColumns({"cents": cents, **_weights(0), **_weights(WINDOW_DAYS)})
         .groupBy("company_ein")
         .agg(
@@ -126,7 +133,11 @@ def forecast_costs(claims: DataFrame, cutoff: date) -> DataFrame:
 
 
 def company_cost_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 7, 1),
+    plausible_days: int = 3650,
 ) -> DataFrame:
     """Forecast the 90 days from `cutoff`, a steadier yardstick than the last period."""
-    return forecast_costs(Inputs(spark, data_dir).claims(), cutoff)
+    return forecast_costs(Inputs(spark, data_dir).claims(), cutoff, plausible_days)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.functions.eins import reformat_ein
@@ -32,7 +32,16 @@ def unknown_eins(feeds: Mapping[str, DataFrame], known: DataFrame) -> DataFrame:
     )
 
 
-def join_fanout(left: DataFrame, rights: Mapping[str, DataFrame]) -> DataFrame:
+def matched_rows(wide: bool) -> Column:
+    """`left_rows` times `right_rows`: a bigint that fails rather than overflow, or if `wide` 38 digits."""
+    product = F.col("left_rows").cast("decimal(18,0)") * F.col("right_rows").cast("decimal(18,0)")
+    if wide:
+        return product.cast("decimal(38,0)")
+    complaint = F.format_string("matches of %s exceed a bigint; ask for wide_counts", "company_ein")
+    return F.coalesce(product.try_cast("bigint"), F.raise_error(complaint))
+
+
+def join_fanout(left: DataFrame, rights: Mapping[str, DataFrame], wide: bool = False) -> DataFrame:
     """For each named `pair` and EIN, the rows that joining `left` to that table would give.
 
     The counts of both sides are multiplied; the join itself is never run.
@@ -46,7 +55,7 @@ def join_fanout(left: DataFrame, rights: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("right_rows"))
         .join(left_counts, "company_ein")
     )
-    matched = F.col("left_rows").cast("decimal(18,0)") * F.col("right_rows").cast("decimal(18,0)")
+    matched = matched_rows(wide=True)
     # One row for each of `rights`.
     totals = F.broadcast(pairs.groupBy("pair").agg(F.sum(matched).alias("pair_total")))
     return pairs.join(totals, "pair").select(
@@ -54,7 +63,7 @@ def join_fanout(left: DataFrame, rights: Mapping[str, DataFrame]) -> DataFrame:
         "company_ein",
         "left_rows",
         "right_rows",
-        matched.try_cast("bigint").alias("matched_rows"),
+        matched_rows(wide).alias("matched_rows"),
         ratio(matched, F.col("pair_total")).alias("share"),
         (F.least("left_rows", "right_rows") > 1).alias("many_to_many"),
     )
@@ -80,7 +89,9 @@ def orphan_eins(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_eins(inputs.feeds(), stack([inputs.company_lookup(), expected]))
 
 
-def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_fanout_profile(
+    spark: SparkSession, data_dir: str, *, wide_counts: bool = False
+) -> DataFrame:
     """Size a join of the claims on the EIN before anyone runs it."""
     inputs = Inputs(spark, data_dir)
     rights = {
@@ -88,7 +99,7 @@ def join_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "claims_employees": inputs.employees(),
         "claims_lookup": inputs.company_lookup(),
     }
-    return join_fanout(inputs.claims(), rights)
+    return join_fanout(inputs.claims(), rights, wide_counts)
 
 
 def approx_hot_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,9 +156,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert_rows(groups, [(sorted(group),) for group in expected if len(group) > 1])
 
 
-@pytest.mark.parametrize("values_in_task", [1000, 5])
-def test_sigma_clipping_is_exact_within_and_across_tasks(spark, monkeypatch, values_in_task):
-    monkeypatch.setattr(clipping, "MAX_VALUES_IN_TASK", values_in_task)
+def test_sigma_clipping_is_exact(spark):
     groups = {
         "single": [7],
         "on the upper limit": [1010] * 9 + [99_999_999_937],
@@ -177,6 +175,7 @@ def test_sigma_clipping_is_exact_within_and_across_tasks(spark, monkeypatch, val
         kept, rounds = clip(values, max_rounds=3)
         expected.append((key, len(values), len(kept), rounds, sum(kept), max(kept)))
     assert_rows(clipped, expected)
+    assert "Arrow" not in clipped._jdf.queryExecution().toString()
 
 
 @pytest.mark.parametrize(
