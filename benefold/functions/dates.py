@@ -1,5 +1,6 @@
 """Reading days from text, and day arithmetic."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,24 @@ from pyspark.sql import functions as F
 from benefold.functions.text import is_empty
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What each field of a numeric date layout matches.
+_LAYOUT_FIELDS = {
+    "yyyy": "(?<y>(?!0000)[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "M": "(?<M>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+}
+
+
+def day_in_layout(text: Column, layout: str) -> Column:
+    """The real day that `text` spells exactly in a Spark date pattern such as M/d/yyyy, or null."""
+    fields = re.findall("y+|M+|d+|[A-Za-z']", layout)
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_LAYOUT_FIELDS):
+        return F.try_to_date(text, layout)
+    parts = re.findall("y+|M+|d+|.", layout)
+    shape = r"\A" + "".join(_LAYOUT_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, "${y}-${M}-${d}").try_cast("date"))
 
 
 def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:
@@ -16,7 +35,7 @@ def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:
     The pattern guards the cast, which alone would also take "2023", padding and trailing text.
     """
     day = F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
-    return F.coalesce(day, *(F.try_to_date(text, layout) for layout in other_formats))
+    return F.coalesce(day, *(day_in_layout(text, layout) for layout in other_formats))
 
 
 def parse_day_strict(text: Column, column_name: str, other_formats: Sequence[str] = ()) -> Column:

@@ -1,14 +1,10 @@
-"""Taking apart CSV and JSON documents that are held whole in a text column."""
+"""Taking apart documents that are held whole in a text column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from benefold.functions.expressions import once
 
-# All quantifiers are possessive: Java would otherwise recurse per character and overflow its
-# stack on long fields.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 # A string that is cut off matches too; failing on it would restart at each escaped quote inside.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -20,40 +16,27 @@ def _without_first(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 
 
-def _without_byte_order_mark(text: Column) -> Column:
+def without_byte_order_mark(text: Column) -> Column:
+    """A document without the mark that some editors put in front."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), _without_first(text)).otherwise(text)
 
 
-def csv_records(document: Column) -> Column:
-    """The records of an RFC 4180 document as text, header included and empty lines left out."""
-    return F.regexp_extract_all(_without_byte_order_mark(document), F.lit(_CSV_RECORD), 0)
-
-
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def csv_fields(record: Column) -> Column:
-    """The unquoted fields of one CSV record, however many there are."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-
-
 def json_string_members(document: Column) -> Column:
     """The (key, value) structs of a JSON object's string members, in order and with repeats.
 
     Null unless the document is exactly one valid object. Spark's parser turns every value into
     text and stops after the first document. So each string is tagged with a leading "s", which no
-    other JSON value starts with, and the object is parsed as the first of two array elements.
+    other JSON value starts with, and the object is parsed as the first of two array elements. The
+    second has an untagged key, which a document that closes the array early cannot imitate.
     """
-    tagged = F.regexp_replace(_without_byte_order_mark(document), _JSON_STRING, '"s$1')
-    wrapped = F.concat(F.lit("["), tagged, F.lit(",null]"))
+    tagged = F.regexp_replace(without_byte_order_mark(document), _JSON_STRING, '"s$1')
+    wrapped = F.concat(F.lit("["), tagged, F.lit(',{"end":0}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    members = F.map_entries(once(parsed, lambda items: F.when(F.size(items) == 2, items[0])))
+
+    def only_document(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, 1), "end"), items[0])
+
+    members = F.map_entries(once(parsed, only_document))
     return F.transform(
         F.filter(members, lambda member: member["value"].startswith("s")),
         lambda member: F.struct(

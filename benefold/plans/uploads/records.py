@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefold.functions.documents import csv_fields, csv_records
+from benefold.functions.csv_text import csv_fields, csv_records
+from benefold.functions.documents import without_byte_order_mark
 from benefold.functions.text import strip, without_missing_tokens
 
 QUARANTINE_SCHEMA = "file_id bigint, record_no bigint, fields array<string>"
@@ -21,7 +22,7 @@ def _explode_lines(files: DataFrame, per_file: Sequence[Column | str]) -> DataFr
     lines = F.col("lines")
     header = F.coalesce(F.transform(csv_fields(F.get(lines, 0)), strip), F.array())
     return (
-        files.withColumn("lines", csv_records(F.col("content")))
+        files.withColumn("lines", csv_records(without_byte_order_mark(F.col("content"))))
         .withColumn("header", header)
         .select("file_id", *per_file, F.slice(lines, 2, F.size(lines)).alias("lines"))
         .select("*", F.posexplode_outer(lines).alias("record_no", "line"))

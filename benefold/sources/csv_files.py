@@ -1,72 +1,79 @@
-"""CSV files with a header, quoted as RFC 4180 describes.
+"""CSV files with a header, in the grammar of `functions.csv_text`.
 
 An empty field is null and a quoted empty field is empty text, so a table that is written and read
 again comes back unchanged.
 """
 
-import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from benefold.functions.csv_text import unquote, written_fields
 from benefold.functions.expressions import quoted
-from benefold.functions.text import without_missing_tokens
-from benefold.operators.staging import trim_headers
-from benefold.sources.filesystem import escape_glob
-from benefold.sources.splitting import has_multiline_records, rejoin_records, with_positions
+from benefold.functions.text import strip, without_missing_tokens
+from benefold.sources.splitting import CsvRecords
 
-# Files up to this size are not worth splitting over several tasks.
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-
-_DIALECT = {
+_WRITE_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+# The types that can be inferred, narrowest first, and what their values look like.
+_INFERABLE = {
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?",
+    "boolean": r"(?i)true|false",
 }
-# Naming any other null marker keeps Spark from also reading a quoted empty field as null.
-_READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
-
-
-def _split_header(line: str) -> list[str]:
-    return next(csv.reader([line]))
-
 
-def _has_large_file(spark: SparkSession, pattern: str) -> bool:
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    return not spark.read.text(pattern).where(is_large).isEmpty()
 
+def _column_names() -> Column:
+    fields = written_fields(F.col("record"), F.col("delimiter"))
+    return F.transform(fields, lambda field: strip(unquote(field)))
 
-def _read_records(spark: SparkSession, pattern: str, header_line: str, numbered: bool) -> DataFrame:
-    """Every field as text, after the record's position if they are to be `numbered`."""
-    # Spark compares each file's header with the schema, which cannot hold empty or repeated names.
-    header = _split_header(header_line)
-    can_compare = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if can_compare else [f"_{i}" for i in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in names])
 
-    in_splits = _has_large_file(spark, pattern)
-    if in_splits and has_multiline_records(spark, pattern):
-        if (records := rejoin_records(spark, pattern, header_line)) is not None:
-            parsed = records.withColumn("record", F.from_csv("text", schema.toDDL(), _READ_DIALECT))
-            return parsed.select(["position", "record.*"] if numbered else "record.*")
-        in_splits = False
-    reader = spark.read.options(**_READ_DIALECT, multiLine=not in_splits)
-    files = reader.csv(pattern, schema, enforceSchema=not can_compare)
-    return with_positions(files, "_position") if numbered else files
+def _refuse(problem: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f" has {problem}: "), F.left("record", F.lit(200))))
 
 
-def _read_as_text(spark: SparkSession, path: str, position: str | None) -> DataFrame:
-    pattern = escape_glob(path)
-    first_line = spark.read.text(pattern).where(F.col("value") != "").first()
-    if first_line is None:
+def _read_as_text(
+    spark: SparkSession, path: str, delimiter: str | None, position: str | None, origin: str | None
+) -> DataFrame:
+    source = CsvRecords(spark, path, delimiter)
+    first = source.some_header().select(_column_names()).first()
+    if first is None:
         raise ValueError(f"{path} has no header")
-    names = [name.strip() or f"_{i}" for i, name in enumerate(_split_header(first_line.value))]
+    header = first[0]
+    names = [name or f"_{place}" for place, name in enumerate(header)]
     numbered = position is not None and position not in names
-    records = _read_records(spark, pattern, first_line.value, numbered)
-    return records.toDF(position, *names) if numbered else records.toDF(*names)
+
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(_column_names() == F.lit(header), False)
+        .otherwise(_refuse("another header"))
+    )
+    is_long = F.size("fields") > len(header)
+    checked = F.when(is_long, _refuse("a record with too many fields")).otherwise(F.col("fields"))
+
+    def value(name: str) -> Column:
+        field = F.get("fields", names.index(name))
+        return F.when(field != "", unquote(field)).alias(name)
+
+    return (
+        source.read(numbered)
+        .where(is_data)
+        .withColumn("fields", written_fields(F.col("record"), F.col("delimiter")))
+        .withColumn("fields", checked)
+        .select(
+            *([F.col("position").alias(position)] if numbered else []),
+            *map(value, dict.fromkeys(names)),
+            *([F.struct("file", "delimiter").alias(origin)] if origin else []),
+        )
+    )
 
 
 def _convert(name: str, data_type: str, missing_tokens: Sequence[str]) -> Column:
@@ -82,17 +89,22 @@ def read_csv(
     path: str,
     types: Mapping[str, str],
     *,
+    delimiter: str | None = ",",
     missing_tokens: Sequence[str] = (),
     position: str | None = None,
+    origin: str | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, against declared column types.
 
-    Columns are found by their stripped names, in any order; undeclared ones are kept as text.
-    A value that does not fit its type fails the job. `missing_tokens` are read as null in text
-    columns; in typed columns the usual tokens always are. `position` names a column that is to
-    hold each record's place in the input, unless the files bring that column themselves.
+    Columns are found by their stripped names, in any order; undeclared ones are kept as text. A
+    short record is filled with nulls. A long one fails the job, as does a value that does not fit
+    its type. `missing_tokens` are read as null in text columns; in typed columns the usual tokens
+    always are. Without a `delimiter`, each file's header decides.
+
+    `position` names a column that is to hold each record's place in the input, unless the files
+    bring that column themselves. `origin` names one for its `file` and `delimiter`.
     """
-    records = trim_headers(_read_as_text(spark, path, position))
+    records = _read_as_text(spark, path, delimiter, position, origin)
     return records.withColumns(
         {
             name: _convert(name, types.get(name, "string"), missing_tokens)
@@ -102,19 +114,40 @@ def read_csv(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """Read CSV that has no declared schema. Finding the types costs one more pass over it.
 
-    Whole numbers are always 64 bits wide, so that the schema does not change as ids grow.
+    A column gets the narrowest type that fits all its values. Empty fields, quoted or not, are null.
     """
-    pattern = escape_glob(path)
-    in_splits = _has_large_file(spark, pattern) and not has_multiline_records(spark, pattern)
-    reader = spark.read.options(**_DIALECT, multiLine=not in_splits)
-    table = trim_headers(reader.csv(pattern, sep=delimiter, inferSchema=True))
-    narrow = [name for name, data_type in table.dtypes if data_type == "int"]
-    return table.withColumns({name: quoted(name).cast("bigint") for name in narrow})
+    table = _read_as_text(spark, path, delimiter, None, None)
+    values = {name: F.nullif(quoted(name), F.lit("")) for name in table.columns}
+
+    def narrowest(value: Column) -> Column:
+        def fits(data_type: str, shape: str) -> Column:
+            converts = value.rlike(rf"\A(?:{shape})\z") & value.try_cast(data_type).isNotNull()
+            return F.when(F.every(F.when(value.isNotNull(), converts)), data_type)
+
+        return F.coalesce(*(fits(*candidate) for candidate in _INFERABLE.items()), F.lit("string"))
+
+    types = table.agg(F.array(*map(narrowest, values.values()))).first()[0]
+    return table.select([values[name].cast(kind).alias(name) for name, kind in zip(values, types)])
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files. Each has a header, and there is one even without rows."""
-    frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+def _without_exponent(number: Column) -> Column:
+    """A double in plain digits, unless they could not hold it exactly."""
+    digits = number.try_cast("decimal(38,20)")
+    plain = F.regexp_replace(digits.cast("string"), r"(\.\d+?)0+\z", "$1")
+    is_needed = number.cast("string").contains("E") & (digits.cast("double") == number)
+    return F.when(is_needed, plain).otherwise(number.cast("string"))
+
+
+def write_csv(
+    frame: DataFrame, path: str, *, delimiter: str = ",", partition_by: Sequence[str] = ()
+) -> None:
+    """Write a new folder of CSV files, each with a header.
+
+    Unless it is partitioned, the folder has a file even if `frame` has no rows.
+    """
+    doubles = [name for name, data_type in frame.dtypes if data_type == "double"]
+    plain = frame.withColumns({name: _without_exponent(quoted(name)) for name in doubles})
+    plain.write.options(**_WRITE_DIALECT).partitionBy(*partition_by).csv(path, sep=delimiter)

@@ -1,94 +1,182 @@
-"""Reading large text files in splits without losing their order or cutting a record in two."""
+"""Finding the records of CSV files in splits, although a split may begin inside a quoted field.
 
+Each split is cut into chunks of whole lines. A chunk is summed up twice, as if it began outside
+quotes and as if it began inside: how it ends, and how many records start in it. A scan of those
+summaries tells every chunk which is true. Only records that cross a chunk's edge are shuffled.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from benefold.functions.expressions import quoted
-from benefold.operators.scan import scan
+from benefold.functions.csv_text import csv_records, ends_inside_quotes
+from benefold.functions.expressions import once
 from benefold.operators.skew import lookup_join
+from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
 
-_PROPER_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_PROPER_RECORD = rf"\A{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\z"
+CHUNK_BYTES = 1 << 19
+# The delimiters that can be detected, in the order in which they win a tie.
+DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
+_CHUNK = ["file", "split", "part"]
 
-def with_positions(files: DataFrame, position: str) -> DataFrame:
-    """Number the rows of a file scan from 0, by file name and then in file order.
 
-    Rows are counted within each input split, and only the splits' sizes are added up in order.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = materialize(
-        files.withColumns(
-            {"_split": split, "_serial": F.monotonically_increasing_id()}
-        ), "file-rows"
-    )
-    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    shifts = (
-        rows.groupBy("_split")
-        .agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
-        .select("_split", (rows_before - F.col("first")).alias("_shift"))
+def likeliest_delimiter(header: Column) -> Column:
+    """The one of `DELIMITERS` that a header line has most of outside quotes."""
+    bare = F.regexp_replace(header, '"[^"]*+"', "")
+    options = (
+        F.struct(F.length(F.replace(bare, F.lit(mark))), F.lit(rank), F.lit(mark).alias("mark"))
+        for rank, mark in enumerate(DELIMITERS.values())
     )
-    return lookup_join(rows, shifts, ["_split"]).select(
-        (F.col("_serial") + F.col("_shift")).alias(position), *map(quoted, files.columns)
-    )
-
-
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1
-
+    return F.least(*options)["mark"]
+
+
+def _is_blank() -> Column:
+    return F.col("value").isin("", "\r")
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of lines as one `text`; ordered by `split` and `part`, they make up their `file`."""
+    limit = CHUNK_BYTES
+
+    # Defined in place so that it is shipped whole and executors need not have this package.
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin, part = None, 0
+        for batch in filter(len, batches):
+            files, splits, values = batch.columns
+            filled = np.cumsum(pc.binary_length(values).to_numpy() + 1) // limit
+            moves_on = np.diff(splits) | np.diff(filled) | pc.not_equal(files[1:], files[:-1])
+            bounds = [0, *(np.flatnonzero(moves_on) + 1).tolist(), len(batch)]
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, values.cast(pa.string())), "\n")
+            parts = []
+            for start, _ in pairwise(bounds):
+                part = part + 1 if origin == (files[start], splits[start]) else 0
+                origin = files[start], splits[start]
+                parts.append(part)
+            columns = [files.take(bounds[:-1]), splits.take(bounds[:-1]), pa.array(parts), texts]
+            yield pa.record_batch(columns, ["file", "split", "part", "text"])
 
-def _count_quotes() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return (
+        lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+        .mapInArrow(join_lines, "file string, split bigint, part bigint, text string")
+        .withColumn("text", F.concat("text", F.lit("\n")))
+    )
 
 
-def has_multiline_records(spark: SparkSession, pattern: str) -> bool:
-    """Whether any line of some CSV files ends inside a quoted field."""
-    return not spark.read.text(pattern).where(_is_odd(_count_quotes())).isEmpty()
+def _pieces(inside: Column) -> Column:
+    """A chunk's records and parts of records. Only one that is left open ends in a line feed."""
+    text = F.concat(F.repeat(F.lit('"'), inside), "text")
+    return csv_records(text, F.col("delimiter"), maybe_cut=True)
 
 
-def _lines_with_quote_state(spark: SparkSession, pattern: str) -> DataFrame:
-    """A line begins a record if an even number of quotes precedes it, and ends one likewise."""
-    files = spark.read.text(pattern, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
-    lines = with_positions(files, "line").withColumn("quotes", _count_quotes())
-    before = F.zeroifnull("quotes_before")
-    ends = ~_is_odd(before + F.col("quotes"))
-    text = F.when(ends, F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
-    return scan(lines, [], "line", F.sum, ["quotes"]).select(
-        "file", "line", text.alias("text"), (~_is_odd(before)).alias("begins"), ends.alias("ends")
-    )
+def _summary(inside: int) -> Column:
+    def describe(pieces: Column) -> Column:
+        left_open = F.try_element_at(pieces, F.lit(-1)).endswith("\n").eqNullSafe(True)
+        return F.struct(left_open.cast("int").alias("end"), (F.size(pieces) - inside).alias("n"))
 
+    return once(_pieces(F.lit(inside)), describe)
 
-def _check_files(lines: DataFrame, header: str) -> DataFrame:
-    """Each file's first `line`; it `is_sound` if that is `header` and all quoting is proper."""
-    opening, closing = (F.when(F.col(edge), "").otherwise('"') for edge in ("begins", "ends"))
-    is_sound = (
-        F.every(F.concat(opening, "text", closing).rlike(_PROPER_RECORD))
-        & F.min_by(F.col("text") == header, "line")
-        & F.max_by("ends", "line")
-    )
-    return lines.groupBy("file").agg(F.min("line").alias("line"), is_sound.alias("is_sound"))
 
+def _scanned(summaries: DataFrame) -> DataFrame:
+    """For each chunk: whether it begins `inside` quotes, and how many records come before it.
 
-def rejoin_records(spark: SparkSession, pattern: str, header: str) -> DataFrame | None:
-    """The `position` and `text` of the CSV records in files whose quoted fields hold line breaks.
-
-    Spark's reader gives such a file to a single task. Here its lines are read in splits and put
-    together again. Returns None if a file has stray quotes or another header.
+    A chunk either ends the same way however it began, or keeps the state, or flips it. So the
+    state is that after the latest chunk of the first kind, flipped as often as it was since.
     """
-    lines = materialize(_lines_with_quote_state(spark, pattern), "csv-lines")
-    files = materialize(_check_files(lines, header), "csv-files")
-    if not files.where(~F.col("is_sound")).isEmpty():
-        return None
-    data = (
-        lookup_join(lines, files.select("line"), ["line"], "left_anti")
-        .where(~F.col("begins") | (F.col("text") != ""))
-        .withColumn("n", F.col("begins").cast("int"))
-    )
-    parts = F.sort_array(F.collect_list(F.struct("line", "text")))
-    return (
-        scan(data, [], "line", F.sum, ["n"])
-        .groupBy((F.zeroifnull("n_before") + F.col("n") - 1).alias("position"))
-        .agg(F.array_join(parts["text"], "\n").alias("text"))
+    in_file = Window.partitionBy("file").orderBy("split", "part")
+    from_outside, from_inside = (F.col("summary")[state]["end"] for state in (0, 1))
+    settled = F.when(from_outside == from_inside, from_outside - F.col("flips"))
+    end = (F.zeroifnull(F.last(settled, ignorenulls=True).over(in_file)) + F.col("flips")) % 2
+    unclosed = F.lead("part").over(in_file).isNull() & (F.col("end") == 1)
+    failure = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
+    chunks = materialize(
+        summaries.withColumn("flips", F.count_if(from_outside > from_inside).over(in_file))
+        .withColumn("end", end.cast("int"))
+        .withColumn("inside", F.when(unclosed, failure).otherwise(F.lag("end", 1, 0).over(in_file)))
+        .withColumn("n", F.col("summary")[F.col("inside")]["n"])
+        .select(*_CHUNK, "inside", "n", (F.sum("n").over(in_file) - F.col("n")).alias("before")),
+        "csv-scan",
     )
+    # This window has one row for each file. Its header is no record.
+    size = F.greatest(F.sum("n") - 1, F.lit(0))
+    offset = F.sum(size).over(Window.orderBy("file")) - size
+    return chunks.join(chunks.groupBy("file").agg(offset.alias("offset")), "file")
+
+
+class CsvRecords:
+    """The unparsed records of a CSV file or folder. A `delimiter` of None is found for each file."""
+
+    def __init__(self, spark: SparkSession, path: str, delimiter: str | None):
+        if delimiter is not None and len(delimiter) != 1:
+            raise ValueError(f"a delimiter is one character, not {delimiter!r}")
+        self._path, self._delimiter = path, delimiter
+        self._lines = spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True)
+
+    def _delimiter_of(self, header: Column) -> Column:
+        return F.lit(self._delimiter) if self._delimiter else likeliest_delimiter(header)
+
+    def some_header(self) -> DataFrame:
+        """The first `record` of one of the files, with its `delimiter`; no row if all are empty."""
+        record = F.regexp_replace("value", r"\r\z", "")
+        return (
+            self._lines.where(~_is_blank())
+            .limit(1)
+            .select(record.alias("record"), self._delimiter_of(record).alias("delimiter"))
+        )
+
+    def _is_line_by_line(self) -> bool:
+        if self._delimiter is None:
+            return False
+        is_no_record = _is_blank() | ends_inside_quotes(F.col("value"), self._delimiter)
+        return self._lines.where(is_no_record).isEmpty()
+
+    def _stored_chunks(self) -> DataFrame:
+        chunks = materialize(_chunks(self._lines), "csv-chunks")
+        if self._delimiter:
+            return chunks.withColumn("delimiter", F.lit(self._delimiter))
+        delimiters = (
+            chunks.withColumn("line", F.regexp_extract("text", r"[^\r\n]+", 0))
+            .where(F.col("line") != "")
+            .groupBy("file")
+            .agg(self._delimiter_of(F.min_by("line", F.struct(*_CHUNK))).alias("delimiter"))
+        )
+        return lookup_join(chunks, materialize(delimiters, "csv-files"), ["file"], "inner", by=_CHUNK)
+
+    def read(self, numbered: bool) -> DataFrame:
+        """Each `record` with its `file`, its `delimiter` and whether it `is_header`.
+
+        If they are `numbered`, `position` counts the others from 0, by file name and file order.
+        Otherwise, where every line is a record, the scan has nothing to find and is skipped.
+        """
+        if not numbered and self._is_line_by_line():
+            chunks = _chunks(self._lines).withColumn("delimiter", F.lit(self._delimiter))
+            is_header = F.greatest("split", "part", "place") == 0
+            records = chunks.select("*", F.posexplode(_pieces(F.lit(0))).alias("place", "record"))
+            return records.select("file", "delimiter", is_header.alias("is_header"), "record")
+
+        chunks = self._stored_chunks()
+        scan = _scanned(chunks.select(*_CHUNK, F.array(_summary(0), _summary(1)).alias("summary")))
+        continues = F.col("place") < F.col("inside")
+        pieces = (
+            lookup_join(chunks, materialize(scan, "csv-scan"), _CHUNK)
+            .select("*", F.posexplode(_pieces(F.col("inside"))).alias("place", "record"))
+            .withColumn("number", F.col("before") + F.col("place") - F.col("inside"))
+            .withColumn("is_cut", continues | F.col("record").endswith("\n"))
+        )
+        record = ["file", "delimiter", "offset", "number"]
+        text = F.substr("record", 1 + continues.cast("int")).alias("text")
+        parts = F.sort_array(F.collect_list(F.struct("split", "part", text)))["text"]
+        rejoined = pieces.where("is_cut").groupBy(record).agg(F.array_join(parts, ""))
+        return (
+            pieces.where(~F.col("is_cut"))
+            .select(*record, "record")
+            .union(rejoined)
+            .withColumn("is_header", F.col("number") == 0)
+            .withColumn("position", F.col("offset") + F.col("number") - 1)
+        )
