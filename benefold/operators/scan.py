@@ -12,6 +12,9 @@ from benefold.operators.skew import LANE_COUNT, Lanes
 # holds at most 2**12 rows and no window above it more than 2**18 summaries, for any table.
 BLOCK_BITS = (12, 17, 17)
 
+# Bounds on the positions of a table; both are None if it is empty.
+Span = tuple[int | None, int | None]
+
 
 def scan(
     rows: DataFrame,
@@ -50,9 +53,8 @@ def scan(
     return rows.withColumns(results).where(F.col(position).isNotNull()).drop(*block)
 
 
-def _levels_needed(rows: DataFrame, position: str) -> Sequence[int]:
+def _levels_needed(first: int | None, last: int | None) -> Sequence[int]:
     """As many of `BLOCK_BITS` as the span of the positions needs to keep the top window small."""
-    first, last = rows.agg(F.min(position), F.max(position)).first()
     span_bits = 0 if first is None else (last - first).bit_length()
     top_bits = 64 - sum(BLOCK_BITS)
     prefixes = (BLOCK_BITS[:n] for n in range(1, len(BLOCK_BITS) + 1))
@@ -66,12 +68,14 @@ def find_donors(
     *,
     keys: Sequence[str] = (),
     details: Sequence[str] = (),
+    span: Span | None = None,
 ) -> DataFrame:
     """The rows in which `column` is null, each with its key's nearest earlier row where it is not.
 
     That `donor` is a struct of `position`, `column` and `details`; nothing else of the rows that
     have a value is shuffled. Without `keys` the whole table is one sequence. With them, only hot
-    keys are cut into blocks, and the others need a single window.
+    keys are cut into blocks, and the others need a single window. Giving the `span` of the
+    positions saves a pass to find it.
     """
     is_missing = F.col(column).isNull()
     offer = F.struct(position, column, *details).alias("_offer")
@@ -80,7 +84,7 @@ def find_donors(
     def latest_offers(part: DataFrame, block_bits: Sequence[int]) -> DataFrame:
         return scan(part, keys, position, F.max, ["_offer"], block_bits)
 
-    levels = _levels_needed(rows, position)
+    levels = _levels_needed(*span or rows.agg(F.min(position), F.max(position)).first())
     if keys:
         merged, is_hot = Lanes(rows, keys).count(merged), F.col(LANE_COUNT) > 1
         hot, others = merged.where(is_hot), merged.where(~is_hot)

@@ -19,7 +19,7 @@ from benefold.sources.scratch import materialize
 from benefold.sources.stored import KeyedTable
 
 _DAILY_TABLE = "daily_costs"
-_ROLLING_SCHEMA = (
+ROLLING_SCHEMA = (
     "company_ein string, service_date date, n_claims bigint, "
     "day_cost decimal(28,2), cost_90d decimal(28,2)"
 )
@@ -62,6 +62,41 @@ def rebuild_months(claims: DataFrame, outputs: Outputs, first: date, last: date)
     )
 
 
+def rebooked_days(costs: KeyedTable, replacements: DataFrame, before: int) -> DataFrame:
+    """All days of the employers that a `new` or an `old` version of `replacements` belongs to.
+
+    The new versions are booked and the old ones taken off. A day left without claims has no
+    `cost_90d`; `old_cost` is the one that it had.
+    """
+    added = replacements.select("new.*", F.lit(1).alias("sign"))
+    taken_off = replacements.select("old.*", F.lit(-1).alias("sign"))
+    bookings = dated_claims(added.union(taken_off)).select(
+        *DAY_KEYS, "sign", (F.col("amount") * F.col("sign")).alias("booked")
+    )
+    stored = costs.read_keys_of(bookings.select("company_ein"), before)
+    return (
+        stack([stored, bookings])
+        .groupBy(*DAY_KEYS)
+        .agg(
+            F.sum(F.coalesce("n_claims", "sign")).alias("n_claims"),
+            total(F.coalesce("day_cost", "booked")).alias("day_cost"),
+            F.max("cost_90d").alias("old_cost"),
+            F.count("sign").alias("n_bookings"),
+        )
+        .withColumn("cost_90d", F.when(F.col("n_claims") > 0, _rolling_cost()))
+    )
+
+
+def _has_changed() -> Column:
+    return (F.col("n_bookings") > 0) | (F.col("cost_90d") != F.col("old_cost"))
+
+
+def store_changed_days(costs: KeyedTable, days: DataFrame, number: int) -> None:
+    """Write those of the `rebooked_days` that differ from the stored ones, as delivery `number`."""
+    changed, has_claims = days.where(_has_changed()), F.col("n_claims") > 0
+    costs.upsert(changed.where(has_claims), number, clear=changed.where(~has_claims))
+
+
 class RollingCostStore:
     """Rolling 90-day costs that follow deliveries of claims without being rebuilt.
 
@@ -71,7 +106,7 @@ class RollingCostStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         outputs = Outputs(spark, folder)
-        self._costs = KeyedTable(spark, outputs.path("rolling_costs"), _ROLLING_SCHEMA, DAY_KEYS)
+        self._costs = KeyedTable(spark, outputs.path("rolling_costs"), ROLLING_SCHEMA, DAY_KEYS)
         self._booked = KeyedTable(
             spark, outputs.path("booked_claims"), STAMPED_CLAIM_SCHEMA, ["claim_id"]
         )
@@ -96,26 +131,6 @@ class RollingCostStore:
             .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         )
 
-    def _changed_days(self, replacements: DataFrame) -> DataFrame:
-        added = replacements.select("new.*", F.lit(1).alias("sign"))
-        taken_off = replacements.select("old.*", F.lit(-1).alias("sign"))
-        bookings = dated_claims(added.union(taken_off)).select(
-            *DAY_KEYS, "sign", (F.col("amount") * F.col("sign")).alias("booked")
-        )
-        stored = self._costs.read_keys_of(bookings.select("company_ein"))
-        return (
-            stack([stored, bookings])
-            .groupBy(*DAY_KEYS)
-            .agg(
-                F.sum(F.coalesce("n_claims", "sign")).alias("n_claims"),
-                total(F.coalesce("day_cost", "booked")).alias("day_cost"),
-                F.max("cost_90d").alias("old_cost"),
-                F.count("sign").alias("n_bookings"),
-            )
-            .withColumn("cost_90d", F.when(F.col("n_claims") > 0, _rolling_cost()))
-            .where((F.col("n_bookings") > 0) | (F.col("cost_90d") != F.col("old_cost")))
-        )
-
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Book a delivery; return each day whose rolling cost differs, appears or vanishes.
 
@@ -124,10 +139,10 @@ class RollingCostStore:
         """
         number = self._costs.next_number()
         replacements = materialize(self._replacements(delivery), "replacements")
-        days = materialize(self._changed_days(replacements), "changed-days")
-        has_claims = F.col("n_claims") > 0
+        rebooked = rebooked_days(self._costs, replacements, before=number)
+        days = materialize(rebooked.where(_has_changed()), "changed-days")
         self._booked.upsert(replacements.select("claim_id", "new.*"), number)
-        self._costs.upsert(days.where(has_claims), number, clear=days.where(~has_claims))
+        store_changed_days(self._costs, days, number)
         return days.where(~F.col("cost_90d").eqNullSafe(F.col("old_cost"))).select(
             *DAY_KEYS, "old_cost", F.col("cost_90d").alias("new_cost")
         )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from benefold.feeds import CLAIMS
 from benefold.plans.claims.staging import VERSION_ORDER, current_claims
+from benefold.sources.deliveries import Quarantine
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize
-from benefold.sources.stored import AppendTable, KeyedTable
+from benefold.sources.stored import KeyedTable
 
 STAMPED_CLAIM_SCHEMA = f"{CLAIMS.schema}, updated_at timestamp_ntz"
 
@@ -21,17 +22,14 @@ class ClaimStore:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         outputs = Outputs(spark, folder)
         self._claims = KeyedTable(spark, outputs.path("claims"), STAMPED_CLAIM_SCHEMA, ["claim_id"])
-        self.quarantine = AppendTable(
-            spark, outputs.path("claims_without_id"), STAMPED_CLAIM_SCHEMA
-        )
+        self.quarantine = Quarantine(spark, outputs.path("claims_without_id"), STAMPED_CLAIM_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._claims.read()
 
     def _admit(self, delivery: DataFrame) -> DataFrame:
         """Quarantine the rows without an id and return the best version of each other claim."""
-        without_id = delivery.where(F.col("claim_id").isNull())
-        self.quarantine.append(without_id, self._claims.next_number())
+        self.quarantine.add(delivery.where(F.col("claim_id").isNull()))
         return current_claims(delivery)
 
     def create(self, history: DataFrame) -> "ClaimStore":

@@ -12,7 +12,7 @@ from benefold.plans.employees.staging import with_valid_email
 from benefold.sources.inputs import RESPONSE_TYPE, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.scratch import materialize
-from benefold.sources.stored import AppendTable
+from benefold.sources.stored import KeyedTable
 
 DETAILS = ("industry", "revenue", "headcount")
 
@@ -24,12 +24,20 @@ class ResponseCache:
     """The responses in a state folder. An entry never expires, and an absent cache is empty.
 
     A new cache starts with the entries of `seed`. Entries are only ever added, each batch all at
-    once, so a run that stops leaves the earlier cache intact.
+    once, so a run that stops leaves the earlier cache intact. `n_buckets` is that of a
+    `KeyedTable`: one suits runs over a whole feed, and more suit small batches.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str | None, seed: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str | None,
+        seed: DataFrame | None = None,
+        n_buckets: int | None = 1,
+    ):
         path = Outputs(spark, state_dir).path("enrichment_cache")
-        self._table = AppendTable(spark, path, "domain string, response string, is_seed boolean")
+        schema = "domain string, response string, is_seed boolean"
+        self._table = KeyedTable(spark, path, schema, ["domain"], n_buckets=n_buckets)
         self._seed = seed
 
     def _unstored_seed(self) -> DataFrame | None:
@@ -49,23 +57,30 @@ class ResponseCache:
         seed = self._unstored_seed()
         return self._decode(self._table.read()) if seed is None else seed
 
+    def entries_for(self, requests: DataFrame) -> DataFrame:
+        """Like `read`, but it may leave out any domain that `requests` do not have."""
+        seed = self._unstored_seed()
+        return self._decode(self._table.read_keys_of(requests)) if seed is None else seed
+
     def misses(self, requests: DataFrame) -> DataFrame:
         """Each uncached `domain` of `requests` once, however many rows ask for it."""
-        return requests.select("domain").distinct().join(self.read(), "domain", "left_anti")
+        domains = requests.select("domain").distinct()
+        return domains.join(self.entries_for(domains), "domain", "left_anti")
 
     def add(self, entries: DataFrame) -> DataFrame:
         """Store the responses of uncached domains and return them as they read back."""
         rows = self._encode(entries, is_seed=False)
         if (seed := self._unstored_seed()) is not None:
             rows = rows.union(self._encode(seed, is_seed=True))
-        return self._decode(self._table.append(rows).where(~F.col("is_seed")))
+        return self._decode(self._table.upsert(rows).where(~F.col("is_seed")))
 
     def refresh(self, requests: DataFrame, fetch: Fetcher) -> DataFrame:
         """Fetch and store the domains of `requests` that are not cached; return the new entries."""
         return self.add(fetch(self.misses(requests)))
 
 
-def _as_entries(details: DataFrame) -> DataFrame:
+def as_entries(details: DataFrame) -> DataFrame:
+    """A table of `domain` and the `DETAILS` as one of `domain` and `response`."""
     return details.select("domain", F.struct(*DETAILS, "domain").alias("response"))
 
 
@@ -74,7 +89,7 @@ def template_fetcher(template: DataFrame) -> Fetcher:
     sample = template.select("sample_response").scalar().alias("sample")
 
     def fetch(domains: DataFrame) -> DataFrame:
-        return _as_entries(domains.select("domain", sample).select("domain", "sample.*"))
+        return as_entries(domains.select("domain", sample).select("domain", "sample.*"))
 
     return fetch
 
@@ -94,7 +109,7 @@ def fetch_details(requests: DataFrame, provider: Provider, policy: RetryPolicy)
 
 def service_fetcher(provider: Provider, policy: RetryPolicy = RetryPolicy()) -> Fetcher:
     """Answer domains from a service. Those that keep failing are left for the next run."""
-    return lambda domains: _as_entries(fetch_details(domains, provider, policy).where("succeeded"))
+    return lambda domains: as_entries(fetch_details(domains, provider, policy).where("succeeded"))
 
 
 def recorded_provider() -> Provider:
@@ -149,5 +164,5 @@ def fetch_with_retry(
         provider = recorded_provider()
         requests = requests.join(inputs.provider_replies(), "domain", "left")
     details = fetch_details(requests, provider, RetryPolicy(base_delay=base_delay))
-    cache.add(_as_entries(details.where("succeeded")))
+    cache.add(as_entries(details.where("succeeded")))
     return details

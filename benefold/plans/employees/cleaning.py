@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from benefold.functions.expressions import quoted
 from benefold.functions.notes import parse_key_values
 from benefold.functions.text import is_empty
-from benefold.operators.scan import forward_fill
-from benefold.operators.skew import spread_join
+from benefold.operators.scan import Span, find_donors
+from benefold.operators.skew import lookup_join
 from benefold.plans.companies.enrichment import DETAILS
+from benefold.sources.scratch import materialize
 
 
 def domain_owners(lookup: DataFrame) -> DataFrame:
@@ -24,17 +25,22 @@ def repaired_ein() -> Column:
     return F.when(can_repair, F.col("owner.company_ein")).otherwise(F.col("company_ein"))
 
 
-def clean_records(staged: DataFrame, lookup: DataFrame, responses: DataFrame) -> DataFrame:
+def clean_records(
+    staged: DataFrame, lookup: DataFrame, responses: DataFrame, span: Span | None = None
+) -> DataFrame:
     """The staged records with a valid email, repaired and enriched.
 
     A missing title takes that of the nearest earlier record, whoever that is; `titles` audits the
     effect. Notes are parsed into a map, and the details of the mail domain come from `responses`.
+    Only the records that needed a title and the domains are stored; the result is a scan and a join.
     """
     accepted = staged.where("email_valid").drop("email_valid", "copies")
-    domains = responses.join(domain_owners(lookup), "domain", "full")
-    titled = forward_fill(accepted, "title", "row_pos")
+    domains = materialize(responses.join(domain_owners(lookup), "domain", "full"), "domains")
+    gaps = find_donors(accepted, "title", "row_pos", span=span)
+    filled = materialize(gaps.withColumn("title", F.col("donor.title")).drop("donor"), "titles")
+    titled = accepted.where(F.col("title").isNotNull()).unionByName(filled)
     return (
-        spread_join(titled, domains, ["domain"], census=accepted, by=["row_pos"])
+        lookup_join(titled, domains, ["domain"], census=accepted, by=["row_pos"])
         .withColumn("company_ein", repaired_ein())
         .select(
             *map(quoted, accepted.columns),

@@ -18,7 +18,7 @@ STARTER_SCHEMA = (
     "row_pos bigint, employee_id bigint, full_name string, email string, "
     "company_ein string, start_date date"
 )
-_RAW_SCHEMA = f"row_pos bigint, {EMPLOYEES.schema}, updated_at timestamp_ntz"
+RAW_EMPLOYEE_SCHEMA = f"row_pos bigint, {EMPLOYEES.schema}, updated_at timestamp_ntz"
 _CURRENT_SCHEMA = (
     "person_id bigint, full_name string, title string, email string, company_ein string, "
     "start_date date, notes string, updated_at timestamp_ntz, first_seen_at timestamp_ntz, "
@@ -51,7 +51,7 @@ class EmployeeStore:
         outputs = Outputs(spark, folder)
         self._people = KeyedTable(spark, outputs.path("employees"), _CURRENT_SCHEMA, ["person_id"])
         self.quarantine = KeyedTable(
-            spark, outputs.path("employees_without_id"), _RAW_SCHEMA, ["row_pos"]
+            spark, outputs.path("employees_without_id"), RAW_EMPLOYEE_SCHEMA, ["row_pos"]
         )
 
     def read(self) -> DataFrame:

@@ -21,7 +21,7 @@ class LoadMarks:
     def __init__(self, spark: SparkSession, state_dir: str | None, seed: DataFrame | None = None):
         self._spark = spark
         path = Outputs(spark, state_dir).path("load_marks")
-        self._table = KeyedTable(spark, path, SIDE_SCHEMAS["load_marks"], ["source"])
+        self._table = KeyedTable(spark, path, SIDE_SCHEMAS["load_marks"], ["source"], n_buckets=1)
         self._seed = seed
 
     def read(self) -> DataFrame:

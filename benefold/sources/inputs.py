@@ -2,16 +2,20 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import CLAIMS, DELIVERY_TYPES, EMPLOYEES, FEEDS, PLANS, Feed
+from benefold.functions.dates import parse_day
 from benefold.operators.staging import trim_headers
 from benefold.sources.csv_files import read_csv
+from benefold.sources.dialects import DATE_LAYOUTS, DIALECT_COLUMNS, read_deliveries
 from benefold.sources.filesystem import FileSystem, escape_glob
 from benefold.sources.json_files import read_json_document, read_json_lookup
 from benefold.sources.parquet_files import literal_table, read_parquet
+from benefold.sources.splitting import DELIMITERS
 from benefold.sources.uploads import read_uploads
 
 _DETAILS = "industry: string, revenue: string, headcount: string"
@@ -28,6 +32,27 @@ SIDE_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class InputOptions:
+    """How an input folder departs from the usual.
+
+    `delimiter` is that of the CSV feeds, as a character or by name. `date_layouts`, such as
+    M/d/yyyy, are accepted besides yyyy-MM-dd. With `detect_dialect`, each CSV delivery's delimiter
+    is found unless given, and its one date layout is chosen, among `date_layouts` if any. The two
+    paths name a Parquet table, by its suffix, or else JSON.
+    """
+
+    delimiter: str = ""
+    date_layouts: Sequence[str] = ()
+    detect_dialect: bool = False
+    lookup_path: str | None = None
+    template_path: str | None = None
+
+
+class LoadFailed(RuntimeError):
+    """A feed is absent or cannot be read to its end."""
+
+
 class Inputs:
     """The tables in one folder, each found as NAME.parquet or else in the text format it has.
 
@@ -35,8 +60,10 @@ class Inputs:
     be a single file or a folder of files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, options: InputOptions = InputOptions()):
         self._spark = spark
+        self._options = options
+        self._delimiter = DELIMITERS.get(options.delimiter, options.delimiter)
         self._folder = folder
         self._files = FileSystem(spark)
 
@@ -66,16 +93,40 @@ class Inputs:
             return self._parquet(table)
         return literal_table(self._spark, [], SIDE_SCHEMAS[table])
 
+    def _side_input(self, table: str, path: str | None) -> str:
+        return path or self._path(table + (".json" if self._only_as(table, ".json") else ".parquet"))
+
+    def deliveries(self, feed: Feed, **csv_options) -> DataFrame:
+        """A CSV feed with typed dates, and the delivery and dialect that each record came in."""
+        path, layouts = self._path(f"{feed.table}.csv"), self._options.date_layouts or DATE_LAYOUTS
+        delimiter = self._delimiter or None
+        return read_deliveries(self._spark, path, feed, layouts, delimiter=delimiter, **csv_options)
+
     def feed(
         self, feed: Feed, *, ordered: bool = False, missing_tokens: Sequence[str] = ()
     ) -> DataFrame:
-        """A raw feed. For CSV, `ordered` adds `row_pos` and `missing_tokens` are read as null."""
-        return self._parquet_or_csv(
-            feed.table,
-            {**feed.types, **DELIVERY_TYPES},
-            missing_tokens=missing_tokens,
-            position="row_pos" if ordered else None,
-        )
+        """A raw feed. For CSV, `ordered` adds `row_pos` and `missing_tokens` are read as null.
+
+        Days in one of the accepted date layouts are rewritten as yyyy-MM-dd.
+        """
+        csv_options = {"missing_tokens": missing_tokens, "position": "row_pos" if ordered else None}
+        if self._options.detect_dialect and self._only_as(feed.table, ".csv"):
+            return self.deliveries(feed, **csv_options).drop(*DIALECT_COLUMNS)
+        types, layouts = {**feed.types, **DELIVERY_TYPES}, self._options.date_layouts
+        raw = self._parquet_or_csv(feed.table, types, delimiter=self._delimiter or ",", **csv_options)
+        for name in feed.date_columns:
+            if layouts and (name, "string") in raw.dtypes:
+                day = parse_day(F.col(name), layouts)
+                raw = raw.withColumn(name, F.coalesce(day.cast("string"), name))
+        return raw
+
+    def check_feeds(self) -> None:
+        """Read every feed to its end, and raise `LoadFailed` for the first that cannot be."""
+        for feed in FEEDS:
+            try:
+                self.feed(feed).write.format("noop").mode("overwrite").save()
+            except Exception as error:
+                raise LoadFailed(f"cannot load {feed.table}: {error}") from error
 
     def feeds(self) -> dict[str, DataFrame]:
         """All three raw feeds by name."""
@@ -90,9 +141,13 @@ class Inputs:
     def claims(self) -> DataFrame:
         return self.feed(CLAIMS)
 
+    def claim_delivery(self, table: str) -> DataFrame:
+        """Any table of the folder that holds stamped claims."""
+        return self._parquet_or_csv(table, {**CLAIMS.types, **DELIVERY_TYPES})
+
     def claim_updates(self) -> DataFrame:
         """The next delivery of new and corrected claims."""
-        return self._parquet_or_csv("claim_updates", {**CLAIMS.types, **DELIVERY_TYPES})
+        return self.claim_delivery("claim_updates")
 
     def expected_headcounts(self) -> DataFrame:
         """The agreed number of staff for each EIN, which `company_name` holds."""
@@ -104,17 +159,17 @@ class Inputs:
 
     def company_lookup(self) -> DataFrame:
         """The `company_ein` that owns each mail `domain`."""
-        if self._only_as("company_lookup", ".json"):
-            entries = read_json_lookup(self._spark, self._path("company_lookup.json"))
-            return entries.toDF("domain", "company_ein")
-        return self._parquet("company_lookup")
+        path = self._side_input("company_lookup", self._options.lookup_path)
+        if path.endswith(".parquet"):
+            return read_parquet(self._spark, [path], SIDE_SCHEMAS["company_lookup"])
+        return read_json_lookup(self._spark, path).toDF("domain", "company_ein")
 
     def enrichment_template(self) -> DataFrame:
         """One row with the `sample_response` that stands in for uncached domains."""
-        if self._only_as("enrichment_template", ".json"):
-            path = self._path("enrichment_template.json")
-            return read_json_document(self._spark, path, SIDE_SCHEMAS["enrichment_template"])
-        return self._parquet("enrichment_template")
+        path = self._side_input("enrichment_template", self._options.template_path)
+        if path.endswith(".parquet"):
+            return read_parquet(self._spark, [path], SIDE_SCHEMAS["enrichment_template"])
+        return read_json_document(self._spark, path, SIDE_SCHEMAS["enrichment_template"])
 
     def enrichment_cache(self) -> DataFrame:
         """The `response` for each `domain` that a new cache starts with; empty if absent."""
@@ -128,10 +183,12 @@ class Inputs:
         """Recorded `replies` of the enrichment service for each `domain`, call by call."""
         return self._parquet("provider_replies")
 
+    def landing_folder(self) -> str | None:
+        """The folder in which uploads land, unless they come as a table."""
+        return self._path("feed_files") if self._only_as("feed_files", "") else None
+
     def uploads(self, *kinds: str) -> DataFrame:
         """Unparsed files of the given kinds, from a table or from `feed_files/<kind>/`."""
-        if self._only_as("feed_files", ""):
-            files = read_uploads(self._spark, self._path("feed_files"))
-        else:
-            files = self._parquet("feed_files")
+        folder = self.landing_folder()
+        files = read_uploads(self._spark, folder) if folder else self._parquet("feed_files")
         return files.where(F.col("feed").isin(*kinds))

@@ -1,16 +1,17 @@
 """Parquet tables that grow by deliveries and stay readable whenever a writer stops.
 
 Each delivery is a numbered folder that is written once and counts only when Spark has marked it
-complete. Writing a number again supersedes the earlier attempt, which makes a repeated stream
-batch harmless. Nothing is renamed, rewritten or deleted, so all of this also holds on object
-stores. A table has one writer at a time.
+complete. Writing the last number again supersedes the earlier attempt, which makes a repeated
+stream batch harmless. Nothing is renamed, rewritten or deleted, so all of this also holds on object
+stores; `obsolete_folders` says what retention rules may expire. A table has one writer at a time.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,65 +19,114 @@ from benefold.operators.joins import join_null_safe
 from benefold.sources.filesystem import FileSystem, unique_stamp
 from benefold.sources.parquet_files import as_struct, read_parquet
 
+# The number of buckets that a new keyed table gets. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.benefold.table.buckets"
+DEFAULT_BUCKETS = 16
+
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class _Delivery(NamedTuple):
+class _Folder(NamedTuple):
+    """A delivery of `kind` "rows", or one that stands for several up to that `number`."""
+
     number: int
-    is_snapshot: bool
+    kind: str
+    n_buckets: int
     path: str
 
 
 class _DeliveryFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, compact_after: int = 16
+    ):
         self._spark = spark
         self._path = path
         self._schema = as_struct(schema).toNullable()
+        self._compact_after = compact_after
+        self._files = FileSystem(spark)
+
+    def _complete_paths(self) -> list[str]:
+        return sorted(map(posixpath.dirname, self._files.glob(self._path, "*/_SUCCESS")))
 
-    def _deliveries(self, before: int | None = None) -> list[_Delivery]:
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The latest attempt at each folder, in the order in which they take effect."""
         latest_attempts = {}
-        for marker in sorted(FileSystem(self._spark).glob(self._path, "*/_SUCCESS")):
-            folder = posixpath.dirname(marker)
-            number = int(posixpath.basename(folder).partition("-")[0])
-            if before is None or number < before:
-                latest_attempts[number] = _Delivery(number, folder.endswith("-snapshot"), folder)
-        return list(latest_attempts.values())
+        for path in self._complete_paths():
+            number, _, _, kind, *buckets = posixpath.basename(path).split("-")
+            folder = _Folder(int(number), kind, int(*buckets or [1]), path)
+            if before is None or folder.number < before:
+                latest_attempts[folder.number, kind != "rows"] = folder
+        return [folder for _, folder in sorted(latest_attempts.items())]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its types. Selecting first makes a missing one an error."""
         return rows.select(self._schema.names).to(self._schema)
 
+    def _new_path(self, number: int, kind: str) -> str:
+        return posixpath.join(self._path, f"{number:010d}-{unique_stamp()}-{kind}")
+
     def _write(self, rows: DataFrame, number: int, kind: str = "rows") -> DataFrame:
-        folder = posixpath.join(self._path, f"{number:010d}-{unique_stamp()}-{kind}")
-        rows.write.option(_MARK_COMPLETE, True).parquet(folder)
-        return read_parquet(self._spark, [folder], rows.schema)
+        rows.write.option(_MARK_COMPLETE, True).parquet(path := self._new_path(number, kind))
+        return read_parquet(self._spark, [path], rows.schema)
 
     def next_number(self) -> int:
         """The number after that of the latest complete delivery; 0 for a new table."""
-        return max((delivery.number + 1 for delivery in self._deliveries()), default=0)
+        return max((folder.number + 1 for folder in self._folders()), default=0)
 
     def exists(self) -> bool:
-        return bool(self._deliveries())
+        return bool(self._folders())
 
 
 class AppendTable(_DeliveryFolders):
-    """A table that holds the rows of all its deliveries."""
+    """A table that holds the rows of all its deliveries.
+
+    Every `compact_after` deliveries are merged into one folder, as many of those into one, and so
+    on. So a row is rewritten, and a reader opens, a number of times logarithmic in the deliveries.
+    """
+
+    def _current(self, before: int | None = None) -> list[_Folder]:
+        current = []
+        for folder in self._folders(before):
+            if folder.kind != "rows":
+                first = int(folder.kind.removeprefix("from"))
+                current = [earlier for earlier in current if earlier.number < first]
+            current.append(folder)
+        return current
+
+    def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
+        return read_parquet(self._spark, [folder.path for folder in folders], self._schema)
+
+    def _compact(self, end: int) -> None:
+        size = 1
+        while end > 0 and end % (size * self._compact_after) == 0:
+            size *= self._compact_after
+        if size > 1:
+            merged = self._scan(each for each in self._current(end) if each.number >= end - size)
+            self._write(merged, end - 1, f"from{end - size}")
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add `rows` as delivery `number`, by default the next, and return a scan of them."""
-        return self._write(self._conform(rows), self.next_number() if number is None else number)
+        number = self.next_number() if number is None else number
+        self._compact(number - 1)
+        return self._write(self._conform(rows), number)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """All rows, or only those of delivery `number`."""
-        paths = [d.path for d in self._deliveries() if number in (None, d.number)]
-        return read_parquet(self._spark, paths, self._schema)
+    def read(self, number: int | None = None, *, before: int | None = None) -> DataFrame:
+        """All rows, those delivered `before` a number, or only those of delivery `number`."""
+        if number is None:
+            return self._scan(self._current(before))
+        return self._scan(each for each in self._folders() if each[:2] == (number, "rows"))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that have been merged or superseded. The last two deliveries never are."""
+        return sorted(set(self._complete_paths()) - {folder.path for folder in self._current()})
 
 
 class KeyedTable(_DeliveryFolders):
     """A table in which the latest delivery that mentions a key holds all rows of that key.
 
-    A change writes only the keys it touches. Once `compact_after` deliveries have piled up they
-    are folded into a snapshot, and readers no longer need the folders before it.
+    Rows lie in buckets by a hash of the first key column. A change writes only the keys it touches
+    and reads only their buckets. When `compact_after` deliveries have piled up in a bucket, that
+    bucket alone is folded into a snapshot.
     """
 
     def __init__(
@@ -86,15 +136,43 @@ class KeyedTable(_DeliveryFolders):
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 16,
+        n_buckets: int | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after)
         self._keys = list(keys)
-        self._compact_after = compact_after
-
-    def _current_deliveries(self, before: int | None) -> list[_Delivery]:
-        deliveries = self._deliveries(before)
-        snapshots = [i for i, delivery in enumerate(deliveries) if delivery.is_snapshot]
-        return deliveries[max(snapshots, default=0) :]
+        self._buckets_if_new = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._stored = StructType([*self._schema]).add("_delivery", "long").add("_removed", "boolean")
+
+    def _n_buckets(self) -> int:
+        return next((folder.n_buckets for folder in self._folders()), self._buckets_if_new)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_buckets))
+
+    def _parts(self, path: str, n_buckets: int) -> dict[int, str]:
+        """The path of each bucket that a folder has."""
+        if n_buckets == 1:
+            return {0: path}
+        return {int(part.rpartition("=")[2]): part for part in self._files.glob(path, "_bucket=*")}
+
+    def _layers(self, before: int | None) -> dict[int, list[str]]:
+        """For each bucket, the paths from its latest snapshot on."""
+        layers = defaultdict(list)
+        for folder in self._folders(before):
+            for bucket, path in self._parts(folder.path, folder.n_buckets).items():
+                layers[bucket] = [path] if folder.kind == "snapshot" else [*layers[bucket], path]
+        return layers
+
+    def _write_buckets(self, rows: DataFrame, number: int, kind: str) -> dict[int, str]:
+        n_buckets = self._n_buckets()
+        writer = rows.write
+        if n_buckets > 1:
+            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
+            writer = bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+        path = self._new_path(number, f"{kind}-{n_buckets}")
+        writer.option(_MARK_COMPLETE, True).parquet(path)
+        return self._parts(path, n_buckets)
 
     @staticmethod
     def _tagged(rows: DataFrame, number: int, *, removed: bool = False) -> DataFrame:
@@ -109,36 +187,49 @@ class KeyedTable(_DeliveryFolders):
         Keys listed in `clear` lose their stored rows even if `rows` has no new ones for them.
         """
         number = self.next_number() if number is None else number
-        earlier = self._current_deliveries(number)
-        if len(earlier) >= self._compact_after:
-            last = earlier[-1].number
-            self._write(self._tagged(self.read(number), last), last, "snapshot")
         changes = self._tagged(self._conform(rows), number)
         if clear is not None:
             cleared = clear.select(self._keys).to(self._schema)
             changes = changes.union(self._tagged(cleared, number, removed=True))
-        return self._live(self._write(changes, number))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it was before delivery `before`."""
-        paths = [delivery.path for delivery in self._current_deliveries(before)]
-        schema = StructType(list(self._schema)).add("_delivery", "long").add("_removed", "boolean")
-        base = read_parquet(self._spark, paths[:1], schema)
-        if len(paths) <= 1:
+        written, earlier = self._write_buckets(changes, number, "rows"), self._layers(number)
+        piled_up = [earlier[bucket] for bucket in written]
+        if piled_up := [paths for paths in piled_up if len(paths) >= self._compact_after]:
+            snapshot = self._tagged(self._merged(piled_up), number - 1)
+            self._write_buckets(snapshot, number - 1, "snapshot")
+        return self._live(read_parquet(self._spark, list(written.values()), self._stored))
+
+    def _merged(self, layers: Sequence[list[str]]) -> DataFrame:
+        base = read_parquet(self._spark, [paths[0] for paths in layers], self._stored)
+        if not (later := [path for paths in layers for path in paths[1:]]):
             return self._live(base)
-        changes = read_parquet(self._spark, paths[1:], schema)
+        changes = read_parquet(self._spark, later, self._stored)
         newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_delivery"))
         latest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         untouched = join_null_safe(base, changes.select(self._keys), self._keys, "left_anti")
         return self._live(untouched).union(self._live(latest))
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the table as it was before delivery `before`."""
+        return self._merged(list(self._layers(before).values()))
+
     def read_keys_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but only what agrees with one of `rows` in the key columns that they have.
 
-        While the keys are few enough for Spark to broadcast, the table itself is not shuffled.
+        Those must include the first. `rows` is computed once here to find their buckets.
         """
+        layers, n_buckets = self._layers(before), self._n_buckets()
+        if len(layers) > 1:
+            touched = {row[0] for row in rows.select(self._bucket(n_buckets)).distinct().collect()}
+            layers = {bucket: layers[bucket] for bucket in touched & layers.keys()}
         keys = [key for key in self._keys if key in rows.columns]
-        return join_null_safe(self.read(before), rows.select(keys).distinct(), keys, "left_semi")
+        stored = self._merged(list(layers.values()))
+        return join_null_safe(stored, rows.select(keys).distinct(), keys, "left_semi")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last delivery reads any more."""
+        states = self._layers(None), self._layers(self.next_number() - 1)
+        parts = [path for layers in states for paths in layers.values() for path in paths]
+        return sorted(set(self._complete_paths()) - {*parts, *map(posixpath.dirname, parts)})
 
     def _live(self, tagged: DataFrame) -> DataFrame:
-        return tagged.where(~F.col("_removed")).select(self._schema.names)
+        return tagged.where(~F.col("_removed").eqNullSafe(True)).select(self._schema.names)

@@ -12,6 +12,7 @@ from benefold.plans.uploads.loading import plan_rows
 from benefold.plans.uploads.records import QUARANTINE_SCHEMA, file_records, ragged_records
 from benefold.sources.inputs import Inputs
 from benefold.sources.stored import AppendTable, KeyedTable
+from benefold.sources.uploads import watch_uploads
 from benefold.streaming.base import StreamJob
 
 _PLAN_SCHEMA = (
@@ -73,7 +74,11 @@ def stream_plan_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the plan uploads into a typed table, with no file loaded twice."""
-    return PlanFilesStream(spark, output_dir).replay(Inputs(spark, data_dir).uploads(PLANS.name))
+    inputs, stream = Inputs(spark, data_dir), PlanFilesStream(spark, output_dir)
+    if folder := inputs.landing_folder():
+        stream.start(watch_uploads(spark, folder)).awaitTermination()
+        return stream.read()
+    return stream.replay(inputs.uploads(PLANS.name), key="file_id")
 
 
 def stream_coverage_gaps(

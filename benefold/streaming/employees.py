@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import EMPLOYEES
-from benefold.operators.joins import join_null_safe
+from benefold.operators.joins import join_null_safe, stack
 from benefold.plans.companies.enrichment import Fetcher, ResponseCache, template_fetcher
 from benefold.plans.employees.cleaning import clean_records
 from benefold.plans.employees.staging import error_log, with_email_parts
 from benefold.plans.reports.roster import grade_headcounts
 from benefold.plans.staging import typed
 from benefold.sources.inputs import Inputs
+from benefold.sources.scratch import materialize
 from benefold.sources.stored import AppendTable, KeyedTable
 from benefold.streaming.base import StreamJob, first_sightings
 
@@ -46,19 +47,30 @@ class CleanEmployeesStream(StreamJob):
         self._clean = AppendTable(spark, path("clean_data"), _CLEAN_SCHEMA)
         self._last_titles = AppendTable(spark, path("last_titles"), "title string")
         self.errors = AppendTable(spark, path("validation_errors"), _ERROR_SCHEMA)
-        self.cache = ResponseCache(spark, self._outputs.folder, cache_seed)
+        self.cache = ResponseCache(spark, self._outputs.folder, cache_seed, n_buckets=None)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        first_position = F.min("row_pos").alias("row_pos")
-        return first_sightings(typed(arrivals, EMPLOYEES), EMPLOYEES.columns, first_position)
+        """All records, and beside them the positions of the new ones; the state holds digests."""
+        record = F.struct(*EMPLOYEES.columns).alias("record")
+        records = typed(arrivals, EMPLOYEES).select("row_pos", record)
+        digests = records.select("row_pos", F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest"))
+        firsts = first_sightings(digests, ["digest"], F.min("row_pos").alias("row_pos"))
+        return stack([records, firsts])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        staged = self._staged.append(with_email_parts(batch), number)
+        new_records = (
+            batch.groupBy("row_pos")
+            .agg(F.max("record").alias("record"), F.count("digest").alias("is_new"))
+            .where(F.col("is_new") > 0)
+            .select("row_pos", "record.*")
+        )
+        staged = self._staged.append(with_email_parts(new_records), number)
         self.errors.append(error_log(staged), number)
         self.cache.refresh(staged.where("email_valid"), self._fetch)
 
         carried = self._last_titles.read(number - 1).scalar()
-        clean = clean_records(staged, self._lookup, self.cache.read())
+        owners = self._lookup.join(staged.select("domain").distinct(), "domain", "left_semi")
+        clean = clean_records(staged, owners, self.cache.entries_for(staged))
         clean = self._clean.append(clean.withColumn("title", F.coalesce("title", carried)), number)
         last = clean.agg(F.max_by("title", "row_pos").alias("title"))
         self._last_titles.append(last.withColumn("title", F.coalesce("title", carried)), number)
@@ -89,7 +101,8 @@ class RosterStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         self._open_roster()
         newcomers = batch.groupBy("company_name").agg(F.count("person_id").alias("newcomers"))
-        earlier = self._grades.read(before=number + 1)
+        newcomers = materialize(newcomers, "newcomers")
+        earlier = self._grades.read_keys_of(newcomers, before=number + 1)
         counts = join_null_safe(newcomers, earlier, ["company_name"], "left")
         observed = F.zeroifnull("observed") + F.col("newcomers")
         self._grades.upsert(grade_headcounts(counts.withColumn("observed", observed)), number + 1)
@@ -108,7 +121,7 @@ def stream_clean_employees(
     stream = CleanEmployeesStream(
         spark, output_dir, inputs.company_lookup(), fetch, inputs.enrichment_cache()
     )
-    clean = stream.replay(inputs.employees(ordered=True), ordered_by="row_pos")
+    clean = stream.replay(inputs.employees(ordered=True), ordered_by="row_pos", key="row_pos")
     return clean.drop("full_name", "notes", "notes_parsed", "revenue", "headcount")
 
 

@@ -20,7 +20,7 @@ from benefold.plans.companies.dimension import check_unique_keys, company_dimens
 from benefold.plans.coverage.terms import validate_plans
 from benefold.plans.employees.loads import STARTER_SCHEMA, EmployeeStore, load_employees_past_mark
 from benefold.plans.employees.marks import LoadMarks
-from benefold.plans.employees.notes import OVERFLOW_COLUMN, notes_wide_table, wide_notes
+from benefold.plans.employees.notes import notes_wide_table, wide_notes
 from benefold.plans.quality.volumes import claim_volume_gate
 from benefold.plans.staging import staged
 from benefold.sources.inputs import Inputs
@@ -74,6 +74,7 @@ def test_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
     assert_matches_sql(store.quarantine.read(), awkward_dir, without_id)
     again = merge_claim_updates(spark, awkward_dir, str(tmp_path))
     assert_rows(again, [(*row[:-1], "kept") for row in merged])
+    assert_matches_sql(store.quarantine.read(), awkward_dir, without_id)
 
 
 def test_rolled_back_table_equals_one_loaded_from_the_earlier_rows(spark, awkward_dir, tmp_path):
@@ -189,16 +190,19 @@ def test_volume_gate_holds_whole_days(spark, tmp_path, fail_fast, published):
     assert spark.read.parquet(f"{folder}/held_claims.parquet").count() == 23 - sum(published)
 
 
-@pytest.mark.parametrize("max_columns", [None, 3])
-def test_wide_notes_hold_exactly_the_long_ones(spark, awkward_dir, max_columns):
-    if max_columns:
-        wide = wide_notes(Inputs(spark, awkward_dir).employees(), max_columns)
-    else:
-        wide = notes_wide_table(spark, awkward_dir)
+def test_every_note_key_gets_a_column(spark):
+    notes = [(row, ";".join(f"k{row}_{n}:{n}" for n in range(700))) for row in range(3)]
+    employees = literal_table(spark, notes, "row_pos bigint, notes string")
+    assert len(wide_notes(employees).columns) == 1 + 2100
+    with pytest.raises(ValueError, match="more than 2099 keys"):
+        wide_notes(employees, max_columns=2099)
+
+
+def test_wide_notes_hold_exactly_the_long_ones(spark, awkward_dir):
+    wide = notes_wide_table(spark, awkward_dir)
     keys = {f.name: f.metadata["note_key"] for f in wide.schema if "note_key" in f.metadata}
     pairs = []
     for row in wide.collect():
         notes = {key: row[name] for name, key in keys.items() if row[name] is not None}
-        notes |= row[OVERFLOW_COLUMN] if max_columns else {}
         pairs += [(row.row_pos, *pair) for pair in notes.items()]
     assert_rows(pairs, run_sql(awkward_dir, statement("notes_attributes")))

@@ -1,6 +1,9 @@
 """Reading files, publishing outputs and stored tables."""
 
-from datetime import date
+import csv
+import io
+import random
+from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -9,14 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from benefold.functions.text import MISSING_TOKENS
-from benefold.sources import csv_files
+from benefold.sources import splitting
 from benefold.sources.csv_files import read_csv, read_csv_inferred
 from benefold.sources.deliveries import split_into_deliveries
 from benefold.sources.json_files import read_json_document, read_json_lookup
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table
 from benefold.sources.scratch import materialize, scratch_folder
-from benefold.sources.splitting import rejoin_records
 from benefold.sources.stored import AppendTable, KeyedTable
 from tests.support import assert_rows, csv_lines, rows, session_settings
 
@@ -24,10 +26,14 @@ PAIRS = "key string, value int"
 
 
 @pytest.fixture(params=["whole", "in splits"])
-def either_way(request, monkeypatch):
-    """Run a test with its files counted as small and as large."""
-    if request.param == "in splits":
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def either_way(request, spark, monkeypatch):
+    """Run a test with each file as one chunk, and with it cut at nearly every line."""
+    if request.param == "whole":
+        yield
+        return
+    monkeypatch.setattr(splitting, "CHUNK_BYTES", 8)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        yield
 
 
 def failing_pairs(spark):
@@ -62,7 +68,7 @@ def test_csv_files_with_different_headers_fail(spark, tmp_path, either_way):
 
 @pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
 def test_csv_positions_follow_file_order_across_splits(spark, tmp_path, monkeypatch, note):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(splitting, "CHUNK_BYTES", 300)
     for name, numbers in {"a": range(50), "b": range(50, 900), "c": range(900, 1000)}.items():
         (tmp_path / f"{name}.csv").write_text(
             "n,note\n" + "".join(f"{n},{note}\n" for n in numbers)
@@ -72,14 +78,38 @@ def test_csv_positions_follow_file_order_across_splits(spark, tmp_path, monkeypa
         assert_rows(table.select("pos", "n"), [(n, n) for n in range(1000)])
 
 
-def test_records_are_rejoined_across_splits(spark, tmp_path):
-    records = [
-        f'{n},"a\r\n\r\n""b"",\nid,note\n{"c" * n}"' if n % 3 else f"{n}," for n in range(90)
+@pytest.mark.parametrize(("line_end", "delimiter"), [("\n", ","), ("\r\n", "|")])
+def test_csv_agrees_with_another_parser(spark, tmp_path, either_way, line_end, delimiter):
+    fields = ["a", " ", '5" pipe', '"x\r\ny"', '"\n\n"', '",\n"', '"""\n"""', "é", "x\ry", '"id,note\n"']
+    rng = random.Random(delimiter)
+    records = [",".join(rng.choices(fields, k=rng.randint(0, 2))) for _ in range(80)]
+    text = line_end.join(["id,note", "", *records, "id,note"]).replace(",", delimiter)
+    (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
+    # Python's parser would end a record at a lone CR, so that one is hidden from it.
+    parsed = csv.reader(io.StringIO(text.replace("x\ry", "lone"), newline=""), delimiter=delimiter)
+    expected = [
+        (position, *(field.replace("lone", "x\ry") for field in record), None)[:3]
+        for position, record in enumerate(list(filter(None, parsed))[1:])
     ]
-    records.append("id,note")
-    (tmp_path / "a.csv").write_bytes("\r\n".join(["id,note", "", *records]).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(rejoin_records(spark, str(tmp_path), "id,note"), list(enumerate(records)))
+    table = read_csv(spark, str(tmp_path), {}, delimiter=None, position="pos")
+    assert table.columns == ["pos", "id", "note"]
+    assert_rows(table, expected)
+
+
+def test_a_stray_quote_leaves_the_file_in_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n0,5" pipe\n' + "1,plain\n" * 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = read_csv(spark, str(tmp_path), {}).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 4 and sum(count for _, count in tasks) == 501
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"), [("2,1,250.00", "too many fields: 2,1,250"), ('2,"1', "inside a quoted")]
+)
+def test_a_long_or_unfinished_record_fails(spark, tmp_path, record, complaint):
+    (tmp_path / "a.csv").write_text(f"id,amount\n{record}\n")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), {}).select("amount").collect()
 
 
 def test_stray_quotes_do_not_merge_records(spark, tmp_path, either_way):
@@ -88,11 +118,24 @@ def test_stray_quotes_do_not_merge_records(spark, tmp_path, either_way):
     assert rows(notes) == [('5" pipe',), ("plain",), ('7" pipe',)]
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id; day;cost;name\n1;2023-01-02;2.5;x\n")
-    table = read_csv_inferred(spark, str(tmp_path), delimiter=";")
-    assert table.columns == ["id", "day", "cost", "name"]
-    assert rows(table) == [(1, date(2023, 1, 2), 2.5, "x")]
+def test_csv_delimiter_and_types_can_be_inferred(spark, tmp_path, either_way):
+    lines = [
+        "id; day;cost;name;seen;ok;odd;none",
+        "1;2023-01-02;2.5;x\ry;2023-01-02;true;2023-02-30;",
+        '2;;3;"7;\n";2023-01-02 03:04:05;FALSE;2023-01-01;""',
+    ]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
+    table = read_csv_inferred(spark, str(tmp_path))
+    assert table.columns[:3] == ["id", "day", "cost"]
+    first = (1, date(2023, 1, 2), 2.5, "x\ry", datetime(2023, 1, 2), True, "2023-02-30", None)
+    second = (2, None, 3.0, "7;\n", datetime(2023, 1, 2, 3, 4, 5), False, "2023-01-01", None)
+    assert_rows(table, [first, second])
+
+
+def test_doubles_are_written_without_an_exponent(spark, tmp_path):
+    numbers = literal_table(spark, [(12345678.9, -1e7, 0.0005, 2.5)], "a double, b double, c double, d double")
+    path = Outputs(spark, str(tmp_path)).csv("t", numbers)
+    assert csv_lines(path)[1] == "12345678.9,-10000000.0,0.0005,2.5"
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path, either_way):
@@ -106,9 +149,10 @@ def test_json_side_inputs(spark, tmp_path):
     (tmp_path / "a.json").write_text('{\n"x.y": "1",\n"z": "2",\n"z": "3",\n"n": {"m": "4"}\n}')
     assert_rows(read_json_lookup(spark, str(tmp_path)), [("x.y", "1"), ("z", "3")])
     assert rows(read_json_document(spark, str(tmp_path), "n struct<m: string>")) == [({"m": "4"},)]
-    (tmp_path / "b.json").write_text('{"cut": "of')
-    with pytest.raises(Exception, match="not a JSON object.*b.json"):
-        read_json_lookup(spark, str(tmp_path)).collect()
+    for malformed in ['{"cut": "of', '{"a":"1"},{"end":"2"}]', '{"a":"1"},null] junk']:
+        (tmp_path / "b.json").write_text(malformed)
+        with pytest.raises(Exception, match="not a JSON object.*b.json"):
+            read_json_lookup(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -149,7 +193,33 @@ def test_keyed_table_replaces_and_clears_whole_keys(spark, tmp_path, compact_aft
     table.upsert(pairs(("b", 8), ("b", 8)), clear=pairs((None, 0)))
     assert_rows(table.read(), [("a", 6), ("b", 8), ("b", 8), ("c", 5)])
     assert_rows(table.read(before=2), [("a", 6), (None, 7), ("c", 5)])
-    assert any(tmp_path.glob("*-snapshot")) == (compact_after == 2)
+    assert any(tmp_path.glob("*-snapshot-*")) == (compact_after == 2)
+
+
+def test_a_change_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, n_buckets=4)
+    table.upsert(literal_table(spark, [(str(n), n) for n in range(40)], PAIRS))
+    for value in (100, 200):
+        table.upsert(change := literal_table(spark, [("7", value)], PAIRS))
+    assert len(list(tmp_path.glob("0000000000-*/_bucket=*"))) == 4
+    (compacted,) = tmp_path.glob("*-snapshot-*/_bucket=*")
+    found = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).read_keys_of(change)
+    assert rows(found) == [("7", 200)]
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {compacted.name}
+    assert_rows(table.read(), [(str(n), 200 if n == 7 else n) for n in range(40)])
+    (obsolete,) = table.obsolete_folders()
+    assert "/0000000001-" in obsolete and obsolete.endswith("-rows-4")
+
+
+def test_appended_deliveries_are_merged_in_tiers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS, compact_after=2)
+    for number in [0, 1, 2, 3, 4, 5, 5]:
+        table.append(literal_table(spark, [("a", number)], PAIRS), number)
+    assert_rows(table.read(), [("a", number) for number in range(6)])
+    assert_rows(table.read(4), [("a", 4)])
+    in_use = {file.split("/")[-2] for file in table.read().inputFiles()}
+    obsolete = {folder.split("/")[-1] for folder in table.obsolete_folders()}
+    assert len(in_use) == 3 and obsolete == {path.name for path in tmp_path.iterdir()} - in_use
 
 
 def test_a_delivery_that_lacks_a_column_is_refused(spark, tmp_path):

@@ -4,16 +4,15 @@ import csv
 import io
 import json
 import re
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from benefold.feeds import CLAIMS, EMPLOYEES, FEEDS, PLANS
 from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.uploads.inspection import infer_csv_types, schema_contract_check
 from benefold.plans.uploads.loading import load_claim_files, load_employee_files, load_lookup_files
-from benefold.sources.uploads import watch_uploads
 from benefold.streaming.coverage import PlanFilesStream, stream_plan_files
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, rows, run_sql, write_tables
 
 
 def uploads(folder, *kinds):
@@ -155,10 +154,16 @@ def test_uploads_may_be_a_folder_of_files(spark, tmp_path):
     assert loaded.select("file_id").distinct().count() == 2
 
 
-def test_restarted_plan_stream_loads_only_new_files(spark, tmp_path):
-    for name, text in [("a.csv", "plan_type\nDental\nx,y\n"), ("b.csv", "plan_type\nVision\n")]:
-        land(tmp_path, f"uploads/plans/{name}", text)
-        stream = PlanFilesStream(spark, f"{tmp_path}/job")
-        stream.start(watch_uploads(spark, f"{tmp_path}/uploads")).awaitTermination()
-    assert_rows(stream.read().select("plan_type"), [("Dental",), ("Vision",)])
-    assert_rows(stream.quarantine.read().select("record_no", "fields"), [(1, ["x", "y"])])
+@pytest.mark.parametrize("as_table", [False, True])
+def test_restarted_plan_stream_loads_only_new_files(spark, tmp_path, as_table):
+    files = []
+    for number, text in enumerate(["plan_type\nDental\nx,y\n", "plan_type\nVision\n"]):
+        if as_table:
+            files.append((number, "plans", datetime(2024, 1, 1), text))
+            write_tables(tmp_path, feed_files=files)
+        else:
+            land(tmp_path, f"feed_files/plans/{number}.csv", text)
+        loaded = stream_plan_files(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_rows(loaded.select("plan_type"), [("Dental",), ("Vision",)])
+    quarantine = PlanFilesStream(spark, f"{tmp_path}/job").quarantine.read()
+    assert_rows(quarantine.select("record_no", "fields"), [(1, ["x", "y"])])
