@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 import benefold
 from benefold.plans.reports.roster import Expectations
 from benefold.session import build_session
+from benefold.sources.inputs import InputOptions
 from benefold.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("benefold.jobs", "benefold.plans", "benefold.streaming")
+_INPUT_OPTIONS = inspect.signature(InputOptions).parameters
+
 
 def _headcount(text: str) -> tuple[str, int]:
     ein, number = text.rsplit("=", 1)
@@ -32,6 +36,8 @@ def _headcount(text: str) -> tuple[str, int]:
 _OPTIONS = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
+    int | None: {"type": int, "metavar": "N"},
+    Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
     float: {"type": float, "metavar": "X"},
     str: {"metavar": "TEXT"},
     str | None: {"metavar": "PATH"},
@@ -51,11 +57,12 @@ def _is_job(function: Callable) -> bool:
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the package that takes `(spark, data_dir)` and returns a table."""
+    """Every public function of the job packages that takes `(spark, data_dir)` and gives a table."""
     jobs = {}
-    for found in pkgutil.walk_packages(benefold.__path__, "benefold."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        jobs |= {name: function for name, function in functions if _is_job(function)}
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs |= {name: function for name, function in functions if _is_job(function)}
     return dict(sorted(jobs.items()))
 
 
@@ -72,7 +79,10 @@ def _build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--conf", action="append", default=[], metavar="SPARK_SETTING=VALUE")
         command.add_argument("--save", metavar="PATH", help="publish the result in this folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        parameters = dict(inspect.signature(job).parameters)
+        if "options" in parameters:
+            parameters |= _INPUT_OPTIONS
+        for parameter in list(parameters.values())[2:]:
             if parameter.annotation in _OPTIONS:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(
@@ -86,6 +96,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_build_parser().parse_args(argv))
     job, master, save_to = (arguments.pop(name) for name in ("job", "master", "save"))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    if "options" in inspect.signature(job).parameters:
+        arguments["options"] = InputOptions(**{name: arguments.pop(name) for name in _INPUT_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("benefold").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(master, settings)

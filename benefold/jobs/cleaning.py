@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import EMPLOYEES
@@ -12,10 +13,10 @@ from benefold.functions.notes import format_key_values
 from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.companies.enrichment import Fetcher, ResponseCache, template_fetcher
 from benefold.plans.employees.cleaning import clean_records
-from benefold.plans.employees.marks import LoadMarks, latest_start
+from benefold.plans.employees.marks import LoadMarks
 from benefold.plans.employees.staging import error_log, publish_errors, staged_employees
 from benefold.sources.csv_files import read_csv
-from benefold.sources.inputs import Inputs
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table, read_parquet
 from benefold.sources.scratch import materialize
@@ -25,13 +26,14 @@ logger = logging.getLogger(__name__)
 # The job's writes in order. The mark comes last, so it never claims more than has been published.
 STEPS = ("cache", "errors", "clean_data", "mark")
 
+_EPOCH = date(1970, 1, 1)
+
 
 class CleaningJob:
     """One run of the cleaning. Every step can be repeated, so a stopped run is simply run again.
 
     Uncached domains are answered by `fetch`, by default from the template in the input folder.
-    `missing_tokens` are the words that count as null if the feed is CSV. `keep_clean_rows` stores
-    `clean_rows` for a caller who wants them after the run.
+    `missing_tokens` are the words that count as null if the feed is CSV.
     """
 
     def __init__(
@@ -44,15 +46,15 @@ class CleaningJob:
         fetch: Fetcher | None = None,
         missing_tokens: Sequence[str] = MISSING_TOKENS,
         single_file: bool = False,
-        keep_clean_rows: bool = False,
+        options: InputOptions = InputOptions(),
     ):
         self._spark = spark
-        self._inputs = Inputs(spark, data_dir)
+        self._inputs = Inputs(spark, data_dir, options)
         self._outputs = Outputs(spark, output_dir)
         self._fetch = fetch or template_fetcher(self._inputs.enrichment_template())
         self._missing_tokens = missing_tokens
         self._single_file = single_file
-        self._keep_clean_rows = keep_clean_rows
+        self._while_staging = Observation()
         state_dir = state_dir or self._outputs.path("state")
         self.cache = ResponseCache(spark, state_dir, self._inputs.enrichment_cache())
         self.marks = LoadMarks(spark, state_dir, self._inputs.load_marks())
@@ -60,14 +62,20 @@ class CleaningJob:
     @cached_property
     def _staged(self) -> DataFrame:
         raw = self._inputs.feed(EMPLOYEES, ordered=True, missing_tokens=self._missing_tokens)
-        return materialize(staged_employees(raw), "staged-employees")
+        staged = staged_employees(raw).observe(
+            self._while_staging,
+            F.min("row_pos").alias("first"),
+            F.max("row_pos").alias("last"),
+            F.max(F.when(F.col("email_valid"), F.unix_date("start_date"))).alias("latest_start"),
+        )
+        return materialize(staged, "staged-employees")
 
     @cached_property
     def clean_rows(self) -> DataFrame:
-        """The clean records with their `row_pos`. The cache has to be refreshed first."""
-        lookup = self._inputs.company_lookup()
-        rows = clean_records(self._staged, lookup, self.cache.read()).drop("domain")
-        return materialize(rows, "clean-employees") if self._keep_clean_rows else rows
+        """The clean records with their `row_pos` and `domain`, once the cache has been refreshed."""
+        staged, seen = self._staged, self._while_staging.get
+        lookup, span = self._inputs.company_lookup(), (seen["first"], seen["last"])
+        return clean_records(staged, lookup, self.cache.read(), span)
 
     def _write_cache(self) -> None:
         self.cache.refresh(self._staged.where("email_valid"), self._fetch)
@@ -76,10 +84,11 @@ class CleaningJob:
         publish_errors(error_log(self._staged), self._outputs, self._single_file)
 
     def _write_clean_data(self) -> None:
-        self._outputs.parquet("clean_data", self.clean_rows.drop("row_pos"))
+        self._outputs.parquet("clean_data", self.clean_rows.drop("row_pos", "domain"))
 
     def _write_mark(self) -> None:
-        self.marks.record(EMPLOYEES.name, latest_start(self._staged.where("email_valid")))
+        days = self._while_staging.get["latest_start"]
+        self.marks.record(EMPLOYEES.name, None if days is None else _EPOCH + timedelta(days))
 
     def run(self, stop_after: str = STEPS[-1]) -> None:
         """Do the steps up to `stop_after`. Stopping at "errors" lets someone review them first."""
@@ -117,23 +126,35 @@ def run_cleaning(
     *,
     keep_missing_tokens: bool = False,
     single_file: bool = False,
+    fetch: Fetcher | None = None,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Clean the employee feed, update the cache and the mark, and return the run's counts."""
-    tokens = () if keep_missing_tokens else MISSING_TOKENS
     job = CleaningJob(
-        spark, data_dir, output_dir, state_dir, missing_tokens=tokens, single_file=single_file
+        *(spark, data_dir, output_dir, state_dir),
+        fetch=fetch,
+        missing_tokens=() if keep_missing_tokens else MISSING_TOKENS,
+        single_file=single_file,
+        options=options,
     )
     job.run()
     return job.summary()
 
 
 def clean_employees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    *,
+    fetch: Fetcher | None = None,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Run the whole cleaning and hand back the clean records with their place in the feed."""
-    job = CleaningJob(spark, data_dir, output_dir, state_dir, keep_clean_rows=True)
+    job = CleaningJob(spark, data_dir, output_dir, state_dir, fetch=fetch, options=options)
     job.run()
-    return job.clean_rows.withColumn("notes_parsed", format_key_values(F.col("notes_parsed")))
+    notes = format_key_values(F.col("notes_parsed"))
+    return job.clean_rows.drop("domain").withColumn("notes_parsed", notes)
 
 
 def run_cleaning_with_restart(

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from benefold.functions.text import MISSING_TOKENS
 from benefold.jobs.cleaning import CleaningJob
 from benefold.jobs.reports import ReportsFailed, run_reports
+from benefold.operators.fetch import Provider, RetryPolicy
+from benefold.plans.companies.enrichment import service_fetcher
 from benefold.plans.reports.roster import Expectations
 from benefold.sources.filesystem import FileSystem, unique_stamp
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table
 
@@ -43,23 +46,30 @@ def run_all(
     strict: bool = False,
     keep_missing_tokens: bool = False,
     single_file: bool = False,
+    provider: Provider | None = None,
+    base_delay: float = 1.0,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Write the three reports, the clean data and the error log, and update the cache and mark.
 
-    Returns the number of rows read back from each. Both halves read the raw feeds, so a failed
-    report does not hold up the cleaning; it fails the run afterwards. Every run leaves a log.
+    Returns the number of rows read back from each. A feed that cannot be loaded stops the run
+    before the cleaning. A report that fails for another reason does not hold up the cleaning, and
+    fails the run afterwards. Every run leaves a log. New domains go to `provider`, if there is one.
     """
     outputs = Outputs(spark, output_dir)
     tokens = () if keep_missing_tokens else MISSING_TOKENS
     place = (spark, data_dir, outputs.folder)
+    shared = {"single_file": single_file, "options": options}
+    fetch = provider and service_fetcher(provider, RetryPolicy(base_delay=base_delay))
     sizes, report_failure = {}, None
     try:
         try:
-            reports = run_reports(*place, expected=expected, strict=strict, single_file=single_file)
+            reports = run_reports(*place, expected=expected, strict=strict, **shared)
             sizes |= {row.report: row.n_rows for row in reports.collect()}
         except ReportsFailed as failure:
+            Inputs(spark, data_dir, options).check_feeds()
             report_failure = failure
-        job = CleaningJob(*place, state_dir, missing_tokens=tokens, single_file=single_file)
+        job = CleaningJob(*place, state_dir, fetch=fetch, missing_tokens=tokens, **shared)
         sizes |= _clean(job)
         if report_failure:
             raise report_failure

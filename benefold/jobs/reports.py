@@ -13,6 +13,7 @@ from benefold.plans.reports.gaps import GAPS_FILE, coverage_gaps_report
 from benefold.plans.reports.roster import ROSTER_FILE, Expectations, roster_mismatch_report
 from benefold.plans.reports.spikes import SPIKES_FILE, cost_spikes_report
 from benefold.sources.csv_files import read_csv
+from benefold.sources.inputs import InputOptions
 from benefold.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ def run_reports(
     expected: Expectations | None = None,
     strict: bool = False,
     single_file: bool = False,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Write the gap, spike and roster reports, and return the header and size of each as written.
 
@@ -56,7 +58,7 @@ def run_reports(
     }
 
     def run(name: str) -> DataFrame:
-        reports[name](spark, data_dir, outputs.folder, single_file=single_file)
+        reports[name](spark, data_dir, outputs.folder, single_file=single_file, options=options)
         return _describe(spark, outputs, name)
 
     with ThreadPoolExecutor() as pool:

@@ -9,7 +9,7 @@ from benefold.operators.neighbours import neighbour_gaps
 from benefold.plans.coverage.terms import COVERAGE_KEYS
 from benefold.plans.reports.publishing import ReportFile
 from benefold.plans.staging import typed
-from benefold.sources.inputs import Inputs
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 
 GAPS_FILE = ReportFile("sql_gaps", order=("company_name", "gap_start"))
@@ -40,7 +40,8 @@ def coverage_gaps_report(
     *,
     strict: bool = False,
     single_file: bool = False,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Write sql_gaps.csv, which shows where a plan did not follow on from the one before."""
-    gaps = coverage_gaps(Inputs(spark, data_dir).plans(), strict=strict)
+    gaps = coverage_gaps(Inputs(spark, data_dir, options).plans(), strict=strict)
     return GAPS_FILE.publish(gaps, Outputs(spark, output_dir), single_file)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from benefold.functions.deviation import pct_diff, severity_band
 from benefold.plans.reports.publishing import ReportFile
-from benefold.sources.inputs import Inputs
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.parquet_files import literal_table
 
@@ -50,9 +50,10 @@ def roster_mismatch_report(
     *,
     expected: Expectations | None = None,
     single_file: bool = False,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Write sql_roster.csv, which grades how far each roster is from the agreed headcount."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, options)
     expected = inputs.expected_headcounts() if expected is None else expected
     roster = roster_mismatch(inputs.employees(), expected)
     return ROSTER_FILE.publish(roster, Outputs(spark, output_dir), single_file)

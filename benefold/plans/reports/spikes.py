@@ -8,7 +8,7 @@ from benefold.plans.claims.costs import WINDOW_DAYS, daily_costs
 from benefold.plans.claims.spikes import compare_costs, is_spike
 from benefold.plans.claims.staging import dated_claims
 from benefold.plans.reports.publishing import ReportFile
-from benefold.sources.inputs import Inputs
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 
 SPIKES_FILE = ReportFile("sql_spikes", order=("company_name", "window_start"))
@@ -43,9 +43,10 @@ def cost_spikes_report(
     *,
     strict: bool = False,
     single_file: bool = False,
+    options: InputOptions = InputOptions(),
 ) -> DataFrame:
     """Write sql_spikes.csv, which warns of sudden jumps in an employer's 90-day cost."""
-    spikes = cost_spikes(Inputs(spark, data_dir).claims(), strict=strict)
+    spikes = cost_spikes(Inputs(spark, data_dir, options).claims(), strict=strict)
     return SPIKES_FILE.publish(spikes, Outputs(spark, output_dir), single_file)
 
 

@@ -1,9 +1,12 @@
 """What the physical plans of the main transformations must and must not contain."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from benefold.jobs.cleaning import clean_employees
+from benefold.operators import skew
 from benefold.plans.claims.costs import rolling_costs
 from benefold.plans.claims.spikes import largest_claims_behind_spikes
 from benefold.plans.coverage.exposure import cost_by_carrier, lapse_exposure, uncovered_claims
@@ -60,6 +63,27 @@ def test_shuffle_counts(inputs, plan_of):
         assert plan_of(frame).count("Exchange ") == shuffles
 
 
+def test_only_long_runs_of_equal_gaps_are_repartitioned(inputs):
+    union = coverage_gaps(inputs.plans())._jdf.queryExecution().optimizedPlan()
+    while union.nodeName() != "Union":
+        union = union.children().head()
+    ordinary, long_runs = union.children().head().toString(), union.children().last().toString()
+    assert "Repartition" not in ordinary and "Repartition" in long_runs
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_cleaning_writes_the_feed_twice_and_splits_hot_domains(
+    spark, sample_dir, inputs, plan_of, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    with mock.patch.object(type(spark.range(0)), "first", side_effect=AssertionError("extra pass")):
+        clean = clean_employees(spark, sample_dir)
+    stored = {file.split("/")[-2].rpartition("-")[0] for file in clean.inputFiles()}
+    assert stored == {"staged-employees", "titles", "domains"}
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(clean))
+    assert not shuffles if broadcast_rows else any("_lane" in keys for keys in shuffles)
+
+
 def test_largest_claims_are_picked_before_the_shuffle(inputs, plan_of):
     plan = plan_of(largest_claims_behind_spikes(inputs.claims()))
     assert re.search(r"WindowGroupLimit \[company_ein#\d+, service_date.*Partial", plan)

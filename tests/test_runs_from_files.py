@@ -3,16 +3,19 @@
 The people, addresses and employers are made up for these tests.
 """
 
+import re
 from datetime import date
 
 import pytest
 
 from benefold.cli import find_jobs, main
+from benefold.feeds import CLAIMS
 from benefold.jobs.cleaning import CleaningJob, run_cleaning
 from benefold.jobs.everything import run_all
 from benefold.jobs.reports import ReportsFailed, run_reports
 from benefold.plans.companies.enrichment import ResponseCache
 from benefold.plans.employees.marks import LoadMarks
+from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 from tests.support import assert_rows, csv_lines, rows, stopping_at
 
@@ -149,6 +152,59 @@ def test_failed_cleaning_fails_the_run_and_is_logged(spark, folders, tmp_path):
     assert rows(LoadMarks(spark, state).read()) == []
 
 
+@pytest.mark.parametrize("claims", [None, "claim_id,company_ein,service_date,amount\n2,B,2023-01-01,1,250.00\n"])
+def test_a_feed_that_cannot_be_loaded_stops_the_run_before_the_cleaning(spark, folders, tmp_path, claims):
+    inputs, outputs, state = folders
+    feed = tmp_path / "in/claims_raw.csv"
+    feed.unlink() if claims is None else feed.write_text(claims)
+    assert main(["run_all", inputs, "--output-dir", outputs, "--state-dir", state]) == 1
+    (log,) = tmp_path.glob("out/logs/run-*.log")
+    assert "status: failed: cannot load claims_raw" in log.read_text()
+    assert not (tmp_path / "state").exists() and not (tmp_path / "out/clean_data.parquet").exists()
+
+
+def rewrite_feeds(tmp_path, delimiter, write_day):
+    for name in ("plans_raw.csv", "claims_raw.csv", "employees_raw.csv"):
+        text = re.sub(r"\d{4}-\d\d-\d\d", lambda day: write_day(date.fromisoformat(day[0])), FILES[name])
+        (tmp_path / "in" / name).write_text(text.replace("x; team:", "").replace(",", delimiter))
+
+
+def test_whole_run_with_another_delimiter_layout_lookup_and_provider(spark, folders, tmp_path):
+    rewrite_feeds(tmp_path, ";", lambda day: f"{day.month}/{day.day}/{day.year}")
+    (tmp_path / "owners.json").write_text('{"a.example": "elsewhere"}')
+    options = InputOptions(";", ["M/d/yyyy"], lookup_path=str(tmp_path / "owners.json"))
+
+    def provider(request, number):
+        return (200, '{"industry": "Mining"}') if number == 2 else (500, None)
+
+    run_all(spark, *folders, provider=provider, base_delay=0, options=options)
+    assert {name: csv_lines(f"{folders[1]}/{name}") for name in EXPECTED_CSV} == EXPECTED_CSV
+    first = spark.read.parquet(f"{folders[1]}/clean_data.parquet").where("employee_id = 1").first()
+    assert (first.company_ein, first.start_date, first.industry) == ("elsewhere", date(2022, 3, 1), "Mining")
+
+
+def test_a_report_detects_the_dialect_from_the_command_line(spark, folders, tmp_path):
+    inputs, outputs, _ = folders
+    rewrite_feeds(tmp_path, "\t", lambda day: f"{day:%d/%m/%Y}")
+    assert main(["coverage_gaps_report", inputs, "--output-dir", outputs, "--detect-dialect"]) == 0
+    assert csv_lines(f"{outputs}/sql_gaps.csv") == EXPECTED_CSV["sql_gaps.csv"]
+
+
+def test_each_delivery_has_its_own_dialect(spark, tmp_path):
+    deliveries = {
+        "tie.csv": 'claim_type;service_date\n"a;\n,b";01/02/2023\n',
+        "north/1.csv": "claim_type|service_date\nc|01/02/2023\nd|2023-05-06\n",
+        "north/2.csv": "claim_type|service_date\ne|13/02/2023\n",
+    }
+    for name, text in deliveries.items():
+        (tmp_path / "claims_raw.csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "claims_raw.csv" / name).write_text(text)
+    north = ("north", "|", "dd/MM/yyyy")
+    expected = [("a;\n,b", date(2023, 1, 2), "tie.csv", ";", "MM/dd/yyyy"), ("d", None, *north)]
+    expected += [("c", date(2023, 2, 1), *north), ("e", date(2023, 2, 13), *north)]
+    assert_rows(Inputs(spark, str(tmp_path)).deliveries(CLAIMS), expected)
+
+
 def test_restart_after_a_stop_between_errors_and_clean_data(spark, folders, tmp_path):
     _, outputs, state = folders
     with stopping_at(Outputs, "parquet"):
