@@ -2,8 +2,10 @@
 
 import json
 import time
+from datetime import date, datetime
 
 from benefold.duckdb_sql import complete
+from benefold.jobs.provider_cleaning import run_cleaning_with_provider
 from benefold.operators.fetch import RetryPolicy, fetch_json
 from benefold.plans.companies.enrichment import (
     DETAILS,
@@ -13,7 +15,7 @@ from benefold.plans.companies.enrichment import (
 )
 from benefold.sources.inputs import Inputs
 from benefold.sources.parquet_files import literal_table
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, rows, run_sql, write_tables
 
 UNCACHED_WITH_REPLIES = complete("""
 -- uses: enrichment_cache_refresh
@@ -79,3 +81,34 @@ def test_responses_read_back_unchanged(spark, awkward_dir):
     assert rows(cache.read()) == []
     cache.add(entries)
     assert_rows(cache.read(), entries)
+
+
+def test_the_second_cleaning_run_makes_up_failed_fetches(spark, tmp_path):
+    # The addresses and the service's replies are made up.
+    failure, success = {"status": 500}, {"status": 200, "body": '{"industry": "Mining"}'}
+    replies = {"third": [failure] * 2 + [success], "fifth": [failure] * 4 + [success]}
+    replies |= {"seventh": [failure] * 6 + [success]}
+    starts = [("cached", "3/7/2023"), ("cached", "20230307"), ("third", "2023-3-7")]
+    starts += [("fifth", "2/29/2023"), ("seventh", "2023-03-07 "), ("silent", "12/31/2023")]
+    employees = [
+        (position, 1, None, None, f"a@{name}.example", None, start, None, datetime(2024, 1, 1))
+        for position, (name, start) in enumerate(starts)
+    ]
+    folder = write_tables(
+        tmp_path,
+        employees_raw=employees,
+        company_lookup=[],
+        enrichment_cache=[("cached.example", {"industry": "Retail"})],
+        provider_replies=[(f"{name}.example", answers) for name, answers in replies.items()],
+    )
+    clean = run_cleaning_with_provider(spark, folder)
+    assert_rows(
+        clean.select("row_pos", "start_date", "industry", "enriched_from", "tries"),
+        [
+            (0, date(2023, 3, 7), "Retail", "cache", 0),
+            (2, date(2023, 3, 7), "Mining", "first_run", 3),
+            (3, None, "Mining", "second_run", 5),
+            (4, None, None, "failed", 6),
+            (5, date(2023, 12, 31), None, "failed", 6),
+        ],
+    )
