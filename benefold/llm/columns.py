@@ -28,7 +28,7 @@ def whole_row() -> Column:
 
 
 def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns that `whole_row` put away, with `results` added or in place of their namesakes."""
+    """The columns that `whole_row` put away, with `results` added or replacing their namesakes."""
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)

@@ -8,99 +8,111 @@ similarity search in large dictionaries" (2007).
 A line of n characters has about n^k variants, nearly all of which match nothing. So holes start
 as wide spans and are narrowed in steps. Lines that share a variant also share the wider one around
 it, and so nothing is lost by narrowing only the variants that another line has too.
+
+The expressions are Spark SQL text, since they have too many nodes to build call by call.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, combinations_with_replacement, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 class Hole(NamedTuple):
-    """A span of the pattern, and how many characters the line is short of it up to the span's end."""
+    """A span of the pattern, and by how many characters the line is `short` of it at its end."""
 
-    start: Column
-    width: Column
-    short: Column
+    start: str
+    width: str
+    short: str
 
-    def part(self, index: Column, parts: Column) -> "Hole":
+    def part(self, index: str, parts: str) -> "Hole":
         """One of `parts` near-equal parts of this span."""
-        low, high = (F.call_function("div", self.width * at, parts) for at in (index, index + 1))
-        return Hole(self.start + low, high - low, self.short)
+        low, high = (f"({self.width} * {at} div {parts})" for at in (index, f"({index} + 1)"))
+        return Hole(f"({self.start} + {low})", f"({high} - {low})", self.short)
 
-    def packed(self) -> Column:
-        return F.struct(*(value.alias(name) for name, value in self._asdict().items()))
+    def packed(self) -> str:
+        return f"named_struct('start', {self.start}, 'width', {self.width}, 'short', {self.short})"
 
 
 class Variant(NamedTuple):
-    """A 128-bit `key` of what a line keeps, the `deleted` text, and the `holes` as spans of that."""
+    """The `key` of what a line keeps, the `deleted` text, and the `holes` as spans of that text.
+
+    `fits` is false if the line is too short to have this variant.
+    """
 
-    key: Column
-    deleted: Column
-    holes: Column
-    fits: Column
+    key: str
+    deleted: str
+    holes: str
+    fits: str
 
-    def packed(self) -> Column:
-        """This variant as a struct, or null if the line is too short to have it."""
-        fields = [getattr(self, name).alias(name) for name in ("key", "deleted", "holes")]
-        return F.when(self.fits, F.struct(*fields))
+    def packed(self) -> str:
+        return f"named_struct('key', {self.key}, 'deleted', {self.deleted}, 'holes', {self.holes})"
 
 
-def wide_hash(*values: Column) -> Column:
+def wide_hash(*values: str) -> str:
     """A 128-bit hash: the lines of a large corpus would collide in 64 bits."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    listed = ", ".join(values)
+    return f"named_struct('high', xxhash64({listed}), 'low', xxhash64(1, {listed}))"
 
 
-def _between(text: Column, start: Column, end: Column) -> Column:
-    return text.substr((start + 1).cast("int"), (end - start).cast("int"))
+def _delete(text: str, length: str, context: str, holes: Sequence[Hole]) -> Variant:
+    """Cut the `holes` out of `text`. They are equal or apart, and equal ones are cut out as one."""
 
+    def between(start: str, end: str) -> str:
+        return f"substring({text}, int({start} + 1), int({end} - {start}))"
 
-def _delete(text: Column, length: Column, context: Column, holes: Sequence[Hole]) -> Variant:
-    """Cut the `holes`, which are in order and equal or apart, out of `text`."""
-    kept, deleted, remaining, fits = [], [], [], F.lit(True)
-    end = offset = F.lit(0)
-    previous = Hole(F.lit(-1), F.lit(0), F.lit(0))
+    kept, deleted, remaining, conditions = [], [], [], []
+    previous, end, offset = Hole("-1", "0", "0"), "0", "0"
     for hole in holes:
-        repeats = hole.start == previous.start
-        start = F.when(repeats, end).otherwise(hole.start - previous.short)
-        kept += [hole.start, _between(text, end, start)]
-        # Of equal holes, the first takes the text of all.
-        short = F.greatest(hole.short, *(F.when(h.start == hole.start, h.short) for h in holes))
-        end = hole.start + hole.width - short
-        deleted.append(_between(text, start, end))
-        offset = F.when(repeats, offset).otherwise(offset + previous.width)
+        repeats = f"{hole.start} = {previous.start}"
+        start = f"if({repeats}, {end}, {hole.start} - {previous.short})"
+        kept += [hole.start, between(end, start)]
+        shorts = (f"if({other.start} = {hole.start}, {other.short}, 0)" for other in holes)
+        end = f"({hole.start} + {hole.width} - greatest(0, {', '.join(shorts)}))"
+        deleted.append(between(start, end))
+        offset = f"({offset} + if({repeats}, 0, {previous.width}))"
         remaining.append(hole._replace(start=offset).packed())
-        fits &= (hole.start >= previous.start) & (hole.width > 0) & (end >= start)
+        conditions += [
+            f"{hole.start} >= {previous.start}", f"{hole.width} > 0", f"{end} >= {start}"
+        ]
         previous = hole
-    key = wide_hash(context, *kept, _between(text, end, length))
-    return Variant(key, F.concat(*deleted), F.array(*remaining), fits)
+    return Variant(
+        wide_hash(context, *kept, between(end, length)),
+        f"concat({', '.join(deleted)})",
+        f"array({', '.join(remaining)})",
+        " AND ".join(conditions),
+    )
 
 
-def widest_variants(line: Column, length: Column, max_edits: int) -> list[Variant]:
-    """The variants that delete all but at least one of `max_edits` + 1 parts of a line."""
+def widest_variants(line: str, length: str, max_edits: int) -> list[Variant]:
+    """The variants that delete up to `max_edits` of `max_edits` + 1 parts of a line."""
     variants = []
     for empty in product((0, 1), repeat=max_edits):
-        width = length.cast("bigint") + sum(empty)
+        width = f"(bigint({length}) + {sum(empty)})"
         for picks in combinations_with_replacement(range(max_edits + 1), max_edits):
             holes = [
-                Hole(F.lit(0), width, F.lit(short)).part(F.lit(pick), F.lit(max_edits + 1))
+                Hole("0", width, str(short)).part(str(pick), str(max_edits + 1))
                 for pick, short in zip(picks, accumulate(empty), strict=True)
             ]
             variants.append(_delete(line, length, width, holes))
     return variants
 
 
-def narrowed(rows: DataFrame, max_edits: int, parts_of: Callable[[Column], Column]) -> DataFrame:
-    """Replace each `variant` by all that delete one of `parts_of(width)` parts of each hole."""
+def narrowed(rows: DataFrame, max_edits: int, *, fully: bool) -> DataFrame:
+    """Replace each `variant` by all that delete just one part of each of its holes.
+
+    A hole of w characters has the root of w parts, or if it is `fully` narrowed, all w.
+    """
     others = [name for name in rows.columns if name != "variant"]
     rows = rows.select(*others, "variant.*").withColumn("length", F.length("deleted"))
     holes = []
     for number in range(max_edits):
-        hole = Hole(*(F.col("holes")[number][name] for name in Hole._fields))
-        parts = parts_of(hole.width)
-        rows = rows.withColumn(f"pick{number}", F.explode(F.sequence(F.lit(0), parts - 1)))
-        holes.append(hole.part(F.col(f"pick{number}"), parts))
-    variant = _delete(F.col("deleted"), F.col("length"), F.col("key"), holes)
-    return rows.where(variant.fits).select(*others, variant.packed().alias("variant"))
+        hole = Hole(*(f"holes[{number}].{name}" for name in Hole._fields))
+        parts = hole.width if fully else f"ceil(sqrt({hole.width}))"
+        rows = rows.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS pick{number}")
+        rows = rows.withColumn(f"hole{number}", F.expr(hole.part(f"pick{number}", parts).packed()))
+        holes.append(Hole(*(f"hole{number}.{name}" for name in Hole._fields)))
+    variant = _delete("deleted", "length", "key", holes)
+    return rows.where(variant.fits).selectExpr(*others, f"{variant.packed()} AS variant")

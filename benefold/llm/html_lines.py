@@ -46,9 +46,9 @@ class Element:
 
     tag: str
     parent: "Element | None" = None
-    names: str = ""
-    depth: int = 0
+    names: frozenset[str] = frozenset()
     article: "Element | None" = None
+    in_main: bool = False
     in_link: bool = False
     furniture: bool = False
     suspect: bool = False
@@ -64,22 +64,21 @@ class Line(NamedTuple):
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
-    element = Element(tag, parent, "", parent.depth + 1, parent.article, parent.in_link or tag == "a")
-    element.furniture = tag in _FURNITURE_TAGS or tag == "header" and not parent.article
-    element.suspect = tag in ("form", "header")
-    values = {}
+    element, values = Element(tag, parent, article=parent.article), {}
+    element.furniture = tag in _FURNITURE_TAGS or tag == ("article" if parent.article else "header")
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        element.names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
+        named = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
+        element.names = frozenset(map(str.lower, _NAME_PART.findall(named)))
         style = values.get("style", "").replace(" ", "").lower()
         element.furniture |= "hidden" in values or "display:none" in style
-    if element.names and tag not in ("html", "body", "main"):
-        parts = map(str.lower, _NAME_PART.findall(element.names))
-        element.suspect |= not _FURNITURE_NAMES.isdisjoint(parts)
     if not parent.article and (tag == "article" or values.get("itemprop") == "articleBody"):
         element.article = element
-    element.furniture |= tag == "article" and element.article is not element
-    element.holds_content = tag in ("h1", "main")
+    is_main = tag == "main" or values.get("role") == "main"
+    named_as_furniture = tag not in ("html", "body") and bool(element.names & _FURNITURE_NAMES)
+    element.suspect = named_as_furniture or tag in ("form", "header")
+    element.holds_content = is_main or tag == "h1"
+    element.in_main, element.in_link = is_main or parent.in_main, tag == "a" or parent.in_link
     return element
 
 
@@ -122,7 +121,8 @@ def text_lines(page: str) -> list[Line]:
         element.parent.holds_content |= element.holds_content
     blocks = {elements[0]: elements[0]}
     for element in elements[1:]:
-        element.furniture |= element.parent.furniture or element.suspect > element.holds_content
+        is_confirmed = element.suspect and not element.holds_content
+        element.furniture |= is_confirmed or element.parent.furniture
         blocks[element] = element if element.tag in _BLOCK_TAGS else blocks[element.parent]
 
     lines = []

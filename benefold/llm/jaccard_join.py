@@ -81,7 +81,9 @@ def _blocked_candidates(texts: DataFrame, band_width: int) -> DataFrame:
 def _tiles(blocked: DataFrame) -> DataFrame:
     """Each text once for every block, its own included, in which it has a candidate."""
     entries = blocked.select("key", "block", F.explode("buckets").alias("bucket"))
-    present = materialize(entries.groupBy("bucket", F.col("block").alias("other")).count(), "blocks")
+    present = materialize(
+        entries.groupBy("bucket", F.col("block").alias("other")).count(), "blocks"
+    )
     return (
         lookup_join(entries, present, ["bucket"], "inner", census=present, weight="count")
         .where((F.col("block") != F.col("other")) | (F.col("count") > 1))

@@ -38,15 +38,15 @@ def _trimmed(line: Column) -> Column:
 
 def _first_occurrences(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The earliest `place` of each distinct line, with the `keys` of its widest variants."""
-    variants = widest_variants(F.col("line"), F.col("length"), max_edits) if max_edits else []
-    keys = F.array(*(F.when(variant.fits, variant.key["high"]) for variant in variants))
+    variants = widest_variants("line", "length", max_edits) if max_edits else []
+    keys = F.array(*(F.expr(f"if({each.fits}, {each.key}.high, NULL)") for each in variants))
     return (
         docs.select(*_DOCUMENT, F.posexplode_outer(_lines()).alias("number", "line"))
         .withColumn("line", _trimmed(F.col("line")))
         .withColumn("length", F.length("line"))
         .where(F.col("length") >= min_chars)
         .select(
-            wide_hash(F.col("line")).alias("hash"),
+            F.expr(wide_hash("line")).alias("hash"),
             F.struct(*_DOCUMENT, "number").alias("place"),
             keys.cast("array<bigint>").alias("keys"),
         )
@@ -65,7 +65,7 @@ def _with_shared_key(rows: DataFrame, key: Column) -> DataFrame:
 
 
 def _shared_widest_variants(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
-    """Find the widest variants that two lines share by their keys, then fetch the text for those."""
+    """Find by their keys the widest variants that lines share, then fetch the text for those."""
     keys = firsts.select("place", F.posexplode("keys").alias("which", "key")).dropna(subset="key")
     wanted = materialize(
         _with_shared_key(keys, F.col("key")).select("place.*", "which"), "suspect-lines"
@@ -73,7 +73,7 @@ def _shared_widest_variants(docs: DataFrame, firsts: DataFrame, max_edits: int)
     by_document = wanted.groupBy(_DOCUMENT).agg(
         F.collect_list(F.struct("number", "which")).alias("wanted")
     )
-    variants = widest_variants(F.col("line"), F.col("length"), max_edits)
+    variants = [F.expr(each.packed()) for each in widest_variants("line", "length", max_edits)]
     return (
         docs.join(broadcast_if_small(by_document, wanted.count()), _DOCUMENT)
         .select(*_DOCUMENT, "wanted", _lines().alias("lines"))
@@ -87,7 +87,7 @@ def _shared_widest_variants(docs: DataFrame, firsts: DataFrame, max_edits: int)
         .withColumn("length", F.length("line"))
         .select(
             F.struct(*_DOCUMENT, "number").alias("place"),
-            F.array(*(variant.packed() for variant in variants))[F.col("which")].alias("variant"),
+            F.array(*variants)[F.col("which")].alias("variant"),
         )
     )
 
@@ -98,11 +98,9 @@ def _near_repeats(widest: DataFrame, max_edits: int) -> DataFrame:
     Two steps by the square root keep the work on a line of n characters near n^1.5 for one edit.
     The distance is verified on the stretch around the holes; the key vouches for the remainder.
     """
-    coarse = narrowed(widest, max_edits, lambda width: F.ceil(F.sqrt(width)))
+    coarse = narrowed(widest, max_edits, fully=False)
     shared = _with_shared_key(materialize(coarse, "variants"), F.col("variant.key"))
-    finest = narrowed(
-        shared.withColumn("stretch", F.col("variant.deleted")), max_edits, lambda width: width
-    )
+    finest = narrowed(shared.withColumn("stretch", F.col("variant.deleted")), max_edits, fully=True)
     variants = materialize(finest.select("variant.key", "place", "stretch"), "variants")
     earliest = materialize(
         variants.groupBy("key")

@@ -1,7 +1,5 @@
 """Ranks, successors and copy numbers over a whole table, without a window that sees all of it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,7 +13,7 @@ MAX_RANGES = 1 << 18
 
 
 class SortedRanges:
-    """The order of `key` in `rows`, cut at pseudo-randomly chosen keys into ranges for one task each.
+    """The order of `key` in `rows`, cut at pseudo-randomly chosen keys into task-sized ranges.
 
     `key` may not be null; a struct of nullable columns will do.
     """
@@ -58,10 +56,11 @@ class SortedRanges:
             *rows.columns, (F.col("_before") + within).alias("rank")
         )
 
-    def with_next(self, rows: DataFrame, value: Column, ties: Sequence[str] = ()) -> DataFrame:
+    def with_next(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add `next`, the `value` of the following row; the last row gets that of the first.
 
-        The rows at which a range starts are also lent to the end of the range before it.
+        Rows with equal keys must be equal. Those at which a range starts are also lent to the end
+        of the range before it.
         """
 
         def seat(place: Column, lent: bool) -> Column:
@@ -71,7 +70,7 @@ class SortedRanges:
         lent = seat(F.pmod(F.col("_range") - 1, F.lit(self._count)), True)
         opens_range = F.col("_key") == F.get(self._starts, F.col("_range"))
         seats = F.when(opens_range, F.array(own, lent)).otherwise(F.array(own))
-        in_order = Window.partitionBy("_seat").orderBy("_lent", "_key", *ties)
+        in_order = Window.partitionBy("_seat").orderBy("_lent", "_key")
         return (
             self._located(rows)
             .select("*", F.inline(seats))

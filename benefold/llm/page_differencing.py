@@ -25,6 +25,10 @@ from benefold.sources.scratch import materialize
 
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^?#]*)"
 _PLACE = ["host", "path"]
+# Elements that group paragraphs within an article rather than set it apart from the page.
+_GROUPING_TAGS = set("blockquote dl figure li ol section table tbody thead tr ul".split())
+# Text beside the headline counts this many times, so that long comments do not outweigh it.
+_HEADLINE_BONUS = 4
 
 
 def _outline(page: bytes) -> list[int]:
@@ -39,7 +43,7 @@ def template_lines(outline: Sequence[int], neighbours: Sequence[Sequence[int]])
 
 
 def _marked_article(own: Sequence[Line]) -> Element | None:
-    """The article element with the headline, or else one with a good part of the page's own text."""
+    """The article element with the headline, or else one with a quarter of the `own` text."""
     sizes = Counter()
     for line in own:
         if line.block.article and line.block.tag == "h1":
@@ -49,21 +53,36 @@ def _marked_article(own: Sequence[Line]) -> Element | None:
     return largest if 4 * sizes[largest] >= sizes.total() else None
 
 
-def _unmarked_article(own: Sequence[Line]) -> list[Line]:
-    """The headline, and the lines within the container of the most text or within its twins."""
+def _containers(own: Sequence[Line]) -> dict[Element, Element]:
+    """For each block, the element in which it is one paragraph among others."""
+    containers = {}
+    for block, n_lines in Counter(line.block for line in own).items():
+        element = block if n_lines > 1 and block.tag in ("div", "td") else block.parent or block
+        while element.tag in _GROUPING_TAGS and not element.names:
+            element = containers.get(element, element.parent)
+        containers[block] = element
+    return containers
 
-    def container(line: Line) -> Element:
-        return line.block.parent or line.block
 
-    sizes = Counter()
+def _are_twins(a: Element, b: Element) -> bool:
+    """Like siblings are parts of one text, except for table cells, which are columns of a page."""
+    return a.tag != "td" and (a.tag, a.names, a.parent) == (b.tag, b.names, b.parent)
+
+
+def _unmarked_article(own: Sequence[Line]) -> list[Line]:
+    """The headline, and the lines within the container of the most text or within its twins."""
+    containers, sizes = _containers(own), Counter()
+    headed = {container for block, container in containers.items() if block.tag == "h1"}
     for line in own:
-        sizes[container(line)] += len(line.text)
+        container = containers[line.block]
+        weight = (line.block.tag != "h1") * (_HEADLINE_BONUS if container in headed else 1)
+        sizes[container] += len(line.text) * weight
     main = max(sizes, key=sizes.get)
-    inside = {None: False}
+    inside = {None: False, main: True}
     for line in own:
         climbed, element = [], line.block
         while element not in inside:
-            if (element.tag, element.names, element.parent) == (main.tag, main.names, main.parent):
+            if _are_twins(element, main):
                 inside[element] = True
             else:
                 climbed.append(element)
@@ -85,7 +104,7 @@ def main_text(page: str, template: Collection[int] = ()) -> str:
     if article := _marked_article(own):
         own = [line for line in own if line.block.article is article]
     elif own:
-        own = _unmarked_article(own)
+        own = _unmarked_article([line for line in own if line.block.in_main] or own)
     return " ".join(line.text for line in own)
 
 
@@ -110,7 +129,9 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     nearest_first = F.sort_array(F.collect_list("neighbour"), asc=False)
     return (
         pairs.where((F.col("host") == F.col("next.host")) & (F.col("path") < F.col("next.path")))
-        .select("host", F.inline(F.array(offer("path", "next.outline"), offer("next.path", "outline"))))
+        .select(
+            "host", F.inline(F.array(offer("path", "next.outline"), offer("next.path", "outline")))
+        )
         .groupBy(_PLACE)
         .agg(nearest_first["outline"].alias("neighbours"))
     )
@@ -150,7 +171,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     page, html = [*_PLACE, "version"], or_empty("row.html").cast("binary")
     outlines = materialize(
-        located.where(F.col("host") != "").select(*page, outline_of(html).alias("outline")).distinct(),
+        located.where(F.col("host") != "").select(
+            *page, outline_of(html).alias("outline")
+        ).distinct(),
         "outlines",
     ).where(F.size("outline") > 0)
     paired = spread_join(outlines, _neighbours(outlines), _PLACE, "inner", by=["version"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from benefold.llm.batches import per_text
 from benefold.llm.byte_network import Network, train
 from benefold.llm.columns import or_empty
+from benefold.sources.scratch import materialize
 
 N_FOLDS = 5
 MIN_SCORE = 0.3
@@ -20,7 +21,7 @@ def held_out() -> Column:
 def training_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:
-    """Whole `text`s with their `quality`, first by a hash, within both bounds and in that order."""
+    """Whole `text`s with their `quality`: as many as both bounds allow, by the least `draw`."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out())
     verdicts = usable.select("doc_id", F.col("quality").cast("int")).distinct()
     chosen = (
@@ -28,17 +29,18 @@ def training_sample(
         .orderBy(F.xxhash64("doc_id", "quality"))
         .limit(max_documents)
     )
-    sample = (
+    candidates = materialize(
         docs.select("doc_id", or_empty().cast("binary").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.length("text") <= max_bytes)
         .select(F.xxhash64("doc_id", "quality", "text").alias("draw"), "text", "quality")
-        .distinct()
-        .orderBy("draw")
-        .limit(max_documents)
+        .withColumn("size", F.length("text"))
+        .where(F.col("size") <= max_bytes),
+        "labelled",
     )
-    so_far = F.sum(F.length("text")).over(Window.orderBy("draw"))
-    return sample.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes).orderBy("draw")
+    first = candidates.select("draw", "size").distinct().orderBy("draw").limit(max_documents)
+    within = first.withColumn("bytes", F.sum("size").over(Window.orderBy("draw")))
+    last_draw = within.where(F.col("bytes") <= max_bytes).agg(F.max("draw")).scalar()
+    return candidates.where(F.col("draw") <= last_draw).distinct()
 
 
 def fit_quality_model(
@@ -50,7 +52,7 @@ def fit_quality_model(
     and 1. Repeated rows count once, and an id with both labels once for each. The text is the only
     input of the model. With nothing to learn from, it scores every text 0.5.
     """
-    sample = training_sample(docs, labels, max_documents, max_bytes).toArrow()
+    sample = training_sample(docs, labels, max_documents, max_bytes).toArrow().sort_by("draw")
     return train(sample["text"].to_pylist(), sample["quality"].to_pylist())
 
 

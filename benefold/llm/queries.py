@@ -2,24 +2,21 @@
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefold.functions.expressions import nulls_last
-from benefold.llm.columns import digest, or_empty
+from benefold.llm.columns import or_empty
 from benefold.llm.jaccard_join import JaccardJoin
 from benefold.llm.line_dedup import dedup_lines
 from benefold.llm.mixing import Mix, cycled_weights
-from benefold.llm.ordering import SortedRanges
 from benefold.llm.packing import pack
 from benefold.llm.page_differencing import extract_main_text
 from benefold.llm.quality_classifier import MIN_SCORE, fit_quality_model, held_out, quality_score
 from benefold.llm.quality_rules import apply_quality_rules
 from benefold.llm.sharding import assign_shards, shard_of
-from benefold.llm.simhash import BITS, hamming_neighbours, likeness, simhash
+from benefold.llm.simhash import fingerprint_documents, with_neighbour_counts
 from benefold.llm.token_counts import count_tokens, read_word_pieces
 from benefold.llm.tokenizing import token_pieces, vocabulary_path
-from benefold.operators.skew import lookup_join, repeat_rows
 from benefold.sources.filesystem import escape_glob
 from benefold.sources.scratch import materialize
 
@@ -41,57 +38,10 @@ def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, input_dir, "documents")).classes()
 
 
-def _spliced_with_next(docs: DataFrame) -> DataFrame:
-    """Each document with the second half of its `text` replaced by the start of the next one."""
-    texts = docs.select("doc_id", or_empty().alias("text"), digest(or_empty()).alias("digest"))
-    paired = SortedRanges(docs, nulls_last("doc_id")).with_next(
-        texts, F.struct("text", "digest"), ties=["digest"]
-    )
-    half = F.shiftright("n_chars", 1)
-    spliced = F.concat(F.left("text", F.col("n_chars") - half), F.left("next.text", half))
-    return paired.withColumn("n_chars", F.length("text")).select(
-        "doc_id",
-        "n_chars",
-        "digest",
-        F.col("next.digest").alias("next_digest"),
-        spliced.alias("text"),
-    )
-
-
 def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fingerprint each document, and show how far an edit or another document moves the result.
-
-    `near_edited` is the likeness to the text with its second half taken from the next document by
-    id (the last wraps to the first), `near_next` the likeness to that document. `n_neighbours`
-    counts the other fingerprints in the corpus within three bits.
-    """
-    docs = read_table(spark, input_dir, "documents")
-    prints = materialize(simhash(docs.select(digest(or_empty()).alias("digest"), "text")), "prints")
-    spliced = _spliced_with_next(docs).withColumn("sha256", F.unhex(F.sha2("text", 256)))
-    rows = materialize(simhash(spliced).withColumnRenamed("fingerprint", "edited"), "prints")
-    neighbours = hamming_neighbours(prints).groupBy(F.col("fingerprint").alias("own"))
-    lookups = {
-        "digest": prints.select("digest", F.col("fingerprint").alias("own")),
-        "next_digest": prints.select("digest", "fingerprint").toDF("next_digest", "next"),
-        "own": materialize(neighbours.agg(F.sum(F.size("neighbours")).alias("n")), "neighbours"),
-    }
-    for key, lookup in lookups.items():
-        census = prints.select(F.col("fingerprint" if key == "own" else "digest").alias(key), "copies")
-        rows = lookup_join(rows, lookup, [key], census=census, weight="copies", by=["doc_id"])
-
-    def as_hex(name: str) -> Column:
-        return F.lpad(F.lower(F.hex(name)), BITS // 4, "0")
-
-    return repeat_rows(rows, "copies").select(
-        "doc_id",
-        F.col("n_chars").cast("bigint").alias("n_chars"),
-        F.lower(F.hex("sha256")).alias("edited_sha256"),
-        as_hex("own").alias("fingerprint"),
-        as_hex("edited").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
-        F.coalesce("n", F.lit(0)).alias("n_neighbours"),
-    )
+    """Each document's fingerprint, and the number of other fingerprints within three bits of it."""
+    fingerprints = fingerprint_documents(read_table(spark, input_dir, "documents"))
+    return with_neighbour_counts(materialize(fingerprints, "fingerprints"))
 
 
 def shard_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -148,7 +98,9 @@ def packed_documents(
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of each web page."""
-    pages = extract_main_text(read_table(spark, input_dir, "pages").select("page_id", "url", "html"))
+    pages = extract_main_text(
+        read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    )
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -167,5 +119,7 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's probability of good quality, learnt from the labels that are not held out."""
     docs = read_table(spark, input_dir, "documents")
     model = fit_quality_model(docs, read_table(spark, input_dir, "labels"))
-    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    scored = docs.select(
+        "doc_id", held_out().alias("held_out"), quality_score(model).alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))

@@ -62,7 +62,9 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     starts = sizes.select("shard", "lane", before.alias("start"))
     in_lane = Window.partitionBy("shard", "lane").orderBy("draw")
     slot = F.col("start") + F.row_number().over(in_lane) - 1
-    lanes = lookup_join(placed, starts, ["shard", "lane"], census=sizes, weight="count", by=["draw"])
+    lanes = lookup_join(
+        placed, starts, ["shard", "lane"], census=sizes, weight="count", by=["draw"]
+    )
     return unpack_row(lanes.withColumn("slot", slot), shard=F.col("shard"), slot=F.col("slot"))
 
 

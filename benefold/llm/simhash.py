@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefold.llm.columns import digest, or_empty, words
+from benefold.llm.columns import digest, or_empty, unpack_row, whole_row, words
 from benefold.operators.skew import lookup_join, repeat_rows
 from benefold.sources.scratch import materialize
 
@@ -125,3 +125,15 @@ def hamming_neighbours(fingerprints: DataFrame, radius: int = 3, n_blocks: int =
         .select(own, F.filter("others", first_met_here).alias("neighbours"))
         .where(F.size("neighbours") > 0)
     )
+
+
+def with_neighbour_counts(rows: DataFrame, radius: int = 3, n_blocks: int = 6) -> DataFrame:
+    """Add `n_neighbours`, the number of other fingerprints near each row's `fingerprint`.
+
+    `rows` is read several times and should be materialized.
+    """
+    found = hamming_neighbours(rows, radius, n_blocks).groupBy("fingerprint")
+    counts = materialize(found.agg(F.sum(F.size("neighbours")).alias("n")), "neighbours")
+    keyed = rows.select(whole_row(), "fingerprint", "doc_id")
+    counted = lookup_join(keyed, counts, ["fingerprint"], by=["doc_id"])
+    return unpack_row(counted, n_neighbours=F.zeroifnull("n"))

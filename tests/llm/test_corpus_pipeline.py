@@ -46,7 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         kept.append(rows(docs.select("doc_id", "text", "n_chars")))
         assert all(text is None or len(text) == n_chars for _, text, n_chars in kept[-1])
     good, unrepeated, distinct, mixed = ([row[0] for row in each] for each in kept)
-    assert {n for n in good if n in range(300)} == {n for n in range(120) if n % 4} | {200, 201, 202}
+    assert {
+        n for n in good if n in range(300)
+    } == {n for n in range(120) if n % 4} | {200, 201, 202}
     assert set(good) - set(unrepeated) == {200}
     assert [text for doc_id, text, _ in kept[1] if doc_id == 201] == [prose("fresh", 50)]
     assert set(unrepeated) - set(distinct) == {202, 9002, 9003} and distinct.count(9005) == 1

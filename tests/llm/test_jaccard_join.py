@@ -36,7 +36,9 @@ def corpus():
     texts += [numbered_words(1000, end) for end in (1104, 1084)]
     texts += [numbered_words(2000, end) for end in (2104, 2083)]
     texts += [prose("notice", 60) + " " + prose(seed, 15) for seed in range(20)]
-    texts += [prose("copied", 40)] * 100 + ["one  two", "one two", "one two three", "a " * 9, "a " * 7]
+    texts += [prose("copied", 40)] * 100 + [
+        "one  two", "one two", "one two three", "a " * 9, "a " * 7
+    ]
     texts += [reworded(prose("long", 40_000), 300, 0)]
     return odd_rows() + list(enumerate(texts))
 
@@ -83,7 +85,9 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
         ]
         signatures = minhash.signatures(Words(pa.array(texts)), 5)
         left, right = np.arange(0, 1000, 2), np.arange(1, 1000, 2)
-        assert (signatures[left] == signatures[right]).mean() == pytest.approx(n_shared / 100, abs=0.01)
+        assert (
+            signatures[left] == signatures[right]
+        ).mean() == pytest.approx(n_shared / 100, abs=0.01)
         assert len(minhash.prune(signatures, left, right, needed)[0]) == n_surviving
 
 

@@ -30,7 +30,9 @@ def compared_with_all_earlier(table, max_edits, min_chars=1):
                 kept.append(line)
             if len(bare) >= min_chars:
                 seen.add(bare)
-        results[doc_id, text] = (doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept))
+        results[doc_id, text] = (
+            doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
+        )
     return [results[row] for row in given]
 
 
@@ -69,7 +71,9 @@ def test_odd_rows_hot_lines_and_long_lines(spark):
     found = rows(result.select(*RESULT, "lines"))
     assert_rows(found, [(*row, "extra") for row in compared_with_all_earlier(table, 1)])
     texts = {row[0]: row[1] for row in found}
-    assert (texts[1], texts[2], len(texts[3])) == (f"first line\r\n\n\n{long_line}", "", len(long_line) + 2)
+    assert (texts[1], texts[2], len(texts[3])) == (
+        f"first line\r\n\n\n{long_line}", "", len(long_line) + 2
+    )
 
 
 def test_empty_table(spark):

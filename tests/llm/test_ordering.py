@@ -13,7 +13,7 @@ def test_successors_cross_ranges_and_wrap_around(spark):
     keys = [rng.choice([None, rng.randrange(40), rng.getrandbits(62)]) for _ in range(300)]
     ordered = sorted(zip(keys, range(300)), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     table = literal_table(spark, zip(keys, range(300)), "key bigint, tie int")
-    found = SortedRanges(table, nulls_last("key")).with_next(table, F.col("tie"), ["tie"])
+    found = SortedRanges(table, nulls_last("key", "tie")).with_next(table, F.col("tie"))
     assert_rows(found, [(*row, ordered[(at + 1) % 300][1]) for at, row in enumerate(ordered)])
 
 

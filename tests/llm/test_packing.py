@@ -20,7 +20,9 @@ def fewest_bins(sizes, capacity, room=0):
         return 0
     return min(
         (size > room)
-        + fewest_bins(sizes[:at] + sizes[at + 1 :], capacity, (room if size <= room else capacity) - size)
+        + fewest_bins(
+            sizes[:at] + sizes[at + 1 :], capacity, (room if size <= room else capacity) - size
+        )
         for at, size in enumerate(sizes)
     )
 
@@ -69,7 +71,9 @@ def test_exchanges_save_sequences_and_lose_no_piece(spark):
     for max_exchanges in (0, 2):
         placed = pack(table, 100, partition_size=100, max_exchanges=max_exchanges).toArrow()
         assert_rows(placed.select(["draw", "length"]), given)
-        counts.append(count_gapless_sequences(rows(placed.select(["sequence_id", "offset", "length"])), 100))
+        counts.append(
+            count_gapless_sequences(rows(placed.select(["sequence_id", "offset", "length"])), 100)
+        )
         certificates = set(rows(placed.select(["partition", "n_sequences", "lower_bound"])))
         assert sum(n_sequences for _, n_sequences, _ in certificates) == counts[-1]
         assert all(bound <= n_sequences for _, n_sequences, bound in certificates)
@@ -91,7 +95,9 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 
 
 def test_sequences_split_back_into_their_documents(spark):
-    table = documents(spark, [(number, prose(number % 40, number % 40 % 9)) for number in range(60)])
+    table = documents(
+        spark, [(number, prose(number % 40, number % 40 % 9)) for number in range(60)]
+    )
     ending = (49_407).to_bytes(4, "little")
     pieces = token_pieces(table, vocabulary_path("word_bpe_49k.json"), 64, 49_407)
     sequences = [ids for _, ids in rows(packed_sequences(pieces, 64))]

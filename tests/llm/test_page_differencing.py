@@ -42,9 +42,15 @@ def test_alignment_is_common_and_longest(monkeypatch):
         ('<title>T</title><script>var t="</p>";</script><!-- <p>c --><p title="a>b">x', "x"),
         ("<p>cut <a href='", "cut"),
         (f"<p>&#{'9' * 5000};", "�"),
+        (
+            "<div><p>Intro<ul><li>A far longer item</ul></div><div id=x><p>Else</div>",
+            "Intro A far longer item",
+        ),
+        ("<main><p>Short</main><div><p>A much longer remark</div>", "Short"),
+        ("<table><tr><td>Links<td>One line<br>and another</table>", "One line and another"),
         ("<div>" * 5000 + "deep", "deep"),
         (
-            "<header><h1>Site</h1></header><nav><ul><li>A<li>B</ul></nav><div class='cookieNotice'>C"
+            "<header><h1>Site</h1></header><nav><ul><li>A<li>B</ul></nav><div class=cookieNotice>C"
             "</div><div class='has-sidebar'><article><header><h1>Title</h1></header><p>Body<span "
             "hidden>H</span><div class=ad>D</div><form>E</form><ul><li>Item</ul></article><aside>F"
             "</aside></div><div id=x7><p>A long comment by a reader</p></div><footer>G</footer>",
@@ -73,12 +79,20 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     cases = [
         ("http://a.example/news/1", templated("news", "One", "Two"), "One Two"),
         ("https://A.example:443/news/1?ref=x#top", templated("news", "One", "Two"), "One Two"),
-        ("http://a.example/news/2", templated("news", "All rights reserved", "Four"), "All rights reserved Four"),
+        (
+            "http://a.example/news/2",
+            templated("news", "All rights reserved", "Four"),
+            "All rights reserved Four",
+        ),
         ("http://a.example/shop/10", templated("shop", "Five", "Six"), "Five Six"),
         ("http://a.example/shop/20", templated("shop", "Seven", "Eight"), "Seven Eight"),
         ("http://a.example/shop/21", templated("shop", "Seven", "Eight"), "Seven Eight"),
         ("http://a.example/shop/30", templated("shop", "Nine", "Ten"), "Nine Ten"),
-        ("http://b.example/alone", templated("shop", "Own"), "Welcome to shop Own All rights reserved"),
+        (
+            "http://b.example/alone",
+            templated("shop", "Own"),
+            "Welcome to shop Own All rights reserved",
+        ),
         ("http://c.example/1", "<article><p>A<p>Quoted<div>Share</div></article>", "A Quoted"),
         ("http://c.example/2", "<article><p>B<p>Quoted<div>Share</div></article>", "B Quoted"),
         ("http://d.example/1", templated("d", "<p>".join(long_lines)), " ".join(long_lines)),
@@ -87,7 +101,10 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         (None, "<p>No address", "No address"),
         (None, "<p>No address", "No address"),
         *((f"http://d.example/hot/{n % 3}", templated("d", f"N{n}"), f"N{n}") for n in range(3)),
-        *((f"http://e.example/{n}", templated("e", f"Story {n}"), f"Story {n}") for n in range(150)),
+        *(
+            (f"http://e.example/{n}", templated("e", f"Story {n}"), f"Story {n}")
+            for n in range(150)
+        ),
     ]
     pages = literal_table(spark, [(None, url, html) for url, html, _ in cases], PAGE_SCHEMA)
     pages = with_clashing_columns(pages).selectExpr("*", "1 AS text", "2 AS host")

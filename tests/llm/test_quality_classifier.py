@@ -15,7 +15,9 @@ from tests.llm.corpus import documents, junk, odd_rows, prose, with_clashing_col
 from tests.support import assert_rows, rows
 
 LABEL_SCHEMA = "doc_id bigint, quality int"
-TEXTS = [b"", b"a", *(prose(size, 200).encode()[:size] for size in (199, 200, 201, 900)), b"loop " * 90]
+TEXTS = [
+    b"", b"a", *(prose(size, 200).encode()[:size] for size in (199, 200, 201, 900)), b"loop " * 90
+]
 
 
 def is_held_out(doc_id):
@@ -30,7 +32,9 @@ def scored_window_by_window(network, text):
         return ECHO if recurs and data[at] != EDGE else data[at]
 
     embedded = network.embedding[[symbol(at) for at in range(len(data))]]
-    responses = [network.filters @ embedded[at : at + WIDTH].ravel() for at in range(len(text) + 20)]
+    responses = [
+        network.filters @ embedded[at : at + WIDTH].ravel() for at in range(len(text) + 20)
+    ]
     return 1 / (1 + np.exp(-(np.max(responses, axis=0) @ network.output + network.bias[0])))
 
 

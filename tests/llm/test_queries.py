@@ -1,6 +1,5 @@
 """The columns that the whole-table queries derive from their operators."""
 
-import hashlib
 import html
 import re
 import zlib
@@ -9,34 +8,17 @@ import pytest
 
 from benefold.llm import queries
 from tests.llm.corpus import documents, odd_rows, prose, reworded, write_folder
-from tests.llm.test_simhash import distance, voted_fingerprint
+from tests.llm.test_simhash import voted_fingerprint
 from tests.support import assert_rows, rows
 
 pytestmark = pytest.mark.default_limits
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
-def test_fingerprints_of_texts_and_their_edits(spark, tmp_path):
-    corpus = odd_rows() + [(n, reworded(prose("base", 900), n, n)) for n in range(4)]
-    folder = write_folder(tmp_path, documents=documents(spark, corpus))
-    ordered = sorted(
-        ((row[0], row[1] or "") for row in corpus),
-        key=lambda row: (row[0] is None, row[0] or 0, sha256(row[1])),
-    )
-    prints, expected = {text: voted_fingerprint(text) for _, text in ordered}, []
-    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        own, other = prints[text], voted_fingerprint(edited)
-        shown = [f"{value % 2**64:016x}" for value in (own, other)]
-        near = [1 - distance(own, value) / 64 for value in (other, prints[following])]
-        n_neighbours = sum(0 < distance(own, value) <= 3 for value in set(prints.values()))
-        expected.append((doc_id, len(text), sha256(edited), *shown, *near, n_neighbours))
-    assert any(row[-1] for row in expected)
-    assert_rows(queries.document_fingerprints(spark, folder), expected)
+def test_near_copies_are_neighbours(spark, tmp_path):
+    texts = [prose(1, 1000), reworded(prose(1, 1000), 4, 0), prose(2, 1000)]
+    folder = write_folder(tmp_path, documents=documents(spark, list(enumerate(texts))))
+    expected = zip(range(3), map(voted_fingerprint, texts), [1, 1, 0])
+    assert_rows(queries.document_fingerprints(spark, folder), list(expected))
 
 
 def test_shard_manifest(spark, tmp_path):

@@ -17,7 +17,9 @@ def greedy_count(word, pieces, longest=130):
     return count
 
 
-PIECES = st.builds(lambda *parts: "".join(parts).encode(), st.sampled_from(["", " "]), st.text("ab", max_size=4))
+PIECES = st.builds(
+    lambda *parts: "".join(parts).encode(), st.sampled_from(["", " "]), st.text("ab", max_size=4)
+)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
