@@ -57,7 +57,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes `(spark, data_dir)` and gives a table."""
+    """The job packages' public functions that take `(spark, data_dir)` and return a table."""
     jobs = {}
     for package in map(importlib.import_module, _JOB_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -97,7 +97,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, master, save_to = (arguments.pop(name) for name in ("job", "master", "save"))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     if "options" in inspect.signature(job).parameters:
-        arguments["options"] = InputOptions(**{name: arguments.pop(name) for name in _INPUT_OPTIONS})
+        arguments["options"] = InputOptions(
+            **{name: arguments.pop(name) for name in _INPUT_OPTIONS}
+        )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("benefold").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(master, settings)

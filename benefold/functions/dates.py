@@ -26,7 +26,9 @@ def day_in_layout(text: Column, layout: str) -> Column:
         return F.try_to_date(text, layout)
     parts = re.findall("y+|M+|d+|.", layout)
     shape = r"\A" + "".join(_LAYOUT_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, "${y}-${M}-${d}").try_cast("date"))
+    return F.when(
+        text.rlike(shape), F.regexp_replace(text, shape, "${y}-${M}-${d}").try_cast("date")
+    )
 
 
 def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:

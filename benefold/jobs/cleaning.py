@@ -72,7 +72,7 @@ class CleaningJob:
 
     @cached_property
     def clean_rows(self) -> DataFrame:
-        """The clean records with their `row_pos` and `domain`, once the cache has been refreshed."""
+        """The clean records with their `row_pos` and `domain`, once the cache is refreshed."""
         staged, seen = self._staged, self._while_staging.get
         lookup, span = self._inputs.company_lookup(), (seen["first"], seen["last"])
         return clean_records(staged, lookup, self.cache.read(), span)

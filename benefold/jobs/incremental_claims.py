@@ -1,4 +1,4 @@
-"""Booking each delivery of claims: validate, merge, refresh the rolling costs and account for it."""
+"""Booking a delivery of claims: validate, merge, refresh the rolling costs, account for it."""
 
 import logging
 
@@ -39,7 +39,11 @@ class OutOfBalance(RuntimeError):
 
 
 def _account(
-    delivery: DataFrame, validation: Validation, applied: DataFrame, days: DataFrame, last: DataFrame
+    delivery: DataFrame,
+    validation: Validation,
+    applied: DataFrame,
+    days: DataFrame,
+    last: DataFrame,
 ) -> DataFrame:
     """Each employer's figures. The closing ones come from its `days`, or carry on from `last`."""
 

@@ -28,7 +28,7 @@ _OUTCOME_SCHEMA = "model string, rebuilt boolean, n_rows bigint, n_companies big
 
 
 class Model(NamedTuple):
-    """A table: the models that `build` is given, in order, and its keys, each of which is unique."""
+    """A table: the models that `build` is given, in order, and its unique keys."""
 
     needs: tuple[str, ...]
     build: Callable[..., DataFrame]
@@ -46,7 +46,7 @@ class BuildFailed(RuntimeError):
 def warehouse_models(
     inputs: Inputs, with_updates: bool, first_month: date, last_month: date
 ) -> dict[str, Model]:
-    """The models, each after those that it needs. Company keys follow from the EIN and never move."""
+    """The models, each after those it needs. Company keys follow from the EIN and never move."""
 
     def claims() -> DataFrame:
         return stack([inputs.claims(), inputs.claim_updates()]) if with_updates else inputs.claims()

@@ -32,7 +32,7 @@ def clean_records(
 
     A missing title takes that of the nearest earlier record, whoever that is; `titles` audits the
     effect. Notes are parsed into a map, and the details of the mail domain come from `responses`.
-    Only the records that needed a title and the domains are stored; the result is a scan and a join.
+    Only the domains and the records that needed a title are stored; the rest is a scan and a join.
     """
     accepted = staged.where("email_valid").drop("email_valid", "copies")
     domains = materialize(responses.join(domain_owners(lookup), "domain", "full"), "domains")

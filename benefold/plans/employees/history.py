@@ -70,7 +70,7 @@ class EmployeeHistory:
     """The stored versions of every person, beside a quarantine for rows without an id.
 
     A late row can split a version in two, and the row that then opens the second half changed
-    nothing when it came. So every sighting is kept, and a touched person's versions are derived anew.
+    nothing when it came. So all sightings are kept, and a touched person's versions derived anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

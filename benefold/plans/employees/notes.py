@@ -40,8 +40,8 @@ def wide_notes(employees: DataFrame, max_columns: int | None = None) -> DataFram
     notes = use_all_cores(employees.select("row_pos", "notes"), "row_pos")
     parsed = materialize(notes.select("row_pos", pairs), "notes")
     key_counts = parsed.select(F.explode(F.map_keys("pairs")).alias("key")).groupBy("key").count()
-    commonest_first = key_counts.orderBy(F.desc("count"), "key")
-    keys = commonest_first.collect() if max_columns is None else commonest_first.take(max_columns + 1)
+    ordered = key_counts.orderBy(F.desc("count"), "key")
+    keys = ordered.collect() if max_columns is None else ordered.take(max_columns + 1)
     if max_columns is not None and len(keys) > max_columns:
         raise ValueError(f"the notes have more than {max_columns} keys")
     columns = [

@@ -33,7 +33,7 @@ def unknown_eins(feeds: Mapping[str, DataFrame], known: DataFrame) -> DataFrame:
 
 
 def matched_rows(wide: bool) -> Column:
-    """`left_rows` times `right_rows`: a bigint that fails rather than overflow, or if `wide` 38 digits."""
+    """`left_rows` times `right_rows`: if `wide` as a decimal, else as a bigint or a failure."""
     product = F.col("left_rows").cast("decimal(18,0)") * F.col("right_rows").cast("decimal(18,0)")
     if wide:
         return product.cast("decimal(38,0)")

@@ -117,7 +117,7 @@ def read_csv(
 def read_csv_inferred(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """Read CSV that has no declared schema. Finding the types costs one more pass over it.
 
-    A column gets the narrowest type that fits all its values. Empty fields, quoted or not, are null.
+    A column gets the narrowest type that fits all its values. All empty fields are null.
     """
     table = _read_as_text(spark, path, delimiter, None, None)
     values = {name: F.nullif(quoted(name), F.lit("")) for name in table.columns}

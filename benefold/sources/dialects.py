@@ -42,7 +42,9 @@ def read_deliveries(
     )
 
     days = {
-        name: [day_in_layout(F.col(name), layout) for layout in layouts] for name in feed.date_columns
+        name: [
+            day_in_layout(F.col(name), layout) for layout in layouts
+        ] for name in feed.date_columns
     }
     n_read = F.array(*(sum(map(F.count, readings)) for readings in zip(*days.values())))
     best = (F.array_position(n_read, F.array_max(n_read)) - 1).cast("int")

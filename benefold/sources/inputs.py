@@ -94,7 +94,9 @@ class Inputs:
         return literal_table(self._spark, [], SIDE_SCHEMAS[table])
 
     def _side_input(self, table: str, path: str | None) -> str:
-        return path or self._path(table + (".json" if self._only_as(table, ".json") else ".parquet"))
+        return path or self._path(
+            table + (".json" if self._only_as(table, ".json") else ".parquet")
+        )
 
     def deliveries(self, feed: Feed, **csv_options) -> DataFrame:
         """A CSV feed with typed dates, and the delivery and dialect that each record came in."""
@@ -113,7 +115,9 @@ class Inputs:
         if self._options.detect_dialect and self._only_as(feed.table, ".csv"):
             return self.deliveries(feed, **csv_options).drop(*DIALECT_COLUMNS)
         types, layouts = {**feed.types, **DELIVERY_TYPES}, self._options.date_layouts
-        raw = self._parquet_or_csv(feed.table, types, delimiter=self._delimiter or ",", **csv_options)
+        raw = self._parquet_or_csv(
+            feed.table, types, delimiter=self._delimiter or ",", **csv_options
+        )
         for name in feed.date_columns:
             if layouts and (name, "string") in raw.dtypes:
                 day = parse_day(F.col(name), layouts)

@@ -110,7 +110,7 @@ def _scanned(summaries: DataFrame) -> DataFrame:
 
 
 class CsvRecords:
-    """The unparsed records of a CSV file or folder. A `delimiter` of None is found for each file."""
+    """The unparsed records of a CSV file or folder. Without a `delimiter`, each file tells."""
 
     def __init__(self, spark: SparkSession, path: str, delimiter: str | None):
         if delimiter is not None and len(delimiter) != 1:
@@ -146,7 +146,9 @@ class CsvRecords:
             .groupBy("file")
             .agg(self._delimiter_of(F.min_by("line", F.struct(*_CHUNK))).alias("delimiter"))
         )
-        return lookup_join(chunks, materialize(delimiters, "csv-files"), ["file"], "inner", by=_CHUNK)
+        return lookup_join(
+            chunks, materialize(delimiters, "csv-files"), ["file"], "inner", by=_CHUNK
+        )
 
     def read(self, numbered: bool) -> DataFrame:
         """Each `record` with its `file`, its `delimiter` and whether it `is_header`.

@@ -140,8 +140,12 @@ class KeyedTable(_DeliveryFolders):
     ):
         super().__init__(spark, path, schema, compact_after)
         self._keys = list(keys)
-        self._buckets_if_new = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        self._stored = StructType([*self._schema]).add("_delivery", "long").add("_removed", "boolean")
+        self._buckets_if_new = n_buckets or int(
+            spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        )
+        self._stored = StructType([*self._schema]).add("_delivery", "long").add(
+            "_removed", "boolean"
+        )
 
     def _n_buckets(self) -> int:
         return next((folder.n_buckets for folder in self._folders()), self._buckets_if_new)

@@ -53,7 +53,9 @@ class CleanEmployeesStream(StreamJob):
         """All records, and beside them the positions of the new ones; the state holds digests."""
         record = F.struct(*EMPLOYEES.columns).alias("record")
         records = typed(arrivals, EMPLOYEES).select("row_pos", record)
-        digests = records.select("row_pos", F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest"))
+        digests = records.select(
+            "row_pos", F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest")
+        )
         firsts = first_sightings(digests, ["digest"], F.min("row_pos").alias("row_pos"))
         return stack([records, firsts])
 

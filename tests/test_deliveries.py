@@ -22,7 +22,9 @@ from tests.test_agreement_with_sql import SQL_OF_JOB
 
 
 def test_a_late_row_splits_a_stored_version(spark):
-    moments = [datetime(2024, 1, 1), datetime(2024, 1, 2, 8), datetime(2024, 1, 2, 9), datetime(2024, 3, 1)]
+    moments = [
+        datetime(2024, 1, 1), datetime(2024, 1, 2, 8), datetime(2024, 1, 2, 9), datetime(2024, 3, 1)
+    ]
 
     def delivery(*sightings):
         records = [
@@ -78,7 +80,9 @@ def test_warehouse_tables_equal_a_full_build(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     updated = tables | {"claims_raw": [*tables["claims_raw"], *tables["claim_updates"]]}
     folder = write_tables(tmp_path / "updated", **updated)
-    outcomes = {row[:2]: row[2:] for row in rows(build_warehouse(spark, awkward_dir, str(tmp_path)))}
+    outcomes = {
+        row[:2]: row[2:] for row in rows(build_warehouse(spark, awkward_dir, str(tmp_path)))
+    }
     rebuilt = {"stg_claims", "int_company_enriched", "fct_claims_rolling_90d"}
     assert len(outcomes) == 14
     assert all(row[0] == (run == 1 or name in rebuilt) for (run, name), row in outcomes.items())

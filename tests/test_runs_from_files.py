@@ -152,8 +152,12 @@ def test_failed_cleaning_fails_the_run_and_is_logged(spark, folders, tmp_path):
     assert rows(LoadMarks(spark, state).read()) == []
 
 
-@pytest.mark.parametrize("claims", [None, "claim_id,company_ein,service_date,amount\n2,B,2023-01-01,1,250.00\n"])
-def test_a_feed_that_cannot_be_loaded_stops_the_run_before_the_cleaning(spark, folders, tmp_path, claims):
+@pytest.mark.parametrize(
+    "claims", [None, "claim_id,company_ein,service_date,amount\n2,B,2023-01-01,1,250.00\n"]
+)
+def test_a_feed_that_cannot_be_loaded_stops_the_run_before_the_cleaning(
+    spark, folders, tmp_path, claims
+):
     inputs, outputs, state = folders
     feed = tmp_path / "in/claims_raw.csv"
     feed.unlink() if claims is None else feed.write_text(claims)
@@ -165,7 +169,9 @@ def test_a_feed_that_cannot_be_loaded_stops_the_run_before_the_cleaning(spark, f
 
 def rewrite_feeds(tmp_path, delimiter, write_day):
     for name in ("plans_raw.csv", "claims_raw.csv", "employees_raw.csv"):
-        text = re.sub(r"\d{4}-\d\d-\d\d", lambda day: write_day(date.fromisoformat(day[0])), FILES[name])
+        text = re.sub(
+            r"\d{4}-\d\d-\d\d", lambda day: write_day(date.fromisoformat(day[0])), FILES[name]
+        )
         (tmp_path / "in" / name).write_text(text.replace("x; team:", "").replace(",", delimiter))
 
 
@@ -180,7 +186,9 @@ def test_whole_run_with_another_delimiter_layout_lookup_and_provider(spark, fold
     run_all(spark, *folders, provider=provider, base_delay=0, options=options)
     assert {name: csv_lines(f"{folders[1]}/{name}") for name in EXPECTED_CSV} == EXPECTED_CSV
     first = spark.read.parquet(f"{folders[1]}/clean_data.parquet").where("employee_id = 1").first()
-    assert (first.company_ein, first.start_date, first.industry) == ("elsewhere", date(2022, 3, 1), "Mining")
+    assert (
+        first.company_ein, first.start_date, first.industry
+    ) == ("elsewhere", date(2022, 3, 1), "Mining")
 
 
 def test_a_report_detects_the_dialect_from_the_command_line(spark, folders, tmp_path):

@@ -80,7 +80,9 @@ def test_csv_positions_follow_file_order_across_splits(spark, tmp_path, monkeypa
 
 @pytest.mark.parametrize(("line_end", "delimiter"), [("\n", ","), ("\r\n", "|")])
 def test_csv_agrees_with_another_parser(spark, tmp_path, either_way, line_end, delimiter):
-    fields = ["a", " ", '5" pipe', '"x\r\ny"', '"\n\n"', '",\n"', '"""\n"""', "é", "x\ry", '"id,note\n"']
+    fields = [
+        "a", " ", '5" pipe', '"x\r\ny"', '"\n\n"', '",\n"', '"""\n"""', "é", "x\ry", '"id,note\n"'
+    ]
     rng = random.Random(delimiter)
     records = [",".join(rng.choices(fields, k=rng.randint(0, 2))) for _ in range(80)]
     text = line_end.join(["id,note", "", *records, "id,note"]).replace(",", delimiter)
@@ -104,7 +106,9 @@ def test_a_stray_quote_leaves_the_file_in_splits(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("record", "complaint"), [("2,1,250.00", "too many fields: 2,1,250"), ('2,"1', "inside a quoted")]
+    ("record", "complaint"), [
+        ("2,1,250.00", "too many fields: 2,1,250"), ('2,"1', "inside a quoted")
+    ]
 )
 def test_a_long_or_unfinished_record_fails(spark, tmp_path, record, complaint):
     (tmp_path / "a.csv").write_text(f"id,amount\n{record}\n")
@@ -133,7 +137,9 @@ def test_csv_delimiter_and_types_can_be_inferred(spark, tmp_path, either_way):
 
 
 def test_doubles_are_written_without_an_exponent(spark, tmp_path):
-    numbers = literal_table(spark, [(12345678.9, -1e7, 0.0005, 2.5)], "a double, b double, c double, d double")
+    numbers = literal_table(
+        spark, [(12345678.9, -1e7, 0.0005, 2.5)], "a double, b double, c double, d double"
+    )
     path = Outputs(spark, str(tmp_path)).csv("t", numbers)
     assert csv_lines(path)[1] == "12345678.9,-10000000.0,0.0005,2.5"
 

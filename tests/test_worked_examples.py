@@ -47,7 +47,9 @@ def run(spark, tmp_path):
             "plans_raw": plans,
             "claims_raw": claims,
         }
-        return JOBS[job](spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ()) | feeds | others))
+        return JOBS[job](
+            spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ()) | feeds | others)
+        )
 
     return run_job
 
@@ -67,7 +69,9 @@ def test_a_handover_lapses_at_eight_days(run):
 
 def test_people_are_active_from_their_earliest_start(run):
     people = [person(1, start="2024-12-01"), person(1, start="2024-11-30"), person(None)]
-    people += [person(2, start="2025-01-01"), person(3, ein="", start="2024-12-31"), person(ein=None)]
+    people += [
+        person(2, start="2025-01-01"), person(3, ein="", start="2024-12-31"), person(ein=None)
+    ]
     november, december = date(2024, 11, 30), date(2024, 12, 31)
     expected = [("A", november, 1, 1), ("A", december, 1, 0), ("", december, 1, 1)]
     assert_rows(run("active_roster_by_month", people), expected)
@@ -75,7 +79,9 @@ def test_people_are_active_from_their_earliest_start(run):
 
 def test_titles_stay_with_their_person(run):
     people = [person(), person(title=""), person(name="n"), person()]
-    people += [person(ein=None, title="T"), person(ein=None), person(ein="", title="U"), person(ein="")]
+    people += [
+        person(ein=None, title="T"), person(ein=None), person(ein="", title="U"), person(ein="")
+    ]
     titles = [(None, None), ("", None), (None, None), ("", 1), ("T", None), (None, None)]
     expected = [(at, *row) for at, row in enumerate([*titles, ("U", None), ("U", 6)])]
     assert_rows(run("fill_titles_by_person", people), expected)
@@ -138,7 +144,9 @@ def test_row_counts_over_days_without_rows(run):
 
 def test_drift_needs_enough_claims(run):
     claims = [claim(0, -n, kind=kind) for kind, size in [(None, 6), ("", 5)] for n in range(size)]
-    claims += [claim(31, n + 1, kind=kind) for kind, size in [(None, 6), ("", 5)] for n in range(size)]
+    claims += [
+        claim(31, n + 1, kind=kind) for kind, size in [(None, 6), ("", 5)] for n in range(size)
+    ]
     claims += [claim(0, 1), claim(0, 2), claim(31, 2), claim(31, 2, sent=1), claim(100, 1)]
     expected = [(None, 6, 6, 1.0, True), ("", 5, 5, 1.0, False), ("Dental", 1, 2, 0.5, False)]
     assert_rows(run("amount_drift", claims=claims).drop("service_month"), expected)
@@ -147,7 +155,9 @@ def test_drift_needs_enough_claims(run):
 def test_an_empty_ein_matches_but_a_null_one_does_not(run):
     eins = ["A", "A", "", None]
     plans, claims = [plan(ein=ein) for ein in eins], [claim(ein=ein) for ein in eins]
-    expected = [("claims_plans", "A", 2, 2, 4, 0.8, True), ("claims_plans", "", 1, 1, 1, 0.2, False)]
+    expected = [
+        ("claims_plans", "A", 2, 2, 4, 0.8, True), ("claims_plans", "", 1, 1, 1, 0.2, False)
+    ]
     assert_rows(run("join_fanout_profile", plans=plans, claims=claims), expected)
 
 
@@ -207,7 +217,9 @@ def test_the_latest_start_then_the_least_carrier_pays(run):
 
 def test_cost_is_divided_by_those_who_had_started(run):
     people = [person(1, start=31), person(1, start=40), person(2, start=58), person(3, start=59)]
-    found = run("cost_per_employee_month", people, claims=[claim(30, 5), claim(31, 7), claim(ein=None)])
+    found = run(
+        "cost_per_employee_month", people, claims=[claim(30, 5), claim(31, 7), claim(ein=None)]
+    )
     assert_rows(found, [("A", JANUARY, 5, 0, None), ("A", FEBRUARY, 7, 2, 3.5)])
 
 
@@ -229,7 +241,9 @@ def test_equal_claims_behind_a_spike_go_by_day_then_id(run):
 def test_an_episode_ends_when_the_cost_is_exactly_triple(run):
     amounts = {0: 10, 89: 30, 90: 1, 95: 0, 96: -1, 97: 5, 180: 0}
     found = run("spike_episodes", claims=[claim(*row) for row in amounts.items()])
-    assert_rows(found, [("A", day(90), day(95), 2, day(90), 31), ("A", *[day(97)] * 2, 1, day(97), 35)])
+    assert_rows(
+        found, [("A", day(90), day(95), 2, day(90), 31), ("A", *[day(97)] * 2, 1, day(97), 35)]
+    )
 
 
 def test_reports_do_not_multiply_in_the_scorecard(run):
@@ -246,7 +260,9 @@ def test_an_industry_weighs_its_employers_by_heads(run):
         "company_lookup": [("a0", "A"), ("a1", "A"), ("a2", "A"), ("b", "B")],
         "enrichment_cache": [
             (domain, {"industry": industry})
-            for domain, industry in [("a0", None), ("a1", "Retail"), ("a2", "Mining"), ("b", "Retail")]
+            for domain, industry in [
+                ("a0", None), ("a1", "Retail"), ("a2", "Mining"), ("b", "Retail")
+            ]
         ],
     }
     found = run("industry_costs", claims=[claim(0, 6, ein=ein) for ein in "ABCD"], **sides)
@@ -256,11 +272,15 @@ def test_an_industry_weighs_its_employers_by_heads(run):
 
 def test_a_claim_is_late_after_thirty_days(run):
     claims = [(*claim(0, 2)[:-1], stamp(30, 23)), claim(0, None, sent=31), claim(0, None, ein=None)]
-    assert_rows(run("stream_daily_costs", claims=claims), [("A", day(0), 2, 2, 1), (None, day(0), 1, 0, 0)])
+    assert_rows(
+        run("stream_daily_costs", claims=claims), [("A", day(0), 2, 2, 1), (None, day(0), 1, 0, 0)]
+    )
 
 
 def test_claims_without_an_id_are_in_the_triangle(run):
-    claims = [claim(0, 5), claim(0, 10, sent=70), *(claim(0, 30, id=None, sent=n) for n in (31, 70))]
+    claims = [
+        claim(0, 5), claim(0, 10, sent=70), *(claim(0, 30, id=None, sent=n) for n in (31, 70))
+    ]
     expected = [("Dental", JANUARY, 0, 1, 10, 10, 0.25), ("Dental", JANUARY, 1, 1, 30, 40, 1.0)]
     assert_rows(run("claim_lag_triangle", claims=claims), expected)
 
