@@ -6,14 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 1 << 22
 SLICE_BYTES = 1 << 20
 MAX_REMEMBERED_WORDS = 1 << 19
 MAX_REMEMBERED_LENGTH = 64
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session says how large.
+
+    The JVM and the worker each hold several copies of a batch. No result depends on its size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of `texts` that hold at most `limit` bytes besides their first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -23,6 +33,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def per_text(text: Column, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with one result of `work` for each value of `text`, which may not be null."""
+    limit_batch_size(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from benefold.llm.alignment import common_subsequence
+from benefold.llm.batches import limit_batch_size
 from benefold.llm.columns import or_empty, unpack_row, whole_row
 from benefold.llm.html_lines import Element, Line, text_lines
 from benefold.llm.ordering import SortedRanges
@@ -163,6 +164,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         )
         return pa.array(texts, pa.string())
 
+    limit_batch_size(pages.sparkSession)
     located = pages.select(
         whole_row(),
         F.lower(F.regexp_extract(or_empty("url"), _URL, 1)).alias("host"),
