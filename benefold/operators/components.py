@@ -23,18 +23,21 @@ def _both_ways(a: Column, b: Column) -> Column:
     )
 
 
-def _relabel(rows: DataFrame, columns: Sequence[str], mapping: DataFrame, n_rows: int) -> DataFrame:
+def _relabel(
+    rows: DataFrame, columns: Sequence[str], mapping: DataFrame, n_edges: int
+) -> DataFrame:
     """Replace each of `columns` by the `target` that `mapping` gives for that `node`, if any.
 
-    Values are replaced only after all joins: until then they keep a hub's rows apart.
+    `mapping` has no more rows than `n_edges`. Values are replaced only after all joins: until then
+    they keep a hub's rows apart.
     """
     joined = rows
     for column in columns:
         targets = mapping.toDF(column, f"new_{column}")
-        if n_rows > skew.ROWS_PER_LANE:
+        if n_edges > skew.MAX_BROADCAST_ROWS:
             joined = skew.spread_join(joined, targets, [column], census=rows, by=rows.columns)
         else:
-            joined = joined.join(targets, column, "left")
+            joined = joined.join(F.broadcast(targets), column, "left")
     relabelled = {column: F.coalesce(f"new_{column}", column) for column in columns}
     return joined.withColumns(relabelled).select(rows.columns)
 
