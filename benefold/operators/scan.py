@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from benefold.operators.joins import stack
 from benefold.operators.skew import LANE_COUNT, Lanes
+from benefold.sources.scratch import materialize
 
 # How many bits of a 64-bit position each level of blocks spans. Positions are unique, so a block
 # holds at most 2**12 rows and no window above it more than 2**18 summaries, for any table.
@@ -99,9 +100,17 @@ def find_donors(
 
 
 def forward_fill(
-    rows: DataFrame, column: str, position: str, *, keys: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    position: str,
+    *,
+    keys: Sequence[str] = (),
+    span: Span | None = None,
 ) -> DataFrame:
-    """Replace each null in `column` by the nearest earlier value of the same key."""
-    gaps = find_donors(rows, column, position, keys=keys)
-    filled = gaps.withColumn(column, F.col("donor")[column]).drop("donor")
+    """Replace each null in `column` by the nearest earlier value of the same key.
+
+    The filled rows are stored, so that reading the result again shuffles nothing.
+    """
+    gaps = find_donors(rows, column, position, keys=keys, span=span)
+    filled = materialize(gaps.withColumn(column, F.col("donor")[column]).drop("donor"), "filled")
     return rows.where(F.col(column).isNotNull()).unionByName(filled)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from benefold.functions.expressions import quoted
 from benefold.functions.notes import parse_key_values
 from benefold.functions.text import is_empty
-from benefold.operators.scan import Span, find_donors
+from benefold.operators.scan import Span, forward_fill
 from benefold.operators.skew import lookup_join
 from benefold.plans.companies.enrichment import DETAILS
 from benefold.sources.scratch import materialize
@@ -36,9 +36,7 @@ def clean_records(
     """
     accepted = staged.where("email_valid").drop("email_valid", "copies")
     domains = materialize(responses.join(domain_owners(lookup), "domain", "full"), "domains")
-    gaps = find_donors(accepted, "title", "row_pos", span=span)
-    filled = materialize(gaps.withColumn("title", F.col("donor.title")).drop("donor"), "titles")
-    titled = accepted.where(F.col("title").isNotNull()).unionByName(filled)
+    titled = forward_fill(accepted, "title", "row_pos", span=span)
     return (
         lookup_join(titled, domains, ["domain"], census=accepted, by=["row_pos"])
         .withColumn("company_ein", repaired_ein())

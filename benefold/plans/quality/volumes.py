@@ -32,9 +32,13 @@ def freshness(
 
     Ages are measured from the latest stamp in any feed, so a rerun gives the same answer.
     """
-    stamps = stack_named(feeds, "feed", ["company_ein", "updated_at"])
-    check_day = stamps.agg(F.max("updated_at").cast("date")).scalar()
-    latest = stamps.groupBy("feed", "company_ein").agg(F.max("updated_at").alias("last_updated_at"))
+    latest = materialize(
+        stack_named(feeds, "feed", ["company_ein", "updated_at"])
+        .groupBy("feed", "company_ein")
+        .agg(F.max("updated_at").alias("last_updated_at")),
+        "latest-stamps",
+    )
+    check_day = latest.agg(F.max("last_updated_at").cast("date")).scalar()
     limit_per_feed = F.map_from_arrays(F.lit(list(feeds)), F.lit([limits[name] for name in feeds]))
     age = F.col("age_days")
     status = F.when(age.isNull(), "never").when(age > F.col("limit"), "stale").otherwise("fresh")

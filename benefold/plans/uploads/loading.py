@@ -98,7 +98,8 @@ def load_employee_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the records of the employee uploads, whatever their headers look like."""
-    records = file_records(Inputs(spark, data_dir).uploads(EMPLOYEES.name), EMPLOYEES.columns)
+    files = Inputs(spark, data_dir).uploads(EMPLOYEES.name)
+    records = materialize(file_records(files, EMPLOYEES.columns), "employee-records")
     outputs = Outputs(spark, output_dir)
     outputs.parquet("quarantined_employee_records", ragged_records(records))
     return outputs.parquet("uploaded_employees", employee_rows(records))

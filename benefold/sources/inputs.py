@@ -22,6 +22,7 @@ _DETAILS = "industry: string, revenue: string, headcount: string"
 RESPONSE_TYPE = f"struct<{_DETAILS}, domain: string>"
 SIDE_SCHEMAS = {
     "carrier_aliases": "spelling string, carrier string",
+    "claim_reviews": "review_id bigint, claim_id bigint, verdict string, reviewed_at timestamp_ntz",
     "company_lookup": "domain string, company_ein string",
     "enrichment_cache": f"domain string, response {RESPONSE_TYPE}",
     "enrichment_template": f"endpoint string, sample_response struct<{_DETAILS}>",
@@ -153,6 +154,10 @@ class Inputs:
         """The next delivery of new and corrected claims."""
         return self.claim_delivery("claim_updates")
 
+    def claim_reviews(self) -> DataFrame:
+        """The auditors' `verdict` in each review of a claim."""
+        return self._parquet("claim_reviews")
+
     def expected_headcounts(self) -> DataFrame:
         """The agreed number of staff for each EIN, which `company_name` holds."""
         return self._parquet_or_csv("expected_headcounts", {"expected": "bigint"})

@@ -79,7 +79,7 @@ def test_cleaning_writes_the_feed_twice_and_splits_hot_domains(
     with mock.patch.object(type(spark.range(0)), "first", side_effect=AssertionError("extra pass")):
         clean = clean_employees(spark, sample_dir)
     stored = {file.split("/")[-2].rpartition("-")[0] for file in clean.inputFiles()}
-    assert stored == {"staged-employees", "titles", "domains"}
+    assert stored == {"staged-employees", "filled", "domains"}
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(clean))
     assert not shuffles if broadcast_rows else any("_lane" in keys for keys in shuffles)
 

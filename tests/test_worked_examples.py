@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from benefold.cli import find_jobs
+from benefold.plans.models.review_yield import yield_by_score
 from benefold.plans.quality.keys import matched_rows
 from benefold.sources.parquet_files import literal_table
 from tests.support import SCHEMAS, assert_rows, day, rows, write_tables
@@ -288,3 +289,13 @@ def test_claims_without_an_id_are_in_the_triangle(run):
 def test_a_huge_cost_is_not_forecast_as_zero(run):
     claims = [claim("2024-06-30", 10**16 - 1, id=number) for number in range(20)]
     assert run("company_cost_forecast", claims=claims).first().predicted_cost > 10**17
+
+
+def test_the_latest_decided_review_counts_against_the_highest_score(spark):
+    scores = [(1, 2.0), (1, 9.9), (2, 9.0), (3, 2.5), (4, 2.5), (None, 30.0)]
+    reviews = [(1, 1, "sound", 0), (2, 1, "wrong", 0), (3, 1, "undecided", 5), (4, 2, "sound", 1)]
+    reviews += [(5, 2, "wrong", 0), (6, 3, "wrong", 0), (7, None, "wrong", 0)]
+    schema = "review_id int, claim_id int, verdict string, reviewed_at int"
+    scored = literal_table(spark, scores, "claim_id int, score double")
+    found = yield_by_score(scored, literal_table(spark, reviews, schema))
+    assert_rows(found, [(9, 2, 2, 1, 0.5, 0.5), (2, 4, 3, 2, 2 / 3, 1.0)])
