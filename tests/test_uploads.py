@@ -7,6 +7,8 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+
 from benefold.feeds import CLAIMS, EMPLOYEES, FEEDS, PLANS
 from benefold.functions.text import MISSING_TOKENS
 from benefold.plans.uploads.inspection import infer_csv_types, schema_contract_check
