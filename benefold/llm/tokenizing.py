@@ -1,23 +1,27 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
+import json
 import os
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from benefold.llm.batches import WordMemo, Words, slices
+from benefold.llm.batches import BATCH_BYTES, WordMemo, Words, limit_batch_size, slices
 from benefold.llm.columns import or_empty
+from benefold.llm.plain_words import PLAIN_CHARACTERS, PlainWordEncoder, is_plain
 
 ID_BYTES = 4
 _PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 # Larger than usual, since the share of words that repeat within a slice grows with it.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = BATCH_BYTES * 5 // 4
+_TEXTS_PER_CALL = 2048
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -26,30 +30,57 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 
 class _Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, else text by text."""
+    """Gives the ids that the tokenizers library gives, by the cheapest way that agrees with it.
+
+    If the tokenizer drops white space, each distinct word is encoded once. Plain words may then
+    take a shortcut. Both are tried on probes first, and neither depends on the texts.
+    """
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer, self._shortcut = definition, None, None
         spaced = b" one\ttwo  3\r\n\x0b\x0cfour. "
-        self._by_word = self._encode([spaced]) == [b"".join(self._encode(spaced.split()))]
-        self._memo = WordMemo(self._encode)
+        self._by_word = self._encode([spaced]) == [sum(self._encode(spaced.split()), [])]
+        if self._by_word and (model := json.loads(definition)["model"]).get("end_of_word_suffix"):
+            probes = [f"{c}Th{c}e{c}{c}12{c}.," for c in PLAIN_CHARACTERS]
+            shortcut = PlainWordEncoder(model)
+            if shortcut(pa.array(probes)).to_pylist() == self._encode([*map(str.encode, probes)]):
+                self._shortcut = shortcut
+        # A task loads the tokenizer for itself, and only if it needs it.
+        self._tokenizer, self._memo = None, WordMemo(self._encode)
+
+    def _encode(self, texts: list[bytes]) -> list[list[int]]:
+        ids = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            if self._tokenizer is None:
+                self._tokenizer = Tokenizer.from_str(self._definition)
+                self._tokenizer.no_truncation()
+                self._tokenizer.no_padding()
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(
+                [text.decode(errors="replace") for text in some], add_special_tokens=False
+            )
+            ids += [encoding.ids for encoding in encodings]
+        return ids
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(
-            [text.decode(errors="replace") for text in texts], add_special_tokens=False
-        )
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = is_plain(words) if self._shortcut else pa.repeat(False, len(words))
+        others = words.filter(pc.invert(plain)).cast(pa.binary()).to_pylist()
+        parts = [pa.array(self._memo(others), _ID_LISTS)]
+        if plain.true_count:
+            parts.append(self._shortcut(words.filter(plain)))
+        return pa.concat_arrays(parts).take(pc.rank(plain, tiebreaker="first").to_numpy() - 1)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._encode([text])[0] for text in texts.cast(pa.binary()).to_pylist()]
-        words = Words(texts)
-        ids = pa.array(self._memo(words.spellings()), pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+            encoded = (self._encode([text])[0] for text in texts.cast(pa.binary()).to_pylist())
+        else:
+            words = Words(texts)
+            by_word = self._encode_words(words.vocabulary).take(words.codes)
+            cuts = by_word.offsets.to_numpy()[words.offsets[1:-1]]
+            encoded = np.split(by_word.values.to_numpy(), cuts)
+        return [np.asarray(ids, "<u4").tobytes() for ids in encoded]
 
 
 def token_pieces(
@@ -62,7 +93,7 @@ def token_pieces(
     Every row is encoded, whether its id is null or repeated; other columns are ignored. Only the
     machine that submits the job needs `tokenizer_file`.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending, step = end_id.to_bytes(ID_BYTES, "little"), max_tokens * ID_BYTES
 
     def cut(batch: pa.RecordBatch, encoded: list[bytes]) -> pa.RecordBatch:
@@ -84,11 +115,10 @@ def token_pieces(
         )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in filter(len, batches):
-            encoder = encoder or _Encoder(definition)
             for run in slices(batch["text"], _SLICE_BYTES):
                 yield cut(batch[run], encoder(batch["text"][run]))
 
+    limit_batch_size(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])
     return docs.select("doc_id", or_empty().alias("text")).mapInArrow(encode, schema)

@@ -1,13 +1,16 @@
+import json
 import random
 from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from benefold.llm.bins import best_fit_decreasing, lower_bound
 from benefold.llm.packing import pack, packed_sequences
+from benefold.llm.plain_words import PLAIN_CHARACTERS, PlainWordEncoder, is_plain
 from benefold.llm.tokenizing import token_pieces, vocabulary_path
 from benefold.sources.parquet_files import literal_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -94,6 +97,18 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert_rows(token_pieces(table, vocabulary_path(name), 64, 1), expected)
 
 
+def test_the_shortcut_for_plain_words_agrees_with_the_library():
+    path, rng = vocabulary_path("word_bpe_49k.json"), random.Random(0)
+    model = json.loads(path.read_text(encoding="utf-8"))["model"]
+    words = [piece.removesuffix("</w>") + rng.choice(["", "s", "ING,"]) for piece in model["vocab"]]
+    for alphabet in (PLAIN_CHARACTERS, "a", "ab", "!?."):
+        words += ["".join(rng.choices(alphabet, k=rng.randint(1, 32))) for _ in range(1000)]
+    plain = pa.array(words).filter(is_plain(pa.array(words)))
+    expected = Tokenizer.from_file(str(path)).encode_batch(plain.to_pylist())
+    assert len(plain) > 45_000
+    assert PlainWordEncoder(model)(plain).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_sequences_split_back_into_their_documents(spark):
     table = documents(
         spark, [(number, prose(number % 40, number % 40 % 9)) for number in range(60)]
