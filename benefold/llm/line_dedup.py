@@ -7,6 +7,7 @@ a finest variant are near one another, so each is compared with the earliest onl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from benefold.functions.expressions import once
 from benefold.llm.columns import WHITE_SPACE, WORD, or_empty, unpack_row, whole_row
 from benefold.llm.deletion_variants import narrowed, wide_hash, widest_variants
 from benefold.operators.joins import stack
@@ -74,14 +75,13 @@ def _shared_widest_variants(docs: DataFrame, firsts: DataFrame, max_edits: int)
         F.collect_list(F.struct("number", "which")).alias("wanted")
     )
     variants = [F.expr(each.packed()) for each in widest_variants("line", "length", max_edits)]
+
+    def with_text(lines: Column) -> Column:
+        return F.transform("wanted", lambda each: each.withField("line", lines[each["number"]]))
+
     return (
         docs.join(broadcast_if_small(by_document, wanted.count()), _DOCUMENT)
-        .select(*_DOCUMENT, "wanted", _lines().alias("lines"))
-        .withColumn(
-            "wanted",
-            F.transform("wanted", lambda w: w.withField("line", F.col("lines")[w["number"]])),
-        )
-        .select(*_DOCUMENT, F.inline_outer("wanted"))
+        .select(*_DOCUMENT, F.inline_outer(once(_lines(), with_text)))
         .distinct()
         .withColumn("line", _trimmed(F.col("line")))
         .withColumn("length", F.length("line"))
@@ -146,10 +146,10 @@ def dedup_lines(
     unique = F.array_except(numbers(F.col("stays")), numbers(~F.col("stays")))
     by_document = stack(verdicts).groupBy(_DOCUMENT).agg(unique.alias("unique"))
 
-    def if_short(line: Column, number: Column) -> Column:
-        return F.when(F.substring(_trimmed(line), min_chars, 1) == "", number)
+    def is_short(line: Column) -> Column:
+        return F.substring(_trimmed(line), min_chars, 1) == ""
 
-    exempt = F.array_compact(F.transform("lines", if_short))
+    exempt = F.array_compact(F.transform("lines", lambda line, at: F.when(is_short(line), at)))
     kept = F.sort_array(F.concat(F.coalesce("unique", F.array()), exempt))
     text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
     n_lines = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0)
@@ -159,7 +159,7 @@ def dedup_lines(
         .withColumn("kept", kept)
     )
     if drop_emptied:
-        has_word = F.exists("kept", lambda number: F.col("lines")[number].rlike(WORD))
+        has_word = F.exists("lines", lambda line: is_short(line) & line.rlike(WORD))
         is_whole = F.size("kept") == F.size("lines")
         cut = cut.where((F.size("unique") > 0) | is_whole | has_word)
     return unpack_row(

@@ -46,7 +46,7 @@ def _pack_partition(pieces: pa.Table, capacity: int) -> pa.Table:
 def _exchange(pieces: pa.Table, capacity: int) -> pa.Table:
     """Repack a pair of partitions, then give one the fuller sequences and the other the rest.
 
-    The first is then likely to meet its bound, and the slack meets other slack in the next round.
+    The first is then likely to meet its bound, and the slack moves on to the next exchange.
     """
     partitions = sorted(pieces["partition"].unique().to_pylist())
     pieces = pieces.sort_by("draw")

@@ -76,5 +76,13 @@ def test_odd_rows_hot_lines_and_long_lines(spark):
     )
 
 
+@pytest.mark.default_limits
+def test_a_document_of_very_many_lines_and_its_emptied_copy(spark):
+    text = "\n\n".join(f"entry {number}" for number in range(30_000))
+    found = dedup_lines(documents(spark, [(1, text), (2, text), (3, " ")]), drop_emptied=True)
+    expected = [(1, "entry 0" + "\n" * 29_999, 59_999, 29_999), (3, " ", 1, 0)]
+    assert_rows(found.select(RESULT), expected)
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
