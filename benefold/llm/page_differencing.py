@@ -5,7 +5,8 @@ other path of its host, and the lines that both have are deleted. Only hashes of
 and exchanged, in ranges of paths, so a host of any size is spread over many tasks.
 
 Differencing alone would keep an advert that changes from page to page, and delete a paragraph that
-two articles both quote. Where a page's markup says which is which, it therefore has the last word.
+two articles both quote. So what the markup calls furniture always goes, and what it calls the
+article's prose goes only if most pages of the host share it with their neighbours.
 """
 
 from collections import Counter
@@ -21,15 +22,18 @@ from benefold.llm.batches import limit_batch_size
 from benefold.llm.columns import or_empty, unpack_row, whole_row
 from benefold.llm.html_lines import Element, Line, text_lines
 from benefold.llm.ordering import SortedRanges
-from benefold.operators.skew import broadcast_if_small, spread_join
+from benefold.operators.skew import broadcast_if_small, lookup_join, spread_join
 from benefold.sources.scratch import materialize
 
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^?#]*)"
 _PLACE = ["host", "path"]
+_PAGE = [*_PLACE, "version"]
 # Elements that group paragraphs within an article rather than set it apart from the page.
 _GROUPING_TAGS = set("blockquote dl figure li ol section table tbody thead tr ul".split())
 # Text beside the headline counts this many times, so that long comments do not outweigh it.
 _HEADLINE_BONUS = 4
+# A line is part of a host's fixed frame if it is shared at this many paths, and this part of all.
+_FIXED_PATHS, _FIXED_SHARE = 4, 0.75
 
 
 def _outline(page: bytes) -> list[int]:
@@ -44,14 +48,15 @@ def template_lines(outline: Sequence[int], neighbours: Sequence[Sequence[int]])
 
 
 def _marked_article(own: Sequence[Line]) -> Element | None:
-    """The article element with the headline, or else one with a quarter of the `own` text."""
+    """The article element with the headline, or else the largest, unless it seems a mere teaser."""
     sizes = Counter()
     for line in own:
         if line.block.article and line.block.tag == "h1":
             return line.block.article
         sizes[line.block.article] += len(line.text)
-    largest = max(filter(None, sizes), key=sizes.get, default=None)
-    return largest if 4 * sizes[largest] >= sizes.total() else None
+    outside = sizes.pop(None, 0)
+    largest = max(sizes, key=sizes.get, default=None)
+    return largest if sizes[largest] * (3 if len(sizes) == 1 else 1) >= outside else None
 
 
 def _containers(own: Sequence[Line]) -> dict[Element, Element]:
@@ -92,19 +97,20 @@ def _unmarked_article(own: Sequence[Line]) -> list[Line]:
     return [line for line in own if inside[line.block] or line.block.tag == "h1"]
 
 
-def main_text(page: str, template: Collection[int] = ()) -> str:
-    """The article of `page`, given the places of the lines that it shares with a neighbour."""
-    lines, template = text_lines(page), set(template)
+def main_text(page: str, shared: Collection[int] = (), fixed: Collection[int] = ()) -> str:
+    """The article of `page`, given the places of its `shared` lines and of the `fixed` ones."""
+    lines, shared, fixed = text_lines(page), set(shared), set(fixed)
 
     def is_own(place: int, line: Line) -> bool:
         block = line.block
-        plain_prose = block.tag not in ("div", "li", "td") and not block.names
-        return block.article and plain_prose or not (place in template or line.is_link)
+        is_prose = block.article and block.tag not in ("div", "li", "td") and not block.names
+        is_link = line.is_link and block.tag != "h1"
+        return not is_link and place not in (fixed if is_prose else shared)
 
     own = [line for place, line in enumerate(lines) if is_own(place, line)]
     if article := _marked_article(own):
         own = [line for line in own if line.block.article is article]
-    elif own:
+    elif own := [line for line in own if not line.block.article]:
         own = _unmarked_article([line for line in own if line.block.in_main] or own)
     return " ".join(line.text for line in own)
 
@@ -138,6 +144,41 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _templates(outlines: DataFrame) -> tuple[DataFrame, int]:
+    """The places of each page's `shared` and `fixed` lines, and the number of all shared lines."""
+
+    @F.arrow_udf("array<int>")
+    def aligned(own: pa.Array, neighbours: pa.Array) -> pa.Array:
+        places = (template_lines(a.as_py(), b.as_py()) for a, b in zip(own, neighbours))
+        return pa.array(places, pa.list_(pa.int32()))
+
+    def with_hash(place: Column) -> Column:
+        return F.struct(place.alias("place"), F.col("outline")[place].alias("line"))
+
+    shared = materialize(
+        spread_join(outlines, _neighbours(outlines), _PLACE, "inner", by=["version"])
+        .withColumn("places", aligned("outline", "neighbours"))
+        .select(*_PAGE, F.inline(F.transform("places", with_hash))),
+        "shared-lines",
+    )
+    n_paths = F.count_distinct("path")
+    needed = F.greatest(n_paths * _FIXED_SHARE, F.lit(_FIXED_PATHS)).alias("needed")
+    fixed = materialize(
+        shared.groupBy("host", "line")
+        .agg(n_paths.alias("n_paths"))
+        .where(F.col("n_paths") >= _FIXED_PATHS)
+        .join(outlines.groupBy("host").agg(needed), "host")
+        .where(F.col("n_paths") >= F.col("needed")),
+        "fixed-lines",
+    )
+    marked = lookup_join(shared, fixed, ["host", "line"])
+    templates = marked.groupBy(_PAGE).agg(
+        F.collect_list("place").alias("shared"),
+        F.collect_list(F.when(F.col("needed").isNotNull(), F.col("place"))).alias("fixed"),
+    )
+    return templates, shared.count()
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add or replace `text`: the article in each page's `html`, its blocks joined by one space.
 
@@ -151,16 +192,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def outline_of(html: pa.Array) -> pa.Array:
         return pa.array((_outline(page.as_py()) for page in html), pa.list_(pa.int64()))
 
-    @F.arrow_udf("array<int>")
-    def template_of(outlines: pa.Array, neighbours: pa.Array) -> pa.Array:
-        shared = (template_lines(a.as_py(), b.as_py()) for a, b in zip(outlines, neighbours))
-        return pa.array(shared, pa.list_(pa.int32()))
-
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, templates: pa.Array) -> pa.Array:
+    def text_of(html: pa.Array, shared: pa.Array, fixed: pa.Array) -> pa.Array:
         texts = (
-            main_text(page.as_py().decode(errors="replace"), template.as_py() or ())
-            for page, template in zip(html, templates)
+            main_text(page.as_py().decode(errors="replace"), *(each or () for each in places))
+            for page, *places in zip(html, shared.to_pylist(), fixed.to_pylist())
         )
         return pa.array(texts, pa.string())
 
@@ -171,17 +207,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(or_empty("url"), _URL, 2).alias("path"),
         F.xxhash64(or_empty("html")).alias("version"),
     )
-    page, html = [*_PLACE, "version"], or_empty("row.html").cast("binary")
-    outlines = materialize(
-        located.where(F.col("host") != "").select(
-            *page, outline_of(html).alias("outline")
-        ).distinct(),
-        "outlines",
-    ).where(F.size("outline") > 0)
-    paired = spread_join(outlines, _neighbours(outlines), _PLACE, "inner", by=["version"])
-    templates = materialize(
-        paired.select(*page, template_of("outline", "neighbours").alias("template")), "templates"
-    ).where(F.size("template") > 0)
-    n_shared_lines = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    differenced = located.join(broadcast_if_small(templates, n_shared_lines), page, "left")
-    return unpack_row(differenced.withColumn("text", text_of(html, "template")), text=F.col("text"))
+    html = or_empty("row.html").cast("binary")
+    outlines = located.where(F.col("host") != "").select(*_PAGE, outline_of(html).alias("outline"))
+    outlines = materialize(outlines.distinct(), "outlines").where(F.size("outline") > 0)
+    differenced = located.join(broadcast_if_small(*_templates(outlines)), _PAGE, "left")
+    return unpack_row(differenced, text=text_of(html, "shared", "fixed"))

@@ -46,6 +46,7 @@ def test_alignment_is_common_and_longest(monkeypatch):
             "<div><p>Intro<ul><li>A far longer item</ul></div><div id=x><p>Else</div>",
             "Intro A far longer item",
         ),
+        ("<div><p>The story</div><article>One</article><article>Another</article>", "The story"),
         ("<main><p>Short</main><div><p>A much longer remark</div>", "Short"),
         ("<table><tr><td>Links<td>One line<br>and another</table>", "One line and another"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -98,6 +99,7 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         ("http://d.example/1", templated("d", "<p>".join(long_lines)), " ".join(long_lines)),
         ("http://d.example/2", None, ""),
         ("http://d.example/3", "", ""),
+        *((f"http://f.example/{n}", f"<article><p>S{n}<p>Follow us", f"S{n}") for n in range(4)),
         (None, "<p>No address", "No address"),
         (None, "<p>No address", "No address"),
         *((f"http://d.example/hot/{n % 3}", templated("d", f"N{n}"), f"N{n}") for n in range(3)),
