@@ -299,3 +299,8 @@ def test_the_latest_decided_review_counts_against_the_highest_score(spark):
     scored = literal_table(spark, scores, "claim_id int, score double")
     found = yield_by_score(scored, literal_table(spark, reviews, schema))
     assert_rows(found, [(9, 2, 2, 1, 0.5, 0.5), (2, 4, 3, 2, 2 / 3, 1.0)])
+
+
+@pytest.mark.parametrize("job", ["clean_employees", "employee_history", "run_incremental_claims"])
+def test_empty_feeds(run, job):
+    assert rows(run(job, enrichment_template=[("/firms", {})])) == []
