@@ -112,36 +112,31 @@ def gate_claims(claims: DataFrame, outputs: Outputs, *, fail_fast: bool = False)
 
 
 def duplicate_profile(claims: DataFrame) -> DataFrame:
-    """Each load day's rows divided into new claims, revisions, rows without id and repeats."""
-    rows = claims.select(*CLAIMS.columns, _load_day())
-    first_seen = F.min("load_day").alias("load_day")
-    has_id = F.col("claim_id").isNotNull()
-    contents = (
-        rows.groupBy(CLAIMS.columns)
-        .agg(first_seen)
-        .groupBy("load_day")
-        .agg(F.count("*").alias("contents"), F.count_if(~has_id).alias("without_id"))
+    """Each load day's rows divided into new claims, revisions, rows without id and repeats.
+
+    One scan groups the rows by content, by id and by day; each group then counts on its first day.
+    """
+    is_day, is_content = F.grouping("load_day") == 0, F.grouping("amount") == 0
+    kind = (
+        F.when(is_day, "day")
+        .when(F.col("claim_id").isNull(), F.when(is_content, "without_id"))
+        .otherwise(F.when(is_content, "version").otherwise("id"))
     )
-    ids = (
-        rows.where(has_id)
-        .groupBy("claim_id")
-        .agg(first_seen)
-        .groupBy("load_day")
-        .agg(F.count("*").alias("ids"))
+    n_ids, n_versions, n_without_id = (
+        F.count_if(F.col("kind") == name) for name in ("id", "version", "without_id")
     )
-    n_contents, n_without_id, n_ids = map(F.zeroifnull, ("contents", "without_id", "ids"))
+    n_rows = F.sum(F.when(F.col("kind") == "day", F.col("size")))
     return (
-        rows.groupBy("load_day")
-        .agg(F.count("*").alias("n_rows"))
-        .join(contents, "load_day", "left")
-        .join(ids, "load_day", "left")
-        .select(
-            "load_day",
-            "n_rows",
+        claims.select(*CLAIMS.columns, "updated_at", _load_day())
+        .groupingSets([CLAIMS.columns, ["claim_id"], ["load_day"]], *CLAIMS.columns, "load_day")
+        .agg(kind.alias("kind"), F.min("updated_at").alias("first"), F.count("*").alias("size"))
+        .groupBy(F.col("first").cast("date").alias("load_day"))
+        .agg(
+            n_rows.alias("n_rows"),
             n_ids.alias("n_new_claims"),
-            (n_contents - n_without_id - n_ids).alias("n_revisions"),
+            (n_versions - n_ids).alias("n_revisions"),
             n_without_id.alias("n_without_id"),
-            (F.col("n_rows") - n_contents).alias("n_repeats"),
+            (n_rows - n_versions - n_without_id).alias("n_repeats"),
         )
     )
 
