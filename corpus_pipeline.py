@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they are
-given, with `n_chars` true to the text. How nulls, empty texts and repeated rows fare is stated by
-each stage's operator; an empty table passes through every stage.
+given, whatever their names, with `n_chars` true to the text. Every stage reads texts of any length
+whole, and an empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,19 @@ from benefold.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted on the folder's `labels`, accepts."""
+    """Keep the documents that a classifier, fitted on the folder's `labels`, accepts.
+
+    Only the text counts, null as the empty one, so repeated rows stay or go together.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones, and the documents that this leaves wordless."""
+    """Remove the lines that repeat earlier ones, and the documents that this leaves wordless.
+
+    Earlier means by id, null last, then by content. Null and empty texts pass unchanged, and rows
+    equal in id and text are treated alike.
+    """
     others = whole_row().withField("text", F.lit("")).alias("row")
     deduplicated = dedup_lines(docs.select(others, "doc_id", "text"), drop_emptied=True)
     n_chars = F.length("text").cast("bigint")
@@ -32,17 +39,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    First means by id, null last, then by content. Repeated rows are copies, and so are all null,
+    empty and blank texts.
+    """
     return JaccardJoin(docs).representatives()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    A null source is a source. Texts without words go, and repeated rows are taken equally often.
+    """
     return Mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is one piece, of the end id alone. Ids may be null or repeated.
+    """
     return packing_manifest(docs)
 
 
