@@ -6,10 +6,12 @@
 3. Within a tile, Bayesian pruning on the signatures drops the implausible pairs.
 4. Only the texts of the remaining pairs are fetched, and compared exactly.
 
-A group of n different texts that are all alike has n^2 links. They are counted inside bounded
-tiles, which spread over the cluster, and never become rows.
+A crowd of n different texts that are all alike has n^2 links, which never become rows. Nor are
+they compared where the answer follows from fewer comparisons: texts that are close to one centre
+are linked by the triangle inequality, and texts that are already connected are of one class.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -18,19 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefold.functions.expressions import nulls_last
+from benefold.llm import jaccard_blocks as blocks
 from benefold.llm import minhash
 from benefold.llm.batches import Words, per_text
 from benefold.llm.columns import digest, or_empty, whole_row
-from benefold.llm.jaccard_tiles import VerifiedTile, plausible_partners
+from benefold.llm.jaccard_tiles import VerifiedTile, most_typical, plausible_partners
 from benefold.operators.components import connected_components
+from benefold.operators.joins import stack
 from benefold.operators.skew import lookup_join, shuffle_partitions, spread_join
 from benefold.sources.scratch import materialize
 
-# A block holds about this many texts, or fewer if they come to more than this many words.
-BLOCK_TEXTS = 512
-BLOCK_WORDS = 1 << 20
-
-_TILE = ["low", "high"]
+# Crowds are looked for where one anchor has more blocks than this. That changes only the work.
+CROWD_BLOCKS = 8
 
 
 def _signed_texts(keyed: DataFrame, width: int) -> DataFrame:
@@ -49,57 +50,16 @@ def _signed_texts(keyed: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _blocked_candidates(texts: DataFrame, band_width: int) -> DataFrame:
-    """The `key` and `block` of each text that shares `buckets` with others.
-
-    A text's anchor is the least hash among all that it shares a bucket with, so texts that are
-    alike mostly have the same one. Blocks are the even parts of an anchor's texts.
-    """
-    bands = ", ".join(
-        f"xxhash64({start}, substring(signature, {start + 1}, {band_width}))"
-        for start in range(0, minhash.N_VALUES - band_width + 1, band_width)
-    )
-    load = F.greatest(F.col("n_words") / BLOCK_WORDS, F.lit(1 / BLOCK_TEXTS)).alias("load")
-    entries = texts.select("key", load, F.expr(f"explode(array({bands}))").alias("bucket"))
-    shared = materialize(
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("count"), F.min(F.xxhash64("key")).alias("least"))
-        .where(F.col("count") > 1),
-        "buckets",
-    )
-    anchored = materialize(
-        lookup_join(entries, shared, ["bucket"], "inner", census=shared, weight="count")
-        .groupBy("key", "load")
-        .agg(F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets")),
-        "candidates",
-    )
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), "parts")).alias("block")
-    return lookup_join(anchored, parts, ["anchor"], by=["key"]).select("key", "buckets", block)
-
-
-def _tiles(blocked: DataFrame) -> DataFrame:
-    """Each text once for every block, its own included, in which it has a candidate."""
-    entries = blocked.select("key", "block", F.explode("buckets").alias("bucket"))
-    present = materialize(
-        entries.groupBy("bucket", F.col("block").alias("other")).count(), "blocks"
-    )
-    return (
-        lookup_join(entries, present, ["bucket"], "inner", census=present, weight="count")
-        .where((F.col("block") != F.col("other")) | (F.col("count") > 1))
-        .select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "key",
-        )
-        .distinct()
-    )
-
-
 def _by_tile(rows: DataFrame):
     """The number of tasks is stated because a tile's work is far greater than its bytes suggest."""
-    return rows.repartition(shuffle_partitions(rows), *_TILE).groupBy(_TILE)
+    return rows.repartition(shuffle_partitions(rows), *blocks.TILE).groupBy(blocks.TILE)
+
+
+def _large_crowds(members: DataFrame) -> DataFrame:
+    """Those `members` whose `crowd` fills a block; smaller ones would only make tiles smaller."""
+    members = materialize(members.select("key", "load", "crowd"), "crowds")
+    large = members.groupBy("crowd").agg(F.sum("load").alias("load")).where(F.col("load") >= 1)
+    return lookup_join(members, large.select("crowd"), ["crowd"], "semi", by=["key"])
 
 
 class JaccardJoin:
@@ -125,30 +85,78 @@ class JaccardJoin:
         self._key = digest(or_empty()).alias("key")
         self._keyed = docs.select("doc_id", self._key, or_empty().alias("text"))
         self._texts = materialize(_signed_texts(self._keyed, width), "signatures")
-
-        band_width = minhash.band_width(threshold, tolerance)
-        needed = minhash.matches_needed(threshold, tolerance)
-        tiles = _tiles(_blocked_candidates(self._texts, band_width)).join(self._texts, "key")
-        plausible = _by_tile(tiles).applyInArrow(
-            lambda tile: plausible_partners(tile, band_width, needed),
-            f"low bigint, high bigint, key binary, first_id {self._id_type}, copies bigint, "
-            "seat bigint, partners binary",
-        )
-        self._plausible = materialize(plausible, "plausible")
+        self._band_width = minhash.band_width(threshold, tolerance)
+        self._needed = minhash.matches_needed(threshold, tolerance)
+        self._candidates = blocks.find_candidates(self._texts, self._band_width)
 
     def _join_by_text(self, rows: DataFrame, per_text: DataFrame, how: str) -> DataFrame:
         return lookup_join(
             rows, per_text, ["key"], how, census=self._texts, weight="copies", by=["doc_id"]
         )
 
-    def _verified(self, report, schema: str) -> DataFrame:
-        wanted = self._plausible.select("key").distinct()
+    def _verified(
+        self,
+        tiles: DataFrame,
+        threshold: Fraction,
+        report: Callable[[VerifiedTile], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Prune the pairs of each tile, then `report` on those that reach `threshold` exactly."""
+        width, band_width, needed = self._width, self._band_width, self._needed
+        pruned = _by_tile(tiles.join(self._texts, "key")).applyInArrow(
+            lambda tile: plausible_partners(tile, band_width, needed),
+            f"low bigint, high bigint, key binary, first_id {self._id_type}, copies bigint, "
+            "seat bigint, partners binary",
+        )
+        plausible = materialize(pruned, "plausible")
+        wanted = plausible.select("key").distinct()
         texts = self._join_by_text(self._keyed, wanted, "semi").select("key", "text").distinct()
-        width, threshold = self._width, self._threshold
-        return _by_tile(self._plausible.join(texts, "key")).applyInArrow(
+        with_texts = spread_join(plausible, texts, ["key"], "inner", by=blocks.TILE)
+        return _by_tile(with_texts).applyInArrow(
             lambda tile: report(VerifiedTile(tile, width, threshold)), schema
         )
 
+    def _summaries(self, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+        """Rows of a text's `key`, a number of its links, and a `root` that it is connected to."""
+        schema = "key binary, n_links bigint, root binary"
+        return materialize(self._verified(tiles, threshold, VerifiedTile.summary, schema), "links")
+
+    def _cliques(self, crowded: DataFrame) -> DataFrame:
+        """Summaries of crowds in which every text is linked to every other.
+
+        One minus the similarity is a metric. So the texts within half the allowed distance of one
+        centre are within the whole of one another, at the price of one comparison for each.
+        """
+        sample = crowded.where(F.col("part") == 0).select("key", "anchor").join(self._texts, "key")
+        centres = sample.groupBy("anchor").applyInArrow(most_typical, "anchor bigint, key binary")
+        tiles = blocks.centre_tiles(crowded, materialize(centres, "centres"))
+        close = self._summaries(tiles, (1 + self._threshold) / 2).select("key").distinct()
+        crowds = _large_crowds(crowded.join(close, "key").withColumnRenamed("anchor", "crowd"))
+        members = materialize(crowds.join(self._texts.select("key", "copies"), "key"), "crowds")
+        totals = members.groupBy("crowd").agg(
+            F.sum("copies").alias("n_rows"), F.min("key").alias("root")
+        )
+        return lookup_join(members, totals, ["crowd"], by=["key"]).select(
+            "key", "crowd", (F.col("n_rows") - F.col("copies")).alias("n_links"), "root"
+        )
+
+    def _connected_crowds(self, crowded: DataFrame) -> DataFrame:
+        """Summaries of crowds that the links between adjacent blocks connect, one link counted."""
+        found = self._summaries(blocks.ring_tiles(crowded), self._threshold)
+        components = connected_components(found.select("key", "root")).toDF("key", "crowd")
+        return _large_crowds(crowded.join(components, "key")).select(
+            "key", "crowd", F.lit(1).alias("n_links"), F.col("crowd").alias("root")
+        )
+
+    def _all_summaries(self, find_crowds: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The summaries of the crowds, and those of all candidate pairs outside of them."""
+        crowded = blocks.in_blocks(self._candidates).where(F.col("parts") > CROWD_BLOCKS)
+        if crowded.isEmpty():
+            return self._summaries(blocks.all_tiles(self._candidates), self._threshold)
+        crowds = materialize(find_crowds(crowded), "crowds")
+        tiles = blocks.tiles_outside_crowds(self._candidates, crowds)
+        return stack([crowds.drop("crowd"), self._summaries(tiles, self._threshold)])
+
     def links(self) -> DataFrame:
         """Rows of a `doc_id` and some of its `links`, each an `other_id` with its `jaccard`.
 
@@ -156,13 +164,12 @@ class JaccardJoin:
         similar enough exactly once.
         """
         entry = f"struct<other_id: {self._id_type}, jaccard: double>"
-        return self._verified(VerifiedTile.links, f"doc_id {self._id_type}, links array<{entry}>")
+        schema = f"doc_id {self._id_type}, links array<{entry}>"
+        tiles = blocks.all_tiles(self._candidates)
+        return self._verified(tiles, self._threshold, VerifiedTile.links, schema)
 
-    def _classes_of_texts(self) -> DataFrame:
+    def _classes_of_texts(self, found: DataFrame) -> DataFrame:
         """For each text with a copy or a link: `n_links`, and the `first` document of its class."""
-        found = materialize(
-            self._verified(VerifiedTile.summary, "key binary, n_links bigint, root binary"), "links"
-        )
         components = connected_components(found.select("key", "root")).toDF("key", "component")
         linked = found.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(components, "key")
         members = materialize(
@@ -185,7 +192,8 @@ class JaccardJoin:
 
         A class is all that links connect, directly or not. Its id is the least `doc_id` in it.
         """
-        rows = self._join_by_text(self._keyed, self._classes_of_texts(), "left")
+        classes = self._classes_of_texts(self._all_summaries(self._cliques))
+        rows = self._join_by_text(self._keyed, classes, "left")
         return rows.select(
             "doc_id",
             F.coalesce("first.first_id", "doc_id").alias("class_id"),
@@ -194,9 +202,9 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """One row of the documents for each class: the least id, null last, ties by content."""
-        rows = self._join_by_text(
-            self._docs.select(whole_row(), "doc_id", self._key), self._classes_of_texts(), "left"
-        )
+        classes = self._classes_of_texts(self._all_summaries(self._connected_crowds))
+        keyed = self._docs.select(whole_row(), "doc_id", self._key)
+        rows = self._join_by_text(keyed, classes, "left")
         is_first = F.col("doc_id").eqNullSafe(F.col("first.first_id"))
         firsts = (
             rows.where(is_first & (F.col("key") == F.col("first.key")))

@@ -20,6 +20,13 @@ def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
     return raw_bytes(column.combine_chunks())[0].reshape(len(column), -1)
 
 
+def most_typical(block: pa.Table) -> pa.Table:
+    """The `anchor` and `key` of the text whose signature agrees most with those of the others."""
+    block = block.sort_by("key")
+    agreements = sum(np.bincount(values)[values] for values in _byte_rows(block["signature"]).T)
+    return block.select(["anchor", "key"]).slice(int(np.argmax(agreements)), 1)
+
+
 def plausible_partners(tile: pa.Table, band_width: int, needed: list[int]) -> pa.Table:
     """The texts in a pair that survives pruning, each with a `seat` and a bitmap of `partners`."""
     signatures = _byte_rows(tile["signature"])

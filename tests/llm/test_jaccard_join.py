@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from benefold.llm import jaccard_join, minhash
+from benefold.llm import jaccard_blocks, jaccard_join, minhash
 from benefold.llm.batches import Words
 from benefold.llm.jaccard_join import JaccardJoin
 from tests.brute_force import components
@@ -43,8 +43,22 @@ def corpus():
     return odd_rows() + list(enumerate(texts))
 
 
-def test_matches_comparing_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+@pytest.fixture
+def remaining_tiles(monkeypatch):
+    """For each search that met crowds: their members, and the tiles that were left to compare."""
+    calls, choose = [], jaccard_blocks.tiles_outside_crowds
+
+    def recorded(candidates, crowds):
+        calls.append((crowds, choose(candidates, crowds)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(jaccard_blocks, "tiles_outside_crowds", recorded)
+    return calls
+
+
+def test_matches_comparing_every_pair(spark, monkeypatch, remaining_tiles):
+    monkeypatch.setattr(jaccard_blocks, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(jaccard_join, "CROWD_BLOCKS", 2)
     given = corpus()
     ids, texts = [row[0] for row in given], [row[1] or "" for row in given]
     sets = list(map(shingles, texts))
@@ -68,6 +82,7 @@ def test_matches_comparing_every_pair(spark, monkeypatch):
     kept = join.representatives()
     assert kept.dtypes == table.dtypes
     assert_rows(kept.select("doc_id", "key"), [(least_id(group), "extra") for group in groups])
+    assert [crowds.isEmpty() or tiles.isEmpty() for crowds, tiles in remaining_tiles] == [False] * 2
 
     names = {text: least_id(n for n, each in enumerate(texts) if each == text) for text in texts}
     pairs = {(texts[a], texts[b]): value for (a, b), value in links.items() if texts[a] != texts[b]}
@@ -75,6 +90,17 @@ def test_matches_comparing_every_pair(spark, monkeypatch):
     assert_rows(listed, [(names[a], names[b], value) for (a, b), value in pairs.items()])
 
 
+@pytest.mark.default_limits
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch, remaining_tiles):
+    monkeypatch.setattr(jaccard_blocks, "BLOCK_TEXTS", 32)
+    given = [(number, f"{prose('form', 200)} ticket{number % 400}") for number in range(450)]
+    join = JaccardJoin(documents(spark, given))
+    assert_rows(join.classes(), [(number, 0, 449) for number in range(450)])
+    assert_rows(join.representatives().select("doc_id"), [(0,)])
+    sizes = [(crowds.count(), tiles.count()) for crowds, tiles in remaining_tiles]
+    assert sizes == [(400, 0)] * 2
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     needed = minhash.matches_needed(0.8, 1e-4)
     for n_shared, n_surviving in [(80, 500), (45, 0)]:
