@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from benefold.sources.csv_files import write_csv
-from benefold.sources.filesystem import FileSystem, unique_stamp
+from benefold.sources.filesystem import FileSystem, escape_glob, unique_stamp
 from benefold.sources.parquet_files import read_parquet
 from benefold.sources.scratch import scratch_folder
 
@@ -28,8 +28,15 @@ class Outputs:
         return posixpath.join(self.folder, *parts)
 
     def has_table(self, table: str) -> bool:
+        """Whether `<table>.parquet` exists, after finishing a publication that was stopped."""
+        self._publish_ready(table)
         return self._files.exists(self.path(f"{table}.parquet"))
 
+    def _publish_ready(self, table: str) -> None:
+        markers = self._files.glob(self.path("_staging"), f"*/_ready_{escape_glob(table)}")
+        for marker in sorted(markers):
+            self._publish(posixpath.dirname(marker), f"{table}.parquet")
+
     def _set_aside(self, name: str) -> None:
         if self._files.exists(self.path(name)):
             self._files.move(self.path(name), self.path("_replaced", unique_stamp(), name))
@@ -48,13 +55,15 @@ class Outputs:
     ) -> DataFrame:
         """Publish `<table>.parquet` and return a scan of it.
 
-        `audit` is given the written rows first, and stops their publication by raising.
+        `audit` is given the written rows first, and stops their publication by raising. Rows that
+        pass are marked as ready, so a stop between the two renames does not lose the table.
         """
         staged = self.path("_staging", unique_stamp())
         frame.write.partitionBy(*partition_by).parquet(staged)
         if audit:
             audit(read_parquet(self._spark, [staged], frame.schema))
-        self._publish(staged, f"{table}.parquet")
+        self._files.write_text(posixpath.join(staged, f"_ready_{table}"), "")
+        self._publish_ready(table)
         return self._scan(table, frame)
 
     def replace_partitions(

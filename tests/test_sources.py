@@ -15,9 +15,10 @@ from benefold.functions.text import MISSING_TOKENS
 from benefold.sources import splitting
 from benefold.sources.csv_files import read_csv, read_csv_inferred
 from benefold.sources.deliveries import split_into_deliveries
+from benefold.sources.filesystem import FileSystem
 from benefold.sources.json_files import read_json_document, read_json_lookup
 from benefold.sources.outputs import Outputs
-from benefold.sources.parquet_files import literal_table
+from benefold.sources.parquet_files import literal_table, read_parquet
 from benefold.sources.scratch import materialize, scratch_folder
 from benefold.sources.stored import AppendTable, KeyedTable
 from tests.support import assert_rows, csv_lines, rows, session_settings
@@ -241,6 +242,24 @@ def test_ordered_deliveries_hold_ascending_ranges(spark):
     assert len(ids) == 12 and sum(ids, []) == list(range(240))
 
 
+def test_a_publication_stopped_between_its_renames_is_finished(spark, tmp_path, monkeypatch):
+    outputs, move = Outputs(spark, str(tmp_path / "a [b]")), FileSystem.move
+    outputs.parquet("t", literal_table(spark, [("old", 1)], PAIRS))
+
+    def stop_before_second(files, source, target):
+        if "_staging" in source:
+            raise OSError("planned failure")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        patch.setattr(FileSystem, "move", stop_before_second)
+        outputs.parquet("t", literal_table(spark, [("new", 2)], PAIRS))
+    assert not (tmp_path / "a [b]/t.parquet").exists()
+
+    assert outputs.has_table("t") and not outputs.has_table("other")
+    assert_rows(read_parquet(spark, [outputs.path("t.parquet")], PAIRS), [("new", 2)])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
