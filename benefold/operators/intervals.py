@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from benefold.functions.expressions import nulls_last
+from benefold.operators.joins import join_null_safe
 
 # The day number of an open end: far past any date, with room left to add days to it.
 _FOREVER = 2**30
@@ -116,45 +117,68 @@ def find_overlaps(intervals: DataFrame, keys: Sequence[str], label: str) -> Data
     )
 
 
+def _latest_starts(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spans from `day` to before `until`, each with the latest `first_day` that covers it, if any.
+
+    A key's list has one entry per start day, and is searched only for the days after an end.
+    """
+    reach = F.struct("first_day", "last_day")
+    other_turns = F.array_except(F.collect_set(F.col("last_day") + 1), F.collect_set("first_day"))
+
+    def on_start(reach: Column) -> Column:
+        return F.struct(reach["first_day"].alias("day"), reach["first_day"].alias("first_day"))
+
+    def after_end(day: Column) -> Column:
+        covering = F.filter("reaches", lambda each: day.between(each.first_day, each.last_day))
+        return F.struct(day.alias("day"), F.get(covering, 0)["first_day"].alias("first_day"))
+
+    turns = F.concat(F.transform("reaches", on_start), F.transform("other_turns", after_end))
+    return (
+        terms.groupBy(*keys, "first_day")
+        .agg(F.max("last_day").alias("last_day"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(reach), asc=False).alias("reaches"),
+            other_turns.alias("other_turns"),
+        )
+        .select(*keys, F.inline(turns))
+        .where(F.col("day") < _FOREVER)
+        .withColumn(
+            "until", F.lead("day", 1, _FOREVER).over(Window.partitionBy(*keys).orderBy("day"))
+        )
+    )
+
+
 def in_force(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The timeline of each key: one row per `day` from which `covered` or `label` is different.
 
     Of the intervals that cover a day, the one with the latest start is in force, and among equal
-    starts the one with the least label, nulls last. An interval that never outlasts the lesser
-    labels of its own start day can never be in force. Dropping those first leaves each key one
-    interval per start and end at most, so the calendar bounds its list. The list is searched only
-    for the days on which an interval has just ended and none starts.
+    starts the one with the least label, nulls last. The two choices are made apart: which start is
+    in force is settled per key, and which label leads per start day, so each sees one calendar.
     """
+    terms = (
+        proper(intervals)
+        .groupBy(*keys, F.unix_date("start_date").alias("first_day"), label)
+        .agg(F.max(_last_day()).alias("last_day"))
+    )
     same_start = Window.partitionBy(*keys, "first_day").orderBy(F.asc_nulls_last(label))
-    outlasts = F.col("last_day") > F.max("last_day").over(_earlier(same_start))
-    term = F.struct(
-        (-F.col("first_day")).alias("age"), nulls_last(label).alias("who"), "last_day", "leads"
+    after_lesser_labels = F.max("last_day").over(_earlier(same_start)) + 1
+    lead = F.struct("since", "last_day", nulls_last(label).alias("who"))
+    leaders = (
+        terms.withColumn("since", F.coalesce(after_lesser_labels, "first_day"))
+        .where(F.col("since") <= F.col("last_day"))
+        .groupBy(*keys, "first_day")
+        .agg(F.collect_list(lead).alias("leads"))
     )
-    start_days = F.collect_set("first_day")
-    other_turns = F.array_except(F.collect_set(F.col("last_day") + 1), start_days)
-
-    def on_start(term: Column) -> Column:
-        return F.struct((-term["age"]).alias("day"), term["who"].alias("who"))
 
-    def after_end(day: Column) -> Column:
-        covering = F.filter("terms", lambda t: (-t["age"] <= day) & (day <= t["last_day"]))
-        return F.struct(day.alias("day"), F.get(covering, 0)["who"].alias("who"))
+    def in_span(lead: Column) -> Column:
+        return (lead["since"] < F.col("until")) & (lead["last_day"] >= F.col("day"))
 
-    states = F.concat(
-        F.transform(F.filter("terms", lambda t: t["leads"]), on_start),
-        F.transform("other_turns", after_end),
-    )
     in_order = Window.partitionBy(*keys).orderBy("day")
     return (
-        proper(intervals)
-        .groupBy(*keys, F.unix_date("start_date").alias("first_day"), label)
-        .agg(F.max(_last_day()).alias("last_day"))
-        .withColumns({"leads": outlasts.isNull(), "outlasts": outlasts})
-        .where(F.col("leads") | F.col("outlasts"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(term)).alias("terms"), other_turns.alias("other_turns"))
-        .select(*keys, F.inline(states))
-        .where(F.col("day") < _FOREVER)
+        join_null_safe(_latest_starts(terms, keys), leaders, [*keys, "first_day"], "left")
+        .select(*keys, "day", F.inline_outer(F.filter("leads", in_span)))
+        .withColumn("day", F.greatest("day", "since"))
         .withColumn("is_change", ~F.col("who").eqNullSafe(F.lag("who").over(in_order)))
         .where("is_change")
         .select(

@@ -100,23 +100,31 @@ def chain(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A run spans its earliest start to its latest end. A missing start or end breaks the chain.
     Intervals with one start always chain unless they end before it, so only those are kept apart.
+    Of a day's blocks only the first and the last can join others, so a key brings at most two rows
+    per calendar day into one window.
     """
-    end = F.col("end_date")
-    stands_apart = F.col("start_date").isNull() | (_days_uncovered(end) > 0)
-    in_order = Window.partitionBy(*keys).orderBy(
-        F.asc_nulls_last("start_date"), F.asc_nulls_last("end_date")
-    )
-    continues = _days_uncovered(F.lag("last_end").over(in_order)) <= 0
+    start, end = F.col("start_date"), F.col("end_date")
+    own_end = F.when(start.isNull() | (_days_uncovered(end) > 0), end)
+    joint_end = F.max(F.when(own_end.isNull(), end))
+
+    def block(end_date: Column, last_end: Column) -> Column:
+        return F.struct(end_date.alias("end_date"), last_end.alias("last_end"))
+
+    apart = F.transform(F.sort_array(F.collect_set(own_end)), lambda day: block(day, day))
+    joint = block(joint_end, F.when(F.every(end.isNotNull()), joint_end))
+    blocks = F.when(F.some(own_end.isNull()), F.array_append(apart, joint)).otherwise(apart)
+    is_alone = start.isNull() | F.col("place").between(1, F.col("n_blocks") - 2)
+    in_order = Window.partitionBy(*keys, "alone").orderBy(start, "place")
+    continues = _days_uncovered(F.lag("block.last_end").over(in_order)) <= 0
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        intervals.groupBy(*keys, "start_date", F.when(stands_apart, end).alias("own_end"))
-        .agg(
-            F.max(end).alias("end_date"),
-            F.when(F.every(end.isNotNull()), F.max(end)).alias("last_end"),
-        )
+        intervals.groupBy(*keys, start)
+        .agg(blocks.alias("blocks"), F.size(blocks).alias("n_blocks"))
+        .select(*keys, start, "n_blocks", F.posexplode_outer("blocks").alias("place", "block"))
+        .withColumn("alone", F.when(is_alone, F.struct(start, "place")))
         .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
         .withColumn("run", F.count_if("opens").over(so_far))
-        .groupBy(*keys, "run")
-        .agg(F.min("start_date").alias("start_date"), F.max(end).alias("end_date"))
-        .drop("run")
+        .groupBy(*keys, "alone", "run")
+        .agg(F.min(start).alias("start_date"), F.max("block.end_date").alias("end_date"))
+        .drop("alone", "run")
     )
