@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from benefold.llm import minhash
-from benefold.llm.batches import Words, raw_bytes
+from benefold.llm.batches import Words, raw_bytes, slices
 
 _COLUMNS_PER_PRODUCT = 4096
 # With more pairs than this for each text, one matrix product beats intersecting pair by pair.
@@ -68,18 +68,37 @@ def _overlaps(
     return overlaps
 
 
+def _set_sizes(column: pa.Array, pairs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For two rows of places in `column`, the shingles that both texts have and that either has."""
+    involved = np.unique(pairs)
+    left, right = np.searchsorted(involved, pairs)
+    codes, texts = Words(column.take(involved)).shingle_codes(width)
+    entries = np.sort(texts * len(codes) + codes)
+    texts, shingles = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(codes))
+    sizes = np.bincount(texts)
+    shared = _overlaps(texts, shingles, left, right)
+    return shared, sizes[left] + sizes[right] - shared
+
+
+def _sliced_set_sizes(column: pa.Array, pairs: np.ndarray, width: int) -> np.ndarray:
+    """`_set_sizes`, two slices of texts at a time: shingles take twenty times a text's memory."""
+    starts = [run.start for run in slices(column)]
+    first, second = np.searchsorted(starts, pairs, side="right")
+    meetings, sizes = first * len(starts) + second, np.empty_like(pairs)
+    for chosen in (meetings == meeting for meeting in np.unique(meetings)):
+        sizes[:, chosen] = _set_sizes(column, pairs[:, chosen], width)
+    pa.default_memory_pool().release_unused()
+    return sizes
+
+
 class VerifiedTile:
     """The pairs of a tile whose exact similarity, computed on their words, reaches `threshold`."""
 
     def __init__(self, tile: pa.Table, width: int, threshold: Fraction):
         self._tile = tile.sort_by("seat")
         left, right = np.nonzero(np.unpackbits(_byte_rows(self._tile["partners"]), axis=1))
-        codes, texts = Words(self._tile["text"].combine_chunks()).shingle_codes(width)
-        entries = np.sort(texts * len(codes) + codes)
-        texts, shingles = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(codes))
-        sizes = np.bincount(texts)
-        shared = _overlaps(texts, shingles, left, right)
-        either = sizes[left] + sizes[right] - shared
+        column = self._tile["text"].combine_chunks()
+        shared, either = _sliced_set_sizes(column, np.stack([left, right]), width)
         linked = shared * threshold.denominator >= either * threshold.numerator
         self._texts = np.concatenate([left[linked], right[linked]])
         self._others = np.concatenate([right[linked], left[linked]])

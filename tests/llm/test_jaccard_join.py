@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -6,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from benefold.llm import jaccard_blocks, jaccard_join, minhash
-from benefold.llm.batches import Words
+from benefold.llm import jaccard_blocks, jaccard_join, jaccard_tiles, minhash
+from benefold.llm.batches import Words, slices
 from benefold.llm.jaccard_join import JaccardJoin
 from tests.brute_force import components
 from tests.llm.corpus import (
@@ -101,6 +102,24 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch, rem
     assert sizes == [(400, 0)] * 2
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 1500, 10**6])
+def test_a_tile_is_verified_alike_in_slices_of_any_size(monkeypatch, slice_bytes):
+    monkeypatch.setattr(jaccard_tiles, "slices", lambda texts: slices(texts, slice_bytes))
+    texts = [numbered_words(start, start + 104) for start in range(0, 48, 3)]
+    seats = np.arange(len(texts))
+    partners = list(map(bytes, np.packbits(seats[:, None] < seats, axis=1)))
+    tile = pa.table({"seat": seats, "first_id": seats, "partners": partners, "text": texts})
+    found = jaccard_tiles.VerifiedTile(tile, 5, Fraction(4, 5)).links().to_pylist()
+    assert {
+        (row["doc_id"], link["other_id"]): link["jaccard"] for row in found for link in row["links"]
+    } == {
+        (a, b): (100 - 3 * abs(a - b)) / (100 + 3 * abs(a - b))
+        for a in seats
+        for b in seats
+        if 0 < abs(a - b) <= 3
+    }
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     needed = minhash.matches_needed(0.8, 1e-4)
     for n_shared, n_surviving in [(80, 500), (45, 0)]:
