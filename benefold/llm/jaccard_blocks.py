@@ -4,7 +4,9 @@ Two blocks that are compared form a tile, named by their numbers `low` and `high
 has one row for each text in each of them, with the text's `key` and its own `block`.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefold.llm import minhash
@@ -16,6 +18,7 @@ BLOCK_TEXTS = 512
 BLOCK_WORDS = 1 << 20
 
 TILE = ["low", "high"]
+_BENCH = ["block", "bench"]
 
 
 def find_candidates(texts: DataFrame, band_width: int) -> DataFrame:
@@ -63,20 +66,58 @@ def _as_tiles(meetings: DataFrame) -> DataFrame:
     return meetings.select(low.alias("low"), high.alias("high"), "block", "key")
 
 
-def _with_company(meetings: DataFrame) -> DataFrame:
-    is_alone = (F.col("block") == F.col("other")) & (F.col("count") == 1)
-    return _as_tiles(meetings.where(~is_alone)).distinct()
+def _seated(blocked: DataFrame) -> DataFrame:
+    """Seat each block's texts on benches of 64: a text is one `bit` of its `bench`."""
+    seat = F.row_number().over(Window.partitionBy("block").orderBy("key")) - 1
+    place = {"bench": F.expr("seat div 64"), "bit": F.expr("shiftleft(1L, seat % 64)")}
+    return materialize(blocked.withColumn("seat", seat).withColumns(place), "seats")
 
 
-def all_tiles(candidates: DataFrame) -> DataFrame:
-    """Each text once for every block, its own included, in which it has a candidate."""
-    entries = in_blocks(candidates).select("key", "block", F.explode("buckets").alias("bucket"))
-    present = materialize(
-        entries.groupBy("bucket", F.col("block").alias("other")).count(), "blocks"
+def _benches(seated: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The `members` that each bench has in each `place`, as bits, and their `count`."""
+    return materialize(
+        seated.withColumn("bucket", F.explode("buckets"))
+        .groupBy(*place, *_BENCH)
+        .agg(F.bit_or("bit").alias("members"), F.count("*").alias("count")),
+        "benches",
     )
-    return _with_company(
-        lookup_join(entries, present, ["bucket"], "inner", census=present, weight="count")
+
+
+def _present(benches: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each block, as `other`, in each `place`, and whether it has `several` texts there."""
+    several = (F.sum("count") > 1).alias("several")
+    return benches.groupBy(*place, F.col("block").alias("other")).agg(several)
+
+
+def _meet(
+    seated: DataFrame, benches: DataFrame, partners: DataFrame, place: Sequence[str]
+) -> DataFrame:
+    """Each text once for every block that `partners` lists for one of its places.
+
+    Near copies share dozens of buckets, each of which leads to the same blocks. So the partners
+    are merged for whole benches, and a text becomes a row only in the tiles that it ends up in.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("other", "several"))).alias("partners")
+    lists = materialize(partners.groupBy(*place).agg(listed), "partners")
+    members = F.bit_or("members").alias("members")
+    meetings = (
+        lookup_join(benches, lists, place, "inner", null_safe=True, weight="count", by=_BENCH)
+        .groupBy(*_BENCH, "partners")
+        .agg(members)
+        .select(*_BENCH, "members", F.inline("partners"))
+        .where((F.col("block") != F.col("other")) | F.col("several"))
+        .groupBy(*_BENCH, "other")
+        .agg(members)
     )
+    attends = F.col("members").bitwiseAND(F.col("bit")) != 0
+    return _as_tiles(seated.join(meetings, _BENCH).where(attends))
+
+
+def all_tiles(candidates: DataFrame) -> DataFrame:
+    """Each text once for every block, its own included, in which it has a candidate."""
+    seated, place = _seated(in_blocks(candidates)), ["bucket"]
+    benches = _benches(seated, place)
+    return _meet(seated, benches, _present(benches, place), place)
 
 
 def tiles_outside_crowds(candidates: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -88,21 +129,14 @@ def tiles_outside_crowds(candidates: DataFrame, crowds: DataFrame) -> DataFrame:
     crowd, place = F.col("crowd"), ["bucket", "crowd"]
     anchor = F.when(crowd.isNull(), F.col("anchor")).otherwise(F.xxhash64(F.lit("crowd"), crowd))
     regrouped = candidates.join(crowds.select("key", crowd), "key", "left")
-    blocked = in_blocks(materialize(regrouped.withColumn("anchor", anchor), "candidates"))
-    entries = blocked.select("key", "block", crowd, F.explode("buckets").alias("bucket"))
-    present = materialize(entries.groupBy(*place, F.col("block").alias("other")).count(), "blocks")
+    seated = _seated(in_blocks(materialize(regrouped.withColumn("anchor", anchor), "candidates")))
+    benches = _benches(seated, place)
+    present = materialize(_present(benches, place), "blocks")
     others = present.withColumnRenamed("crowd", "other_crowd")
-    partners = materialize(
-        lookup_join(others, present.select(place).distinct(), ["bucket"], "inner").where(
-            crowd.isNull() | ~crowd.eqNullSafe(F.col("other_crowd"))
-        ),
-        "partners",
-    )
-    return _with_company(
-        lookup_join(
-            entries, partners, place, "inner", null_safe=True, census=present, weight="count"
-        )
+    partners = lookup_join(others, present.select(place).distinct(), ["bucket"], "inner").where(
+        crowd.isNull() | ~crowd.eqNullSafe(F.col("other_crowd"))
     )
+    return _meet(seated, benches, partners, place)
 
 
 def ring_tiles(blocked: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +143,25 @@ def test_a_greater_tolerance_prunes_sooner():
 
 def test_empty_table(spark):
     assert JaccardJoin(documents(spark, [])).classes().count() == 0
+
+
+@pytest.mark.default_limits
+def test_shared_buckets_do_not_multiply_the_rows_that_make_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_blocks, "BLOCK_TEXTS", 100)
+    given = [(number, reworded(prose("form", 200), 3, number)) for number in range(400)]
+    candidates = JaccardJoin(documents(spark, given))._candidates
+    texts = rows(jaccard_blocks.in_blocks(candidates).select("key", "block", "buckets"))
+    expected = {
+        (min(block, other), max(block, other), block, key)
+        for (key, block, buckets), (_, other, others) in permutations(texts, 2)
+        if not set(buckets).isdisjoint(others)
+    }
+    joins, join = [], jaccard_blocks.lookup_join
+
+    def recorded(*arguments, **options):
+        joins.append(join(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(jaccard_blocks, "lookup_join", recorded)
+    assert_rows(jaccard_blocks.all_tiles(candidates), list(expected))
+    assert max(joined.count() for joined in joins) <= sum(len(text[2]) for text in texts)
