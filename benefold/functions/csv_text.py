@@ -20,6 +20,13 @@ def _pattern(template: str, delimiter: Column | str) -> Column:
     return F.replace(F.lit(template), F.lit(","), escaped)
 
 
+def _separator(delimiter: Column | str) -> Column:
+    """A pattern for the delimiter so plain that Java splits by it without compiling it per row."""
+    mark = F.lit(delimiter)
+    is_special = F.lit(".$|()[{^?*+\\").contains(mark)
+    return F.when(is_special, F.concat(F.lit("\\"), mark)).otherwise(mark)
+
+
 def csv_records(text: Column, delimiter: Column | str = ",", *, maybe_cut: bool = False) -> Column:
     """The records of `text`, unparsed and without their line ends.
 
@@ -40,7 +47,7 @@ def written_fields(record: Column, delimiter: Column | str = ",") -> Column:
     """The fields of one record, however many there are, still with their quotes."""
     closed = F.concat(record, F.lit(delimiter))
     fields = F.regexp_extract_all(closed, _pattern(f"({_FIELD}),", delimiter), 1)
-    return F.when(record.contains('"'), fields).otherwise(F.split(record, _pattern(",", delimiter)))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, _separator(delimiter)))
 
 
 def unquote(field: Column) -> Column:

@@ -63,11 +63,13 @@ def _read_as_text(
         field = F.get("fields", names.index(name))
         return F.when(field != "", unquote(field)).alias(name)
 
+    # Spark copies an expression into every filter on its result, but not past a generator. Without
+    # the explode, a filter on one column would split the record again each time it names it.
     return (
         source.read(numbered)
         .where(is_data)
         .withColumn("fields", written_fields(F.col("record"), F.col("delimiter")))
-        .withColumn("fields", checked)
+        .withColumn("fields", F.explode_outer(F.array(checked)))
         .select(
             *([F.col("position").alias(position)] if numbered else []),
             *map(value, dict.fromkeys(names)),

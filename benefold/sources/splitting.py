@@ -84,7 +84,7 @@ def _summary(inside: int) -> Column:
 
 
 def _scanned(summaries: DataFrame) -> DataFrame:
-    """For each chunk: whether it begins `inside` quotes, and how many records come before it.
+    """For each chunk: whether it begins `inside` quotes or has its `end` there, and its place.
 
     A chunk either ends the same way however it began, or keeps the state, or flips it. So the
     state is that after the latest chunk of the first kind, flipped as often as it was since.
@@ -100,7 +100,8 @@ def _scanned(summaries: DataFrame) -> DataFrame:
         .withColumn("end", end.cast("int"))
         .withColumn("inside", F.when(unclosed, failure).otherwise(F.lag("end", 1, 0).over(in_file)))
         .withColumn("n", F.col("summary")[F.col("inside")]["n"])
-        .select(*_CHUNK, "inside", "n", (F.sum("n").over(in_file) - F.col("n")).alias("before")),
+        .withColumn("before", F.sum("n").over(in_file) - F.col("n"))
+        .select(*_CHUNK, "inside", "end", "n", "before"),
         "csv-scan",
     )
     # This window has one row for each file. Its header is no record.
@@ -159,8 +160,12 @@ class CsvRecords:
         if not numbered and self._is_line_by_line():
             chunks = _chunks(self._lines).withColumn("delimiter", F.lit(self._delimiter))
             is_header = F.greatest("split", "part", "place") == 0
-            records = chunks.select("*", F.posexplode(_pieces(F.lit(0))).alias("place", "record"))
-            return records.select("file", "delimiter", is_header.alias("is_header"), "record")
+            lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+            return (
+                chunks.select("*", F.posexplode_outer(lines).alias("place", "record"))
+                .where(F.col("record") != "")
+                .select("file", "delimiter", is_header.alias("is_header"), "record")
+            )
 
         chunks = self._stored_chunks()
         scan = _scanned(chunks.select(*_CHUNK, F.array(_summary(0), _summary(1)).alias("summary")))
@@ -174,7 +179,8 @@ class CsvRecords:
         record = ["file", "delimiter", "offset", "number"]
         text = F.substr("record", 1 + continues.cast("int")).alias("text")
         parts = F.sort_array(F.collect_list(F.struct("split", "part", text)))["text"]
-        rejoined = pieces.where("is_cut").groupBy(record).agg(F.array_join(parts, ""))
+        cut = pieces.where(F.greatest("inside", "end") == 1).where("is_cut")
+        rejoined = cut.groupBy(record).agg(F.array_join(parts, ""))
         return (
             pieces.where(~F.col("is_cut"))
             .select(*record, "record")
