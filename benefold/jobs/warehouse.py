@@ -72,7 +72,9 @@ def warehouse_models(
             (("company_ein", "month_end"),),
         ),
         "fct_claims_rolling_90d": Model(
-            ("stg_claims",), rolling_costs, (("company_ein", "service_date"),)
+            ("stg_claims",),
+            partial(rolling_costs, is_staged=True),
+            (("company_ein", "service_date"),),
         ),
         "mart_plan_coverage_gaps": Model(
             ("stg_plans",), lapses, (("company_ein", "plan_type", "gap_start"),)

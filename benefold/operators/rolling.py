@@ -4,11 +4,41 @@ Aggregating to days first leaves each key no more rows than the calendar has day
 facts it had.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from benefold.operators.joins import stack
+from benefold.operators.skew import LANE_COUNT, Lanes
+
+
+def gather_days(
+    facts: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    figures: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    census: DataFrame | None = None,
+    daily: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Aggregate `facts` to one row per key and day, laid out so that `by_day` needs no shuffle.
+
+    Each of `figures` is an aggregate that can be applied to its own results, such as a sum or a
+    maximum, with its value. Hot keys, counted in `census` if given, are reduced to days on the way;
+    all other facts are shuffled only once. In return `facts` is read up to three times. `daily`
+    are further facts that have one row per key and day already, and are read once.
+    """
+    rows = Lanes(facts if census is None else census, keys).count(facts)
+    is_hot, reduced = F.col(LANE_COUNT) > 1, F.col("_reduced")
+    early = F.struct(*(merge(value).alias(name) for name, (merge, value) in figures.items()))
+    hot_days = rows.where(is_hot).groupBy(*keys, day).agg(early.alias("_reduced"))
+    final = [
+        merge(F.when(reduced.isNull(), value).otherwise(reduced[name])).alias(name)
+        for name, (merge, value) in figures.items()
+    ]
+    gathered = stack([rows.where(~is_hot), hot_days, *daily]).repartition(*keys)
+    return gathered.groupBy(*keys, day).agg(*final)
+
 
 def by_day(keys: Sequence[str], day: str) -> WindowSpec:
     """Each key's rows in calendar order, for frames that are measured in days."""

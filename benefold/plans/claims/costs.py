@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from benefold.functions.dates import month_start
 from benefold.functions.money import as_total, ratio, total
 from benefold.operators.joins import join_as_of
-from benefold.operators.rolling import by_day, trailing_sum
+from benefold.operators.rolling import by_day, gather_days, trailing_sum
 from benefold.operators.skew import spread_join
-from benefold.plans.claims.staging import distinct_dated_claims
+from benefold.plans.claims.staging import dated_claims, distinct_dated_claims
 from benefold.plans.employees.headcounts import headcount_changes
 from benefold.sources.inputs import Inputs
 from benefold.sources.outputs import Outputs
@@ -27,10 +27,23 @@ def daily_costs(dated: DataFrame) -> DataFrame:
     )
 
 
-def rolling_costs(claims: DataFrame) -> DataFrame:
-    """For each employer and claim day: its cost, and the count, cost and peak of 90 days."""
+def _staged_daily_costs(staged: DataFrame) -> DataFrame:
+    figures = {
+        "n_claims": (F.sum, F.lit(1)),
+        "day_cost": (F.sum, F.col("amount")),
+        "largest": (F.max, F.col("amount")),
+    }
+    return gather_days(dated_claims(staged), ["company_ein"], "service_date", figures, staged)
+
+
+def rolling_costs(claims: DataFrame, *, is_staged: bool = False) -> DataFrame:
+    """For each employer and claim day: its cost, and the count, cost and peak of 90 days.
+
+    A stored table that `is_staged` has no repeats and is cheap to read, so one shuffle does for it.
+    """
     days = by_day(["company_ein"], "service_date")
-    return daily_costs(distinct_dated_claims(claims)).select(
+    daily = _staged_daily_costs(claims) if is_staged else daily_costs(distinct_dated_claims(claims))
+    return daily.select(
         *DAY_KEYS,
         as_total(F.col("day_cost")).alias("day_cost"),
         trailing_sum("n_claims", days, WINDOW_DAYS).alias("claims_90d"),
