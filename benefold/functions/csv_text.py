@@ -13,6 +13,8 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPEN_QUOTE}")?+{_UNQUOTED}'
 _FIELD_MAYBE_CUT = rf'(?:{_OPEN_QUOTE}(?:"|\z))?+{_UNQUOTED}'
+# A line without quotes is a record, and is passed in one step instead of field by field.
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
 
 
 def _pattern(template: str, delimiter: Column | str) -> Column:
@@ -34,7 +36,8 @@ def csv_records(text: Column, delimiter: Column | str = ",", *, maybe_cut: bool
     instead takes all that follows into the last record.
     """
     field = _FIELD_MAYBE_CUT if maybe_cut else _FIELD
-    return F.regexp_extract_all(text, _pattern(rf"(?!\r?\n|\z){field}(?:,{field})*+", delimiter), 0)
+    record = rf"{_PLAIN_LINE}|(?!\r?\n|\z){field}(?:,{field})*+"
+    return F.regexp_extract_all(text, _pattern(record, delimiter), 0)
 
 
 def ends_inside_quotes(line: Column, delimiter: Column | str = ",") -> Column:

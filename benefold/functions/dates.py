@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from benefold.functions.text import is_empty
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# What each field of a numeric date layout matches.
+# What each field of a numeric date layout matches. A cast that fails costs an exception, so months
+# and days that cannot be are turned away here.
 _LAYOUT_FIELDS = {
     "yyyy": "(?<y>(?!0000)[0-9]{4})",
-    "MM": "(?<M>[0-9]{2})",
+    "MM": "(?<M>0[1-9]|1[0-2])",
     "M": "(?<M>[0-9]{1,2})",
-    "dd": "(?<d>[0-9]{2})",
+    "dd": "(?<d>0[1-9]|[12][0-9]|3[01])",
     "d": "(?<d>[0-9]{1,2})",
 }
+_FIXED_FIELDS = ("yyyy", "MM", "dd")
 
 
 def day_in_layout(text: Column, layout: str) -> Column:
@@ -26,9 +28,12 @@ def day_in_layout(text: Column, layout: str) -> Column:
         return F.try_to_date(text, layout)
     parts = re.findall("y+|M+|d+|.", layout)
     shape = r"\A" + "".join(_LAYOUT_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
-    return F.when(
-        text.rlike(shape), F.regexp_replace(text, shape, "${y}-${M}-${d}").try_cast("date")
-    )
+    if set(fields) == set(_FIXED_FIELDS):
+        digits = (F.substring(text, layout.index(name) + 1, len(name)) for name in _FIXED_FIELDS)
+        rewritten = F.concat_ws("-", *digits)
+    else:
+        rewritten = F.regexp_replace(text, shape, "${y}-${M}-${d}")
+    return F.when(text.rlike(shape), rewritten.try_cast("date"))
 
 
 def parse_day(text: Column, other_formats: Sequence[str] = ()) -> Column:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefold.feeds import FEEDS
+from benefold.feeds import FEEDS, Feed
 from benefold.functions.dates import month_start
+from benefold.operators.concurrency import side_by_side
 from benefold.operators.joins import stack
-from benefold.sources.dialects import DIALECT_COLUMNS
 from benefold.sources.inputs import InputOptions, Inputs
 from benefold.sources.outputs import Outputs
 from benefold.sources.splitting import DELIMITERS
@@ -26,20 +26,20 @@ def load_sender_feeds(
 
     Either can be given instead. Returns how many records and employers each delivery has for each
     month of its first date column, which shows at a glance if days and months were swapped.
+    The feeds load side by side; one that fails raises its error after the others are published.
     """
     options = InputOptions(delimiter=delimiter, date_layouts=date_layouts, detect_dialect=True)
     inputs, outputs = Inputs(spark, data_dir, options), Outputs(spark, output_dir)
-    loaded = stack(
-        outputs.parquet(feed.name, inputs.deliveries(feed, missing_tokens=[""])).select(
-            F.lit(feed.name).alias("feed"),
-            month_start(F.col(feed.date_columns[0])).alias("date_month"),
-            *DIALECT_COLUMNS,
-            "company_ein",
+
+    def load(feed: Feed) -> DataFrame:
+        table = outputs.parquet(feed.name, inputs.deliveries(feed, missing_tokens=[""]))
+        month = month_start(F.col(feed.date_columns[0])).alias("date_month")
+        n_companies = F.count_distinct("company_ein").alias("n_companies")
+        return (
+            table.groupBy("delivery", month, "delimiter", "date_layout")
+            .agg(F.count("*").alias("n_records"), n_companies)
+            .select(F.lit(feed.name).alias("feed"), "*")
         )
-        for feed in FEEDS
-    )
-    return (
-        loaded.groupBy("feed", "delivery", "date_month", "delimiter", "date_layout")
-        .agg(F.count("*").alias("n_records"), F.count_distinct("company_ein").alias("n_companies"))
-        .replace({mark: name for name, mark in DELIMITERS.items()}, subset=["delimiter"])
-    )
+
+    names = {mark: name for name, mark in DELIMITERS.items()}
+    return stack(side_by_side(spark, load, FEEDS)).replace(names, subset=["delimiter"])

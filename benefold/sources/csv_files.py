@@ -73,7 +73,7 @@ def _read_as_text(
         .select(
             *([F.col("position").alias(position)] if numbered else []),
             *map(value, dict.fromkeys(names)),
-            *([F.struct("file", "delimiter").alias(origin)] if origin else []),
+            *([F.struct("file", "delimiter", "entry").alias(origin)] if origin else []),
         )
     )
 
@@ -104,7 +104,8 @@ def read_csv(
     always are. Without a `delimiter`, each file's header decides.
 
     `position` names a column that is to hold each record's place in the input, unless the files
-    bring that column themselves. `origin` names one for its `file` and `delimiter`.
+    bring that column themselves. `origin` names one for its `file`, its `delimiter` and the
+    `entry` of the folder that it lies in.
     """
     records = _read_as_text(spark, path, delimiter, position, origin)
     return records.withColumns(

@@ -3,11 +3,9 @@
 Each file or subfolder directly in a feed's folder is one delivery, and has one of each.
 """
 
-import posixpath
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.feeds import DELIVERY_TYPES, Feed
@@ -22,6 +20,11 @@ DATE_LAYOUTS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
 DIALECT_COLUMNS = ("delivery", "delimiter", "date_layout")
 
 
+def _pick(values: Sequence[Column], place: Column) -> Column:
+    """The value at `place`. Unlike an array, this does not compute the others."""
+    return F.coalesce(*(F.when(place == number, value) for number, value in enumerate(values)))
+
+
 def read_deliveries(
     spark: SparkSession, path: str, feed: Feed, layouts: Sequence[str] = DATE_LAYOUTS, **csv_options
 ) -> DataFrame:
@@ -31,11 +34,7 @@ def read_deliveries(
     null: 03/04/2023 may not be read one way in one record and the other way in the next.
     """
     records = read_csv(spark, path, {**feed.types, **DELIVERY_TYPES}, origin="_from", **csv_options)
-    below_feed = rf".*/{re.escape(posixpath.basename(path))}/([^/]+)"
-    dialect = {
-        "delivery": F.regexp_extract("_from.file", below_feed, 1),
-        "delimiter": F.col("_from.delimiter"),
-    }
+    dialect = {"delivery": F.col("_from.entry"), "delimiter": F.col("_from.delimiter")}
     absent = [name for name in feed.date_columns if name not in records.columns]
     records = materialize(
         records.withColumns(dict.fromkeys(absent, F.lit("")) | dialect).drop("_from"), feed.table
@@ -49,10 +48,9 @@ def read_deliveries(
     n_read = F.array(*(sum(map(F.count, readings)) for readings in zip(*days.values())))
     best = (F.array_position(n_read, F.array_max(n_read)) - 1).cast("int")
     choices = materialize(records.groupBy("delivery").agg(best.alias("_best")), "layouts")
-    chosen = {name: F.array(*readings) for name, readings in days.items()}
-    chosen["date_layout"] = F.lit(list(layouts))
+    options = days | {"date_layout": list(map(F.lit, layouts))}
     return (
         lookup_join(records, choices, ["delivery"])
-        .withColumns({name: options[F.col("_best")] for name, options in chosen.items()})
+        .withColumns({name: _pick(values, F.col("_best")) for name, values in options.items()})
         .select(*map(quoted, records.columns), "date_layout")
     )

@@ -5,6 +5,7 @@ quotes and as if it began inside: how it ends, and how many records start in it.
 summaries tells every chunk which is true. Only records that cross a chunk's edge are shuffled.
 """
 
+import posixpath
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -122,6 +123,11 @@ class CsvRecords:
     def _delimiter_of(self, header: Column) -> Column:
         return F.lit(self._delimiter) if self._delimiter else likeliest_delimiter(header)
 
+    def _entry(self) -> Column:
+        file, folder = F.col("file"), f"/{posixpath.basename(self._path)}/"
+        entry = F.substring_index(F.substring_index(file, folder, -1), "/", 1)
+        return F.when(file.contains(folder), entry).otherwise("").alias("entry")
+
     def some_header(self) -> DataFrame:
         """The first `record` of one of the files, with its `delimiter`; no row if all are empty."""
         record = F.regexp_replace("value", r"\r\z", "")
@@ -154,6 +160,7 @@ class CsvRecords:
     def read(self, numbered: bool) -> DataFrame:
         """Each `record` with its `file`, its `delimiter` and whether it `is_header`.
 
+        `entry` is the file or subfolder directly in the folder that holds it; empty without one.
         If they are `numbered`, `position` counts the others from 0, by file name and file order.
         Otherwise, where every line is a record, the scan has nothing to find and is skipped.
         """
@@ -164,19 +171,19 @@ class CsvRecords:
             return (
                 chunks.select("*", F.posexplode_outer(lines).alias("place", "record"))
                 .where(F.col("record") != "")
-                .select("file", "delimiter", is_header.alias("is_header"), "record")
+                .select("file", self._entry(), "delimiter", is_header.alias("is_header"), "record")
             )
 
         chunks = self._stored_chunks()
         scan = _scanned(chunks.select(*_CHUNK, F.array(_summary(0), _summary(1)).alias("summary")))
         continues = F.col("place") < F.col("inside")
         pieces = (
-            lookup_join(chunks, materialize(scan, "csv-scan"), _CHUNK)
+            lookup_join(chunks, materialize(scan.select("*", self._entry()), "csv-scan"), _CHUNK)
             .select("*", F.posexplode(_pieces(F.col("inside"))).alias("place", "record"))
             .withColumn("number", F.col("before") + F.col("place") - F.col("inside"))
             .withColumn("is_cut", continues | F.col("record").endswith("\n"))
         )
-        record = ["file", "delimiter", "offset", "number"]
+        record = ["file", "entry", "delimiter", "offset", "number"]
         text = F.substr("record", 1 + continues.cast("int")).alias("text")
         parts = F.sort_array(F.collect_list(F.struct("split", "part", text)))["text"]
         cut = pieces.where(F.greatest("inside", "end") == 1).where("is_cut")
