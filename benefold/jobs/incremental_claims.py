@@ -152,7 +152,7 @@ class ClaimLedger:
 
         labels = {"delivery": F.lit(number), "fingerprint": mark}
         self._rejected.append(validation.rejected().withColumns(labels), number)
-        self._claims.upsert(applied.select("claim_id", "new.*"), number)
+        self._claims.upsert(applied.select("claim_id", "new.*"), number, rebalance=False)
         store_changed_days(self._costs, days, number)
         self._accounts.append(account.withColumns(labels), number)
         logger.info("claims: applied delivery %d", number)

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefold.functions.dates import month_start
-from benefold.functions.money import as_total, total
-from benefold.operators.joins import stack
-from benefold.operators.rolling import by_day, trailing_sum
+from benefold.functions.money import TOTAL, as_total, total
+from benefold.operators.rolling import by_day, gather_days, trailing_sum
 from benefold.plans.claims.costs import DAY_KEYS, WINDOW_DAYS, daily_costs
 from benefold.plans.claims.layout import clustered_by_month
 from benefold.plans.claims.staging import VERSION_ORDER, current_claims, dated_claims
@@ -69,22 +68,21 @@ def rebooked_days(costs: KeyedTable, replacements: DataFrame, before: int) -> Da
     `cost_90d`; `old_cost` is the one that it had.
     """
     added = replacements.select("new.*", F.lit(1).alias("sign"))
-    taken_off = replacements.select("old.*", F.lit(-1).alias("sign"))
-    bookings = dated_claims(added.union(taken_off)).select(
-        *DAY_KEYS, "sign", (F.col("amount") * F.col("sign")).alias("booked")
+    taken_off = replacements.dropna(subset="old").select("old.*", F.lit(-1).alias("sign"))
+    versions = added.union(taken_off)
+    bookings = dated_claims(versions).select(
+        *DAY_KEYS,
+        F.col("sign").alias("n_claims"),
+        (F.col("amount") * F.col("sign")).alias("day_cost"),
+        F.lit(None).cast(TOTAL).alias("old_cost"),
+        F.lit(1).alias("n_bookings"),
     )
     stored = costs.read_keys_of(bookings.select("company_ein"), before)
-    return (
-        stack([stored, bookings])
-        .groupBy(*DAY_KEYS)
-        .agg(
-            F.sum(F.coalesce("n_claims", "sign")).alias("n_claims"),
-            total(F.coalesce("day_cost", "booked")).alias("day_cost"),
-            F.max("cost_90d").alias("old_cost"),
-            F.count("sign").alias("n_bookings"),
-        )
-        .withColumn("cost_90d", F.when(F.col("n_claims") > 0, _rolling_cost()))
-    )
+    kept = stored.withColumnRenamed("cost_90d", "old_cost").withColumn("n_bookings", F.lit(0))
+    merges = {"n_claims": F.sum, "day_cost": total, "old_cost": F.max, "n_bookings": F.sum}
+    figures = {name: (merge, F.col(name)) for name, merge in merges.items()}
+    days = gather_days(bookings, ["company_ein"], "service_date", figures, versions, [kept])
+    return days.withColumn("cost_90d", F.when(F.col("n_claims") > 0, _rolling_cost()))
 
 
 def _has_changed() -> Column:
@@ -94,7 +92,8 @@ def _has_changed() -> Column:
 def store_changed_days(costs: KeyedTable, days: DataFrame, number: int) -> None:
     """Write those of the `rebooked_days` that differ from the stored ones, as delivery `number`."""
     changed, has_claims = days.where(_has_changed()), F.col("n_claims") > 0
-    costs.upsert(changed.where(has_claims), number, clear=changed.where(~has_claims))
+    emptied = changed.where(~has_claims)
+    costs.upsert(changed.where(has_claims), number, clear=emptied, rebalance=False)
 
 
 class RollingCostStore:
@@ -141,7 +140,7 @@ class RollingCostStore:
         replacements = materialize(self._replacements(delivery), "replacements")
         rebooked = rebooked_days(self._costs, replacements, before=number)
         days = materialize(rebooked.where(_has_changed()), "changed-days")
-        self._booked.upsert(replacements.select("claim_id", "new.*"), number)
+        self._booked.upsert(replacements.select("claim_id", "new.*"), number, rebalance=False)
         store_changed_days(self._costs, days, number)
         return days.where(~F.col("cost_90d").eqNullSafe(F.col("old_cost"))).select(
             *DAY_KEYS, "old_cost", F.col("cost_90d").alias("new_cost")

@@ -53,7 +53,7 @@ class ClaimStore:
             .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated")),
             "claim-changes",
         )
-        self._claims.upsert(changes)
+        self._claims.upsert(changes, rebalance=False)
         return changes.select("claim_id", "outcome")
 
     def roll_back(self, history: DataFrame, cutoff: datetime) -> DataFrame:

@@ -168,12 +168,16 @@ class KeyedTable(_DeliveryFolders):
                 layers[bucket] = [path] if folder.kind == "snapshot" else [*layers[bucket], path]
         return layers
 
-    def _write_buckets(self, rows: DataFrame, number: int, kind: str) -> dict[int, str]:
+    def _write_buckets(
+        self, rows: DataFrame, number: int, kind: str, rebalance: bool = True
+    ) -> dict[int, str]:
         n_buckets = self._n_buckets()
         writer = rows.write
         if n_buckets > 1:
             bucketed = rows.withColumn("_bucket", self._bucket(n_buckets))
-            writer = bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+            if rebalance:
+                bucketed = bucketed.hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
         path = self._new_path(number, f"{kind}-{n_buckets}")
         writer.option(_MARK_COMPLETE, True).parquet(path)
         return self._parts(path, n_buckets)
@@ -184,18 +188,26 @@ class KeyedTable(_DeliveryFolders):
         return rows.withColumns(tags)
 
     def upsert(
-        self, rows: DataFrame, number: int | None = None, *, clear: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        *,
+        clear: DataFrame | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Make `rows` the only rows of their keys and return a scan of them.
 
         Keys listed in `clear` lose their stored rows even if `rows` has no new ones for them.
+        Without `rebalance` nothing is shuffled and each task writes a file per bucket, which suits
+        rows that come in large tasks anyway, such as a scan of stored files.
         """
         number = self.next_number() if number is None else number
         changes = self._tagged(self._conform(rows), number)
         if clear is not None:
             cleared = clear.select(self._keys).to(self._schema)
             changes = changes.union(self._tagged(cleared, number, removed=True))
-        written, earlier = self._write_buckets(changes, number, "rows"), self._layers(number)
+        written = self._write_buckets(changes, number, "rows", rebalance)
+        earlier = self._layers(number)
         piled_up = [earlier[bucket] for bucket in written]
         if piled_up := [paths for paths in piled_up if len(paths) >= self._compact_after]:
             snapshot = self._tagged(self._merged(piled_up), number - 1)
