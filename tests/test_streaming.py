@@ -6,8 +6,11 @@ from decimal import Decimal
 import pytest
 
 from benefold.duckdb_sql import statement
+from benefold.operators import skew
 from benefold.plans.companies.enrichment import template_fetcher
 from benefold.sources.inputs import Inputs
+from benefold.sources.parquet_files import literal_table
+from benefold.sources.stored import SummedTable
 from benefold.streaming.claims import CostSpikesStream, CurrentClaimsStream, DistinctClaimsStream
 from benefold.streaming.coverage import CoverageGapsStream
 from benefold.streaming.employees import CleanEmployeesStream, RosterStream
@@ -115,3 +118,29 @@ def test_resumed_cleaning_keeps_rows_errors_and_cache_exact(spark, awkward_dir):
     assert_rows(errors, run_sql(awkward_dir, statement("validation_errors")))
     cached = run_sql(awkward_dir, statement("enrichment_cache_refresh")).select(["domain"])
     assert_rows(stream.cache.read().select("domain"), cached)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_cost_alerts_need_no_stream_state(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    stream = CostSpikesStream(spark, str(tmp_path / "job"))
+    for employers in (["A", "B", None], ["A", None]):
+        claims = [(1, ein, str(day(0)), Decimal(5), "Dental", STAMP) for ein in employers]
+        stored = deliver(spark, stream, tmp_path / "landing", "claims_raw", claims)
+    assert_rows(stored.select("company_ein", "current_90d_cost"), [("A", 10), ("B", 5), (None, 10)])
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_totals_that_were_kept_as_stream_state_are_not_resumed(spark, tmp_path):
+    (tmp_path / "daily_costs").mkdir()
+    with pytest.raises(ValueError, match="new folder"):
+        CostSpikesStream(spark, str(tmp_path))
+
+
+def test_totals_survive_folding_and_repeated_batches(spark, tmp_path, monkeypatch):
+    table = SummedTable(spark, str(tmp_path), "key string, n bigint", ["key"], 2, n_buckets=1)
+    for number in (0, 1, 2, 2, 3):
+        table.add(literal_table(spark, [("a", 1), (None, 2)], "key string, n bigint"), number)
+    assert_rows(table.read(), [("a", 4), (None, 8)])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_rows(table.read_groups(literal_table(spark, [(None,)], "key string")), [(None, 8)])
